@@ -10,8 +10,17 @@ from __future__ import annotations
 from importlib.resources import files
 
 
-def sql_definition(package: str, name: str) -> str:
-    """The complete statement for job ``name`` of ``package``, over views of the input tables."""
+def sql_definitions(package: str) -> dict[str, str]:
+    """By job name, the complete statements of ``package``, over views of the input tables."""
+    folder = files(package) / "sql"
+    statements = sorted(folder.iterdir(), key=str) if folder.is_dir() else []
+    return {
+        file.name.removesuffix(".sql"): with_shared_relations(file.read_text("utf-8"))
+        for file in statements
+    }
+
+
+def with_shared_relations(statement: str) -> str:
+    """``statement`` preceded by the definitions of the shared relations that it may use."""
     shared = (files("pledgebook") / "sql" / "shared_relations.sql").read_text("utf-8")
-    statement = (files(package) / "sql" / f"{name}.sql").read_text("utf-8")
-    return f"{shared}\nSELECT * FROM (\n{statement})"
+    return f"{shared}\nSELECT * FROM (\n{statement}\n)"

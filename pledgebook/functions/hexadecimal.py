@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 HEX_PREFIX = "0x"
 
 
+def address(name: str) -> Column:
+    """The address column ``name`` in lower case; in an address, case is only a checksum."""
+    return F.lower(name).alias(name)
+
+
 def with_prefix(text: Column | str) -> Column:
     """``text`` with ``0x`` put in front, even if it starts so already."""
     return F.concat(F.lit(HEX_PREFIX), text)

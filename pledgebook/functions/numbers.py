@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pledgebook.functions.columns import as_column
 from pledgebook.schemas import WEI_TOTAL
 
 WEI_PER_ETH = 1e18
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def floor_div(dividend: Column | str, divisor: Column | int) -> Column:
     """Whole-number division by a positive divisor, towards minus infinity and without floats."""
     dividend, divisor = as_column(dividend), F.lit(divisor)
@@ -34,6 +30,11 @@ def share(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
+def rate(flag: Column | str) -> Column:
+    """Aggregate: the fraction of rows in which ``flag`` is true."""
+    return F.avg(as_column(flag).cast("int"))
+
+
 def wei_to_eth(wei: Column | str) -> Column:
     """An amount of wei in ETH."""
     return as_column(wei).cast("double") / WEI_PER_ETH

@@ -7,6 +7,8 @@ decimal. These expressions close those gaps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -43,20 +45,21 @@ def is_json_object(payload: Column | str) -> Column:
     )
 
 
-def parse_fields(payload: Column | str, fields: StructType) -> Column:
-    """The given top-level fields of a payload, as a struct to be finished by ``typed_value``."""
-    parsed_as = [
-        StructField(
-            field.name,
-            field.dataType if isinstance(field.dataType, _CHECKED_BY_READER) else VariantType(),
-        )
+def parse_fields(payload: Column | str, fields: Sequence[StructField]) -> Column:
+    """The given top-level fields of a payload, parsed once for ``typed_value`` to pick from."""
+    types = [
+        field.dataType if isinstance(field.dataType, _CHECKED_BY_READER) else VariantType()
         for field in fields
     ]
-    return F.from_json(payload, StructType(parsed_as), _STANDARD_JSON)
+    named = StructType([StructField(field.name, kind) for field, kind in zip(fields, types)])
+    # JSON names may differ in nothing but case, which Spark could not tell apart afterwards.
+    numbered = StructType([StructField(f"_{index}", kind) for index, kind in enumerate(types)])
+    return F.from_json(payload, named, _STANDARD_JSON).cast(numbered)
 
 
-def typed_value(parsed: Column, data_type: DataType) -> Column:
-    """One member of ``parse_fields`` as ``data_type``, or null if it holds something else."""
+def typed_value(fields: Column, index: int, data_type: DataType) -> Column:
+    """Field ``index`` of ``parse_fields`` as ``data_type``, or null if it holds something else."""
+    parsed = fields[f"_{index}"]
     if isinstance(data_type, _CHECKED_BY_READER):
         return parsed
     kind = F.schema_of_variant(parsed)

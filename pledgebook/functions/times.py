@@ -12,7 +12,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pledgebook.functions.numbers import as_column, floor_div
+from pledgebook.functions.columns import as_column
+from pledgebook.functions.numbers import floor_div
 
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pledgebook.functions.numbers import as_column, floor_div
+from pledgebook.functions.columns import as_column
+from pledgebook.functions.numbers import floor_div
 from pledgebook.session import materialize
 
 _SLICE = "_slice"
@@ -78,15 +79,22 @@ def accumulate(
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], count: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    count: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the ``count`` of non-null values and one column per entry of ``percents``.
 
     Percentile *p* of *n* values is the one at ascending rank ``ceil(p * n / 100)``, so 50 gives
-    the lower median and 100 the maximum.
+    the lower median and 100 the maximum. A row counts ``weight`` times, if that column is given.
     """
     frequencies = (
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
     )
     sliced = _slices(frequencies, [*keys, value]).withColumn("_place", F.struct(_SLICE, *keys))
     ranks = {name: floor_div(F.col(count) * p + 99, 100) for name, p in percents.items()}
@@ -97,7 +105,7 @@ def exact_percentiles(
         .select(
             F.struct(_SLICE, *keys).alias("_place"),
             "_size",
-            F.coalesce(F.sum("_size").over(_rows_before(keys, [_SLICE])), F.lit(0)).alias("_before"),
+            F.zeroifnull(F.sum("_size").over(_rows_before(keys, [_SLICE]))).alias("_before"),
             F.sum("_size").over(Window.partitionBy(*keys)).alias(count),
         )
         .where(
@@ -126,6 +134,8 @@ def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _rows_before(keys: Sequence[str], order: Sequence[Column | str], include_current: bool = False):
-    last_row = Window.currentRow if include_current else -1
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+def _rows_before(
+    keys: Sequence[str], order: Sequence[Column | str], include_current: bool = False
+) -> WindowSpec:
+    last = Window.currentRow if include_current else -1
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)

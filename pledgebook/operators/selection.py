@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgebook.functions.columns import identifier
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is highest in ``order``. Select only needed columns first."""
@@ -26,8 +28,8 @@ def top_per_key(
 
     Spark plans this as a group limit, so a task passes on at most ``k`` rows of a key.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= k)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= k)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,6 +43,8 @@ def _one_per_key(
     order: Sequence[str],
     pick: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    values = F.struct(*(identifier(name) for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    return picked.select(
+        *(name if name in keys else f"_row.{identifier(name)}" for name in rows.columns)
+    )

@@ -20,8 +20,6 @@ from pledgebook.functions.times import DAY_MS, epoch_ms, utc_time
 from pledgebook.operators.joins import skew_safe_join
 from pledgebook.sources.inputs import CommitmentTables
 
-VIEW_NAME = "commitments_view"
-
 
 def narrowed(
     tables: CommitmentTables,

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.plans import pages, reports
-from pledgebook.plans.commitments import VIEW_NAME, view_rows
+from pledgebook.plans.commitments import view_rows
 from pledgebook.schemas import FLAG, TEXT, WEI, columns
 from pledgebook.session import work_folder
+from pledgebook.sources import layout
 from pledgebook.sources.exports import read_json_lines, write_json_lines
 from pledgebook.sources.inputs import read_commitment_tables, read_input
 from pledgebook.sources.store import Store
@@ -18,7 +19,7 @@ from pledgebook.sources.store import Store
 def commitments_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 37-column commitments view, which SQL users then find as ``commitments_view``."""
     view = view_rows(read_commitment_tables(spark, data_dir))
-    view.createOrReplaceTempView(VIEW_NAME)
+    view.createOrReplaceTempView(layout.COMMITMENTS_VIEW)
     return view
 
 
@@ -81,7 +82,7 @@ def provider_trailing_totals(
 
 def report_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store counts and bids by day, provider and bidder with all subtotals, for dashboards."""
-    table = Store.fresh(spark, "cube").table("report_cube")
+    table = Store.fresh(spark, "cube").table(layout.REPORT_CUBE)
     table.replace(reports.cube_of_totals(read_commitment_tables(spark, data_dir)))
     return table.read()
 

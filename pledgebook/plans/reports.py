@@ -26,8 +26,12 @@ from pledgebook.functions.times import (
 from pledgebook.operators.joins import skew_safe_join
 from pledgebook.plans.commitments import narrowed, view_tallies
 from pledgebook.plans.logs import judged_commitments
+from pledgebook.schemas import DATE, DOUBLE, LONG, columns
 from pledgebook.session import materialize_measured
+from pledgebook.sources import layout
 from pledgebook.sources.inputs import CommitmentTables
+from pledgebook.sources.keyed import KeyedTable
+from pledgebook.sources.store import Store
 
 MEASURES = ("preconf_count", "slash_count", "total_bid", "total_decayed_bid")
 
@@ -67,6 +71,24 @@ def daily_totals(
     return tallies.groupBy(report_day()).agg(*sums(*MEASURES))
 
 
+def daily_totals_table(store: Store) -> KeyedTable:
+    """Where ``store`` keeps ``daily_totals`` that are updated day by day."""
+    schema = columns(
+        day=DATE, preconf_count=LONG, slash_count=LONG, total_bid=DOUBLE, total_decayed_bid=DOUBLE
+    )
+    return KeyedTable(store.table(layout.DAILY_TOTALS), ["day"], schema)
+
+
+def daily_totals_of_view(view: DataFrame) -> DataFrame:
+    """``daily_totals`` from rows of the view that are already joined, such as a stored copy."""
+    return view.groupBy(nearest_day(exact_millis("date")).alias("day")).agg(
+        F.count("*").alias("preconf_count"),
+        F.count_if("isSlash").alias("slash_count"),
+        F.coalesce(F.sum("bid_eth"), F.lit(0.0)).alias("total_bid"),
+        F.coalesce(F.sum("decayed_bid_eth"), F.lit(0.0)).alias("total_decayed_bid"),
+    )
+
+
 def present_days(totals: DataFrame) -> DataFrame:
     """Daily totals as report rows, earliest day first."""
     return totals.orderBy("day").select(*report_columns(midnight_label("day")))

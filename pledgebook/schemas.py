@@ -1,10 +1,12 @@
-"""Declared schemas of the input tables and of the known event types."""
+"""Declared schemas of the input tables, the known event types and the commitments view."""
 
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -16,7 +18,9 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+DOUBLE = DoubleType()
 FLAG = BooleanType()
+DATE = DateType()
 UTC_TIME = TimestampNTZType()
 
 # A bid is an unsigned 64-bit number of wei, which a signed long cannot hold above 9.22 ETH.
@@ -137,3 +141,45 @@ KNOWN_EVENTS = {
     PROCESSED_EVENT: PROCESSED,
     NEW_L1_BLOCK_EVENT: NEW_L1_BLOCKS,
 }
+
+# The record shape that consumers of the commitments view rely on.
+COMMITMENTS_VIEW = columns(
+    commitmentIndex=TEXT,
+    committer=TEXT,
+    commitmentDigest=TEXT,
+    bidder=TEXT,
+    isSlash=FLAG,
+    commitmentSignature=TEXT,
+    bid=WEI,
+    inc_block_number=LONG,
+    bidHash=TEXT,
+    decayStartTimeStamp=LONG,
+    decayEndTimeStamp=LONG,
+    txnHash=TEXT,
+    revertingTxHashes=TEXT,
+    bidSignature=TEXT,
+    sharedSecretKey=TEXT,
+    block_number=LONG,
+    block_number_l1=LONG,
+    extra_data_l1=TEXT,
+    to_l1=TEXT,
+    from_l1=TEXT,
+    nonce_l1=LONG,
+    type_l1=INT,
+    block_hash_l1=TEXT,
+    timestamp_l1=LONG,
+    base_fee_per_gas_l1=LONG,
+    gas_used_block_l1=LONG,
+    parent_beacon_block_root=TEXT,
+    max_priority_fee_per_gas_l1=LONG,
+    max_fee_per_gas_l1=LONG,
+    effective_gas_price_l1=LONG,
+    gas_used_l1=LONG,
+    date=UTC_TIME,
+    bid_eth=DOUBLE,
+    decayed_bid_eth=DOUBLE,
+    dispatch_range=LONG,
+    decay_multiplier=DOUBLE,
+    builder_graffiti=TEXT,
+)
+OPTIONAL_VIEW_FIELDS = ("revertingTxHashes", "extra_data_l1")

@@ -12,6 +12,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pledgebook.sources.files import Location
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -47,12 +49,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pledgebook-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pledgebook-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -61,9 +64,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it survives lost executors."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once into the shared folder, where it survives lost executors.
+
+    Unlike a checkpoint, a written table tells the planner its true size and can be read by column.
+    It is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    scratch = Location(spark, work_folder(spark, "scratch"))
+    frame.write.parquet(scratch.path)
+    scratch.discard_on_exit()
+    return spark.read.schema(frame.schema).parquet(scratch.path)
 
 
 def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -73,6 +83,15 @@ def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame,
     return saved, observation.get["measure"]
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for a ``with`` block; lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block."""

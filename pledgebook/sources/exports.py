@@ -22,17 +22,14 @@ def write_json_lines(rows: DataFrame, folder: str) -> str:
     newest version inside ``folder``, which replaces the previous export.
     """
     export = Location(rows.sparkSession, str(folder))
-    with export.draft() as draft:
-        rows.write.options(**_RECORD_FORMAT).json(draft.path)
-        published = export.version(export.latest_version() + 1)
-        draft.move_to(published)
-    return published.path
+    with export.next_version() as version:
+        rows.write.options(**_RECORD_FORMAT).json(version.path)
+    return export.current_version().path
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The current export: the columns of ``schema``, and each record's ``field_count``."""
-    export = Location(spark, str(folder))
-    lines = spark.read.text(export.version(export.latest_version()).path)
+    lines = spark.read.text(Location(spark, str(folder)).current_version().path)
     return lines.select(
         F.inline(F.array(F.from_json("value", schema, _RECORD_FORMAT))),
         F.array_size(F.json_object_keys("value")).alias("field_count"),

@@ -24,16 +24,24 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme, for tools other than Spark."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._hadoop_path)
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
-        if not self.exists():
+        statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        if not len(statuses):
             return []
-        statuses = self._file_system.listStatus(self._hadoop_path)
-        return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
+        # Fetched as one text, "{path,path}", since asking the JVM for each name is slow.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        separator = f",{paths[0].getParent().toString().rstrip('/')}/"
+        return sorted(f",{listing[1:-1]}".split(separator)[1:])
 
     def make_folder(self) -> None:
         """Create this folder and its parents, where missing."""
@@ -75,18 +83,36 @@ class Location:
         finally:
             draft._file_system.delete(draft._hadoop_path, True)
 
+    def discard_on_exit(self) -> None:
+        """Have this scratch folder, which the caller has just made, removed when Spark ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
     def version(self, number: int) -> Location:
         """The subfolder that holds version ``number`` of this folder's content."""
         return self / f"v{number:08d}"
 
+    def current_version(self) -> Location:
+        """The newest version subfolder, which doesn't exist if there is none."""
+        return self.version(self.latest_version())
+
+    @contextmanager
+    def next_version(self) -> Iterator[Location]:
+        """A ``draft`` that becomes the current version if the ``with`` block succeeds."""
+        with self.draft() as draft:
+            yield draft
+            draft.move_to(self.version(self.latest_version() + 1))
+
     def latest_version(self) -> int:
         """The highest version number in this folder, or 0 if it has none."""
         matches = map(_VERSION_NAME.fullmatch, self.children())
         return max((int(match[1]) for match in matches if match), default=0)
 
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pledgebook.functions.columns import identifier
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of metadata as a frame of known size that needs no Python workers."""
@@ -22,9 +24,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return by_name(spark.range(0).select(), schema).limit(0)
 
 
-def quoted(name: str) -> Column:
-    """The column called exactly ``name``, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def collect_at_most(metadata: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a frame that is expected to be tiny. More than ``limit`` is an error."""
+    rows = metadata.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"Found more than {limit} {what}.")
+    return rows
 
 
 def by_name(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -34,7 +39,7 @@ def by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     present = set(rows.columns)
     return rows.select(
         *(
-            (quoted(field.name) if field.name in present else F.lit(None))
+            (F.col(identifier(field.name)) if field.name in present else F.lit(None))
             .cast(field.dataType)
             .alias(field.name)
             for field in schema

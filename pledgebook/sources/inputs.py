@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook import schemas
-from pledgebook.functions.times import SECOND_MS, epoch_ms
+from pledgebook.functions.times import SECOND_MS, epoch_ms, utc_time
 
 
 class CommitmentTables(NamedTuple):
@@ -39,6 +39,11 @@ def landed_before(moment: datetime) -> Column:
     return F.col("block_time") < -(-epoch_ms(moment) // SECOND_MS)
 
 
+def polled_before(moment: datetime) -> Column:
+    """Whether a delivery of the feed came before ``moment``."""
+    return F.col("polled_at") < utc_time(F.lit(epoch_ms(moment)))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which is a file or a folder of files."""
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -19,59 +19,81 @@ from pledgebook.sources.store import COMMIT_ID, Table
 
 DELETED = "is_deleted"
 
+# Readers compare all commits, so beyond this many they are folded into one.
+MAX_COMMITS = 100
+
 
 class KeyedTable:
-    """A table with one current row per key. Keys are never null."""
+    """A table of the given ``schema`` with one current row per key. Keys are never null."""
 
-    def __init__(self, table: Table, keys: Sequence[str]):
+    def __init__(self, table: Table, keys: Sequence[str], schema: StructType):
         self.table = table
         self.keys = list(keys)
+        self.schema = schema
+
+    @classmethod
+    def recognize(cls, table: Table) -> KeyedTable | None:
+        """The keyed table that the existing ``table`` holds, or None if it is a plain one."""
+        *fields, last = table.schema()
+        keys = last.metadata.get("keys")
+        return cls(table, keys, StructType(fields)) if keys else None
 
-    def read(self, if_missing: StructType | None = None) -> DataFrame:
-        """The current rows. A missing table is an error, or empty with schema ``if_missing``."""
-        if if_missing is not None and not self.table.exists():
-            return empty_frame(self.table.spark, if_missing)
-        return self._current(self.table.history())
+    def read(self) -> DataFrame:
+        """The current rows; none before the first upsert."""
+        return self._current(lambda history: history)
 
-    def lookup(self, wanted: DataFrame, if_missing: StructType) -> DataFrame:
+    def lookup(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are some of the key columns.
 
-        Other keys are left out before their versions are compared.
+        Other rows are left out before versions are compared. So is any version that fails
+        ``where``, which must therefore stay true of a key once it is.
         """
-        if not self.table.exists():
-            return empty_frame(self.table.spark, if_missing)
-        return self._current(self.table.history().join(wanted, wanted.columns, "left_semi"))
-
-    def upsert(self, changes: DataFrame, label: str = "") -> int:
-        """Insert or replace one row per key; a true ``is_deleted`` column removes the key."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        return self.table.append(changes, label)
-
-    def merge(
-        self, incoming: DataFrame, combine: Callable[[Column, Column], Column] | None = None
-    ) -> int:
+
+        def matching(history: DataFrame) -> DataFrame:
+            candidates = history if where is None else history.where(where)
+            return candidates.join(wanted, wanted.columns, "left_semi")
+
+        return self._current(matching)
+
+    def upsert(self, rows: DataFrame, label: str = "", deletions: DataFrame | None = None) -> int:
+        """Insert or replace ``rows``, and remove the keys of ``deletions``, in one commit.
+
+        A key may occur only once. A true ``is_deleted`` column in ``rows`` removes the key too.
+        """
+        changes = self._changes(rows, F.col(DELETED) if DELETED in rows.columns else F.lit(False))
+        if deletions is not None:
+            changes = changes.unionByName(self._changes(deletions, F.lit(True)))
+        written = self.table.append(changes, label)
+        if written and len(self.table.commits()) > MAX_COMMITS:
+            self.compact()
+        return written
+
+    def merge(self, incoming: DataFrame, combine: Callable[[Column, Column], Column]) -> int:
         """Upsert the rows of ``incoming`` that change something, and return their number.
 
         ``incoming`` has one row per key and is read twice, so materialize it if it is costly. For
-        a stored key, ``combine`` gets the stored and the incoming values as two structs and
-        returns the struct to keep; by default that is the incoming one.
+        a stored key, ``combine`` gets the stored and the incoming values as two structs, and
+        returns the struct to keep.
         """
-        values = F.struct(*(name for name in incoming.columns if name not in self.keys))
-        stored = self.lookup(incoming.select(self.keys), incoming.schema)
+        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
+        stored = self.lookup(incoming.select(self.keys))
         pairs = incoming.select(*self.keys, values.alias("_incoming")).join(
             stored.select(*self.keys, values.alias("_stored")), self.keys, "left"
         )
         old, new = F.col("_stored"), F.col("_incoming")
-        merged = F.when(old.isNull(), new).otherwise(combine(old, new)) if combine else new
-        changed = pairs.withColumn("_merged", merged).where(~F.col("_merged").eqNullSafe(old))
+        merged = pairs.withColumn("_merged", F.when(old.isNull(), new).otherwise(combine(old, new)))
+        changed = merged.where(~F.col("_merged").eqNullSafe(old))
         return self.upsert(changed.select(*self.keys, "_merged.*"))
 
     def compact(self) -> None:
         """Rewrite the table without superseded rows, keeping its newest commit's label."""
-        current = self.read().withColumn(DELETED, F.lit(False))
-        self.table.replace(current, self.table.commits()[-1].label)
+        self.table.replace(self._changes(self.read(), F.lit(False)), self.table.commits()[-1].label)
 
-    def _current(self, history: DataFrame) -> DataFrame:
-        newest = last_per_key(history, self.keys, [COMMIT_ID])
-        return newest.where(~F.col(DELETED)).drop(DELETED, COMMIT_ID)
+    def _changes(self, rows: DataFrame, deleted: Column) -> DataFrame:
+        return rows.select(*self.schema.names, deleted.alias(DELETED, metadata={"keys": self.keys}))
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not self.table.exists():
+            return empty_frame(self.table.spark, self.schema)
+        newest = last_per_key(narrow(self.table.history()), self.keys, [COMMIT_ID])
+        return newest.where(~F.col(DELETED)).select(self.schema.names)

@@ -28,7 +28,7 @@ from pledgebook.sources.frames import by_name, empty_frame
 
 COMMIT_ID = "commit_id"
 
-_SCHEMA_FILE = "_schema.json"
+_DESCRIPTION_FILE = "_table.json"
 _TABLE_NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 
@@ -105,11 +105,15 @@ class Table:
 
     def schema(self) -> StructType:
         """The stored columns."""
-        return StructType.fromJson(json.loads((self.location() / _SCHEMA_FILE).read_text()))
+        return StructType.fromJson(self._description()["schema"])
+
+    def split_by(self) -> list[str]:
+        """The columns that have a folder per value."""
+        return self._description()["split_by"]
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table, oldest first; none if it doesn't exist."""
-        names = self._folder.version(self._folder.latest_version()).children()
+        names = self._folder.current_version().children()
         ids = (name.partition("=")[2].partition(".") for name in names if "=" in name)
         return [Commit(int(number), label) for number, _, label in ids]
 
@@ -117,16 +121,23 @@ class Table:
         """Whether one of the table's commits carries ``label``."""
         return bool(label) and any(commit.label == label for commit in self.commits())
 
-    def history(self) -> DataFrame:
-        """All rows, each with the ``commit_id`` that wrote it. Filters on that skip folders."""
-        schema = StructType([*self.schema(), StructField(COMMIT_ID, TEXT)])
-        return self.spark.read.schema(schema).parquet(self.location().path)
+    def history(self, if_missing: StructType | None = None) -> DataFrame:
+        """The rows as of now, each with the ``commit_id`` that wrote it.
+
+        A missing table is an error, or an empty frame if its schema is given as ``if_missing``.
+        """
+        commits = self.commits()
+        stored = self.schema() if commits or if_missing is None else if_missing
+        schema = StructType([*stored, StructField(COMMIT_ID, TEXT)])
+        if not commits:
+            return empty_frame(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(self.location().path)
+        # Spark takes two reads of one folder for the same data unless their filters differ.
+        return rows.where(F.col(COMMIT_ID) <= commits[-1].id)
 
     def read(self, if_missing: StructType | None = None) -> DataFrame:
-        """All rows. A missing table is an error, or an empty frame of schema ``if_missing``."""
-        if if_missing is not None and not self.exists():
-            return empty_frame(self.spark, if_missing)
-        return self.history().drop(COMMIT_ID)
+        """The ``history`` without its commit ids."""
+        return self.history(if_missing).drop(COMMIT_ID)
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add ``rows``, matching columns by name, and return how many were added.
@@ -139,11 +150,11 @@ class Table:
             return 0
         if not commits:
             return self._start_version(rows, Commit(1, label), (), keep_empty=False)
-        commit = Commit(commits[-1].number + 1, label)
+        target = self.location() / _folder_name(Commit(commits[-1].number + 1, label))
         with self.store.root.draft() as draft:
-            written = _write(by_name(rows, self.schema()), draft / _folder_name(commit), ())
+            written = _write(by_name(rows, self.schema()), draft, self.split_by())
             if written:
-                (draft / _folder_name(commit)).move_to(self.location() / _folder_name(commit))
+                draft.move_to(target)
         return written
 
     def replace(self, rows: DataFrame, label: str = "", split_by: Sequence[str] = ()) -> int:
@@ -152,13 +163,17 @@ class Table:
         commit = Commit(commits[-1].number + 1 if commits else 1, label)
         return self._start_version(rows, commit, split_by, keep_empty=True)
 
+    def _description(self) -> dict:
+        return json.loads((self.location() / _DESCRIPTION_FILE).read_text())
+
     def _start_version(
         self, rows: DataFrame, commit: Commit, split_by: Sequence[str], keep_empty: bool
     ) -> int:
         with self.store.root.draft() as draft:
             written = _write(rows, draft / _folder_name(commit), split_by)
             if written or keep_empty:
-                (draft / _SCHEMA_FILE).write_text(rows.schema.toNullable().json())
+                described = {"schema": rows.schema.toNullable().jsonValue(), "split_by": split_by}
+                (draft / _DESCRIPTION_FILE).write_text(json.dumps(described))
                 draft.move_to(self._folder.version(commit.number))
         return written
 
