@@ -36,24 +36,25 @@ def bidder_habits(opened: DataFrame) -> DataFrame:
 def segment(habits: DataFrame, segments: int = 5) -> DataFrame:
     """``bidder_habits`` with a ``segment`` from k-means, numbered from least to most active."""
     habits, bidders = materialize_measured(habits, F.count("*"))
-    if not bidders:
+    coordinates = _standardized_axes(habits)
+    if not coordinates:
         return habits.withColumn("segment", F.lit(0))
-    points = _with_standardized_point(habits)
+    points = habits.withColumn("point", array_to_vector(F.array(*coordinates)))
     # The seed picks the first centres by position, so the layout must follow from the data alone.
     laid_out = points.repartition(bidders // BIDDERS_PER_TASK + 1, "bidder")
-    model = KMeans(k=segments, seed=SEED, featuresCol="point", maxIter=50, tol=0.01).fit(
-        laid_out.sortWithinPartitions("bidder")
-    )
+    k_means = KMeans(k=segments, seed=SEED, featuresCol="point", maxIter=50, tol=0.01)
+    model = k_means.fit(laid_out.sortWithinPartitions("bidder"))
     centres = [tuple(centre) for centre in model.clusterCenters()]
-    ranks = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select(*habits.columns, F.get(ranks, "prediction").alias("segment"))
+    rank = F.get(F.lit([sorted(centres).index(centre) for centre in centres]), "prediction")
+    return model.transform(points).select(*habits.columns, rank.alias("segment"))
 
 
-def _with_standardized_point(habits: DataFrame) -> DataFrame:
+def _standardized_axes(habits: DataFrame) -> list[Column]:
+    """The habits on which bidders differ at all, each scaled to mean 0 and deviation 1."""
     axes = [F.log("commitments"), F.col("mean_log_bid"), F.log("active_days")]
     moments = habits.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    coordinates = (
-        (axis - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+    return [
+        (axis - mean) / spread
         for axis, (mean, spread) in zip(axes, moments)
-    )
-    return habits.withColumn("point", array_to_vector(F.array(*coordinates)))
+        if (spread or 0) > _NO_SPREAD
+    ]

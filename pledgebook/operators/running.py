@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.columns import as_column
 from pledgebook.functions.numbers import floor_div
-from pledgebook.session import materialize
+from pledgebook.session import materialize_measured
 
 _SLICE = "_slice"
 
@@ -49,33 +49,20 @@ def accumulate(
 
     ``order`` must be unique within a group; aggregate ties beforehand.
     """
-    sliced = _slices(rows, [*keys, *order])
-    earlier_slices = _rows_before(keys, [_SLICE])
-    place = F.struct(_SLICE, *keys)
-    carries = (
-        sliced.groupBy(_SLICE, *keys)
-        .agg(*(acc.fold(acc.value).alias(name) for name, acc in running.items()))
-        .select(
-            place.alias("_place"),
-            F.count("*").over(earlier_slices).alias("_earlier_slices"),
-            F.struct(
-                *(acc.fold(name).over(earlier_slices).alias(name) for name, acc in running.items())
-            ).alias("_carry"),
-        )
-        .where(F.col("_earlier_slices") > 0)
-    )
-    results = [
-        acc.merge(
-            F.col("_carry")[name],
-            acc.fold(acc.value).over(_rows_before([_SLICE, *keys], order, acc.include_current)),
-        ).alias(name)
+    sliced, last_slice = _slices(rows, [*keys, *order])
+    results = {
+        name: acc.fold(acc.value).over(_rows_before([_SLICE, *keys], order, acc.include_current))
         for name, acc in running.items()
-    ]
-    # Only a slice's first group can have begun earlier, so there is at most one carry per shuffle
-    # partition, whatever the size of the data.
-    return sliced.join(F.broadcast(carries), place == F.col("_place"), "left").select(
-        *rows.columns, *results
-    )
+    }
+    if last_slice:
+        # Only a slice's first group can have begun earlier, so there is at most one carry per
+        # shuffle partition, whatever the size of the data.
+        carries = F.broadcast(_carries(sliced, keys, running))
+        sliced = sliced.join(carries, F.struct(_SLICE, *keys) == F.col("_place"), "left")
+        results = {
+            name: acc.merge(F.col("_carry")[name], results[name]) for name, acc in running.items()
+        }
+    return sliced.select(*rows.columns, *(value.alias(name) for name, value in results.items()))
 
 
 def exact_percentiles(
@@ -96,7 +83,7 @@ def exact_percentiles(
         .groupBy(*keys, value)
         .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
     )
-    sliced = _slices(frequencies, [*keys, value]).withColumn("_place", F.struct(_SLICE, *keys))
+    sliced, _ = _slices(frequencies, [*keys, value])
     ranks = {name: floor_div(F.col(count) * p + 99, 100) for name, p in percents.items()}
     before = F.col("_before")
     slices_with_a_rank = (
@@ -117,7 +104,8 @@ def exact_percentiles(
     )
     reached = before + F.sum("_rows").over(_rows_before(["_place"], [value], include_current=True))
     return (
-        sliced.join(slices_with_a_rank, "_place")
+        sliced.withColumn("_place", F.struct(_SLICE, *keys))
+        .join(slices_with_a_rank, "_place")
         .withColumn("_reached", reached)
         .groupBy(*keys, count)
         .agg(
@@ -129,9 +117,29 @@ def exact_percentiles(
     )
 
 
-def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int | None]:
+    """``rows`` with the number of their slice, and the highest such number."""
     # The cuts come from a sample and would differ on recomputation, so the result is saved.
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    return materialize_measured(sliced, F.max(_SLICE))
+
+
+def _carries(
+    sliced: DataFrame, keys: Sequence[str], running: Mapping[str, Accumulator]
+) -> DataFrame:
+    """For each group that runs on into another slice, its results up to that slice."""
+    earlier = _rows_before(keys, [_SLICE])
+    carry = F.struct(*(acc.fold(name).over(earlier).alias(name) for name, acc in running.items()))
+    return (
+        sliced.groupBy(_SLICE, *keys)
+        .agg(*(acc.fold(acc.value).alias(name) for name, acc in running.items()))
+        .select(
+            F.struct(_SLICE, *keys).alias("_place"),
+            F.count("*").over(earlier).alias("_earlier_slices"),
+            carry.alias("_carry"),
+        )
+        .where(F.col("_earlier_slices") > 0)
+    )
 
 
 def _rows_before(

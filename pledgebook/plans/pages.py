@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pledgebook.functions.numbers import floor_div
 from pledgebook.operators.joins import skew_safe_join
 from pledgebook.operators.running import accumulate, total
 from pledgebook.plans.commitments import view_rows, view_tallies
+from pledgebook.session import materialize
 from pledgebook.sources.inputs import CommitmentTables
 
 FIRST_PAGE = 1
 DEFAULT_LIMIT = 50
 MAX_LIMIT = 100
 
+# A page within this many rows is found among as many of the newest blocks, without a full sort.
+_SHALLOW_ROWS = 10_000
+
 # Stands in for an unknown target block, which is listed before all known ones.
 _UNKNOWN_BLOCK = 2**63 - 1
 
@@ -116,15 +120,21 @@ def _locate_page(tables: CommitmentTables, offset: int, limit: int) -> Row:
         .groupBy(F.coalesce("target_block", F.lit(_UNKNOWN_BLOCK)).alias("block"))
         .agg(F.sum("preconf_count").alias("rows"))
     )
-    counted = accumulate(blocks, [], [F.desc("block")], rows_so_far=total("rows"))
+    if offset + limit <= _SHALLOW_ROWS:
+        newest = blocks.orderBy(F.desc("block")).limit(offset + limit)
+        rows_so_far = F.sum("rows").over(Window.orderBy(F.desc("block")))
+        counted = newest.withColumn("rows_so_far", rows_so_far)
+    else:
+        blocks = materialize(blocks)
+        counted = accumulate(blocks, [], [F.desc("block")], rows_so_far=total("rows"))
     rows_before = F.col("rows_so_far") - F.col("rows")
     on_page = (F.col("rows_so_far") > offset) & (rows_before < offset + limit)
-    return counted.agg(
-        F.sum("rows").alias("total"),
-        F.min(F.when(on_page, F.col("block"))).alias("lowest_block"),
-        F.max(F.when(on_page, F.col("block"))).alias("highest_block"),
-        F.max(F.when(on_page, offset - rows_before)).alias("rows_to_skip"),
-    ).first()
+    span = counted.where(on_page).agg(
+        F.min("block").alias("lowest_block"),
+        F.max("block").alias("highest_block"),
+        F.max(offset - rows_before).alias("rows_to_skip"),
+    )
+    return span.withColumn("total", blocks.agg(F.sum("rows")).scalar()).first()
 
 
 def _parse_requests(requests: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ class Database:
             keyed = KeyedTable.recognize(table)
             if keyed:
                 self._register_current_rows(keyed)
+            elif table.split_by() and table.read().inputFiles():
+                self._register_split_files(table)
             else:
                 self._register_files(table)
 
@@ -77,13 +79,21 @@ class Database:
         )
 
     def _register_files(self, table: Table) -> None:
-        name, path = self._qualified(table.name), table.location().path
+        name, path, schema = self._qualified(table.name), table.location().path, table.schema()
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(path)}")
-        else:
-            self.spark.catalog.createTable(
-                name, path, "parquet", table.schema(), recursiveFileLookup="true"
-            )
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is already a table of its own; use another database.")
+            # This forgets the entry and leaves the files.
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
+
+    def _register_split_files(self, table: Table) -> None:
+        self.spark.sql(
+            f"""
+            CREATE OR REPLACE VIEW {self._qualified(table.name)} AS
+            SELECT * EXCEPT ({COMMIT_ID}) FROM parquet.{identifier(table.location().path)}
+            """
+        )
 
     def _register_current_rows(self, keyed: KeyedTable) -> None:
         self.spark.sql(

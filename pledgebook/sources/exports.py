@@ -14,6 +14,11 @@ _RECORD_FORMAT = {
 }
 
 
+def json_lines(rows: DataFrame) -> DataFrame:
+    """Each row as the text that ``write_json_lines`` would write for it."""
+    return rows.select(F.to_json(F.struct("*"), _RECORD_FORMAT).alias("value"))
+
+
 def write_json_lines(rows: DataFrame, folder: str) -> str:
     """Export ``rows`` as UTF-8 JSON, one object per line, and return the path of the files.
 

@@ -19,12 +19,12 @@ BatchWriter = Callable[[DataFrame, str], object]
 # A backlog is worked off in steps of this size, which also bounds what one key can send to a task.
 MAX_BATCH_BYTES = 8 * 1024**3
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One database per partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -64,8 +64,11 @@ def start(
     schedule: Schedule,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start job ``name``, or continue it from the progress that it saved in ``store``."""
-    settings = {key: store.spark.conf.get(key, value) for key, value in _ROCKSDB.items()}
+    """Start job ``name``, or continue it from the progress that it saved in ``store``.
+
+    State goes to RocksDB unless the session names a state store itself.
+    """
+    settings = {} if store.spark.conf.get(_STATE_PROVIDER, None) else dict(_ROCKSDB)
     if schedule.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
     trigger = (

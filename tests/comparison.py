@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,14 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run ``result``, and return the plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    return plan.getvalue()
+
+
 def _ordered(rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
 

@@ -9,6 +9,8 @@ import pytest
 
 from pledgebook.session import build_session
 from pledgebook.sources.store import Store
+from tests.awkward import awkward_tables
+from tests.rows import input_folder
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +42,16 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return input_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return input_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
