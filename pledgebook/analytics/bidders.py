@@ -9,7 +9,7 @@ from pledgebook.functions.hexadecimal import address
 from pledgebook.functions.numbers import share, summable_wei, total_wei
 from pledgebook.functions.times import DAY_MS, calendar_day, week_start
 from pledgebook.operators.running import accumulate, highest, total
-from pledgebook.operators.selection import top_per_key
+from pledgebook.operators.selection import top_per_key, union_all
 from pledgebook.plans.logs import last_logs
 from pledgebook.schemas import LOG_IDENTITY
 
@@ -65,16 +65,15 @@ def statements(opened: DataFrame) -> DataFrame:
     # A trailing sum is a running sum in which every bid is taken out again a day later. These
     # changes have no commitment_index, so they sort before the commitments of their instant.
     entering = F.struct(F.col("block_time").alias("time"), F.col("bid").alias("change"))
-    leaving = F.struct((F.col("block_time") + DAY_MS).alias("time"), (-F.col("bid")).alias("change"))
+    a_day_later = F.col("block_time") + DAY_MS
+    leaving = F.struct(a_day_later.alias("time"), (-F.col("bid")).alias("change"))
     changes = (
         lines.select("bidder", F.inline(F.array(entering, leaving)))
         .groupBy("bidder", F.col("time").alias("block_time"))
         .agg(F.sum("change").alias("change"))
     )
     shown = ["commitment_index", "bidder", "sequence_number", "running_bid_wei"]
-    timeline = lines.select(*shown, "gap_ms", "block_time").unionByName(
-        changes, allowMissingColumns=True
-    )
+    timeline = union_all([lines.select(*shown, "gap_ms", "block_time"), changes])
     order = ["block_time", "commitment_index"]
     return (
         accumulate(timeline, ["bidder"], order, bid_24h_wei=total("change"))

@@ -82,7 +82,7 @@ def provider_races(opened: DataFrame) -> DataFrame:
 def repeated_bids(opened: DataFrame) -> DataFrame:
     """Runs of consecutive target blocks for which a bidder bid on the same transaction."""
     transaction = ["bidder", "txn_hash"]
-    # The window holds one row per L1 block at most. Along a run, block and row number rise together.
+    # The window holds at most one row per L1 block. In a run, block and row number rise together.
     number = F.row_number().over(Window.partitionBy(*transaction).orderBy("target_block"))
     return (
         opened.where(~is_placeholder("txn_hash"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.hexadecimal import address, ensure_prefix, hash_list, is_bundle
 from pledgebook.operators.joins import mark_matches, skew_safe_join
-from pledgebook.plans.logs import judged_commitments, landed_blocks, last_logs
+from pledgebook.plans.logs import judged_commitments, landed_blocks, last_logs, named_hashes
 
 
 def delays_by_provider(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame:
@@ -32,17 +32,21 @@ def delays_by_provider(opened: DataFrame, l1_transactions: DataFrame) -> DataFra
     )
 
 
-def wrong_verdicts(opened: DataFrame, processed: DataFrame, l1_transactions: DataFrame) -> DataFrame:
+def wrong_verdicts(
+    opened: DataFrame, processed: DataFrame, l1_transactions: DataFrame
+) -> DataFrame:
     """Commitments to one transaction that were slashed although kept, or spared although broken."""
-    commitments = judged_commitments(opened, processed, "committer", "target_block", "txn_hash", "bid")
+    promise = ("committer", "target_block", "txn_hash", "bid")
+    commitments = judged_commitments(opened, processed, *promise)
     included = F.col("landed_block").eqNullSafe(F.col("target_block"))
+    finding = F.when(included, "slashed_but_included").otherwise("missed_but_spared")
     return (
         _with_landed_block(commitments.where(~is_bundle("txn_hash")), l1_transactions)
         .where(included == F.col("is_slash"))
         .select(
             "commitment_index",
             address("committer"),
-            F.when(included, "slashed_but_included").otherwise("missed_but_spared").alias("finding"),
+            finding.alias("finding"),
             "target_block",
             "landed_block",
             "bid",
@@ -50,6 +54,34 @@ def wrong_verdicts(opened: DataFrame, processed: DataFrame, l1_transactions: Dat
     )
 
 
+def moved_by_reorgs(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame:
+    """Commitments whose transaction stands in several L1 blocks, and the ``effect`` of that.
+
+    A chain reorganisation ``broke`` the promise if it moved the transaction out of its target
+    block, ``rescued`` it if it moved it in, and otherwise had ``no_effect``.
+    """
+    moved = (
+        l1_transactions.groupBy("tx_hash")
+        .agg(
+            F.count_distinct("block_hash").alias("blocks_seen"),
+            F.min("block_number").alias("first_block"),
+            F.max("block_number").alias("landed_block"),
+        )
+        .where(F.col("blocks_seen") > 1)
+    )
+    shown = ("committer", "target_block")
+    commitments = named_hashes(last_logs(opened, "txn_hash", *shown), "commitment_index", *shown)
+    was_kept, is_kept = (F.col(n) == F.col("target_block") for n in ("first_block", "landed_block"))
+    effect = F.when(was_kept == is_kept, "no_effect").when(is_kept, "rescued").otherwise("broke")
+    return skew_safe_join(commitments, moved, "tx_hash").select(
+        "commitment_index",
+        address("committer"),
+        "target_block",
+        *moved.columns,
+        effect.alias("effect"),
+    )
+
+
 def bundle_outcomes(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame:
     """For each commitment to several transactions, how many of them made the target block.
 
@@ -58,8 +90,10 @@ def bundle_outcomes(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame:
     members, may_revert = hash_list("txn_hash"), hash_list("reverting_tx_hashes")
     # The two lists are compared before they are exploded, so no member drags them along.
     by_kind = F.array(
-        F.struct(F.array_intersect(members, may_revert).alias("hashes"), F.lit(True).alias("optional")),
-        F.struct(F.array_except(members, may_revert).alias("hashes"), F.lit(False).alias("optional")),
+        *(
+            F.struct(compare(members, may_revert).alias("hashes"), F.lit(flag).alias("optional"))
+            for compare, flag in ((F.array_intersect, True), (F.array_except, False))
+        )
     )
     promises = (
         last_logs(opened, "target_block", "txn_hash", "reverting_tx_hashes")

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.analytics import bidders, bids, blocks, inclusion, networks, providers, sketches, wash
+from pledgebook.analytics import (
+    bidders,
+    bids,
+    blocks,
+    inclusion,
+    networks,
+    providers,
+    sketches,
+    wash,
+)
 from pledgebook.plans.logs import last_logs
 from pledgebook.sources import layout
 from pledgebook.sources.inputs import read_commitment_tables, read_input, read_inputs
@@ -68,6 +77,11 @@ def lifecycle_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.stage_durations(*logs)
 
 
+def provider_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each provider earned per day, lost to decay and forfeited by being slashed."""
+    return providers.daily_earnings(*read_inputs(spark, data_dir, "opened", "processed"))
+
+
 def block_winner_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each provider went on to build the block it had committed to."""
     return providers.blocks_won(*read_inputs(spark, data_dir, "opened", "new_l1_blocks"))
@@ -89,6 +103,11 @@ def slash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inclusion.wrong_verdicts(*inputs)
 
 
+def reorged_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commitments that a chain reorganisation touched, and whether it broke or rescued them."""
+    return inclusion.moved_by_reorgs(*read_inputs(spark, data_dir, "opened", "l1_transactions"))
+
+
 def bundle_inclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commitments to several transactions, checked member by member against their target block."""
     return inclusion.bundle_outcomes(*read_inputs(spark, data_dir, "opened", "l1_transactions"))

@@ -48,7 +48,9 @@ def ranked_addresses(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame
     return mark_matches(scores, bidders, "address", "is_bidder")
 
 
-def reach_of_slashed(opened: DataFrame, processed: DataFrame, l1_transactions: DataFrame) -> DataFrame:
+def reach_of_slashed(
+    opened: DataFrame, processed: DataFrame, l1_transactions: DataFrame
+) -> DataFrame:
     """The addresses that transactions lead to from bidders of slashed commitments, and how soon."""
     slashed = judged_commitments(opened, processed, "bidder").where("is_slash")
     reached = nearest_sources(_transfers(l1_transactions), slashed.select(F.lower("bidder")))

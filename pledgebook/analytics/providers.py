@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgebook.functions.decay import DECAY_COLUMNS, decay_range, dispatch_range
 from pledgebook.functions.hexadecimal import address, with_prefix
 from pledgebook.functions.numbers import share, summable_wei, total_wei
 from pledgebook.functions.times import calendar_day
 from pledgebook.operators.joins import mark_matches, skew_safe_join
 from pledgebook.operators.running import accumulate, exact_percentiles, total
-from pledgebook.plans.logs import first_logs, last_logs
+from pledgebook.operators.selection import union_all
+from pledgebook.plans.logs import first_logs, judged_commitments, last_logs
+from pledgebook.schemas import LOG_IDENTITY, WEI
 from pledgebook.sources.inputs import CommitmentTables
 
 
@@ -23,6 +26,7 @@ def daily_concentration(unopened: DataFrame) -> DataFrame:
     # The windows hold one row per provider.
     day = Window.partitionBy("day")
     bigger = day.orderBy(F.desc("held"), "committer").rowsBetween(Window.unboundedPreceding, -1)
+    still_needed = F.col("held_by_bigger") * 2 <= F.col("all_held")
     return (
         last_logs(unopened, "block_time", "committer")
         .groupBy(calendar_day("block_time").alias("day"), address("committer"))
@@ -37,7 +41,7 @@ def daily_concentration(unopened: DataFrame) -> DataFrame:
             F.min_by("committer", "held_by_bigger").alias("top_committer"),
             F.max("share").alias("top_share"),
             F.sum(F.col("share") * F.col("share")).alias("concentration"),
-            F.count_if(F.col("held_by_bigger") * 2 <= F.col("all_held")).alias("majority_providers"),
+            F.count_if(still_needed).alias("majority_providers"),
         )
     )
 
@@ -45,20 +49,18 @@ def daily_concentration(unopened: DataFrame) -> DataFrame:
 def stage_funnel(tables: CommitmentTables) -> DataFrame:
     """Per provider, how many commitments were opened, then judged, then found on L1."""
     named = tables.opened.select("commitment_index", with_prefix("txn_hash").alias("tx_hash"))
-    opened = (
-        mark_matches(named, tables.l1_transactions, "tx_hash", "has_landed")
-        .groupBy("commitment_index")
-        .agg(F.max("has_landed").alias("has_landed"))
-    )
-    judged = tables.processed.groupBy("commitment_index").agg(F.count("*").alias("verdicts"))
-    is_opened, is_judged = F.col("has_landed").isNotNull(), F.col("verdicts").isNotNull()
+    log = F.struct(*LOG_IDENTITY, "committer")
+    logs = [
+        tables.unopened.select("commitment_index", log.alias("log")),
+        mark_matches(named, tables.l1_transactions, "tx_hash", "has_landed"),
+        tables.processed.select("commitment_index", F.lit(True).alias("verdict")),
+    ]
+    is_opened, is_judged = F.col("has_landed").isNotNull(), F.col("verdict").isNotNull()
     return (
-        last_logs(tables.unopened, "committer")
-        .unionByName(opened, allowMissingColumns=True)
-        .unionByName(judged, allowMissingColumns=True)
+        union_all(logs)
         .groupBy("commitment_index")
-        .agg(*(F.max(name).alias(name) for name in ("committer", "has_landed", "verdicts")))
-        .groupBy(F.coalesce(F.lower("committer"), F.lit("unknown")).alias("committer"))
+        .agg(*(F.max(name).alias(name) for name in ("log", "has_landed", "verdict")))
+        .groupBy(F.coalesce(F.lower("log.committer"), F.lit("unknown")).alias("committer"))
         .agg(
             F.count("*").alias("commitments"),
             F.count_if(is_opened).alias("opened_count"),
@@ -81,7 +83,9 @@ def stage_durations(unopened: DataFrame, opened: DataFrame, processed: DataFrame
     def stage(name: str, start: str, end: str) -> Column:
         return F.struct(F.lit(name).alias("stage"), (F.col(end) - F.col(start)).alias("duration"))
 
-    stages = F.array(stage("open", "stored_at", "opened_at"), stage("process", "opened_at", "judged_at"))
+    stages = F.array(
+        stage("open", "stored_at", "opened_at"), stage("process", "opened_at", "judged_at")
+    )
     durations = (
         reached(unopened, "stored_at", "committer")
         .join(reached(opened, "opened_at"), "commitment_index")
@@ -92,9 +96,36 @@ def stage_durations(unopened: DataFrame, opened: DataFrame, processed: DataFrame
     return exact_percentiles(durations, ["committer", "stage"], "duration", percents, "commitments")
 
 
+def daily_earnings(opened: DataFrame, processed: DataFrame) -> DataFrame:
+    """Per day and provider, what became of the bids it committed to, in exact wei.
+
+    A slashed commitment's bid is ``forfeited``. Of any other, part is ``lost_to_decay`` and the
+    rest ``earned``: all of it up to the start of the decay window, and none from its end on.
+    """
+    bid, window = F.coalesce("bid", F.lit(0)), decay_range().cast("decimal(17,0)")
+    scaled = bid * dispatch_range().cast("decimal(17,0)")
+    after_decay = (
+        F.when(dispatch_range() <= 0, 0)
+        .when(dispatch_range() >= decay_range(), bid)
+        .otherwise(((scaled - scaled % window) / window).cast(WEI))
+    )
+    honoured = ~F.col("is_slash")
+    return (
+        judged_commitments(opened, processed, "block_time", "committer", "bid", *DECAY_COLUMNS)
+        .groupBy(calendar_day("block_time").alias("day"), address("committer"))
+        .agg(
+            F.count("*").alias("commitments"),
+            total_wei(F.when(honoured, after_decay)).alias("earned_wei"),
+            total_wei(F.when(honoured, bid - after_decay)).alias("lost_to_decay_wei"),
+            total_wei(F.when(~honoured, bid)).alias("forfeited_wei"),
+        )
+    )
+
+
 def blocks_won(opened: DataFrame, new_l1_blocks: DataFrame) -> DataFrame:
-    """Per provider, its commitments to blocks that it ``won``, ``lost`` or that are ``unrecorded``."""
-    winners = last_logs(new_l1_blocks, "winner", key="l1_block_number").toDF("target_block", "winner")
+    """Per provider, its commitments to blocks that it ``won``, ``lost``, or are ``unrecorded``."""
+    announced = new_l1_blocks.withColumnRenamed("l1_block_number", "target_block")
+    winners = last_logs(announced, "winner", key="target_block")
     commitments = last_logs(opened, "committer", "target_block", "bid")
     outcome = (
         F.when(F.col("winner").isNull(), "unrecorded")
@@ -138,8 +169,9 @@ def peak_exposure(opened: DataFrame, processed: DataFrame) -> DataFrame:
             (F.max("sign") > 0).alias("is_opening"),
         )
     )
+    outstanding = {"bids": total("bid_change"), "open": total("count_change")}
     return (
-        accumulate(changes, ["committer"], ["time"], bids=total("bid_change"), open=total("count_change"))
+        accumulate(changes, ["committer"], ["time"], **outstanding)
         .where("is_opening")
         .groupBy("committer")
         .agg(

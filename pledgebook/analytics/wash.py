@@ -109,7 +109,8 @@ def _commitment_signs(tables: CommitmentTables) -> DataFrame:
         "tx_hash", *L1_RECENCY, address("from_address"), address("to_address")
     )
     transactions = last_per_key(parties, ["tx_hash"], L1_RECENCY).drop(*L1_RECENCY)
-    landed = materialize(skew_safe_join(commitments, transactions, "tx_hash", "left").drop("tx_hash"))
+    joined = skew_safe_join(commitments, transactions, "tx_hash", "left")
+    landed = materialize(joined.drop("tx_hash"))
     pooled_senders = (
         landed.groupBy("from_address")
         .agg(F.count_distinct("bidder").alias("bidders"))
@@ -126,7 +127,7 @@ def _commitment_signs(tables: CommitmentTables) -> DataFrame:
 
 
 def _excess(hits: Column, trials: Column, other_hits: Column, other_trials: Column) -> Column:
-    """The binomial log-likelihood ratio of a rate against everyone else's; 0 unless it is higher."""
+    """The binomial log-likelihood ratio of a rate against everyone else's, if it is higher."""
     own, usual = hits / trials, (other_hits + 1) / (other_trials + 2)
     for_misses = F.when(own < 1, (trials - hits) * F.log((1 - own) / (1 - usual))).otherwise(0.0)
     return F.when(own > usual, hits * F.log(own / usual) + for_misses).otherwise(0.0)

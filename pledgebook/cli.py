@@ -7,7 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -105,17 +105,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start_job(
         *(read_landing(spark, args.data, name) for name in followed),
         store=Store(spark, args.store),
-        schedule=Schedule(args.drain, args.poll_seconds, args.state_partitions),
+        schedule=Schedule(args.drain, args.poll_seconds, args.state_partitions, args.horizon),
         **standing,
     ).awaitTermination()
 
 
 def _page(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show one page of the commitments view."""
-    tables = narrowed(
-        _view_inputs(spark, args), bid_hash=args.bid_hash, block_number_l1=args.block_number_l1
-    )
-    return pages.view_page(tables, args.page, args.limit)
+    filters = {"bid_hash": args.bid_hash, "block_number_l1": args.block_number_l1}
+    return pages.view_page(_view_inputs(spark, args), args.page, args.limit, **filters)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -212,6 +210,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--drain", action="store_true", help="work off the backlog, then stop")
     stream.add_argument("--poll-seconds", type=float, default=Schedule.poll_seconds)
     stream.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
+    stream.add_argument(
+        "--horizon",
+        type=lambda days: timedelta(days=float(days)),
+        metavar="DAYS",
+        help="give up on rows this late, to bound the state; by default, never",
+    )
 
     page = command(_page, "--data", "--store", either=True)
     page.add_argument("--page", type=int, default=pages.FIRST_PAGE)

@@ -57,7 +57,7 @@ def merge_l1_reorgs(
 def refresh_view_incrementally(
     spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 4, 10)
 ) -> DataFrame:
-    """Store the view of the early rows, add what the late ones complete, and show which is which."""
+    """Store the view of the early rows, add what the late ones complete, and show both parts."""
     early, late = read_commitment_tables(spark, data_dir).split_at(cut)
     view = Store.fresh(spark, "view").table(layout.COMMITMENTS_VIEW)
     view.append(view_rows(early), label="1")

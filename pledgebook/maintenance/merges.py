@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pledgebook import schemas
-from pledgebook.operators.joins import skew_safe_join
-from pledgebook.operators.selection import last_per_key
+from pledgebook.operators.joins import semi_join
+from pledgebook.operators.selection import union_all
 from pledgebook.schemas import FLAG, L1_IDENTITY, L1_RECENCY, LONG, TEXT, WEI, columns
 from pledgebook.session import materialize
 from pledgebook.sources import layout
@@ -34,13 +34,11 @@ class CommitmentStatus:
 
     def merge(self, unopened: DataFrame, opened: DataFrame, processed: DataFrame) -> int:
         """Take in one batch of the three logs, and return how many commitments it changed."""
-        first, *others = (
-            logs.select("commitment_index", F.struct(*shape.names).alias(stage))
-            for logs, (stage, shape) in zip((unopened, opened, processed), _STAGES.items())
+        logs = union_all(
+            rows.select("commitment_index", F.struct(*shape.names).alias(stage))
+            for rows, (stage, shape) in zip((unopened, opened, processed), _STAGES.items())
         )
-        for logs in others:
-            first = first.unionByName(logs, allowMissingColumns=True)
-        latest = first.groupBy("commitment_index").agg(*(F.max(s).alias(s) for s in _STAGES))
+        latest = logs.groupBy("commitment_index").agg(*(F.max(s).alias(s) for s in _STAGES))
         return self._table.merge(materialize(latest), _later_logs)
 
     def read(self) -> DataFrame:
@@ -79,14 +77,19 @@ class CanonicalTransactions:
         noted = self._sightings.read(if_missing=seen.schema)
         self._sightings.append(seen.join(noted, list(L1_IDENTITY), "left_anti"))
 
-        newest = materialize(last_per_key(batch, ["tx_hash"], L1_RECENCY))
-        noted = self._sightings.read(if_missing=seen.schema)
-        blocks_seen = (
-            skew_safe_join(noted, newest.select("tx_hash"), "tx_hash", "left_semi")
-            .groupBy("tx_hash")
-            .agg(F.count("*").alias("blocks_seen"))
+        touched = batch.select("tx_hash").distinct()
+        sightings = self._sightings.read(if_missing=seen.schema).toDF("tx_hash", "sighting")
+        details = [name for name in schemas.L1_TRANSACTIONS.names if name != "tx_hash"]
+        # One aggregation over all three, so that the wide rows are shuffled only once.
+        known = [batch, self._table.lookup(touched), semi_join(sightings, touched, "tx_hash")]
+        per_hash = union_all(known).groupBy("tx_hash")
+        merged = per_hash.agg(
+            F.max_by(F.struct(*details), F.struct(*L1_RECENCY)).alias("newest"),
+            F.max("blocks_seen").alias("seen_before"),
+            F.count("sighting").alias("blocks_seen"),
         )
-        return self._table.merge(newest.join(blocks_seen, "tx_hash", "left"), _newer_block)
+        changed = merged.where(~F.col("blocks_seen").eqNullSafe(F.col("seen_before")))
+        return self._table.upsert(changed.select("tx_hash", "newest.*", "blocks_seen"))
 
     def read(self) -> DataFrame:
         """The whole current row of each transaction, and its number of ``blocks_seen``."""
@@ -95,11 +98,3 @@ class CanonicalTransactions:
 
 def _later_logs(stored: Column, incoming: Column) -> Column:
     return F.struct(*(F.greatest(stored[stage], incoming[stage]).alias(stage) for stage in _STAGES))
-
-
-def _newer_block(stored: Column, incoming: Column) -> Column:
-    stored_block, incoming_block = (
-        F.struct(*(row[name].alias(name) for name in L1_RECENCY)) for row in (stored, incoming)
-    )
-    winner = F.when(stored_block > incoming_block, stored).otherwise(incoming)
-    return winner.withField("blocks_seen", incoming["blocks_seen"])

@@ -70,4 +70,5 @@ class ProfiledRegression:
     def _with_features(self, rows: DataFrame, features: Sequence[Column]) -> DataFrame:
         profiled = skew_safe_join(rows, self.profiles, self.profiles.columns[0], "left")
         numbers = (F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features)
-        return profiled.fillna(self.newcomer).withColumn("features", array_to_vector(F.array(*numbers)))
+        vector = array_to_vector(F.array(*numbers))
+        return profiled.fillna(self.newcomer).withColumn("features", vector)

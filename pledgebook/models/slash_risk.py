@@ -42,7 +42,8 @@ def train(commitments: DataFrame, processed: DataFrame, cut: datetime) -> Profil
     examples = materialize(commitments.where(logged_before(cut)).join(verdicts, "commitment_index"))
     judged, slashed = examples.agg(F.count("*"), F.count_if("is_slash")).first()
     market_rate = (slashed + 1) / (judged + 2)
-    record = (F.count_if("is_slash") + PRIOR_VERDICTS * market_rate) / (F.count("*") + PRIOR_VERDICTS)
+    prior_slashes = PRIOR_VERDICTS * market_rate
+    record = (F.count_if("is_slash") + prior_slashes) / (F.count("*") + PRIOR_VERDICTS)
     profiles = examples.groupBy("committer").agg(record.alias("provider_rate"))
     model = ProfiledRegression(profiles, {"provider_rate": market_rate})
     if judged:

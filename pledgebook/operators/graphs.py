@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and each group becomes one node. The graph shrinks by a constant factor every time, so a star
     takes one iteration and a path a logarithmic number.
     """
-    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    ends = F.array(F.struct("src", "dst"), backwards)
     links, remaining = _saved_links(edges.select(F.inline(ends)))
     contractions = []
     while remaining:
@@ -92,7 +93,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For every ``node`` that one of ``sources`` can reach: the fewest ``hops``, and the ``source``.
+    """For every ``node`` that one of ``sources`` reaches: the fewest ``hops``, and the ``source``.
 
     Ties go to the lowest source. The search is breadth-first and runs until nothing new is found.
     """
@@ -141,7 +142,8 @@ def _edge_follower(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], Data
 
     keys = ["src", "salt"] if hub_count else ["src"]
     if hub_count:
-        edges = with_salts(edges).withColumn("salt", F.pmod(F.xxhash64("dst"), "salts")).drop("salts")
+        salt = F.pmod(F.xxhash64("dst"), "salts")
+        edges = with_salts(edges).withColumn("salt", salt).drop("salts")
 
     with cached(edges.repartition(tasks, *keys).sortWithinPartitions(*keys)) as laid_out:
 

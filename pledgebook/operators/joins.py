@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.operators.running import accumulate, highest
+from pledgebook.operators.selection import union_all
 
 _DIGEST = "_key_digest"
 
@@ -35,6 +36,11 @@ def skew_safe_join(
     return joined.drop(_DIGEST)
 
 
+def semi_join(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``keys``. Either side may repeat a key without limit."""
+    return skew_safe_join(rows, keys.select(on).distinct(), on, "left_semi")
+
+
 def mark_matches(
     rows: DataFrame, keys: DataFrame, on: str | Sequence[str], flag: str
 ) -> DataFrame:
@@ -58,7 +64,7 @@ def as_of_join(
         F.max(F.struct(since, *details)).alias("_entry")
     )
     # Entries have a null row_id, so they sort before the rows of their instant.
-    sequence = rows.withColumn("_instant", F.col(at)).unionByName(entries, allowMissingColumns=True)
+    sequence = union_all([rows.withColumn("_instant", F.col(at)), entries])
     return (
         accumulate(sequence, [], ["_instant", row_id], _newest=highest("_entry"))
         .where(F.col("_entry").isNull())

@@ -65,7 +65,8 @@ def batched_lookup(
 def lookup_summary(answers: DataFrame, key: str, *measures: Column) -> DataFrame:
     """One row per key of a ``batched_lookup``: ``found_rows``, ``measures`` and its last call."""
     last_call = F.max(F.struct("attempt", "call_id", "error")).alias("_call")
-    summary = answers.groupBy(key).agg(F.count_if("found").alias("found_rows"), *measures, last_call)
+    found_rows = F.count_if("found").alias("found_rows")
+    summary = answers.groupBy(key).agg(found_rows, *measures, last_call)
     return summary.select("*", "_call.*").drop("_call")
 
 

@@ -33,8 +33,8 @@ def top_per_key(
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames, matched by column name, repeats kept."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of the frames, repeats kept. Columns match by name, and missing ones are null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def _one_per_key(

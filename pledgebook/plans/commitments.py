@@ -7,7 +7,7 @@ which is all that reports need.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,13 @@ from pledgebook.functions.decay import decay_multiplier, dispatch_range
 from pledgebook.functions.hexadecimal import decode_graffiti, ensure_prefix, with_prefix
 from pledgebook.functions.numbers import summable_wei, wei_to_eth
 from pledgebook.functions.times import DAY_MS, epoch_ms, utc_time
-from pledgebook.operators.joins import skew_safe_join
+from pledgebook.operators.joins import semi_join, skew_safe_join
+from pledgebook.session import materialize
 from pledgebook.sources.inputs import CommitmentTables
 
+# An inner join of two frames on one column.
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def narrowed(
     tables: CommitmentTables,
@@ -53,19 +57,41 @@ def narrowed(
     return CommitmentTables(unopened, opened, processed, l1_transactions)
 
 
-def join_stages(tables: CommitmentTables, *, normalize_hashes: bool = False) -> DataFrame:
+def focused_on(tables: CommitmentTables, opened: DataFrame) -> CommitmentTables:
+    """The inputs of just those view rows that come from ``opened``, a part of ``tables.opened``.
+
+    Spark cannot tell how few rows pass a filter, and would shuffle the other three tables whole.
+    Saving the part gives it a measured size; if that is small, they are thinned as they are read.
+    """
+    opened = materialize(opened)
+    return CommitmentTables(
+        semi_join(tables.unopened, opened, "commitment_index"),
+        opened,
+        semi_join(tables.processed, opened, "commitment_index"),
+        semi_join(tables.l1_transactions, _with_tx_hash(opened), "tx_hash"),
+    )
+
+
+def naming_any_of(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame:
+    """The opened rows that the view would join with one of ``l1_transactions``."""
+    return semi_join(_with_tx_hash(opened), l1_transactions, "tx_hash").drop("tx_hash")
+
+
+def join_stages(
+    tables: CommitmentTables, *, normalize_hashes: bool = False, join: Join = skew_safe_join
+) -> DataFrame:
     """Every combination of a commitment's rows in the four tables, which may be streams.
 
     Columns of ``opened`` keep their names. The others start with ``unopened_``, ``processed_`` or
     ``l1_``, except for the keys ``commitment_index`` and ``tx_hash``.
     """
-    verdicts = skew_safe_join(
+    verdicts = join(
         _prefixed(tables.unopened, "unopened_", "commitment_index"),
         _prefixed(tables.processed, "processed_", "commitment_index"),
         "commitment_index",
     )
-    landings = _prefixed(tables.l1_transactions, "l1_", "tx_hash")
-    return _join_opened(tables.opened, verdicts, landings, normalize_hashes)
+    commitments = _with_tx_hash(join(tables.opened, verdicts, "commitment_index"), normalize_hashes)
+    return join(commitments, _prefixed(tables.l1_transactions, "l1_", "tx_hash"), "tx_hash")
 
 
 def view_columns(*, floor_decay: bool = False) -> list[Column]:
@@ -157,12 +183,9 @@ def view_tallies(
     landings = tables.l1_transactions.groupBy("tx_hash", *l1_block).agg(
         F.count("*").alias("landings")
     )
-    joined = _join_opened(
-        tables.opened.drop("committer"),
-        stored.join(verdicts, "commitment_index"),
-        landings,
-        normalize_hashes,
-    )
+    stages = stored.join(verdicts, "commitment_index")
+    commitments = skew_safe_join(tables.opened.drop("committer"), stages, "commitment_index")
+    joined = skew_safe_join(_with_tx_hash(commitments, normalize_hashes), landings, "tx_hash")
     rows_per_verdict = F.col("stored") * F.col("landings")
     rows = rows_per_verdict * F.col("verdicts")
     bid_eth = wei_to_eth("bid")
@@ -178,12 +201,8 @@ def view_tallies(
     )
 
 
-def _join_opened(
-    opened: DataFrame, by_commitment: DataFrame, by_hash: DataFrame, normalize_hashes: bool
-) -> DataFrame:
-    tx_hash = (ensure_prefix if normalize_hashes else with_prefix)("txn_hash")
-    commitments = skew_safe_join(opened, by_commitment, "commitment_index")
-    return skew_safe_join(commitments.withColumn("tx_hash", tx_hash), by_hash, "tx_hash")
+def _with_tx_hash(opened: DataFrame, normalize: bool = False) -> DataFrame:
+    return opened.withColumn("tx_hash", (ensure_prefix if normalize else with_prefix)("txn_hash"))
 
 
 def _prefixed(rows: DataFrame, prefix: str, key: str) -> DataFrame:

@@ -23,6 +23,12 @@ def commitments_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return view
 
 
+def commitments_view_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view with hashes that were logged with ``0x`` matched, and no negative decayed bids."""
+    tables = read_commitment_tables(spark, data_dir)
+    return view_rows(tables, floor_decay=True, normalize_hashes=True)
+
+
 def commitments_page(
     spark: SparkSession,
     data_dir: str,

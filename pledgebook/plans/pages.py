@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from pledgebook.functions.numbers import floor_div
 from pledgebook.operators.joins import skew_safe_join
 from pledgebook.operators.running import accumulate, total
-from pledgebook.plans.commitments import view_rows, view_tallies
+from pledgebook.plans.commitments import (
+    focused_on,
+    naming_any_of,
+    narrowed,
+    view_rows,
+    view_tallies,
+)
 from pledgebook.session import materialize
 from pledgebook.sources.inputs import CommitmentTables
 
@@ -32,23 +38,34 @@ def check_paging(page: int, limit: int) -> None:
 
 
 def view_page(
-    tables: CommitmentTables, page: int = FIRST_PAGE, limit: int = DEFAULT_LIMIT
+    tables: CommitmentTables,
+    page: int = FIRST_PAGE,
+    limit: int = DEFAULT_LIMIT,
+    *,
+    bid_hash: str | None = None,
+    block_number_l1: int | None = None,
 ) -> DataFrame:
     """One page as a single row: ``page``, ``limit``, ``total`` and the view rows in ``data``.
 
-    Pass ``narrowed`` tables to filter. Rows of one target block are ordered by all their columns,
+    The filters are those of ``narrowed``. Rows of one target block are ordered by all columns,
     so pages neither overlap nor leave gaps. A page past the end has no data but the true total.
 
     Rows are first counted per target block, from the key columns alone. That gives the total and
-    the few blocks on the page, and only for those are the wide rows read and joined.
+    the few blocks on the page, and only for those are the wide rows joined.
     """
     check_paging(page, limit)
-    offset = (page - 1) * limit
-    span = _locate_page(tables, offset, limit)
+    tables = narrowed(tables, bid_hash=bid_hash, block_number_l1=block_number_l1)
+    if bid_hash:
+        tables = focused_on(tables, tables.opened)
+    elif block_number_l1 is not None:
+        tables = tables._replace(l1_transactions=materialize(tables.l1_transactions))
+        tables = focused_on(tables, naming_any_of(tables.opened, tables.l1_transactions))
+
+    span = _locate_page(tables, (page - 1) * limit, limit)
     on_page = F.col("target_block").between(span.lowest_block, span.highest_block)
     if span.highest_block == _UNKNOWN_BLOCK:
         on_page |= F.col("target_block").isNull()
-    view = view_rows(tables._replace(opened=tables.opened.where(on_page)))
+    view = view_rows(focused_on(tables, tables.opened.where(on_page)))
     entry = F.struct(-F.col("inc_block_number"), F.struct(*view.columns).alias("row"))
     return (
         view.select(entry.alias("entry"))
@@ -117,24 +134,26 @@ def _locate_page(tables: CommitmentTables, offset: int, limit: int) -> Row:
     """The view's size, the page's range of target blocks, and their rows before the page."""
     blocks = (
         view_tallies(tables)
-        .groupBy(F.coalesce("target_block", F.lit(_UNKNOWN_BLOCK)).alias("block"))
+        .withColumn("block", F.coalesce("target_block", F.lit(_UNKNOWN_BLOCK)))
+        .rollup("block")
         .agg(F.sum("preconf_count").alias("rows"))
     )
+    # The rollup's grand total has no block. It comes first and takes up no positions.
+    order = [F.desc_nulls_first("block")]
+    own_rows = F.when(F.col("block").isNotNull(), F.col("rows"))
     if offset + limit <= _SHALLOW_ROWS:
-        newest = blocks.orderBy(F.desc("block")).limit(offset + limit)
-        rows_so_far = F.sum("rows").over(Window.orderBy(F.desc("block")))
-        counted = newest.withColumn("rows_so_far", rows_so_far)
+        newest = blocks.orderBy(order).limit(offset + limit + 1)
+        counted = newest.withColumn("rows_so_far", F.sum(own_rows).over(Window.orderBy(order)))
     else:
-        blocks = materialize(blocks)
-        counted = accumulate(blocks, [], [F.desc("block")], rows_so_far=total("rows"))
-    rows_before = F.col("rows_so_far") - F.col("rows")
+        counted = accumulate(blocks, [], order, rows_so_far=total(own_rows))
+    rows_before = F.col("rows_so_far") - own_rows
     on_page = (F.col("rows_so_far") > offset) & (rows_before < offset + limit)
-    span = counted.where(on_page).agg(
-        F.min("block").alias("lowest_block"),
-        F.max("block").alias("highest_block"),
-        F.max(offset - rows_before).alias("rows_to_skip"),
-    )
-    return span.withColumn("total", blocks.agg(F.sum("rows")).scalar()).first()
+    return counted.agg(
+        F.max("rows").alias("total"),
+        F.min(F.when(on_page, F.col("block"))).alias("lowest_block"),
+        F.max(F.when(on_page, F.col("block"))).alias("highest_block"),
+        F.max(F.when(on_page, offset - rows_before)).alias("rows_to_skip"),
+    ).first()
 
 
 def _parse_requests(requests: DataFrame) -> DataFrame:

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgebook.functions.hexadecimal import is_bundle, is_placeholder, repaired_hash, with_prefix
+from pledgebook.functions.decay import decay_range
+from pledgebook.functions.hexadecimal import (
+    address,
+    is_bundle,
+    is_placeholder,
+    repaired_hash,
+    with_prefix,
+)
 from pledgebook.functions.numbers import floor_div
 from pledgebook.functions.times import HOUR_MS, exact_millis
 from pledgebook.ingest.feed import readable
@@ -139,6 +146,38 @@ def unmatched_hashes(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame
     )
 
 
+def contradictions(unopened: DataFrame, opened: DataFrame, processed: DataFrame) -> DataFrame:
+    """One row per commitment and ``finding`` for logs that cannot all be right."""
+
+    def stage(logs: DataFrame, time: str, *details: Column | str) -> DataFrame:
+        return logs.select("commitment_index", F.col("block_time").alias(time), *details)
+
+    def varies(name: str) -> Column:
+        return F.min(name) != F.max(name)
+
+    logs = union_all(
+        [
+            stage(unopened, "stored_at", address("committer")),
+            stage(opened, "opened_at", address("committer"), "bid", decay_range().alias("window")),
+            stage(processed, "judged_at", "is_slash"),
+        ]
+    )
+    findings = {
+        "provider_changed": varies("committer"),
+        "bid_changed": varies("bid"),
+        "verdict_reversed": varies("is_slash"),
+        "no_decay_window": F.min("window") <= 0,
+        "opened_before_stored": F.min("opened_at") < F.min("stored_at"),
+        "judged_before_opened": F.min("judged_at") < F.min("opened_at"),
+    }
+    found = F.array_compact(F.array(*(F.when(test, name) for name, test in findings.items())))
+    return (
+        logs.groupBy("commitment_index")
+        .agg(found.alias("findings"))
+        .select("commitment_index", F.explode("findings").alias("finding"))
+    )
+
+
 def _keys_and_identities(table_name: str, rows: DataFrame) -> DataFrame:
     key = rows.columns[0]
     identity = LOG_IDENTITY if set(LOG_IDENTITY) <= set(rows.columns) else L1_IDENTITY

@@ -42,3 +42,8 @@ def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of more than an hour without a log in a commitment table, a sign of an outage."""
     names = ("unopened", "opened", "processed")
     return audits.silent_stretches({name: read_input(spark, data_dir, name) for name in names})
+
+
+def lifecycle_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commitments whose logs contradict each other, such as a reversed verdict."""
+    return audits.contradictions(*read_inputs(spark, data_dir, "unopened", "opened", "processed"))

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,7 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
@@ -69,11 +71,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table tells the planner its true size and can be read by column.
     It is removed when the application ends.
     """
-    spark = frame.sparkSession
-    scratch = Location(spark, work_folder(spark, "scratch"))
-    frame.write.parquet(scratch.path)
-    scratch.discard_on_exit()
-    return spark.read.schema(frame.schema).parquet(scratch.path)
+    path = f"{_scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -115,3 +115,8 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+@lru_cache(maxsize=16)
+def _scratch_folder(spark: SparkSession) -> str:
+    return Location(spark, f"{shared_folder(spark)}/pledgebook").scratch().path

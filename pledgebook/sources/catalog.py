@@ -21,7 +21,7 @@ BYTES_PER_MIB = 1_048_576
 class Database:
     """The tables of ``store``, which SQL then finds as ``<name>.<table>``.
 
-    The catalog only points at the store's files, so dropping a table from it loses no data.
+    The catalog only points at the store's files, so dropping the database loses no data.
     """
 
     def __init__(self, store: Store, name: str):
@@ -30,7 +30,8 @@ class Database:
         self.store = store
         self.spark = store.spark
         self.name = name
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(store.root.path)}")
+        own_folder = store.root / "_database"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(own_folder.path)}")
         self.refresh()
 
     def refresh(self) -> None:

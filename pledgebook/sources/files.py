@@ -83,9 +83,12 @@ class Location:
         finally:
             draft._file_system.delete(draft._hadoop_path, True)
 
-    def discard_on_exit(self) -> None:
-        """Have this scratch folder, which the caller has just made, removed when Spark ends."""
-        self._file_system.deleteOnExit(self._hadoop_path)
+    def scratch(self) -> Location:
+        """A new folder inside this one, which is discarded when the Spark application ends."""
+        scratch = self / f"scratch-{uuid.uuid4().hex}"
+        scratch.make_folder()
+        scratch._file_system.deleteOnExit(scratch._hadoop_path)
+        return scratch
 
     def version(self, number: int) -> Location:
         """The subfolder that holds version ``number`` of this folder's content."""

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pledgebook.operators.selection import last_per_key
 from pledgebook.sources.frames import empty_frame
 from pledgebook.sources.store import COMMIT_ID, Table
 
@@ -93,7 +92,12 @@ class KeyedTable:
         return rows.select(*self.schema.names, deleted.alias(DELETED, metadata={"keys": self.keys}))
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if not self.table.exists():
+        commits = self.table.commits()
+        if not commits:
             return empty_frame(self.table.spark, self.schema)
-        newest = last_per_key(narrow(self.table.history()), self.keys, [COMMIT_ID])
-        return newest.where(~F.col(DELETED)).select(self.schema.names)
+        rows = narrow(self.table.history())
+        if len(commits) > 1:
+            # A key has at most one row per commit, so no window is larger than MAX_COMMITS.
+            newest = F.max(COMMIT_ID).over(Window.partitionBy(self.keys))
+            rows = rows.withColumn("_newest", newest).where(F.col(COMMIT_ID) == F.col("_newest"))
+        return rows.where(~F.col(DELETED)).select(self.schema.names)

@@ -29,8 +29,10 @@ tagged_l1 AS (
     FROM l1_transactions
 ),
 -- The view's columns, then the report day and the time of the newest of the four joined rows.
-view_rows AS (
+-- Hashes match with or without a doubled prefix here; the relations that use this choose one.
+combinations AS (
     SELECT
+        o.txn_hash,
         o.commitment_index AS commitmentIndex,
         u.committer,
         u.commitment_digest AS commitmentDigest,
@@ -72,13 +74,17 @@ view_rows AS (
         epoch_ms(greatest(u.block_time, o.block_time, p.block_time, l.block_time * 1000)) AS completed_at
     FROM (
         SELECT *,
+            unnest(if(starts_with(txn_hash, '0x'), [txn_hash], []) || ['0x' || txn_hash]) AS tx_hash,
             (decay_end_timestamp - dispatch_timestamp)::DOUBLE
                 / (decay_end_timestamp - decay_start_timestamp)::DOUBLE AS multiplier
         FROM opened
     ) o
     JOIN unopened u ON u.commitment_index = o.commitment_index
     JOIN processed p ON p.commitment_index = o.commitment_index
-    JOIN tagged_l1 l ON l.tx_hash = '0x' || o.txn_hash
+    JOIN tagged_l1 l ON l.tx_hash = o.tx_hash
+),
+view_rows AS (
+    SELECT * EXCLUDE (txn_hash) FROM combinations WHERE txnHash = '0x' || txn_hash
 ),
 -- The feed, with the payload once more as "fields" if it is one complete JSON object.
 deliveries AS (

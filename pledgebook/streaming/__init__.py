@@ -1,6 +1,6 @@
 """Continuous jobs on Structured Streaming.
 
-No row is ever too late: the jobs set no watermark, so their results don't depend on arrival order,
-batch boundaries or restarts. Their state therefore grows with the history, and is kept in RocksDB
-on the executors' disks.
+By default no row is ever too late, so results don't depend on arrival order, batch boundaries or
+restarts. State then grows with the history, in RocksDB on the executors' disks. A job that should
+forget old rows instead is given a ``horizon`` in its ``Schedule``.
 """

@@ -16,6 +16,7 @@ from pledgebook.sources import layout
 from pledgebook.sources.keyed import DELETED, KeyedTable
 from pledgebook.sources.store import Store
 from pledgebook.streaming.runner import Schedule, start, start_upserting
+from pledgebook.streaming.state import first_occurrences, timed
 
 VERDICT_DEADLINE_MS = HOUR_MS
 
@@ -81,12 +82,12 @@ def start_slash_alerts(
 ) -> StreamingQuery:
     """Keep ``slash_spike_table`` current.
 
-    Every batch reads ``providers``, the result of ``commitment_providers``, so pass it materialized.
+    Every batch reads ``providers``, from ``commitment_providers``, so pass it materialized.
     """
     hour = F.window(utc_time("block_time"), SPIKE_WINDOW, SPIKE_SLIDE)
     is_spike = (F.col("slashes") >= SPIKE_MIN_SLASHES) & (F.col("slash_rate") >= SPIKE_MIN_RATE)
     windows = (
-        processed.dropDuplicates(list(LOG_IDENTITY))
+        first_occurrences(timed(processed, schedule.horizon), LOG_IDENTITY)
         .join(providers, "commitment_index")
         .groupBy("committer", hour)
         .agg(F.count("*").alias("verdicts"), F.count_if("is_slash").alias("slashes"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pledgebook.plans.commitments import view_rows, view_tallies
+from pledgebook.functions.times import SECOND_MS
+from pledgebook.plans.commitments import join_stages, view_columns, view_tallies
 from pledgebook.plans.logs import named_hashes
 from pledgebook.plans.reports import MEASURES, daily_totals_table, report_day, sums
 from pledgebook.schemas import L1_IDENTITY, LOG_IDENTITY
@@ -14,9 +15,14 @@ from pledgebook.sources import layout
 from pledgebook.sources.inputs import CommitmentTables
 from pledgebook.sources.store import Store
 from pledgebook.streaming.runner import Schedule, start_appending, start_upserting
-
-# The commitments that name one hash, such as the all-zero placeholder, are spread this widely.
-HASH_SALTS = 16
+from pledgebook.streaming.state import (
+    EVENT_TIME,
+    SALTS,
+    first_occurrences,
+    join_streams,
+    salt,
+    timed,
+)
 
 
 def start_l1_enrichment(
@@ -27,13 +33,13 @@ def start_l1_enrichment(
     Both streams wait for each other in the join's state, so a batch costs what it brings rather
     than a pass over the history, and new L1 blocks alone are enough to make progress.
     """
-    wanted = (
-        named_hashes(opened, *LOG_IDENTITY)
-        .select("tx_hash", F.pmod(F.hash(*LOG_IDENTITY), F.lit(HASH_SALTS)).alias("salt"))
-        .dropDuplicates()
-        .select("tx_hash")
-    )
-    found = chain.join(wanted, "tx_hash").dropDuplicates(list(L1_IDENTITY))
+    horizon = schedule.horizon
+    # Salted, so that the commitments naming one hash don't all meet in one task.
+    named = named_hashes(opened.withColumn("salt", salt(*LOG_IDENTITY)), "block_time", "salt")
+    wanted = first_occurrences(timed(named, horizon).drop("block_time"), ["tx_hash", "salt"])
+    wanted, chain = _salt_placeholders(wanted, timed(chain, horizon, SECOND_MS))
+    matches = join_streams(chain, wanted, ["tx_hash", "salt"], horizon).drop("salt")
+    found = first_occurrences(matches, L1_IDENTITY).drop(EVENT_TIME)
     return start_appending(found, store.table(layout.L1_TRANSACTIONS), schedule)
 
 
@@ -47,11 +53,23 @@ def start_commitments_view(
     schedule: Schedule,
 ) -> StreamingQuery:
     """Append each row of the view as soon as the last of its four parts has arrived."""
-    rows = view_rows(CommitmentTables(unopened, opened, processed, l1_transactions))
+    horizon = schedule.horizon
+
+    def join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        if key == "tx_hash":
+            salted = _salt_placeholders(left.withColumn("salt", salt(*LOG_IDENTITY)), right)
+            return join_streams(*salted, [key, "salt"], horizon)
+        return join_streams(left, right, [key], horizon)
+
+    logs = (timed(stream, horizon) for stream in (unopened, opened, processed))
+    streams = CommitmentTables(*logs, timed(l1_transactions, horizon, SECOND_MS))
+    rows = join_stages(streams, join=join).select(*view_columns())
     return start_appending(rows, store.table(layout.COMMITMENTS_VIEW), schedule)
 
 
-def verdict_weights(unopened: DataFrame, opened: DataFrame, l1_transactions: DataFrame) -> DataFrame:
+def verdict_weights(
+    unopened: DataFrame, opened: DataFrame, l1_transactions: DataFrame
+) -> DataFrame:
     """What one slashing verdict on each commitment would add to the daily totals."""
     verdicts = unopened.select("commitment_index").distinct().withColumn("is_slash", F.lit(True))
     tallies = view_tallies(CommitmentTables(unopened, opened, verdicts, l1_transactions))
@@ -73,3 +91,17 @@ def start_daily_report(
         .agg(*sums(*MEASURES))
     )
     return start_upserting(totals, daily_totals_table(store), schedule)
+
+
+def _salt_placeholders(commitments: DataFrame, chain: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the ``salt`` for the empty and all-zero hashes, which any number of commitments share.
+
+    Spark cannot split a hot key of a stateful join by itself. Salting every hash would multiply
+    the chain's rows in the state.
+    """
+    is_shared = F.col("tx_hash").rlike("^0x0*$")
+    every_salt = F.sequence(F.lit(0), F.when(is_shared, SALTS - 1).otherwise(0))
+    return (
+        commitments.withColumn("salt", F.when(is_shared, F.col("salt")).otherwise(0)),
+        chain.withColumn("salt", F.explode(every_salt)),
+    )

@@ -16,6 +16,7 @@ from pledgebook.sources import layout
 from pledgebook.sources.keyed import KeyedTable
 from pledgebook.sources.store import Store
 from pledgebook.streaming.runner import Schedule, start, start_appending, start_upserting
+from pledgebook.streaming.state import EVENT_TIME, first_occurrences, timed
 
 # Two polls of the indexer.
 LATE_AFTER_MS = MINUTE_MS
@@ -28,7 +29,8 @@ def start_event_ingest(feed: DataFrame, *, store: Store, schedule: Schedule) ->
 
 def start_deduplication(feed: DataFrame, *, store: Store, schedule: Schedule) -> StreamingQuery:
     """Append one readable delivery of each event to ``unique_events``, when it is first seen."""
-    first_seen = readable(feed).dropDuplicates(["event_name", *LOG_IDENTITY])
+    deliveries = timed(readable(feed), schedule.horizon)
+    first_seen = first_occurrences(deliveries, ["event_name", *LOG_IDENTITY]).drop(EVENT_TIME)
     return start_appending(first_seen, store.table(layout.UNIQUE_EVENTS), schedule)
 
 

@@ -29,7 +29,9 @@ from pledgebook.streaming.replay import replay
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into one table per event type, and show where each delivery went."""
     store = _replayed(spark, data_dir, feed.start_event_ingest, "event_feed")
-    shape = columns(delivery_id=LONG, block_number=LONG, commitment_index=TEXT, bid=WEI, is_slash=FLAG)
+    shape = columns(
+        delivery_id=LONG, block_number=LONG, commitment_index=TEXT, bid=WEI, is_slash=FLAG
+    )
     quarantined = by_name(store.table(layout.QUARANTINE).read(if_missing=shape), shape)
     return (
         stored_events(store, shape)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,7 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One database per partition of a join, instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -30,16 +32,19 @@ _ROCKSDB = {
 
 @dataclass(frozen=True)
 class Schedule:
-    """When a streaming job runs, and how widely its state is spread.
+    """When a streaming job runs, and how it keeps its state.
 
     By default it polls forever; with ``drain`` it works off what has landed and stops.
     ``state_partitions`` is fixed by the job's first start and defaults to the session's shuffle
-    partitions.
+    partitions. So is ``horizon``, without which no row is ever too late or forgotten. With one,
+    joins and deduplication keep only that much chain time in their state, and give up on rows that
+    come later or lie further apart.
     """
 
     drain: bool = False
     poll_seconds: float = 30
     state_partitions: int | None = None
+    horizon: timedelta | None = None
 
 
 def read_landing(
@@ -100,7 +105,7 @@ def start_upserting(totals: DataFrame, keyed: KeyedTable, schedule: Schedule) ->
 def _once(table: Table, write: BatchWriter) -> BatchWriter:
     def write_unless_replayed(batch: DataFrame, label: str) -> None:
         if table.has_commit(label):
-            # The job stopped after writing this batch. It must still run, for its state to be saved.
+            # The job stopped after writing this batch, which must still run to save its state.
             batch.write.format("noop").mode("append").save()
         else:
             write(batch, label)

@@ -20,13 +20,16 @@ from pledgebook.sources import layout
 from pledgebook.sources.keyed import KeyedTable
 from pledgebook.sources.store import Store
 from pledgebook.streaming.runner import Schedule, start
+from pledgebook.streaming.state import first_occurrences, timed
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
 
 
 def session_table(store: Store) -> KeyedTable:
     """All sessions so far. None is ever final, since a late log can extend or join them."""
-    schema = columns(bidder=TEXT, first_time=LONG, last_time=LONG, logs=LONG, total_bid_wei=WEI_TOTAL)
+    schema = columns(
+        bidder=TEXT, first_time=LONG, last_time=LONG, logs=LONG, total_bid_wei=WEI_TOTAL
+    )
     return KeyedTable(store.table(layout.BIDDER_SESSIONS), ["bidder", "first_time"], schema)
 
 
@@ -40,11 +43,9 @@ def start_bidder_sessions(opened: DataFrame, *, store: Store, schedule: Schedule
             if earliest is not None:
                 _merge_pieces(pieces, earliest, sessions, label)
 
-    new_logs = (
-        opened.select(address("bidder"), "bid", "block_time", *LOG_IDENTITY)
-        .where(F.col("bidder").isNotNull())
-        .dropDuplicates(list(LOG_IDENTITY))
-    )
+    attributed = opened.where(F.col("bidder").isNotNull())
+    logs = attributed.select(address("bidder"), "bid", "block_time", *LOG_IDENTITY)
+    new_logs = first_occurrences(timed(logs, schedule.horizon), LOG_IDENTITY)
     return start(new_logs, write, store, layout.BIDDER_SESSIONS, schedule)
 
 
@@ -63,7 +64,7 @@ def _pieces(logs: DataFrame) -> DataFrame:
 
 
 def _merge_pieces(pieces: DataFrame, earliest: int, sessions: KeyedTable, label: str) -> None:
-    # A session's last_time never falls, so this test may skip old files before versions are compared.
+    # A session's last_time never falls, so this may skip old files before versions are compared.
     in_reach = F.col("last_time") >= earliest - MAX_PAUSE_MS
     stored = sessions.lookup(pieces.select("bidder"), in_reach)
 

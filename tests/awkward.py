@@ -20,7 +20,7 @@ _BIDDERS = ["0xb0"] * 4 + ["0xB0", "0xb1", "0xB1", "0xb2", "0xb3", "0xé"]
 _PROVIDERS = ["0xp0", "0xp0", "0xP0", "0xp1", "0xp2"]
 _WALLETS = [f"0xw{n}" for n in range(25)] + ["0xW1", "0xb3"]
 _BIDS = [None, 0, 1, 7, 10**15, 10**15, 3 * 10**15, 10**18, 2**64 - 1]
-_TAGS = [None, "", "0x", "0x6f6b", "0x6F6B", "0x636166c3a9", "0x636166e9", "0x220a005c", "0xabc", "0xzz"]
+_TAGS = [None, "", "0x", "0x6f6b", "0x6F6B", "0x66c3a9", "0x66e9", "0x220a005c", "0xabc", "0xzz"]
 _HASHES = [f"a{n}" for n in range(12)]
 _UNREADABLE = [None, "", "null", "[]", '"text"', "{", '{"a":1', '{"a":1} x', "{}{}", "{'a':1}"]
 
@@ -39,7 +39,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for name, make in makers.items()
     }
     transactions = (_l1_transaction(rng) for _ in range(70))
-    tables["l1_transactions"] = list({(t["tx_hash"], t["block_hash"]): t for t in transactions}.values())
+    by_identity = {(row["tx_hash"], row["block_hash"]): row for row in transactions}
+    tables["l1_transactions"] = list(by_identity.values())
     for rows in tables.values():
         rows += rng.choices(rows, k=15)
         rng.shuffle(rows)

@@ -31,7 +31,8 @@ def check(spark, expression, data_type, expected):
 
 
 def test_prefixing(spark):
-    check(spark, hexadecimal.with_prefix("x"), "string", {"ab": "0xab", "0xab": "0x0xab", None: None})
+    expected = {"ab": "0xab", "0xab": "0x0xab", None: None}
+    check(spark, hexadecimal.with_prefix("x"), "string", expected)
     expected = {"ab": "0xab", "0xab": "0xab", "0Xab": "0x0Xab", "": "0x", None: None}
     check(spark, hexadecimal.ensure_prefix("x"), "string", expected)
 
@@ -58,7 +59,7 @@ def test_graffiti_of_malformed_hex_is_null(spark):
 
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.binary(max_size=8) | st.text(max_size=4).map(str.encode), min_size=30))
-@example([b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80\x80", b"\xef\xbb\xbfa", b"\x00", b"\xe2\x82"])
+@example([b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80\x80", b"\xef\xbb\xbfa", b"\0", b"\xe2\x82"])
 def test_graffiti_is_utf8_or_else_latin1(spark, tags):
     def decoded(raw):
         try:
@@ -103,7 +104,8 @@ def test_noon_belongs_to_the_next_report_day(spark):
     noon = times.epoch_ms(datetime(2024, 10, 21, 12))
     labels = {noon - 1: "2024-10-21T00:00:00", noon: "2024-10-22T00:00:00"}
     check(spark, times.midnight_label(times.nearest_day("x")), "long", labels)
-    check(spark, times.calendar_day("x"), "long", {noon: date(2024, 10, 21), -1: date(1969, 12, 31)})
+    days = {noon: date(2024, 10, 21), -1: date(1969, 12, 31)}
+    check(spark, times.calendar_day("x"), "long", days)
 
 
 def test_weeks_start_on_monday(spark):
@@ -127,7 +129,7 @@ def test_epoch_ms_respects_zones_and_never_goes_back():
 
 def test_only_one_complete_object_is_readable(spark):
     # The corrupted payloads are made up for the test.
-    objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a":1,"a":2}', '{"seal":{"x":1}}', '{"a":"]}"}']
+    objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a":1,"a":2}', '{"seal":{}}', '{"a":"]}"}']
     others = [None, "", " ", "null", "1", '"{}"', "[]", "[{}]", '{"a":1', '{"a":"', '{"a":1,}']
     trailing = ['{"a":1} x', "{}{}", "{},{}", "{}]", '{},{"seal":"0"}]', "{}}"]
     nonstandard = ["{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":"line\nbreak"}']

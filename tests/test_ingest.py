@@ -65,7 +65,8 @@ def test_unknown_types_take_a_roomy_schema_from_their_first_batch(spark, store):
     assert table.schema() == frozen
     last = table.read().orderBy(F.desc("delivery_id")).first()
     assert (last.amount, last.terms) == (Decimal(10**25), Row(rate=1234.125))
-    assert (last.Memo, last.memo_, last["a.b"], last.block_number_) == ("upper", "lower", True, "own")
+    assert (last.Memo, last.memo_) == ("upper", "lower")
+    assert (last["a.b"], last.block_number_) == (True, "own")
 
 
 @pytest.mark.parametrize("event_name", ["Quarantine", "../Up", "", "_x", "Ünï"])
@@ -160,7 +161,8 @@ def test_the_application_recovers_from_a_stop_and_takes_more_feed(spark, store,
     chain = frame(spark, "l1_transactions", {"tx_hash": "0xaa"}, {"tx_hash": "0xbb"})
 
     def run(*deliveries):
-        report = run_application(feed(spark, *deliveries), enrichment.from_chain_table(chain), store)
+        fetch = enrichment.from_chain_table(chain)
+        report = run_application(feed(spark, *deliveries), fetch, store)
         return [(day.preconf_count, day.total_bid) for day in report.collect()]
 
     def stop(*_):

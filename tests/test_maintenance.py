@@ -55,7 +55,7 @@ def test_a_reorged_transaction_keeps_its_newest_block_even_after_a_stop(spark, s
 
     canonical.merge(newer)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "merge", stop)
+        patch.setattr(KeyedTable, "upsert", stop)
         canonical.merge(older)
     assert [canonical.merge(older), canonical.merge(newer)] == [1, 0]
     assert_same_rows(canonical.read(), [(*newer.first(), 2)])
@@ -81,7 +81,8 @@ def test_a_stored_view_follows_each_of_its_stored_inputs(spark, store):
 
 def test_restating_rewrites_only_the_days_that_changed(spark, store):
     days = ({"block_time": T0 + day * DAY_MS} for day in range(3))
-    seen = commitment_tables(spark, *days, l1_transactions=[{"tx_hash": "0xt0"}, {"tx_hash": "0xt1"}])
+    landed = [{"tx_hash": "0xt0"}, {"tx_hash": "0xt1"}]
+    seen = commitment_tables(spark, *days, l1_transactions=landed)
     arrived = commitment_tables(
         spark,
         processed=[{"commitment_index": "c1", "is_slash": True}],

@@ -31,10 +31,11 @@ def large_dir(data_root):
 def commitments(large_dir):
     listing = f"""
         SELECT commitment_index, lower(bidder), lower(committer), epoch_ms(o.block_time)::DATE,
-            o.block_time >= {CUT}, if(bid > 0, ln(bid), NULL), if(p.block_time < {CUT}, is_slash::INT, NULL)
+            o.block_time >= {CUT}, if(bid > 0, ln(bid), NULL),
+            if(p.block_time < {CUT}, is_slash::INT, NULL)
         FROM last_opened o LEFT JOIN last_processed p USING (commitment_index)
     """
-    names = ["commitment_index", "bidder", "committer", "day", "held_out", "amount", "early_verdict"]
+    names = "commitment_index bidder committer day held_out amount early_verdict".split()
     return pd.DataFrame(query(large_dir, with_shared_relations(listing)), columns=names)
 
 
@@ -50,7 +51,8 @@ def test_slash_risk_beats_each_providers_own_rate(spark, large_dir, commitments)
     judged = scored.dropna(subset="is_slash")
     truth = judged.is_slash.astype(float)
     baseline = group_means(commitments[~commitments.held_out], "committer", "early_verdict", judged)
-    assert ((judged.slash_probability - truth) ** 2).mean() < 0.95 * ((baseline - truth) ** 2).mean()
+    error = ((judged.slash_probability - truth) ** 2).mean()
+    assert error < 0.95 * ((baseline - truth) ** 2).mean()
 
 
 def test_bid_price_beats_each_bidders_own_mean(spark, large_dir, commitments):
@@ -135,7 +137,8 @@ def test_a_single_example_is_enough_to_train(spark, tmp_path):
     known, new = {"dispatch_timestamp": T0}, {"commitment_index": "new", "block_time": CUT}
     folder = input_folder(tmp_path, opened=[known, new], processed=[{}], l1_transactions=[{}])
     assert 0 <= jobs.slash_risk_model(spark, folder).first().slash_probability < 0.5
-    assert jobs.bid_price_model(spark, folder).first().predicted_log_bid == pytest.approx(math.log(ETH))
+    predicted = jobs.bid_price_model(spark, folder).first().predicted_log_bid
+    assert predicted == pytest.approx(math.log(ETH))
 
 
 def test_a_planted_wash_ring_is_the_only_suspect(spark):
@@ -156,7 +159,8 @@ def test_a_planted_wash_ring_is_the_only_suspect(spark):
         commit("Washer", "p0", 0, "p0", "P0")
         commit("loyal", "p1", 500, "loyal", "shop")
 
-    pairs = suspect_pairs(commitment_tables(spark, *opened, unopened=unopened, l1_transactions=chain))
+    tables = commitment_tables(spark, *opened, unopened=unopened, l1_transactions=chain)
+    pairs = suspect_pairs(tables)
     assert_same_rows(
         pairs.where("is_suspect OR bidder = 'loyal'").select("bidder", "reasons", "is_suspect"),
         [

@@ -124,7 +124,7 @@ def test_choosing_rows_per_key(spark):
 def test_bloom_filter_passes_all_members_and_few_strangers(spark):
     everyone = spark.range(60_000).select("id", F.sha1(F.col("id").cast("string")).alias("key"))
     passed = screen(everyone, "key", build_filter(everyone.where("id < 10000"), "key", 10_000))
-    members, strangers = passed.agg(F.expr("count_if(id < 10000)"), F.expr("count_if(id >= 10000)")).first()
+    members, strangers = passed.selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
     assert members == 10_000
     assert strangers < 0.015 * 50_000
 
@@ -189,12 +189,14 @@ def test_a_failed_call_is_reported_and_alone_asked_again(spark):
         return pa.table({"square": [key**2 for key in answered], "id": answered})
 
     keys = spark.range(2_001).union(spark.range(5))
-    answers = batched_lookup(keys, service, StructType.fromDDL("id long, square long"), parallel_calls=1)
-    calls = answers.groupBy("attempt", "call_id", "error").agg(F.count_distinct("id")).drop("call_id")
+    schema = StructType.fromDDL("id long, square long")
+    answers = batched_lookup(keys, service, schema, parallel_calls=1)
+    per_call = answers.groupBy("attempt", "call_id", "error")
+    calls = per_call.agg(F.count_distinct("id")).drop("call_id")
     error = "TimeoutError: too slow"
     assert_same_rows(calls, [(1, None, 1_000), (1, error, 1_000), (1, None, 1), (2, error, 1_000)])
     expected = [
-        (n, 0, None, 2, error) if 1_000 <= n < 2_000 else (n, n % 3, n**2 if n % 3 else None, 1, None)
+        (n, 0, None, 2, error) if n // 1_000 == 1 else (n, n % 3, n**2 if n % 3 else None, 1, None)
         for n in range(2_001)
     ]
     assert_same_rows(lookup_summary(answers, "id", F.max("square")).drop("call_id"), expected)

@@ -84,7 +84,8 @@ def test_provider_overlaps(spark, folder):
         (a, b): len(bidders[a] & bidders[b]) / len(bidders[a] | bidders[b])
         for a, b in combinations(sorted(bidders), 2)
     }
-    estimated = {row[:2]: row.overlap for row in jobs.approx_provider_overlap(spark, folder).collect()}
+    pairs = jobs.approx_provider_overlap(spark, folder).collect()
+    estimated = {row[:2]: row.overlap for row in pairs}
     assert estimated == pytest.approx(exact, abs=0.05)
 
 

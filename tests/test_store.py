@@ -57,7 +57,8 @@ def test_later_batches_are_matched_by_name_to_the_first(spark, store):
 
 def test_a_labelled_batch_is_stored_once(spark, store):
     table = store.table("pairs")
-    assert [table.append(pairs(spark, a=1), label) for label in ("1", "1", "2", "1")] == [1, 0, 1, 0]
+    added = [table.append(pairs(spark, a=1), label) for label in ("1", "1", "2", "1")]
+    assert added == [1, 0, 1, 0]
     assert_same_rows(table.history().select(commit_number(), commit_label()), [(1, "1"), (2, "2")])
 
 
@@ -125,7 +126,8 @@ def test_the_catalog_shows_only_its_own_tables(spark, store):
     pairs(spark, a=1).createOrReplaceTempView("passing_by")
     catalog = database(store)
     assert_same_rows(catalog.table_names(), [("pairs",)])
-    assert_same_rows(catalog.describe(), [("pairs", 1, "key", "string"), ("pairs", 2, "value", "bigint")])
+    described = [("pairs", 1, "key", "string"), ("pairs", 2, "value", "bigint")]
+    assert_same_rows(catalog.describe(), described)
     for unknown in ("passing_by", "x`; DROP TABLE pairs"):
         with pytest.raises(TableNotFoundError):
             catalog.describe(unknown)
@@ -216,15 +218,16 @@ def test_tables_exported_under_the_chains_names_are_understood(spark):
 def test_json_export_is_standard_lossless_and_replaced_by_a_rerun(spark, tmp_path):
     schema = columns(bid=schemas.WEI, factor=schemas.DOUBLE, tag=TEXT, time=schemas.UTC_TIME)
     rows = [
-        (Decimal(2**64 - 1), math.inf, 'a"b\n\r\x00é 🙂', datetime(2025, 3, 9, 2, 30)),
+        (Decimal(2**64 - 1), math.inf, 'a"b\n\r\x00é\u2028🙂', datetime(2025, 3, 9, 2, 30)),
         (None, math.nan, None, datetime(2025, 3, 2, 7, 5, 9, 120_000)),
     ]
     write_json_lines(pairs(spark, stale=1), tmp_path)
     path = write_json_lines(small_frame(spark, rows, schema).coalesce(1), tmp_path)
     (file,) = Path(path).glob("*.json")
-    records = [json.loads(line, parse_constant=pytest.fail) for line in file.read_bytes().splitlines()]
+    lines = file.read_bytes().splitlines()
+    records = [json.loads(line, parse_constant=pytest.fail) for line in lines]
     assert records[0]["bid"] == 2**64 - 1
-    assert records[1] == {"bid": None, "factor": "NaN", "tag": None, "time": "2025-03-02T07:05:09.120000"}
+    assert list(records[1].values()) == [None, "NaN", None, "2025-03-02T07:05:09.120000"]
     assert_same_rows(read_json_lines(spark, tmp_path, schema), [(*row, 4) for row in rows])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -12,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 from pledgebook.definitions import with_shared_relations
 from pledgebook.functions.times import HOUR_MS, MINUTE_MS
 from pledgebook.sources import layout
+from pledgebook.sources.inputs import CommitmentTables
 from pledgebook.sources.store import Table
 from pledgebook.streaming import alerts, commitments, feed, jobs, sessions
 from pledgebook.streaming.runner import Schedule, read_landing
 from tests.comparison import assert_same_rows, query
-from tests.rows import T0, frame, input_folder, land
+from tests.rows import T0, complete_commitments, frame, input_folder, land
 
 
 @pytest.fixture
@@ -24,11 +26,13 @@ def drain(spark, store, tmp_path):
     """Land rows, then run a job from its saved progress until it has caught up."""
     landing = input_folder(tmp_path / "landing")
 
-    def run(start_job, **tables):
+    def run(start_job, horizon=None, **tables):
         land(tmp_path / "landing", **{name: rows for name, rows in tables.items() if rows})
         streams = (read_landing(spark, landing, name) for name in tables)
-        schedule = Schedule(drain=True, state_partitions=1)
-        start_job(*streams, store=store, schedule=schedule).awaitTermination()
+        schedule = Schedule(drain=True, state_partitions=1, horizon=horizon)
+        running = start_job(*streams, store=store, schedule=schedule)
+        running.awaitTermination()
+        return running
 
     return run
 
@@ -43,7 +47,8 @@ def crash_then_drain(drain, monkeypatch):
         raise RuntimeError("power cut")
 
     def run(start_job, **tables):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        crash = pytest.raises(StreamingQueryException, match="power cut")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(Table, "append", append_then_die)
             drain(start_job, **tables)
         drain(start_job, **dict.fromkeys(tables, []))
@@ -97,12 +102,32 @@ def test_enrichment_progresses_from_either_side_alone(store, drain):
     assert stored_after([{"txn_hash": "0xbb"}, {"txn_hash": "aa"}], []) == ["0xaa", "0xbb"]
 
 
+@pytest.mark.parametrize(
+    ("start_job", "inputs", "output"),
+    [
+        (commitments.start_commitments_view, CommitmentTables._fields, layout.COMMITMENTS_VIEW),
+        (commitments.start_l1_enrichment, ("opened", "l1_transactions"), layout.L1_TRANSACTIONS),
+    ],
+)
+def test_with_a_horizon_every_step_forgets_old_rows(store, drain, start_job, inputs, output):
+    tables = {name: [] for name in inputs}
+    for key, moment in (("000", T0), ("bb", T0 + 100 * HOUR_MS)):
+        rows = complete_commitments({"commitment_index": key, "txn_hash": key})
+        for name in inputs:
+            block_time = moment // 1_000 if name == "l1_transactions" else moment
+            tables[name].append({**rows[name][0], "block_time": block_time})
+    finished = drain(start_job, horizon=timedelta(hours=1), **tables)
+    assert store.table(output).read().count() == 2
+    assert all(step.numRowsRemoved > 0 for step in finished.lastProgress.stateOperators)
+
+
 def test_overdue_alerts_are_raised_revised_and_withdrawn(store, drain, crash_then_drain):
     def log(index, after):
         return {"commitment_index": index, "block_time": T0 + after}
 
     def current():
-        return dict(alerts.overdue_table(store).read().select("commitment_index", "status").collect())
+        raised = alerts.overdue_table(store).read().collect()
+        return {alert.commitment_index: alert.status for alert in raised}
 
     job = alerts.start_overdue_alerts
     drain(job, opened=[log("a", 0), log("b", 0), log("c", HOUR_MS)], processed=[])

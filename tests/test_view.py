@@ -89,7 +89,8 @@ def test_unknown_bids_count_towards_the_average(spark):
 
 def test_reports_count_a_flood_of_copies_without_producing_them(spark):
     copies = F.explode(F.sequence(F.lit(1), F.lit(2_000)))
-    flooded = (rows.withColumn("copy", copies).drop("copy") for rows in commitment_tables(spark, {}))
+    tables = commitment_tables(spark, {})
+    flooded = (rows.withColumn("copy", copies).drop("copy") for rows in tables)
     assert report_by_day(CommitmentTables(*flooded)).first().preconf_count == 2_000**4
 
 
@@ -107,6 +108,19 @@ def test_pages_cut_through_ties_without_repeats_or_gaps(spark, monkeypatch, shal
     assert {page.total for page in served} == {7}
 
 
+def test_pages_can_be_filtered_by_bid_or_by_landed_block(spark):
+    chain = [{"tx_hash": "0xt0"}, {"tx_hash": "0xt1"}, {"tx_hash": "0xt1", "block_number": 0}]
+    tables = commitment_tables(spark, {}, {"bid_hash": "0xh1"}, l1_transactions=chain)
+
+    def served(**filters):
+        page = pages.view_page(tables, **filters).first()
+        return page.total, [(row.commitmentIndex, row.block_number_l1) for row in page.data]
+
+    assert served(bid_hash="0xh1") == (2, [("c1", 0), ("c1", 100)])
+    assert served(bid_hash="", block_number_l1=0) == (1, [("c1", 0)])
+    assert served(bid_hash="0xh", block_number_l1=0) == (0, [])
+
+
 @pytest.mark.parametrize(("page", "limit"), [(0, 50), (1, 0), (1, 101)])
 def test_paging_out_of_bounds_is_refused(spark, page, limit):
     with pytest.raises(ValueError):
@@ -135,6 +149,7 @@ def test_filters_and_column_choices_reach_the_scans(spark, data_dir):
     filters |= {"providers": known.committer, "past_days": 1, "as_of": known.date}
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         plan = executed_plan(report_by_day(narrowed(tables, **filters)))
-    for pushed in ("EqualTo(bid_hash", "EqualTo(block_number", "EqualTo(committer", "OrEqual(block_time"):
+    equal = ["EqualTo(bid_hash", "EqualTo(block_number", "EqualTo(committer"]
+    for pushed in (*equal, "GreaterThanOrEqual(block_time"):
         assert pushed in plan
     assert not re.search("signature|extra_data|EvalPython|Cartesian|NestedLoop", plan)
