@@ -168,9 +168,11 @@ def wash_bidding_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return wash.suspect_pairs(read_commitment_tables(spark, data_dir))
 
 
-def approx_active_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_bidders(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store a small summary of each day, and estimate daily and weekly bidders from those."""
-    table = Store.fresh(spark, "sketches").table(layout.ACTIVITY_SKETCHES)
+    table = Store.for_job(spark, "sketches", store_dir).table(layout.ACTIVITY_SKETCHES)
     table.replace(sketches.daily_activity_sketches(read_input(spark, data_dir, "opened")))
     return sketches.active_bidders(table.read())
 
@@ -185,10 +187,12 @@ def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_addresses(read_input(spark, data_dir, "l1_transactions"))
 
 
-def approx_named_tx_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_named_tx_filter(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Store a compact filter of the named hashes, and screen the L1 chain with it alone."""
     opened, chain = read_inputs(spark, data_dir, "opened", "l1_transactions")
-    table = Store.fresh(spark, "filter").table(layout.NAMED_HASH_FILTER)
+    table = Store.for_job(spark, "filter", store_dir).table(layout.NAMED_HASH_FILTER)
     table.replace(sketches.named_hash_filter(opened))
     return sketches.possibly_named(chain, table.read())
 

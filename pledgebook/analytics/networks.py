@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.operators.graphs import connected_components, nearest_sources, page_rank
 from pledgebook.operators.joins import mark_matches, skew_safe_join
+from pledgebook.operators.selection import union_all
 from pledgebook.plans.logs import judged_commitments, named_hashes
 from pledgebook.session import materialize
 
@@ -17,9 +18,16 @@ def wallet_clusters(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame:
     Bidding for a transaction links the bidder with its sender, and a cluster is everything joined
     by such links. It is named after its lowest address.
     """
-    bids = named_hashes(opened, "bidder").select("tx_hash", F.lower("bidder").alias("src"))
-    senders = l1_transactions.select("tx_hash", F.lower("from_address").alias("dst"))
-    links = skew_safe_join(bids.distinct(), senders.distinct(), "tx_hash")
+    bids = named_hashes(opened, "bidder").withColumn("src", F.lower("bidder"))
+    sends = l1_transactions.select("tx_hash", F.lower("from_address").alias("src"))
+    parties = union_all([bids, sends])
+    # Tying a transaction's parties to one of them connects them just as well as pairing them all.
+    anchors = (
+        parties.groupBy("tx_hash")
+        .agg(F.min("src").alias("dst"), F.count("bidder").alias("bids"), F.count("*").alias("rows"))
+        .where((F.col("bids") > 0) & (F.col("bids") < F.col("rows")))
+    )
+    links = skew_safe_join(parties, anchors, "tx_hash")
     bidders = opened.select(F.lower("bidder").alias("node"), F.lit(True).alias("bids")).distinct()
     members = materialize(
         connected_components(links)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.functions.hexadecimal import address
@@ -11,7 +11,8 @@ from pledgebook.functions.times import calendar_day
 from pledgebook.operators.bloom import build_filter, screen
 from pledgebook.plans.logs import named_hashes
 from pledgebook.plans.reports import SUBTOTAL
-from pledgebook.session import materialize_measured
+from pledgebook.session import materialize
+from pledgebook.sources.frames import collect_at_most
 
 # 16,384 entries: at most 128 KiB per set, exact up to that size, then within 0.8% (one sigma).
 SET_SKETCH_LOG_SIZE = 14
@@ -110,21 +111,17 @@ def provider_overlaps(opened: DataFrame) -> DataFrame:
 
     Only the providers' sketches are paired up, never their bidders or commitments.
     """
-    sketches, providers = materialize_measured(
-        opened.groupBy(address("committer")).agg(_set_sketch(F.lower("bidder")).alias("bidders")),
-        F.count("*"),
-    )
-    if providers > MAX_COMPARED_PROVIDERS:
-        raise ValueError(f"{providers} providers are too many to compare each with each.")
-    numbered = sketches.withColumn("number", F.row_number().over(Window.orderBy("committer")))
+    sketches = materialize(opened.groupBy(address("committer")).agg(_set_sketch(F.lower("bidder"))))
+    providers = collect_at_most(sketches.select("committer"), MAX_COMPARED_PROVIDERS, "providers")
+    partners = F.lit([row.committer for row in providers]).cast("array<string>")
     in_both = F.theta_intersection("bidders_a", "bidders_b")
     in_either = F.theta_union("bidders_a", "bidders_b", SET_SKETCH_LOG_SIZE + 1)
     overlap = F.theta_sketch_estimate(in_both) / F.theta_sketch_estimate(in_either)
     return (
-        numbered.toDF("committer_b", "bidders_b", "number_b")
-        .where(F.col("number_b") > 1)
-        .withColumn("number_a", F.explode(F.sequence(F.lit(1), F.col("number_b") - 1)))
-        .join(numbered.toDF("committer_a", "bidders_a", "number_a"), "number_a")
+        sketches.toDF("committer_a", "bidders_a")
+        .withColumn("committer_b", F.explode(partners))
+        .where(F.col("committer_a") < F.col("committer_b"))
+        .join(sketches.toDF("committer_b", "bidders_b"), "committer_b")
         .select("committer_a", "committer_b", overlap.alias("overlap"))
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -12,9 +13,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook import schemas
 from pledgebook.ingest.application import run_application, stored_inputs
-from pledgebook.ingest.enrichment import enrich, from_chain_table
+from pledgebook.ingest.enrichment import Fetch, enrich, from_chain_table, from_service, unexpired
 from pledgebook.ingest.events import EventLoader, LoadError
+from pledgebook.ingest.feed import scan_events
 from pledgebook.maintenance.compaction import consolidate
 from pledgebook.plans import pages, reports
 from pledgebook.plans.commitments import narrowed, view_rows
@@ -22,12 +25,7 @@ from pledgebook.registry import all_jobs
 from pledgebook.session import build_session, materialize
 from pledgebook.sources.catalog import Database, preview
 from pledgebook.sources.exports import json_lines, write_json_lines
-from pledgebook.sources.inputs import (
-    CommitmentTables,
-    read_commitment_tables,
-    read_input,
-    read_inputs,
-)
+from pledgebook.sources.inputs import CommitmentTables, read_commitment_tables, read_input
 from pledgebook.sources.store import Store, TableNotFoundError
 from pledgebook.streaming import alerts, commitments, feed, sessions
 from pledgebook.streaming.runner import Schedule, read_landing
@@ -49,6 +47,12 @@ _STREAMS: dict[str, tuple[Callable[..., StreamingQuery], Sequence[str]]] = {
     "sessions": (sessions.start_bidder_sessions, ["opened"]),
 }
 
+_EVENT_OF_TABLE = {
+    "unopened": schemas.UNOPENED_EVENT,
+    "opened": schemas.OPENED_EVENT,
+    "processed": schemas.PROCESSED_EVENT,
+}
+
 _FOLDER_HELP = {
     "--data": "folder of input tables, each named <table>.parquet",
     "--store": "folder of the tables that pledgebook writes",
@@ -82,28 +86,36 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch the L1 transactions that the stored commitments name."""
     inputs = stored_inputs(Store(spark, args.store))
-    fetch = from_chain_table(read_input(spark, args.data, "l1_transactions"))
-    logger.info("%d rows appended", enrich(inputs.read().opened, fetch, inputs.l1_transactions))
+    opened = inputs.opened.read(if_missing=schemas.OPENED)
+    if args.expire_after is not None:
+        opened = unexpired(opened, inputs.l1_transactions, args.expire_after)
+    logger.info("%d rows appended", enrich(opened, _fetch(spark, args), inputs.l1_transactions))
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load, enrich, and refresh the stored view and daily report."""
-    deliveries, chain = read_inputs(spark, args.data, "event_feed", "l1_transactions")
-    return run_application(deliveries, from_chain_table(chain), Store(spark, args.store))
+    deliveries = read_input(spark, args.data, "event_feed")
+    return run_application(deliveries, _fetch(spark, args), Store(spark, args.store))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the files arriving in the data folder with a continuous job."""
+
+    def source(read: Callable[..., DataFrame], name: str) -> DataFrame:
+        if args.from_feed and name in _EVENT_OF_TABLE:
+            return scan_events(read(spark, args.data, "event_feed"), _EVENT_OF_TABLE[name])
+        return read(spark, args.data, name)
+
     start_job, followed = _STREAMS[args.job]
     standing = {}
     if args.job == "report":
-        tables = read_inputs(spark, args.data, "unopened", "opened", "l1_transactions")
+        tables = (source(read_input, name) for name in ("unopened", "opened", "l1_transactions"))
         standing["weights"] = materialize(commitments.verdict_weights(*tables))
     elif args.job == "slash-alerts":
-        unopened = read_input(spark, args.data, "unopened")
+        unopened = source(read_input, "unopened")
         standing["providers"] = materialize(alerts.commitment_providers(unopened))
     start_job(
-        *(read_landing(spark, args.data, name) for name in followed),
+        *(source(read_landing, name) for name in followed),
         store=Store(spark, args.store),
         schedule=Schedule(args.drain, args.poll_seconds, args.state_partitions, args.horizon),
         **standing,
@@ -162,10 +174,21 @@ def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run any job of the library over a folder of input tables."""
-    result = all_jobs()[args.job](spark, args.data)
+    job = all_jobs()[args.job]
+    if args.store and "store_dir" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.job} keeps no lasting tables, so it takes no --store.")
+    result = job(spark, args.data, store_dir=args.store) if args.store else job(spark, args.data)
     return result.write.parquet(args.output) if args.output else result
 
 
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> Fetch:
+    if args.service:
+        return from_service(pkgutil.resolve_name(args.service), parallel_calls=args.parallel_calls)
+    if not args.data:
+        raise ValueError("Name a --service, or a --data folder that holds l1_transactions.")
+    return from_chain_table(read_input(spark, args.data, "l1_transactions"))
+
+
 def _view_inputs(spark: SparkSession, args: argparse.Namespace) -> CommitmentTables:
     if args.store:
         return stored_inputs(Store(spark, args.store)).read()
@@ -202,12 +225,21 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--backfill", action="store_true", help="add every unseen event, not just higher blocks"
     )
-    command(_enrich, "--data", "--store")
-    command(_update, "--data", "--store")
+    enrichment, update = command(_enrich, "--store"), command(_update, "--data", "--store")
+    enrichment.add_argument("--data", help=_FOLDER_HELP["--data"])
+    enrichment.add_argument(
+        "--expire-after", type=int, metavar="BLOCKS", help="stop asking for hashes this far overdue"
+    )
+    for fetching in (enrichment, update):
+        fetching.add_argument(
+            "--service", metavar="MODULE:FUNCTION", help="ask this for L1 rows, not the data folder"
+        )
+        fetching.add_argument("--parallel-calls", type=int, help="most calls to it at one time")
 
     stream = command(_stream, "--data", "--store")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--drain", action="store_true", help="work off the backlog, then stop")
+    stream.add_argument("--from-feed", action="store_true", help="decode events from the raw feed")
     stream.add_argument("--poll-seconds", type=float, default=Schedule.poll_seconds)
     stream.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
     stream.add_argument(
@@ -245,5 +277,6 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command(_run, "--data")
     job.add_argument("job", choices=all_jobs(), metavar="JOB", help="one of: %(choices)s")
+    job.add_argument("--store", help="where a job that writes tables or models keeps them")
     job.add_argument("--output", help="new folder for the result as Parquet, instead of printing")
     return parser

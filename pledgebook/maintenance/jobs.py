@@ -1,7 +1,7 @@
 """Compaction, merges and refreshes, run over a folder of input tables.
 
-Each job writes to a store of its own. The incremental ones take the input in batches, cut at a
-point in time, and return the table that results.
+Each writes to a new store, unless it is given a ``store_dir`` to continue in. The incremental ones
+take the input in batches, cut at a point in time, and return the table that results.
 """
 
 from __future__ import annotations
@@ -22,31 +22,39 @@ from pledgebook.sources.inputs import landed_before, read_commitment_tables, rea
 from pledgebook.sources.store import Store, commit_label
 
 
-def compact_opened_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_opened_table(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Copy the opened logs without repeats, split by day, and reconcile the copy with them."""
     opened = read_input(spark, data_dir, "opened")
-    copy = Store.fresh(spark, "compaction").table("opened")
+    copy = Store.for_job(spark, "compaction", store_dir).table("opened")
     write_compact_copy(opened, copy)
     return reconcile_copy(opened, copy.read())
 
 
 def merge_commitment_status(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = datetime(2025, 4, 1),
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Each commitment's state after merging the early logs, the late ones, and the early again."""
     early, late = read_commitment_tables(spark, data_dir).split_at(cut)
-    status = CommitmentStatus(Store.fresh(spark, "status"))
+    status = CommitmentStatus(Store.for_job(spark, "status", store_dir))
     for batch in (early, late, early):
         status.merge(batch.unopened, batch.opened, batch.processed)
     return status.read()
 
 
 def merge_l1_reorgs(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = datetime(2025, 4, 1),
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Each L1 transaction's newest block after merging the early blocks, then the late ones."""
     chain = read_input(spark, data_dir, "l1_transactions")
-    canonical = CanonicalTransactions(Store.fresh(spark, "canonical"))
+    canonical = CanonicalTransactions(Store.for_job(spark, "canonical", store_dir))
     canonical.merge(chain.where(landed_before(cut)))
     canonical.merge(chain.where(~landed_before(cut)))
     return canonical.read().select(
@@ -59,7 +67,7 @@ def refresh_view_incrementally(
 ) -> DataFrame:
     """Store the view of the early rows, add what the late ones complete, and show both parts."""
     early, late = read_commitment_tables(spark, data_dir).split_at(cut)
-    view = Store.fresh(spark, "view").table(layout.COMMITMENTS_VIEW)
+    view = Store.for_job(spark, "view").table(layout.COMMITMENTS_VIEW)
     view.append(view_rows(early), label="1")
     view.append(new_view_rows(early, late), label="2")
     return view.history(if_missing=schemas.COMMITMENTS_VIEW).select(
@@ -77,7 +85,7 @@ def restate_daily_report(
 ) -> DataFrame:
     """Store the report of the early rows, restate it with the late ones, and show what changed."""
     early, late = read_commitment_tables(spark, data_dir).split_at(cut)
-    report = daily_totals_table(Store.fresh(spark, "report"))
+    report = daily_totals_table(Store.for_job(spark, "report"))
     report.upsert(daily_totals(early))
     previous = report.read().select("day", F.col("preconf_count").alias("previous_count"))
     restate_days(report, early, late)

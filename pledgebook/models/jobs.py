@@ -11,17 +11,21 @@ from pledgebook.models.forecast import forecast_week
 from pledgebook.models.saved import ProfiledRegression
 from pledgebook.models.segments import bidder_habits, segment
 from pledgebook.plans.logs import last_logs
-from pledgebook.session import materialize, work_folder
+from pledgebook.session import materialize
 from pledgebook.sources.inputs import logged_before, read_input, read_inputs
+from pledgebook.sources.store import Store
 
 
 def slash_risk_model(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 4, 5)
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = datetime(2025, 4, 5),
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Train and save a model of slashing, and score the commitments opened from ``cut`` on."""
     opened, processed = read_inputs(spark, data_dir, "opened", "processed")
     commitments = materialize(slash_risk.opened_commitments(opened))
-    folder = work_folder(spark, "slash-risk")
+    folder = Store.for_job(spark, "slash-risk", store_dir).folder("slash_risk_model")
     slash_risk.train(commitments, processed, cut).save(folder)
     model = ProfiledRegression.load(spark, folder)
     return (
@@ -32,12 +36,15 @@ def slash_risk_model(
 
 
 def bid_price_model(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 4, 5)
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = datetime(2025, 4, 5),
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Train and save a model of bids, and predict those of commitments opened from ``cut`` on."""
     inputs = read_inputs(spark, data_dir, "opened", "l1_transactions")
     commitments = materialize(bid_price.priced_commitments(*inputs))
-    folder = work_folder(spark, "bid-price")
+    folder = Store.for_job(spark, "bid-price", store_dir).folder("bid_price_model")
     bid_price.train(commitments.where(logged_before(cut))).save(folder)
     model = ProfiledRegression.load(spark, folder)
     return bid_price.score(commitments.where(~logged_before(cut)), model)

@@ -39,17 +39,17 @@ def batched_lookup(
     attempt. Answers are saved as they come, so using the result never calls the service again.
 
     ``service`` is sent to the executors, so it must be picklable. At most ``parallel_calls`` calls
-    run at once; by default, one per core of the cluster.
+    run at once; by default, as many as the cluster and the number of keys allow.
     """
     (key,) = keys.columns
-    tasks = parallel_calls or keys.sparkSession.sparkContext.defaultParallelism
+    partitioning = (parallel_calls, key) if parallel_calls else (key,)
     schema = StructType([*answer_schema, *columns(found=FLAG, call_id=TEXT, error=TEXT)])
     pending = keys.where(F.col(key).isNotNull()).distinct()
     outcomes = []
     for attempt in range(1, attempts + 1):
         # Neighbouring keys go into one call, which is kind to a service with a sorted index.
         calls = (
-            pending.repartitionByRange(tasks, key)
+            pending.repartitionByRange(*partitioning)
             .sortWithinPartitions(key)
             .mapInArrow(_caller(service, key, answer_schema, keys_per_call, attempt), schema)
         )
@@ -58,7 +58,6 @@ def batched_lookup(
         if not failed_keys:
             break
         pending = outcome.where(F.col("error").isNotNull()).select(key)
-        tasks = min(tasks, -(-failed_keys // keys_per_call))
     return union_all(outcomes)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgebook.plans import pages, reports
 from pledgebook.plans.commitments import view_rows
 from pledgebook.schemas import FLAG, TEXT, WEI, columns
-from pledgebook.session import work_folder
 from pledgebook.sources import layout
 from pledgebook.sources.exports import read_json_lines, write_json_lines
 from pledgebook.sources.inputs import read_commitment_tables, read_input
@@ -34,10 +33,11 @@ def commitments_page(
     data_dir: str,
     page: int = pages.FIRST_PAGE,
     limit: int = pages.DEFAULT_LIMIT,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Publish one page of the view as a JSON object, and list the rows that it holds."""
     envelope = pages.view_page(read_commitment_tables(spark, data_dir), page, limit)
-    folder = work_folder(spark, "page")
+    folder = Store.for_job(spark, "page", store_dir).folder("commitments_page")
     write_json_lines(envelope, folder)
     return pages.page_rows(read_json_lines(spark, folder, envelope.schema))
 
@@ -48,9 +48,11 @@ def paged_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.answer_page_requests(read_commitment_tables(spark, data_dir), requests)
 
 
-def export_commitments_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_commitments_json(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Export the whole view as JSON lines, and read back the fields that JSON most easily harms."""
-    folder = work_folder(spark, "export")
+    folder = Store.for_job(spark, "export", store_dir).folder("export_commitments_json")
     write_json_lines(view_rows(read_commitment_tables(spark, data_dir)), folder)
     fragile_fields = columns(
         commitmentIndex=TEXT, isSlash=FLAG, bid=WEI, to_l1=TEXT, date=TEXT, builder_graffiti=TEXT
@@ -86,9 +88,9 @@ def provider_trailing_totals(
     return reports.provider_league(read_commitment_tables(spark, data_dir), as_of)
 
 
-def report_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_cube(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store counts and bids by day, provider and bidder with all subtotals, for dashboards."""
-    table = Store.fresh(spark, "cube").table(layout.REPORT_CUBE)
+    table = Store.for_job(spark, "cube", store_dir).table(layout.REPORT_CUBE)
     table.replace(reports.cube_of_totals(read_commitment_tables(spark, data_dir)))
     return table.read()
 

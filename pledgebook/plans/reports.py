@@ -254,6 +254,7 @@ def _report_cells(tables: CommitmentTables, cutoffs: DataFrame) -> DataFrame:
     All commitments of a stretch are on the same side of every cutoff, so any one ``block_time``
     of a cell speaks for all of it.
     """
+    # Saved requests are configuration, which does not grow with the chain.
     cutoffs_by_day = cutoffs.groupBy(nearest_day("cutoff").alias("day")).agg(
         F.collect_set("cutoff").alias("cutoffs")
     )

@@ -18,31 +18,34 @@ from pledgebook.sources.files import Location
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these; they only make large runs faster and tidier.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# No result depends on these, so the cluster's own settings take precedence.
+_SQL_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by ``settings``."""
+    """Start or join a session tuned for these jobs. They also run in any other session."""
     builder = SparkSession.builder.appName("pledgebook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

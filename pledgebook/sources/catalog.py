@@ -16,6 +16,7 @@ from pledgebook.sources.store import COMMIT_ID, Store, Table, TableNotFoundError
 
 PREVIEW_ROWS = 50
 BYTES_PER_MIB = 1_048_576
+FOOTERS_PER_TASK = 100
 
 
 class Database:
@@ -69,8 +70,9 @@ class Database:
     def sizes(self) -> DataFrame:
         """Rows and MiB of each table's current files. Executors read nothing but their footers."""
         files = [(name, uri) for name in self._names() for uri in self.table(name).inputFiles()]
+        listing = small_frame(self.spark, files, columns(table_name=TEXT, uri=TEXT))
         return (
-            _parquet_footers(small_frame(self.spark, files, columns(table_name=TEXT, uri=TEXT)))
+            _parquet_footers(listing.coalesce(len(files) // FOOTERS_PER_TASK + 1))
             .groupBy("table_name")
             .agg(
                 F.sum("rows").alias("row_count"),

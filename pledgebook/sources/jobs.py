@@ -33,7 +33,7 @@ def table_preview(spark: SparkSession, data_dir: str, name: str = "new_l1_blocks
 
 
 def _import_chain_tables(spark: SparkSession, data_dir: str) -> Database:
-    store = Store.fresh(spark, "database")
+    store = Store.for_job(spark, "database")
     inputs = read_chain_tables(spark, data_dir)
     concurrently(spark, lambda name: store.table(name).append(inputs[name]), inputs)
     return Database(store, f"pledgebook_{uuid.uuid4().hex}")

@@ -67,9 +67,9 @@ class Store:
         self.root = Location(spark, str(path))
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str) -> Store:
-        """An empty store in the cluster's shared folder."""
-        return cls(spark, work_folder(spark, purpose))
+    def for_job(cls, spark: SparkSession, purpose: str, path: str | None = None) -> Store:
+        """The store at ``path``, or else a new one in the cluster's shared folder."""
+        return cls(spark, path or work_folder(spark, purpose))
 
     def table(self, name: str) -> Table:
         """The table of that name, which its first write creates."""
@@ -77,6 +77,10 @@ class Store:
             raise ValueError(f"{name!r} is not a table name: use a-z, 0-9 and underscores.")
         return Table(self, name)
 
+    def folder(self, name: str) -> str:
+        """The path for an export, model or other output that is not a table."""
+        return (self.root / "job-outputs" / name).path
+
     def tables(self) -> list[Table]:
         """The tables that exist, by name."""
         names = filter(_TABLE_NAME.fullmatch, self.root.children())
@@ -142,12 +146,12 @@ class Table:
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add ``rows``, matching columns by name, and return how many were added.
 
-        An empty batch writes nothing and creates no table. A batch whose ``label`` was committed
-        before is skipped, which makes retries harmless.
+        An empty batch writes nothing and creates no table. A batch whose ``label`` one of the
+        table's commits already carries is skipped, which makes retries harmless.
         """
-        commits = self.commits()
-        if label and any(commit.label == label for commit in commits):
+        if self.has_commit(label):
             return 0
+        commits = self.commits()
         if not commits:
             return self._start_version(rows, Commit(1, label), (), keep_empty=False)
         target = self.location() / _folder_name(Commit(commits[-1].number + 1, label))

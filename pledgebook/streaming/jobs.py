@@ -109,6 +109,6 @@ def stream_bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(
     spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], *names: str
 ) -> Store:
-    store = Store.fresh(spark, "stream")
+    store = Store.for_job(spark, "stream")
     replay({name: read_input(spark, data_dir, name) for name in names}, start_job, store)
     return store

@@ -142,6 +142,14 @@ def test_enrichment_waits_for_late_transactions_and_stores_each_once(spark, stor
         enrichment.enrich(opened.drop("txn_hash"), lambda hashes: hashes, destination)
 
 
+def test_commitments_expire_once_the_stored_chain_is_far_past_their_target(spark, store):
+    opened = frame(spark, "opened", *({"target_block": n} for n in (89, 90, 200)))
+    destination = store.table(layout.L1_TRANSACTIONS)
+    destination.append(frame(spark, "l1_transactions", {"block_number": 100}))
+    still_wanted = enrichment.unexpired(opened, destination, horizon=10)
+    assert_same_rows(still_wanted.select("target_block"), [(90,), (200,)])
+
+
 def test_transactions_can_come_from_a_service(spark):
     chain = arrow_table("l1_transactions", [{"tx_hash": "0xaa"}, {"tx_hash": "0xbb"}])
 
