@@ -6,20 +6,25 @@ most one step. Only counts and sums leave the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import itertools
+import math
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.operators.joins import skew_safe_join
-from pledgebook.operators.selection import union_all
+from pledgebook.operators.selection import first_per_key, union_all
 from pledgebook.session import cached, materialize, materialize_measured
 
 EDGES_PER_TASK = 250_000
 
-# Breadth-first search folds its finished levels into one table when it has this many.
-_MAX_LEVEL_TABLES = 16
+# Nearly everything in a transaction graph is within this many hops.
+_PLAIN_SEARCH_LEVELS = 12
+
+# A search folds the routes it has found into one table when it has more than this many.
+_MAX_ROUTE_TABLES = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -95,27 +100,74 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For every ``node`` that one of ``sources`` reaches: the fewest ``hops``, and the ``source``.
 
-    Ties go to the lowest source. The search is breadth-first and runs until nothing new is found.
+    Ties go to the lowest source. The search is breadth-first. Where it goes on for long, that is
+    usually down chains of one-off addresses, so those are cut short before it continues.
     """
-    frontier, found = materialize_measured(
-        sources.toDF("node").distinct().withColumns({"hops": F.lit(0), "source": F.col("node")}),
-        F.count("*"),
-    )
-    levels = [frontier]
-    with _edge_follower(edges.select("src", "dst").distinct()) as follow:
-        while found:
-            reached = (
-                follow(frontier.withColumnRenamed("node", "src"), "inner")
+    start = sources.toDF("node").distinct()
+    found = [materialize(start.withColumns({"hops": F.lit(0), "source": F.col("node")}))]
+    steps = edges.select("src", "dst").distinct().withColumn("length", F.lit(1).cast("long"))
+    found, is_complete = _search(steps, found, range(_PLAIN_SEARCH_LEVELS))
+    if is_complete:
+        return union_all(found).withColumn("hops", F.col("hops").cast("int"))
+    unexplored = skew_safe_join(steps, union_all(found).selectExpr("node AS dst"), "dst", "anti")
+    found, _ = _search(_skip_chains(unexplored), found, itertools.count())
+    nearest = first_per_key(union_all(found), ["node"], ["hops", "source"])
+    return nearest.withColumn("hops", F.col("hops").cast("int"))
+
+
+def _search(
+    steps: DataFrame, found: list[DataFrame], iterations: Iterable[int]
+) -> tuple[list[DataFrame], bool]:
+    """Follow ``steps`` on from the last table of routes ``found``, adding routes that are better.
+
+    Also says whether the search ran out of those before it ran out of ``iterations``.
+    """
+    route = F.struct((F.col("hops") + F.col("length")).alias("hops"), "source")
+    is_no_better = (F.col("node") == F.col("known_node")) & (F.col("route") >= F.col("known"))
+    with _edge_follower(steps) as follow:
+        for _ in iterations:
+            if len(found) > _MAX_ROUTE_TABLES:
+                found = [materialize(union_all(found[:-1])), found[-1]]
+            known = union_all(found).selectExpr("node AS known_node", "(hops, source) AS known")
+            better, count = materialize_measured(
+                follow(found[-1].withColumnRenamed("node", "src"), "inner")
                 .groupBy(F.col("dst").alias("node"))
-                .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-            )
-            frontier, found = materialize_measured(
-                reached.join(union_all(levels), "node", "left_anti"), F.count("*")
+                .agg(F.min(route).alias("route"))
+                .join(known, is_no_better, "left_anti")
+                .select("node", "route.*"),
+                F.count("*"),
             )
-            levels.append(frontier)
-            if len(levels) >= _MAX_LEVEL_TABLES:
-                levels = [materialize(union_all(levels))]
-    return union_all(levels)
+            if not count:
+                return found, True
+            found = [*found, better]
+    return found, False
+
+
+def _skip_chains(steps: DataFrame) -> DataFrame:
+    """As many steps, giving the same distances, with those inside a chain starting at its head.
+
+    A step out of a node with only one way in may as well start where that way does. Doing so for
+    all steps at once doubles their reach. Only loops that nothing leads into never finish.
+    """
+    steps, skippable = materialize(steps), math.inf
+    while True:
+        only_ways_in = (
+            steps.groupBy("dst")
+            .agg(F.count("*").alias("ways"), F.max(F.struct("src", "length")).alias("way_in"))
+            .where(F.col("ways") == 1)
+            .select(F.col("dst").alias("src"), "way_in")
+        )
+        longer, skipped = materialize_measured(
+            skew_safe_join(steps, only_ways_in, "src", "left"), F.count("way_in")
+        )
+        if not 0 < skipped < skippable:
+            return steps
+        skippable = skipped
+        steps = longer.select(
+            F.coalesce("way_in.src", "src").alias("src"),
+            "dst",
+            (F.zeroifnull("way_in.length") + F.col("length")).alias("length"),
+        )
 
 
 @contextmanager

@@ -118,9 +118,11 @@ def answer_page_requests(tables: CommitmentTables, requests: DataFrame) -> DataF
         "shelf", _shelves(F.col("run_first"), F.least("run_last", "deepest"))
     )
     start, end = F.greatest("first", "run_first"), F.least("last", "run_last")
+    # A page and a run can share two shelves. They count on the one where their overlap starts.
+    overlaps_here = (start <= end) & (F.col("shelf") == _shelf(start))
     filled = (
         skew_safe_join(pages, shelved, ["filter", "shelf"])
-        .where(start <= end)
+        .where(overlaps_here)
         .withColumn("position", F.explode(F.sequence(start, end)))
         .select("request_id", "position", "status", "total", "commitment_index", "target_block")
     )
@@ -192,5 +194,9 @@ def _filter_key(bid_hash: Column, block: Column) -> Column:
     return F.concat_ws("@", *parts)
 
 
+def _shelf(position: Column) -> Column:
+    return floor_div(position - 1, MAX_LIMIT)
+
+
 def _shelves(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(floor_div(first - 1, MAX_LIMIT), floor_div(last - 1, MAX_LIMIT)))
+    return F.explode(F.sequence(_shelf(first), _shelf(last)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -164,23 +165,35 @@ def test_page_rank_with_a_hub_and_dead_ends(spark, hub_edges):
     assert_same_rows(graphs.page_rank(edges, iterations=4), scores.items())
 
 
-def test_nearest_sources_through_a_hub(spark, hub_edges, monkeypatch):
-    monkeypatch.setattr(graphs, "_MAX_LEVEL_TABLES", 3)
-    sources = [src for src, dst, _ in hub_edges if dst == 0][:1] + [50, 55]
+def assert_nearest_sources(spark, edges, sources):
     best = {source: (0, source) for source in sources}
-    for _ in range(60):
-        for src, dst, _ in hub_edges:
+    for _ in edges:
+        for src, dst in edges:
             if src in best:
                 through = (best[src][0] + 1, best[src][1])
                 best[dst] = min(best.get(dst, through), through)
-    assert 0 in best
     result = graphs.nearest_sources(
-        table(spark, "src long, dst long, weight long", hub_edges),
-        table(spark, "node long", zip(sources)),
+        table(spark, "src long, dst long", edges), table(spark, "node long", zip(sources))
     )
     assert_same_rows(result, [(node, *found) for node, found in best.items()])
 
 
+def test_nearest_sources_through_a_hub(spark, hub_edges, monkeypatch):
+    monkeypatch.setattr(graphs, "_MAX_ROUTE_TABLES", 2)
+    assert_nearest_sources(spark, [(99, 0), *(edge[:2] for edge in hub_edges)], [99, 50, 55])
+
+
+def test_nearest_sources_down_long_chains(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_PLAIN_SEARCH_LEVELS", 1)
+    long_way = [1, *range(1_000, 1_400), 5_000, *range(6_000, 6_300)]
+    # Shorter, but found later, because two unreachable nodes also lead into it.
+    short_way = [2, *range(2_000, 2_100), 5_000]
+    just_as_short = [3, *range(3_000, 3_100), 5_000]
+    unreachable = [[7, 8, 9, 7], [8, 2_030], [10, 2_060]]
+    paths = [long_way, short_way, just_as_short, *unreachable]
+    assert_nearest_sources(spark, [step for path in paths for step in pairwise(path)], [1, 2, 3])
+
+
 def test_a_failed_call_is_reported_and_alone_asked_again(spark):
     def service(keys):
         if len(keys) > 1_000 or 1_500 in keys:

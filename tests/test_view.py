@@ -17,7 +17,7 @@ from pledgebook.schemas import COMMITMENTS_VIEW, OPTIONAL_VIEW_FIELDS
 from pledgebook.session import session_settings
 from pledgebook.sources.inputs import CommitmentTables, read_commitment_tables
 from tests.comparison import assert_same_rows, executed_plan
-from tests.rows import ETH, START, T0, commitment_tables
+from tests.rows import ETH, START, T0, commitment_tables, frame
 
 
 def indexes(tables):
@@ -121,6 +121,13 @@ def test_pages_can_be_filtered_by_bid_or_by_landed_block(spark):
     assert served(bid_hash="0xh", block_number_l1=0) == (0, [])
 
 
+def test_a_requested_page_inside_a_long_run_of_copies_has_each_position_once(spark):
+    tables = commitment_tables(spark, {}, processed=[{"commitment_index": "c0"}] * 250)
+    requests = frame(spark, "page_requests", {"page_number": 15, "page_limit": 7})
+    answer = pages.answer_page_requests(tables, requests).select("position", "total")
+    assert_same_rows(answer, [(position, 250) for position in range(99, 106)])
+
+
 @pytest.mark.parametrize(("page", "limit"), [(0, 50), (1, 0), (1, 101)])
 def test_paging_out_of_bounds_is_refused(spark, page, limit):
     with pytest.raises(ValueError):
