@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.command(spark, args)
         if result is not None:
             _print(result)
-    except (ValueError, LoadError, TableNotFoundError) as error:
+    except (ValueError, AnalysisException, LoadError, TableNotFoundError) as error:
         print(f"pledgebook: {error}", file=sys.stderr)
         return 1
     return 0

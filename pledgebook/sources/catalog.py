@@ -31,8 +31,8 @@ class Database:
         self.store = store
         self.spark = store.spark
         self.name = name
-        own_folder = store.root / "_database"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(own_folder.path)}")
+        own_folder = (store.root / "_database").absolute()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(own_folder)}")
         self.refresh()
 
     def refresh(self) -> None:
@@ -82,19 +82,21 @@ class Database:
         )
 
     def _register_files(self, table: Table) -> None:
-        name, path, schema = self._qualified(table.name), table.location().path, table.schema()
+        name, path = self._qualified(table.name), table.location().absolute()
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is already a table of its own; use another database.")
             # This forgets the entry and leaves the files.
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
+        self.spark.catalog.createTable(
+            name, path, "parquet", table.schema(), recursiveFileLookup="true"
+        )
 
     def _register_split_files(self, table: Table) -> None:
         self.spark.sql(
             f"""
             CREATE OR REPLACE VIEW {self._qualified(table.name)} AS
-            SELECT * EXCEPT ({COMMIT_ID}) FROM parquet.{identifier(table.location().path)}
+            SELECT * EXCEPT ({COMMIT_ID}) FROM parquet.{identifier(table.location().absolute())}
             """
         )
 
@@ -107,7 +109,7 @@ class Database:
                     PARTITION BY {", ".join(map(identifier, keyed.keys))}
                     ORDER BY {COMMIT_ID} DESC
                 ) AS _age
-                FROM parquet.{identifier(keyed.table.location().path)}
+                FROM parquet.{identifier(keyed.table.location().absolute())}
             )
             WHERE _age = 1 AND NOT {DELETED}
             """

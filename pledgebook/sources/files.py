@@ -24,8 +24,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute(self) -> str:
+        """The path with its scheme, for uses in which Spark would resolve it differently."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def uri(self) -> str:
-        """The absolute address, with its scheme, for tools other than Spark."""
+        """The ``absolute`` path with special characters escaped, for tools other than Spark."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
 
     def exists(self) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
@@ -134,7 +135,7 @@ def test_the_catalog_shows_only_its_own_tables(spark, store):
 
 
 def test_the_catalog_follows_appends_and_replacements(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "o'brien, a store"))
+    store = Store(spark, os.path.relpath(tmp_path / "o'brien, a store"))
     table = store.table("pairs")
     table.append(pairs(spark, a=1))
     catalog = database(store)
