@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.functions.hexadecimal import address
@@ -35,11 +35,9 @@ MERGE_GROUPS = 256
 
 def daily_activity_sketches(opened: DataFrame) -> DataFrame:
     """Per day, the number of opened rows and mergeable sketches of their bidders and hashes."""
-    return opened.groupBy(calendar_day("block_time").alias("day")).agg(
-        F.count("*").alias("opened_rows"),
-        _set_sketch(F.lower("bidder")).alias("bidders"),
-        _set_sketch(F.col("txn_hash")).alias("txn_hashes"),
-    )
+    days = opened.select(calendar_day("block_time").alias("day"), address("bidder"), "txn_hash")
+    sketches = _set_sketches(days, "day", bidders="bidder", txn_hashes="txn_hash")
+    return sketches.withColumnRenamed("rows", "opened_rows")
 
 
 def active_bidders(sketches: DataFrame) -> DataFrame:
@@ -84,7 +82,7 @@ def heavy_addresses(l1_transactions: DataFrame) -> DataFrame:
     return (
         l1_transactions.select(F.explode(roles).alias("role", "address"))
         .where(F.col("address").isNotNull())
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .transform(_with_merge_group)
         .groupBy("role", "merge_group")
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("role")
@@ -111,7 +109,8 @@ def provider_overlaps(opened: DataFrame) -> DataFrame:
 
     Only the providers' sketches are paired up, never their bidders or commitments.
     """
-    sketches = materialize(opened.groupBy(address("committer")).agg(_set_sketch(F.lower("bidder"))))
+    parties = opened.select(address("committer"), address("bidder"))
+    sketches = materialize(_set_sketches(parties, "committer", bidders="bidder").drop("rows"))
     providers = collect_at_most(sketches.select("committer"), MAX_COMPARED_PROVIDERS, "providers")
     partners = F.lit([row.committer for row in providers]).cast("array<string>")
     in_both = F.theta_intersection("bidders_a", "bidders_b")
@@ -126,6 +125,22 @@ def provider_overlaps(opened: DataFrame) -> DataFrame:
     )
 
 
-def _set_sketch(member: Column) -> Column:
-    # Hashed first, because the sketch would skip empty text.
-    return F.theta_sketch_agg(F.xxhash64(member), SET_SKETCH_LOG_SIZE)
+def _set_sketches(rows: DataFrame, key: str, **members: str) -> DataFrame:
+    """Per ``key``, its number of ``rows`` and a sketch of the values in each named column."""
+    # Hashed first, because a sketch would skip empty text.
+    partial = (
+        F.theta_sketch_agg(F.xxhash64(column), SET_SKETCH_LOG_SIZE).alias(name)
+        for name, column in members.items()
+    )
+    merged = (F.theta_union_agg(name, SET_SKETCH_LOG_SIZE).alias(name) for name in members)
+    return (
+        _with_merge_group(rows)
+        .groupBy(key, "merge_group")
+        .agg(F.count("*").alias("rows"), *partial)
+        .groupBy(key)
+        .agg(F.sum("rows").alias("rows"), *merged)
+    )
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)

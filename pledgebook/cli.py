@@ -108,18 +108,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         return read(spark, args.data, name)
 
     start_job, followed = _STREAMS[args.job]
-    standing = {}
+    options = {}
     if args.job == "report":
         tables = (source(read_input, name) for name in ("unopened", "opened", "l1_transactions"))
-        standing["weights"] = materialize(commitments.verdict_weights(*tables))
+        options["weights"] = materialize(commitments.verdict_weights(*tables))
     elif args.job == "slash-alerts":
         unopened = source(read_input, "unopened")
-        standing["providers"] = materialize(alerts.commitment_providers(unopened))
+        options["providers"] = materialize(alerts.commitment_providers(unopened))
+    elif args.job in ("l1", "view"):
+        options["hot_hashes"] = args.hot_hash or ()
     start_job(
         *(source(read_landing, name) for name in followed),
         store=Store(spark, args.store),
         schedule=Schedule(args.drain, args.poll_seconds, args.state_partitions, args.horizon),
-        **standing,
+        **options,
     ).awaitTermination()
 
 
@@ -241,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--drain", action="store_true", help="work off the backlog, then stop")
     stream.add_argument("--from-feed", action="store_true", help="decode events from the raw feed")
+    stream.add_argument("--hot-hash", action="append", help="a txn_hash to salt in the joins")
     stream.add_argument("--poll-seconds", type=float, default=Schedule.poll_seconds)
     stream.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
     stream.add_argument(

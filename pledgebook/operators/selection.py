@@ -32,6 +32,13 @@ def top_per_key(
     return rows.withColumn(place, number).where(F.col(place) <= k)
 
 
+def hot_values(rows: DataFrame, column: str, one_in: int = 100) -> list:
+    """The values that about one row in ``one_in``, or more, has; so at most that many values."""
+    leaders = F.call_function("approx_top_k", F.col(column), F.lit(one_in), F.lit(20 * one_in))
+    total, counted = rows.dropna(subset=column).agg(F.count("*"), leaders).first()
+    return [value for value, count in counted if count * one_in >= total]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, repeats kept. Columns match by name, and missing ones are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook.functions.hexadecimal import HEX_PREFIX
 from pledgebook.functions.times import SECOND_MS
 from pledgebook.plans.commitments import join_stages, view_columns, view_tallies
 from pledgebook.plans.logs import named_hashes
@@ -13,34 +17,43 @@ from pledgebook.plans.reports import MEASURES, daily_totals_table, report_day, s
 from pledgebook.schemas import L1_IDENTITY, LOG_IDENTITY
 from pledgebook.sources import layout
 from pledgebook.sources.inputs import CommitmentTables
-from pledgebook.sources.store import Store
-from pledgebook.streaming.runner import Schedule, start_appending, start_upserting
+from pledgebook.sources.store import Store, Table
+from pledgebook.streaming.runner import Schedule, progress_folder, start_appending, start_upserting
 from pledgebook.streaming.state import (
     EVENT_TIME,
-    SALTS,
     first_occurrences,
     join_streams,
     salt,
+    salt_hot_keys,
     timed,
 )
 
+# Written in place of a transaction, so any number of commitments may come to share them.
+PLACEHOLDER_HASHES = ("", "0" * 64)
+
 
 def start_l1_enrichment(
-    opened: DataFrame, chain: DataFrame, *, store: Store, schedule: Schedule
+    opened: DataFrame,
+    chain: DataFrame,
+    *,
+    store: Store,
+    schedule: Schedule,
+    hot_hashes: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append each L1 row that a commitment names, once, whichever of the two arrives first.
 
     Both streams wait for each other in the join's state, so a batch costs what it brings rather
     than a pass over the history, and new L1 blocks alone are enough to make progress.
+    ``hot_hashes`` are values of ``txn_hash`` that very many commitments share.
     """
-    horizon = schedule.horizon
-    # Salted, so that the commitments naming one hash don't all meet in one task.
+    destination, horizon = store.table(layout.L1_TRANSACTIONS), schedule.horizon
     named = named_hashes(opened.withColumn("salt", salt(*LOG_IDENTITY)), "block_time", "salt")
     wanted = first_occurrences(timed(named, horizon).drop("block_time"), ["tx_hash", "salt"])
-    wanted, chain = _salt_placeholders(wanted, timed(chain, horizon, SECOND_MS))
+    is_hot = _is_hot_hash(destination, hot_hashes)
+    wanted, chain = salt_hot_keys(wanted, timed(chain, horizon, SECOND_MS), is_hot)
     matches = join_streams(chain, wanted, ["tx_hash", "salt"], horizon).drop("salt")
     found = first_occurrences(matches, L1_IDENTITY).drop(EVENT_TIME)
-    return start_appending(found, store.table(layout.L1_TRANSACTIONS), schedule)
+    return start_appending(found, destination, schedule)
 
 
 def start_commitments_view(
@@ -51,20 +64,24 @@ def start_commitments_view(
     *,
     store: Store,
     schedule: Schedule,
+    hot_hashes: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Append each row of the view as soon as the last of its four parts has arrived."""
-    horizon = schedule.horizon
+    """Append each row of the view as soon as the last of its four parts has arrived.
+
+    ``hot_hashes`` are values of ``txn_hash`` that very many commitments share.
+    """
+    view, horizon = store.table(layout.COMMITMENTS_VIEW), schedule.horizon
+    is_hot = _is_hot_hash(view, hot_hashes)
 
     def join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         if key == "tx_hash":
-            salted = _salt_placeholders(left.withColumn("salt", salt(*LOG_IDENTITY)), right)
+            salted = salt_hot_keys(left.withColumn("salt", salt(*LOG_IDENTITY)), right, is_hot)
             return join_streams(*salted, [key, "salt"], horizon)
         return join_streams(left, right, [key], horizon)
 
     logs = (timed(stream, horizon) for stream in (unopened, opened, processed))
     streams = CommitmentTables(*logs, timed(l1_transactions, horizon, SECOND_MS))
-    rows = join_stages(streams, join=join).select(*view_columns())
-    return start_appending(rows, store.table(layout.COMMITMENTS_VIEW), schedule)
+    return start_appending(join_stages(streams, join=join).select(*view_columns()), view, schedule)
 
 
 def verdict_weights(
@@ -93,15 +110,10 @@ def start_daily_report(
     return start_upserting(totals, daily_totals_table(store), schedule)
 
 
-def _salt_placeholders(commitments: DataFrame, chain: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep the ``salt`` for the empty and all-zero hashes, which any number of commitments share.
-
-    Spark cannot split a hot key of a stateful join by itself. Salting every hash would multiply
-    the chain's rows in the state.
-    """
-    is_shared = F.col("tx_hash").rlike("^0x0*$")
-    every_salt = F.sequence(F.lit(0), F.when(is_shared, SALTS - 1).otherwise(0))
-    return (
-        commitments.withColumn("salt", F.when(is_shared, F.col("salt")).otherwise(0)),
-        chain.withColumn("salt", F.explode(every_salt)),
-    )
+def _is_hot_hash(destination: Table, hot_hashes: Sequence[str]) -> Column:
+    """Whether ``tx_hash`` is salted. That shapes the state, so the first start's choice is kept."""
+    choice = progress_folder(destination.store, destination.name) / "hot_hashes.json"
+    if not choice.exists():
+        choice.write_text(json.dumps([*PLACEHOLDER_HASHES, *hot_hashes]))
+    hashes = json.loads(choice.read_text())
+    return F.col("tx_hash").isin([prefix + text for text in hashes for prefix in ("", HEX_PREFIX)])

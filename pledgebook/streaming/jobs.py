@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pledgebook import schemas
 from pledgebook.ingest.events import stored_events
+from pledgebook.operators.selection import hot_values
 from pledgebook.plans.reports import daily_totals_table, present_days
 from pledgebook.schemas import FLAG, LONG, TEXT, WEI, columns
 from pledgebook.session import materialize
@@ -54,7 +55,8 @@ def stream_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_l1_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the named L1 transactions while commitments and L1 blocks both keep arriving."""
-    store = _replayed(spark, data_dir, commitments.start_l1_enrichment, "opened", "l1_transactions")
+    start_job = partial(commitments.start_l1_enrichment, hot_hashes=_hot_hashes(spark, data_dir))
+    store = _replayed(spark, data_dir, start_job, "opened", "l1_transactions")
     found = store.table(layout.L1_TRANSACTIONS).read(if_missing=schemas.L1_TRANSACTIONS)
     return found.select(
         "tx_hash", "block_hash", "block_number", "from_address", "to_address", "gas_used"
@@ -64,7 +66,8 @@ def stream_l1_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_commitments_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each view row as soon as its three events and its L1 transaction have arrived."""
     inputs = ("unopened", "opened", "processed", "l1_transactions")
-    store = _replayed(spark, data_dir, commitments.start_commitments_view, *inputs)
+    start_job = partial(commitments.start_commitments_view, hot_hashes=_hot_hashes(spark, data_dir))
+    store = _replayed(spark, data_dir, start_job, *inputs)
     view = store.table(layout.COMMITMENTS_VIEW).read(if_missing=schemas.COMMITMENTS_VIEW)
     return view.select(
         F.col("commitmentIndex").alias("commitment_index"),
@@ -106,6 +109,10 @@ def stream_bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_table(store).read()
 
 
+def _hot_hashes(spark: SparkSession, data_dir: str) -> list[str]:
+    return hot_values(read_input(spark, data_dir, "opened"), "txn_hash")
+
+
 def _replayed(
     spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], *names: str
 ) -> Store:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pledgebook.schemas import INPUT_TABLES
 from pledgebook.session import session_settings
+from pledgebook.sources.files import Location
 from pledgebook.sources.keyed import KeyedTable
 from pledgebook.sources.store import Store, Table
 
@@ -61,6 +62,11 @@ def read_landing(
     )
 
 
+def progress_folder(store: Store, name: str) -> Location:
+    """Where job ``name`` saves its offsets and state, next to the tables that they belong with."""
+    return store.root / "_progress" / name
+
+
 def start(
     results: DataFrame,
     write: BatchWriter,
@@ -85,7 +91,7 @@ def start(
         return (
             results.writeStream.foreachBatch(lambda batch, number: write(batch, f"{name}-{number}"))
             .outputMode(output_mode)
-            .option("checkpointLocation", (store.root / "_progress" / name).path)
+            .option("checkpointLocation", progress_folder(store, name).path)
             .trigger(**trigger)
             .start()
         )

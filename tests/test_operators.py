@@ -16,7 +16,7 @@ from pledgebook.operators.bloom import build_filter, screen
 from pledgebook.operators.joins import as_of_join, mark_matches, skew_safe_join
 from pledgebook.operators.lookup import batched_lookup, lookup_summary
 from pledgebook.operators.running import accumulate, exact_percentiles, highest, total
-from pledgebook.operators.selection import first_per_key, last_per_key, top_per_key
+from pledgebook.operators.selection import first_per_key, hot_values, last_per_key, top_per_key
 from pledgebook.session import session_settings
 from pledgebook.sources.frames import small_frame
 from tests.comparison import assert_same_rows, executed_plan
@@ -122,6 +122,11 @@ def test_choosing_rows_per_key(spark):
     assert "row_number(), 2, Partial" in executed_plan(top)
 
 
+def test_hot_values_stand_out_from_a_long_tail(spark):
+    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN 'hot' ELSE string(id) END AS key"
+    assert hot_values(spark.range(90_000).selectExpr(key), "key") == ["hot"]
+
+
 def test_bloom_filter_passes_all_members_and_few_strangers(spark):
     everyone = spark.range(60_000).select("id", F.sha1(F.col("id").cast("string")).alias("key"))
     passed = screen(everyone, "key", build_filter(everyone.where("id < 10000"), "key", 10_000))

@@ -92,12 +92,15 @@ def test_every_event_is_passed_on_once_from_a_readable_delivery(spark, awkward_d
 
 
 def test_enrichment_progresses_from_either_side_alone(store, drain):
-    def stored_after(opened, l1_transactions):
-        drain(commitments.start_l1_enrichment, opened=opened, l1_transactions=l1_transactions)
+    def stored_after(opened, l1_transactions, hot_hashes=()):
+        job = partial(commitments.start_l1_enrichment, hot_hashes=hot_hashes)
+        drain(job, opened=opened, l1_transactions=l1_transactions)
         table = store.table(layout.L1_TRANSACTIONS)
         return sorted(row.tx_hash for row in table.read().collect()) if table.exists() else []
 
-    assert stored_after([{"txn_hash": "aa"}] * 40, [{"tx_hash": "0xbb"}]) == []
+    # Only the first start is told of the hot hash; the later ones must still find its state.
+    many = [{"txn_hash": "aa", "block_number": n} for n in range(4)]
+    assert stored_after(many * 10, [{"tx_hash": "0xbb"}], hot_hashes=["aa"]) == []
     assert stored_after([], [{"tx_hash": "0xaa"}]) == ["0xaa"]
     assert stored_after([{"txn_hash": "0xbb"}, {"txn_hash": "aa"}], []) == ["0xaa", "0xbb"]
 
@@ -111,7 +114,7 @@ def test_enrichment_progresses_from_either_side_alone(store, drain):
 )
 def test_with_a_horizon_every_step_forgets_old_rows(store, drain, start_job, inputs, output):
     tables = {name: [] for name in inputs}
-    for key, moment in (("000", T0), ("bb", T0 + 100 * HOUR_MS)):
+    for key, moment in (("0" * 64, T0), ("bb", T0 + 100 * HOUR_MS)):
         rows = complete_commitments({"commitment_index": key, "txn_hash": key})
         for name in inputs:
             block_time = moment // 1_000 if name == "l1_transactions" else moment
