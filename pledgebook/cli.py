@@ -19,6 +19,7 @@ from pledgebook.ingest.application import run_application, stored_inputs
 from pledgebook.ingest.enrichment import Fetch, enrich, from_chain_table, from_service, unexpired
 from pledgebook.ingest.events import EventLoader, LoadError
 from pledgebook.ingest.feed import scan_events
+from pledgebook.ingest.migration import IMPORTABLE_TABLES, import_history
 from pledgebook.maintenance.compaction import consolidate
 from pledgebook.plans import pages, reports
 from pledgebook.plans.commitments import narrowed, view_rows
@@ -26,6 +27,7 @@ from pledgebook.registry import all_jobs
 from pledgebook.session import build_session, materialize
 from pledgebook.sources.catalog import Database, preview
 from pledgebook.sources.exports import json_lines, write_json_lines
+from pledgebook.sources.files import Location
 from pledgebook.sources.inputs import CommitmentTables, read_commitment_tables, read_input
 from pledgebook.sources.store import Store, TableNotFoundError
 from pledgebook.streaming import alerts, commitments, feed, sessions
@@ -76,6 +78,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Seed the store with tables that were exported under the chain's own names."""
+    files = {name: Location(spark, f"{args.data}/{name}.parquet") for name in IMPORTABLE_TABLES}
+    exports = {name: spark.read.parquet(file.path) for name, file in files.items() if file.exists()}
+    if not exports:
+        raise ValueError(f"{args.data} holds none of {', '.join(IMPORTABLE_TABLES)}.")
+    for name, rows in import_history(exports, Store(spark, args.store)).items():
+        logger.info("%s: %d rows appended", name, rows)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the feed into one table per event type."""
     loader = EventLoader(Store(spark, args.store))
@@ -224,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
             group.add_argument(folder, required=not either, help=_FOLDER_HELP[folder])
         return sub
 
+    command(_import, "--data", "--store")
     load = command(_load, "--data", "--store")
     load.add_argument(
         "--backfill", action="store_true", help="add every unseen event, not just higher blocks"

@@ -37,7 +37,7 @@ class Location:
         return self._file_system.exists(self._hadoop_path)
 
     def children(self) -> list[str]:
-        """The sorted names in this folder; none if it is missing."""
+        """The sorted names in this folder, a file's own name, or none if the path is missing."""
         statuses = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
         if not len(statuses):
             return []

@@ -29,7 +29,8 @@ tagged_l1 AS (
     FROM l1_transactions
 ),
 -- The view's columns, then the report day and the time of the newest of the four joined rows.
--- Hashes match with or without a doubled prefix here; the relations that use this choose one.
+-- A hash that was logged with its 0x is tried both as it is and with a second one. The view uses
+-- only the latter spelling, the repaired view only the former.
 combinations AS (
     SELECT
         o.txn_hash,

@@ -28,8 +28,8 @@ def replay(
     are dealt to the waves by their hash, so every wave brings late and out-of-order rows.
     """
     spark = store.spark
-    landing = store.root / "_landing"
-    with store.root.draft() as waiting:
+    with store.root.draft() as copies:
+        waiting, landing = copies / "waiting", copies / "landing"
         rows = concurrently(spark, lambda name: _deal(tables[name], waiting / name, waves), tables)
         most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = min(sum(rows) // ROWS_PER_STATE_PARTITION + 1, most_partitions)
