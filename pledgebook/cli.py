@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
@@ -24,7 +25,7 @@ from pledgebook.maintenance.compaction import consolidate
 from pledgebook.plans import pages, reports
 from pledgebook.plans.commitments import narrowed, view_rows
 from pledgebook.registry import all_jobs
-from pledgebook.session import build_session, materialize
+from pledgebook.session import build_session
 from pledgebook.sources.catalog import Database, preview
 from pledgebook.sources.exports import json_lines, write_json_lines
 from pledgebook.sources.files import Location
@@ -32,6 +33,7 @@ from pledgebook.sources.inputs import CommitmentTables, read_commitment_tables,
 from pledgebook.sources.store import Store, TableNotFoundError
 from pledgebook.streaming import alerts, commitments, feed, sessions
 from pledgebook.streaming.runner import Schedule, read_landing
+from pledgebook.streaming.state import standing_side
 
 logger = logging.getLogger(__name__)
 
@@ -120,21 +122,22 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         return read(spark, args.data, name)
 
     start_job, followed = _STREAMS[args.job]
-    options = {}
+    options = {"hot_hashes": args.hot_hash or ()} if args.job in ("l1", "view") else {}
+    standing = {}
     if args.job == "report":
         tables = (source(read_input, name) for name in ("unopened", "opened", "l1_transactions"))
-        options["weights"] = materialize(commitments.verdict_weights(*tables))
+        standing["weights"] = commitments.verdict_weights(*tables)
     elif args.job == "slash-alerts":
-        unopened = source(read_input, "unopened")
-        options["providers"] = materialize(alerts.commitment_providers(unopened))
-    elif args.job in ("l1", "view"):
-        options["hot_hashes"] = args.hot_hash or ()
-    start_job(
-        *(source(read_landing, name) for name in followed),
-        store=Store(spark, args.store),
-        schedule=Schedule(args.drain, args.poll_seconds, args.state_partitions, args.horizon),
-        **options,
-    ).awaitTermination()
+        standing["providers"] = alerts.commitment_providers(source(read_input, "unopened"))
+    with ExitStack() as stack:
+        for name, rows in standing.items():
+            options[name] = stack.enter_context(standing_side(rows, "commitment_index"))
+        start_job(
+            *(source(read_landing, name) for name in followed),
+            store=Store(spark, args.store),
+            schedule=Schedule(args.drain, args.poll_seconds, args.state_partitions, args.horizon),
+            **options,
+        ).awaitTermination()
 
 
 def _page(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -82,7 +82,7 @@ def start_slash_alerts(
 ) -> StreamingQuery:
     """Keep ``slash_spike_table`` current.
 
-    Every batch reads ``providers``, from ``commitment_providers``, so pass it materialized.
+    ``providers`` are the ``commitment_providers``, best passed as a ``standing_side``.
     """
     hour = F.window(utc_time("block_time"), SPIKE_WINDOW, SPIKE_SLIDE)
     is_spike = (F.col("slashes") >= SPIKE_MIN_SLASHES) & (F.col("slash_rate") >= SPIKE_MIN_RATE)

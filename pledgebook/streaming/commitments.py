@@ -98,7 +98,7 @@ def start_daily_report(
 ) -> StreamingQuery:
     """Keep the stored daily totals current as verdicts arrive, revising days of any age.
 
-    Every batch reads ``weights``, the result of ``verdict_weights``, so pass it materialized.
+    ``weights`` are the ``verdict_weights``, best passed as a ``standing_side``.
     """
     slashes = F.when(F.col("is_slash"), F.col("slash_count")).otherwise(0)
     totals = (

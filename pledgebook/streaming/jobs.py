@@ -18,13 +18,13 @@ from pledgebook.ingest.events import stored_events
 from pledgebook.operators.selection import hot_values
 from pledgebook.plans.reports import daily_totals_table, present_days
 from pledgebook.schemas import FLAG, LONG, TEXT, WEI, columns
-from pledgebook.session import materialize
 from pledgebook.sources import layout
 from pledgebook.sources.frames import by_name
 from pledgebook.sources.inputs import read_input, read_inputs
 from pledgebook.sources.store import Store
 from pledgebook.streaming import alerts, commitments, feed, sessions
 from pledgebook.streaming.replay import replay
+from pledgebook.streaming.state import standing_side
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +84,9 @@ def stream_commitments_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily report current as verdicts arrive, revising earlier days."""
     standing = read_inputs(spark, data_dir, "unopened", "opened", "l1_transactions")
-    weights = materialize(commitments.verdict_weights(*standing))
-    start_job = partial(commitments.start_daily_report, weights=weights)
-    store = _replayed(spark, data_dir, start_job, "processed")
+    with standing_side(commitments.verdict_weights(*standing), "commitment_index") as weights:
+        start_job = partial(commitments.start_daily_report, weights=weights)
+        store = _replayed(spark, data_dir, start_job, "processed")
     return present_days(daily_totals_table(store).read())
 
 
@@ -98,9 +98,11 @@ def stream_overdue_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_slash_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a provider's slashes spike within a sliding hour."""
-    providers = materialize(alerts.commitment_providers(read_input(spark, data_dir, "unopened")))
-    start_job = partial(alerts.start_slash_alerts, providers=providers)
-    return alerts.slash_spike_table(_replayed(spark, data_dir, start_job, "processed")).read()
+    unopened = read_input(spark, data_dir, "unopened")
+    with standing_side(alerts.commitment_providers(unopened), "commitment_index") as providers:
+        start_job = partial(alerts.start_slash_alerts, providers=providers)
+        store = _replayed(spark, data_dir, start_job, "processed")
+    return alerts.slash_spike_table(store).read()
 
 
 def stream_bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

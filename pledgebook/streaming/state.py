@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgebook.session import cached, materialize_measured
+
 EVENT_TIME = "_event_time"
 
 # The rows of a hot key are spread over this many state partitions.
 SALTS = 32
 
+STANDING_ROWS_PER_TASK = 100_000
+
 
 def timed(stream: DataFrame, horizon: timedelta | None, unit_ms: int = 1) -> DataFrame:
     """Prepare a stream whose ``block_time`` counts in ``unit_ms`` for the steps below.
@@ -45,6 +50,21 @@ def join_streams(
     )
 
 
+@contextmanager
+def standing_side(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """``rows`` prepared for being joined on ``key`` with every batch of a stream.
+
+    They are computed once and kept partitioned and sorted, so that only the batch is shuffled.
+    """
+    saved, count = materialize_measured(rows, F.count("*"))
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(count // STANDING_ROWS_PER_TASK + 1, most_tasks)
+    with cached(saved.repartition(tasks, key).sortWithinPartitions(key)) as laid_out:
+        # A stream's planner only sees the layout of a cache that is already filled.
+        laid_out.count()
+        yield laid_out
+
+
 def salt(*columns: str) -> Column:
     """One of ``SALTS`` numbers, the same again when a batch is replayed."""
     return F.pmod(F.hash(*columns), F.lit(SALTS))

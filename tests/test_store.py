@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import tempfile
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
@@ -243,3 +244,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    local = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(local) == shared_folder(local) == str(*tmp_path.iterdir())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from datetime import timedelta
 from decimal import Decimal
@@ -12,10 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from pledgebook.definitions import with_shared_relations
 from pledgebook.functions.times import HOUR_MS, MINUTE_MS
+from pledgebook.session import session_settings
 from pledgebook.sources import layout
 from pledgebook.sources.inputs import CommitmentTables
 from pledgebook.sources.store import Table
-from pledgebook.streaming import alerts, commitments, feed, jobs, sessions
+from pledgebook.streaming import alerts, commitments, feed, jobs, sessions, state
 from pledgebook.streaming.runner import Schedule, read_landing
 from tests.comparison import assert_same_rows, query
 from tests.rows import T0, complete_commitments, frame, input_folder, land
@@ -150,6 +152,18 @@ def test_a_slash_alert_is_withdrawn_when_late_verdicts_dilute_it(spark, store, d
     assert alerts.slash_spike_table(store).read().collect() == []
 
 
+def test_only_the_batch_is_shuffled_to_meet_a_standing_side(spark, drain, monkeypatch, capsys):
+    monkeypatch.setattr(state, "STANDING_ROWS_PER_TASK", 1)
+    known = alerts.commitment_providers(frame(spark, "unopened", {}, {"commitment_index": "d"}))
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        state.standing_side(known, "commitment_index") as providers,
+    ):
+        drain(partial(alerts.start_slash_alerts, providers=providers), processed=[{}]).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"hashpartitioning\(commitment_index.*ENSURE_REQUIREMENTS", plan)) == 1
+
+
 def test_a_late_log_joins_two_sessions(store, drain, crash_then_drain):
     def logs(*minutes):
         return [{"block_number": m, "block_time": m * MINUTE_MS, "bid": 1} for m in minutes]
