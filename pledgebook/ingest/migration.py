@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from pledgebook import schemas
 from pledgebook.ingest.events import table_name_of
+from pledgebook.operators.joins import skew_safe_join
 from pledgebook.session import concurrently
 from pledgebook.sources import layout
 from pledgebook.sources.conform import from_chain_names
-from pledgebook.sources.store import Store
+from pledgebook.sources.store import Store, Table
 
 _EVENT_OF_TABLE = {table_name_of(event_name): event_name for event_name in schemas.KNOWN_EVENTS}
 
@@ -22,15 +23,16 @@ IMPORTABLE_TABLES = (*_EVENT_OF_TABLE, layout.L1_TRANSACTIONS)
 def import_history(exports: Mapping[str, DataFrame], store: Store) -> dict[str, int]:
     """Append tables that use the chain's own field names, and count the rows added to each.
 
-    ``exports`` holds any of the ``IMPORTABLE_TABLES``. Each is imported only once, and later loads
-    continue after its highest block.
+    ``exports`` holds any of the ``IMPORTABLE_TABLES``. Logs and transactions that are stored
+    already are skipped, so exports may overlap. Later loads continue after the highest block.
     """
     unknown = sorted(exports.keys() - set(IMPORTABLE_TABLES))
     if unknown:
         raise ValueError(f"Cannot import {unknown}; the known tables are {IMPORTABLE_TABLES}.")
 
     def append(name: str) -> int:
-        return store.table(name).append(_as_stored(name, exports[name]), label="import")
+        table = store.table(name)
+        return table.append(_not_in(table, _as_stored(name, exports[name])))
 
     return dict(zip(exports, concurrently(store.spark, append, exports)))
 
@@ -44,3 +46,12 @@ def _as_stored(table_name: str, rows: DataFrame) -> DataFrame:
     return from_chain_names(rows, schemas.KNOWN_EVENTS[event_name], **renamed).withColumns(
         {"delivery_id": F.lit(None).cast("long"), "event_name": F.lit(event_name)}
     )
+
+
+def _not_in(table: Table, rows: DataFrame) -> DataFrame:
+    names = schemas.L1_IDENTITY if table.name == layout.L1_TRANSACTIONS else schemas.LOG_IDENTITY
+    # Nulls inside a struct equal each other, so an export without log_index goes by whole blocks.
+    identity = F.struct(*names).alias("_identity")
+    stored = table.read(if_missing=rows.schema).select(identity).distinct()
+    unseen = skew_safe_join(rows.select("*", identity), stored, "_identity", "left_anti")
+    return unseen.select(rows.columns)

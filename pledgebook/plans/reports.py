@@ -94,6 +94,12 @@ def present_days(totals: DataFrame) -> DataFrame:
     return totals.orderBy("day").select(*report_columns(midnight_label("day")))
 
 
+def add_reports(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The report over the view rows of two reports together."""
+    totals = one.unionByName(other).groupBy("group_by_value").agg(*sums(*MEASURES))
+    return totals.select(*report_columns(F.col("group_by_value")))
+
+
 def report_by_day(
     tables: CommitmentTables, *, floor_decay: bool = False, normalize_hashes: bool = False
 ) -> DataFrame:

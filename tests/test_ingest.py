@@ -10,14 +10,16 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from pledgebook import schemas
-from pledgebook.ingest import application, enrichment
+from pledgebook.ingest import application, enrichment, jobs
 from pledgebook.ingest.application import run_application
 from pledgebook.ingest.events import EventLoader, LoadError, event_tables, table_name_of
 from pledgebook.ingest.feed import scan_events
+from pledgebook.ingest.migration import import_history
 from pledgebook.ingest.offsets import folder_offsets, resume_offset
+from pledgebook.maintenance.compaction import consolidate
 from pledgebook.sources import layout
 from tests.comparison import assert_same_rows
-from tests.rows import ETH, arrow_table, commitment_deliveries, frame
+from tests.rows import ETH, arrow_table, commitment_deliveries, frame, input_folder, land
 
 PROCESSED = "commitmentprocessed"
 
@@ -184,3 +186,28 @@ def test_the_application_recovers_from_a_stop_and_takes_more_feed(spark, store,
     before = commit_counts(store)
     assert run(*first, *second) == [(2, 3.0)]
     assert commit_counts(store) == before
+
+
+def test_a_lasting_store_gets_transactions_that_land_below_its_offset(spark, store, tmp_path):
+    def stored():
+        rows = jobs.enrich_l1_transactions(spark, folder, store.root.path).collect()
+        return sorted(row.tx_hash for row in rows)
+
+    opened = [{"txn_hash": "aa"}, {"txn_hash": "bb"}]
+    folder = input_folder(tmp_path / "data", opened=opened, l1_transactions=[{"tx_hash": "0xaa"}])
+    assert stored() == ["0xaa"]
+    land(tmp_path / "data", l1_transactions=[{"tx_hash": "0xbb", "block_number": 500}])
+    assert stored() == ["0xaa", "0xbb"]
+
+
+def test_overlapping_exports_are_imported_once_also_after_consolidation(spark, store):
+    def imported(*numbers):
+        rows = [(f"c{number}", False, number) for number in numbers]
+        shape = "commitmentIndex string, isSlash boolean, block_number long"
+        return import_history({PROCESSED: spark.createDataFrame(rows, shape)}, store)[PROCESSED]
+
+    assert imported(1, 2) == 2
+    EventLoader(store).load_from_offsets(feed(spark, {"block_number": 9}))
+    consolidate(store.table(PROCESSED))
+    assert [imported(1, 2), imported(1, 2, 3)] == [0, 1]
+    assert blocks(store.table(PROCESSED)) == [1, 2, 3, 9]

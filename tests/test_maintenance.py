@@ -10,12 +10,12 @@ import pytest
 from pledgebook.functions.times import DAY_MS
 from pledgebook.maintenance.compaction import consolidate, write_compact_copy
 from pledgebook.maintenance.merges import CanonicalTransactions, CommitmentStatus
-from pledgebook.maintenance.refresh import StoredInputs, refresh_view, restate_days
+from pledgebook.maintenance.refresh import StoredInputs, refresh_report, refresh_view, restate_days
 from pledgebook.plans.commitments import view_rows
 from pledgebook.plans.reports import daily_totals, daily_totals_table
 from pledgebook.sources.keyed import KeyedTable
 from tests.comparison import assert_same_rows
-from tests.rows import T0, commitment_tables, frame
+from tests.rows import ETH, T0, commitment_tables, frame
 
 
 def test_compacting_twice_keeps_each_distinct_log_in_its_days_folder(spark, store):
@@ -95,3 +95,23 @@ def test_restating_rewrites_only_the_days_that_changed(spark, store):
         report.read().select("day", "preconf_count", "slash_count"),
         [(date(2025, 3, 3), 1, 0), (date(2025, 3, 4), 2, 1), (date(2025, 3, 5), 1, 0)],
     )
+
+
+def test_a_stored_report_reads_only_new_view_rows_until_the_view_is_rewritten(spark, store):
+    view, report = store.table("view"), store.table("report")
+
+    def refreshed():
+        refresh_report(view, report)
+        return report.read().select("preconf_count", "average_bid")
+
+    view.append(view_rows(commitment_tables(spark, {})))
+    assert_same_rows(refreshed(), [(1, 1.0)])
+    # The damage is made up for the test: it shows that these files are not read again.
+    for file in Path(view.location().path).rglob("*.parquet"):
+        file.write_text("not parquet at all")
+    later = view_rows(commitment_tables(spark, {"bid": 3 * ETH}, {"block_time": T0 + DAY_MS}))
+    view.append(later)
+    for _ in range(2):
+        assert_same_rows(refreshed(), [(2, 2.0), (1, 1.0)])
+    view.replace(later)
+    assert_same_rows(refreshed(), [(1, 3.0), (1, 1.0)])
