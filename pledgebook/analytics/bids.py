@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgebook.functions.decay import DECAY_COLUMNS, decay_multiplier, decay_range, dispatch_range
@@ -16,6 +16,9 @@ from pledgebook.schemas import LOG_IDENTITY
 
 DECAY_BANDS = 10
 
+# Runs of target blocks are first found within spans of this many blocks.
+SPAN_BLOCKS = 4_096
+
 
 def decayed_values(opened: DataFrame) -> DataFrame:
     """Each opened log's bid in ETH before and after decay, as computed and floored at zero."""
@@ -80,25 +83,23 @@ def provider_races(opened: DataFrame) -> DataFrame:
 
 
 def repeated_bids(opened: DataFrame) -> DataFrame:
-    """Runs of consecutive target blocks for which a bidder bid on the same transaction."""
-    transaction = ["bidder", "txn_hash"]
-    # The window holds at most one row per L1 block. In a run, block and row number rise together.
-    number = F.row_number().over(Window.partitionBy(*transaction).orderBy("target_block"))
-    return (
+    """Runs of consecutive target blocks for which a bidder bid on the same transaction.
+
+    Runs are found span by span. Only those that touch an end of their span, at most two per span,
+    are then compared with each other, so no task sorts all bids for one transaction.
+    """
+    span = floor_div("first_target", SPAN_BLOCKS)
+    start = F.pmod("first_target", F.lit(SPAN_BLOCKS))
+    is_inside = (start > 0) & (start + F.col("attempts") < SPAN_BLOCKS)
+    is_repeated = F.col("attempts") > 1
+    blocks = (
         opened.where(~is_placeholder("txn_hash"))
-        .groupBy(address("bidder"), "txn_hash", "target_block")
-        .agg(F.max("bid").alias("bid"))
-        .withColumn("run", F.col("target_block") - number)
-        .groupBy(*transaction, "run")
-        .agg(
-            F.min("target_block").alias("first_target"),
-            F.count("*").alias("attempts"),
-            F.min_by("bid", "target_block").alias("first_bid"),
-            F.max_by("bid", "target_block").alias("last_bid"),
-        )
-        .where(F.col("attempts") > 1)
-        .drop("run")
+        .groupBy(address("bidder"), "txn_hash", F.col("target_block").alias("first_target"))
+        .agg(F.max("bid").alias("first_bid"))
+        .withColumns({"attempts": F.lit(1), "last_bid": F.col("first_bid")})
     )
+    pieces = _join_runs(blocks, within=span).where(is_repeated | ~is_inside)
+    return _join_runs(pieces, within=F.when(is_inside, span)).where(is_repeated)
 
 
 def outlying_bids(opened: DataFrame, factor: int = 5, min_bids: int = 5) -> DataFrame:
@@ -110,3 +111,23 @@ def outlying_bids(opened: DataFrame, factor: int = 5, min_bids: int = 5) -> Data
         .where(F.col("bid") > F.col("median_bid") * factor)
         .select(*bids.columns, "median_bid", share("bid", "median_bid").alias("ratio"))
     )
+
+
+def _join_runs(runs: DataFrame, within: Column) -> DataFrame:
+    """Merge a bidder's adjoining runs for one transaction, if they agree in ``within``."""
+    group = ["bidder", "txn_hash", "part"]
+    earlier = Window.partitionBy(*group).orderBy("first_target")
+    blocks_before = F.sum("attempts").over(earlier) - F.col("attempts")
+    # Without a gap, the first block and the number of blocks before it rise together.
+    return (
+        runs.withColumn("part", within)
+        .withColumn("run", F.col("first_target") - blocks_before)
+        .groupBy(*group, "run")
+        .agg(
+            F.min("first_target").alias("first_target"),
+            F.sum("attempts").alias("attempts"),
+            F.min_by("first_bid", "first_target").alias("first_bid"),
+            F.max_by("last_bid", "first_target").alias("last_bid"),
+        )
+        .drop("part", "run")
+    )

@@ -11,8 +11,7 @@ from pledgebook.functions.times import calendar_day
 from pledgebook.operators.bloom import build_filter, screen
 from pledgebook.plans.logs import named_hashes
 from pledgebook.plans.reports import SUBTOTAL
-from pledgebook.session import materialize
-from pledgebook.sources.frames import collect_at_most
+from pledgebook.session import materialize_measured
 
 # 16,384 entries: at most 128 KiB per set, exact up to that size, then within 0.8% (one sigma).
 SET_SKETCH_LOG_SIZE = 14
@@ -26,8 +25,8 @@ TRACKED_ADDRESSES = 10_000
 # Halfway between the 0.5% that must be reported and the 0.4% that must not be.
 HEAVY_SHARE = 0.0045
 
-# The output of provider_overlaps is quadratic in the providers, a small set of staked operators.
-MAX_COMPARED_PROVIDERS = 2_000
+# Providers are compared in tiles of about this many by this many, or up to 16 MiB of sketches.
+PROVIDERS_PER_TILE = 64
 
 # Tasks' sketches are first merged in this many groups, so that no task has to merge them all.
 MERGE_GROUPS = 256
@@ -107,20 +106,30 @@ def possibly_named(l1_transactions: DataFrame, bloom_filter: DataFrame) -> DataF
 def provider_overlaps(opened: DataFrame) -> DataFrame:
     """For each two providers, the bidders they share as a fraction of those that either has.
 
-    Only the providers' sketches are paired up, never their bidders or commitments.
+    Only the providers' sketches are paired up, never their bidders or commitments. The table of
+    pairs is cut into tiles, so a sketch is shuffled once per tile rather than once per partner.
     """
     parties = opened.select(address("committer"), address("bidder"))
-    sketches = materialize(_set_sketches(parties, "committer", bidders="bidder").drop("rows"))
-    providers = collect_at_most(sketches.select("committer"), MAX_COMPARED_PROVIDERS, "providers")
-    partners = F.lit([row.committer for row in providers]).cast("array<string>")
+    sketches, providers = materialize_measured(
+        _set_sketches(parties, "committer", bidders="bidder").drop("rows"), F.count("*")
+    )
+    bands = providers // PROVIDERS_PER_TILE + 1
+
+    def side(own: str, other: str) -> DataFrame:
+        return sketches.select(
+            F.col("committer").alias(f"committer_{own}"),
+            F.col("bidders").alias(f"bidders_{own}"),
+            F.pmod(F.hash("committer"), F.lit(bands)).alias(f"band_{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias(f"band_{other}"),
+        )
+
     in_both = F.theta_intersection("bidders_a", "bidders_b")
     in_either = F.theta_union("bidders_a", "bidders_b", SET_SKETCH_LOG_SIZE + 1)
     overlap = F.theta_sketch_estimate(in_both) / F.theta_sketch_estimate(in_either)
     return (
-        sketches.toDF("committer_a", "bidders_a")
-        .withColumn("committer_b", F.explode(partners))
+        side("a", "b")
+        .join(side("b", "a"), ["band_a", "band_b"])
         .where(F.col("committer_a") < F.col("committer_b"))
-        .join(sketches.toDF("committer_b", "bidders_b"), "committer_b")
         .select("committer_a", "committer_b", overlap.alias("overlap"))
     )
 

@@ -68,10 +68,7 @@ def view_page(
     view = view_rows(focused_on(tables, tables.opened.where(on_page)))
     entry = F.struct(-F.col("inc_block_number"), F.struct(*view.columns).alias("row"))
     return (
-        view.select(entry.alias("entry"))
-        .orderBy("entry")
-        .offset(span.rows_to_skip or 0)
-        .limit(limit)
+        _entries_on_page(view.select(entry.alias("entry")), span.rows_to_skip or 0, limit)
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         .select(
             F.lit(page).alias("page"),
@@ -158,6 +155,24 @@ def _locate_page(tables: CommitmentTables, offset: int, limit: int) -> Row:
     ).first()
 
 
+def _entries_on_page(entries: DataFrame, offset: int, limit: int) -> DataFrame:
+    """The ``limit`` lowest values of ``entry`` after the first ``offset``.
+
+    Spark passes every skipped row through one task. Deep inside a crowded target block the rows
+    are therefore numbered in parallel instead.
+    """
+    if offset + limit <= _SHALLOW_ROWS:
+        return entries.orderBy("entry").offset(offset).limit(limit)
+    copies = entries.groupBy("entry").agg(F.count("*").alias("copies"))
+    end = F.least("last", F.lit(offset + limit))
+    shown = end - F.greatest(F.col("last") - F.col("copies"), F.lit(offset))
+    return (
+        accumulate(copies, [], ["entry"], last=total("copies"))
+        .where(shown > 0)
+        .select(F.explode(F.array_repeat("entry", shown.cast("int"))).alias("entry"))
+    )
+
+
 def _parse_requests(requests: DataFrame) -> DataFrame:
     """Each request's filter, its validity, and the ``first`` and ``last`` position it asks for."""
     page = F.coalesce("page_number", F.lit(FIRST_PAGE)).cast("long")

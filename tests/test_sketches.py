@@ -89,6 +89,14 @@ def test_provider_overlaps(spark, folder):
     assert estimated == pytest.approx(exact, abs=0.05)
 
 
+def test_thousands_of_providers_are_each_paired_once(spark):
+    opened = spark.range(2_001).selectExpr("string(id) AS committer", "string(id % 2) AS bidder")
+    pairs = sketches.provider_overlaps(opened)
+    assert pairs.count() == math.comb(2_001, 2)
+    partners = {row.committer_b: row.overlap for row in pairs.where("committer_a = '0'").collect()}
+    assert partners == {str(number): 1 - number % 2 for number in range(1, 2_001)}
+
+
 def test_sets_too_large_for_their_sketches_are_estimated_well_and_stably(spark):
     opened = spark.range(300_000).selectExpr(
         "0L AS block_time",

@@ -108,6 +108,13 @@ def test_pages_cut_through_ties_without_repeats_or_gaps(spark, monkeypatch, shal
     assert {page.total for page in served} == {7}
 
 
+def test_a_deep_page_cuts_through_the_copies_of_one_crowded_block(spark):
+    verdicts = [{"commitment_index": "c0"}] * 10_002 + [{"commitment_index": "c1"}] * 50
+    page = pages.view_page(commitment_tables(spark, {}, {}, processed=verdicts), 2_001, limit=5)
+    assert [row.commitmentIndex for row in page.first().data] == ["c0"] * 2 + ["c1"] * 3
+    assert "TakeOrdered" not in executed_plan(page)
+
+
 def test_pages_can_be_filtered_by_bid_or_by_landed_block(spark):
     chain = [{"tx_hash": "0xt0"}, {"tx_hash": "0xt1"}, {"tx_hash": "0xt1", "block_number": 0}]
     tables = commitment_tables(spark, {}, {"bid_hash": "0xh1"}, l1_transactions=chain)
