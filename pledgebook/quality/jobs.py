@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.plans.commitments import view_rows
-from pledgebook.quality import audits
+from pledgebook.quality import audits, deliveries
 from pledgebook.quality.records import incomplete_rows
 from pledgebook.schemas import COMMITMENTS_VIEW, OPTIONAL_VIEW_FIELDS
 from pledgebook.sources.inputs import (
@@ -47,3 +47,13 @@ def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifecycle_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commitments whose logs contradict each other, such as a reversed verdict."""
     return audits.contradictions(*read_inputs(spark, data_dir, "unopened", "opened", "processed"))
+
+
+def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events behind unreadable deliveries, and whether another delivery made up for them."""
+    return deliveries.damaged_events(read_input(spark, data_dir, "event_feed"))
+
+
+def payload_field_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each declared field ends up null in its event table: absent, sent so, or ill-typed."""
+    return deliveries.field_losses(read_input(spark, data_dir, "event_feed"))
