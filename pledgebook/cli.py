@@ -32,6 +32,7 @@ from pledgebook.sources.files import Location
 from pledgebook.sources.inputs import CommitmentTables, read_commitment_tables, read_input
 from pledgebook.sources.store import Store, TableNotFoundError
 from pledgebook.streaming import alerts, commitments, feed, sessions
+from pledgebook.streaming.hot_keys import find_hot_keys
 from pledgebook.streaming.runner import Schedule, read_landing
 from pledgebook.streaming.state import standing_side
 
@@ -122,8 +123,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         return read(spark, args.data, name)
 
     start_job, followed = _STREAMS[args.job]
-    options = {"hot_hashes": args.hot_hash or ()} if args.job in ("l1", "view") else {}
-    standing = {}
+    hot = {}
+    if args.find_hot_keys:
+        hot = find_hot_keys({name: source(read_input, name) for name in followed})
+    hot.setdefault("opened.txn_hash", []).extend(args.hot_hash or ())
+    schedule = Schedule(args.drain, args.poll_seconds, args.state_partitions, args.horizon, hot)
+
+    options, standing = {}, {}
     if args.job == "report":
         tables = (source(read_input, name) for name in ("unopened", "opened", "l1_transactions"))
         standing["weights"] = commitments.verdict_weights(*tables)
@@ -135,7 +141,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         start_job(
             *(source(read_landing, name) for name in followed),
             store=Store(spark, args.store),
-            schedule=Schedule(args.drain, args.poll_seconds, args.state_partitions, args.horizon),
+            schedule=schedule,
             **options,
         ).awaitTermination()
 
@@ -260,6 +266,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--drain", action="store_true", help="work off the backlog, then stop")
     stream.add_argument("--from-feed", action="store_true", help="decode events from the raw feed")
     stream.add_argument("--hot-hash", action="append", help="a txn_hash to salt in the joins")
+    stream.add_argument(
+        "--find-hot-keys", action="store_true", help="on a first start, salt the busiest keys"
+    )
     stream.add_argument("--poll-seconds", type=float, default=Schedule.poll_seconds)
     stream.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
     stream.add_argument(

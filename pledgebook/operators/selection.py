@@ -32,11 +32,14 @@ def top_per_key(
     return rows.withColumn(place, number).where(F.col(place) <= k)
 
 
-def hot_values(rows: DataFrame, column: str, one_in: int = 100) -> list:
-    """The values that about one row in ``one_in``, or more, has; so at most that many values."""
+def hot_values(rows: DataFrame, column: str, one_in: int = 100, min_rows: int = 1) -> list:
+    """The values that about one row in ``one_in``, or more, has; so at most that many values.
+
+    Values with fewer than ``min_rows`` are left out, however small the table.
+    """
     leaders = F.call_function("approx_top_k", F.col(column), F.lit(one_in), F.lit(20 * one_in))
     total, counted = rows.dropna(subset=column).agg(F.count("*"), leaders).first()
-    return [value for value, count in counted if count * one_in >= total]
+    return [value for value, count in counted if count >= max(total / one_in, min_rows)]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

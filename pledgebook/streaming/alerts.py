@@ -15,6 +15,7 @@ from pledgebook.session import cached
 from pledgebook.sources import layout
 from pledgebook.sources.keyed import DELETED, KeyedTable
 from pledgebook.sources.store import Store
+from pledgebook.streaming.hot_keys import settled_hot_keys, thin_copies
 from pledgebook.streaming.runner import Schedule, start, start_upserting
 from pledgebook.streaming.state import first_occurrences, timed
 
@@ -84,6 +85,8 @@ def start_slash_alerts(
 
     ``providers`` are the ``commitment_providers``, best passed as a ``standing_side``.
     """
+    hot = settled_hot_keys(store, layout.SLASH_ALERTS, schedule)["processed.block_number"]
+    processed = thin_copies(processed, LOG_IDENTITY, hot)
     hour = F.window(utc_time("block_time"), SPIKE_WINDOW, SPIKE_SLIDE)
     is_spike = (F.col("slashes") >= SPIKE_MIN_SLASHES) & (F.col("slash_rate") >= SPIKE_MIN_RATE)
     windows = (

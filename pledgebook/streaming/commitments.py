@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,45 +13,46 @@ from pledgebook.functions.times import SECOND_MS
 from pledgebook.plans.commitments import join_stages, view_columns, view_tallies
 from pledgebook.plans.logs import named_hashes
 from pledgebook.plans.reports import MEASURES, daily_totals_table, report_day, sums
-from pledgebook.schemas import L1_IDENTITY, LOG_IDENTITY
+from pledgebook.schemas import L1_IDENTITY
 from pledgebook.sources import layout
 from pledgebook.sources.inputs import CommitmentTables
-from pledgebook.sources.store import Store, Table
-from pledgebook.streaming.runner import Schedule, progress_folder, start_appending, start_upserting
-from pledgebook.streaming.state import (
-    EVENT_TIME,
-    first_occurrences,
-    join_streams,
-    salt,
-    salt_hot_keys,
-    timed,
+from pledgebook.sources.store import Store
+from pledgebook.streaming.hot_keys import (
+    LANE,
+    LANES,
+    SALT,
+    salted,
+    settled_hot_keys,
+    thin_copies,
+    with_lane,
 )
+from pledgebook.streaming.runner import Schedule, start_appending, start_upserting
+from pledgebook.streaming.state import EVENT_TIME, first_occurrences, join_streams, timed
 
 # Written in place of a transaction, so any number of commitments may come to share them.
 PLACEHOLDER_HASHES = ("", "0" * 64)
 
 
 def start_l1_enrichment(
-    opened: DataFrame,
-    chain: DataFrame,
-    *,
-    store: Store,
-    schedule: Schedule,
-    hot_hashes: Sequence[str] = (),
+    opened: DataFrame, chain: DataFrame, *, store: Store, schedule: Schedule
 ) -> StreamingQuery:
     """Append each L1 row that a commitment names, once, whichever of the two arrives first.
 
     Both streams wait for each other in the join's state, so a batch costs what it brings rather
     than a pass over the history, and new L1 blocks alone are enough to make progress.
-    ``hot_hashes`` are values of ``txn_hash`` that very many commitments share.
     """
     destination, horizon = store.table(layout.L1_TRANSACTIONS), schedule.horizon
-    named = named_hashes(opened.withColumn("salt", salt(*LOG_IDENTITY)), "block_time", "salt")
-    wanted = first_occurrences(timed(named, horizon).drop("block_time"), ["tx_hash", "salt"])
-    is_hot = _is_hot_hash(destination, hot_hashes)
-    wanted, chain = salt_hot_keys(wanted, timed(chain, horizon, SECOND_MS), is_hot)
-    matches = join_streams(chain, wanted, ["tx_hash", "salt"], horizon).drop("salt")
-    found = first_occurrences(matches, L1_IDENTITY).drop(EVENT_TIME)
+    hot = settled_hot_keys(store, destination.name, schedule)
+    chain = thin_copies(chain, L1_IDENTITY, hot["l1_transactions.tx_hash"])
+    named, chain = salted(
+        "tx_hash",
+        (named_hashes(with_lane(opened), "block_time", LANE), _often_named(hot)),
+        (chain.withColumn(LANE, F.lit(0)), []),
+    )
+    keys = ["tx_hash", SALT]
+    wanted = first_occurrences(timed(named, horizon).drop("block_time", LANE), keys)
+    matches = join_streams(timed(chain.drop(LANE), horizon, SECOND_MS), wanted, keys, horizon)
+    found = first_occurrences(matches.drop(SALT), L1_IDENTITY).drop(EVENT_TIME)
     return start_appending(found, destination, schedule)
 
 
@@ -64,23 +64,32 @@ def start_commitments_view(
     *,
     store: Store,
     schedule: Schedule,
-    hot_hashes: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Append each row of the view as soon as the last of its four parts has arrived.
-
-    ``hot_hashes`` are values of ``txn_hash`` that very many commitments share.
-    """
+    """Append each row of the view as soon as the last of its four parts has arrived."""
     view, horizon = store.table(layout.COMMITMENTS_VIEW), schedule.horizon
-    is_hot = _is_hot_hash(view, hot_hashes)
+    hot = settled_hot_keys(store, view.name, schedule)
 
     def join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         if key == "tx_hash":
-            salted = salt_hot_keys(left.withColumn("salt", salt(*LOG_IDENTITY)), right, is_hot)
-            return join_streams(*salted, [key, "salt"], horizon)
-        return join_streams(left, right, [key], horizon)
-
-    logs = (timed(stream, horizon) for stream in (unopened, opened, processed))
-    streams = CommitmentTables(*logs, timed(l1_transactions, horizon, SECOND_MS))
+            lane = (F.col(LANE) + F.col(f"unopened_{LANE}") + F.col(f"processed_{LANE}")) % LANES
+            left, right = salted(
+                key,
+                (left.withColumn(LANE, lane), _often_named(hot)),
+                (right.withColumnRenamed(f"l1_{LANE}", LANE), hot["l1_transactions.tx_hash"]),
+            )
+        else:
+            left = left.withColumnRenamed(f"unopened_{SALT}", SALT)
+            right = right.withColumnRenamed(f"processed_{SALT}", SALT)
+        return join_streams(left, right, [key, SALT], horizon)
+
+    stages = salted(
+        "commitment_index",
+        (with_lane(unopened), hot["unopened.commitment_index"]),
+        (with_lane(opened), hot["opened.commitment_index"]),
+        (with_lane(processed), hot["processed.commitment_index"]),
+    )
+    logs = (timed(stream, horizon) for stream in stages)
+    streams = CommitmentTables(*logs, timed(with_lane(l1_transactions), horizon, SECOND_MS))
     return start_appending(join_stages(streams, join=join).select(*view_columns()), view, schedule)
 
 
@@ -110,10 +119,7 @@ def start_daily_report(
     return start_upserting(totals, daily_totals_table(store), schedule)
 
 
-def _is_hot_hash(destination: Table, hot_hashes: Sequence[str]) -> Column:
-    """Whether ``tx_hash`` is salted. That shapes the state, so the first start's choice is kept."""
-    choice = progress_folder(destination.store, destination.name) / "hot_hashes.json"
-    if not choice.exists():
-        choice.write_text(json.dumps([*PLACEHOLDER_HASHES, *hot_hashes]))
-    hashes = json.loads(choice.read_text())
-    return F.col("tx_hash").isin([prefix + text for text in hashes for prefix in ("", HEX_PREFIX)])
+def _often_named(hot: Mapping[str, list]) -> list[str]:
+    """The values of ``tx_hash`` that very many commitments name."""
+    logged = [*PLACEHOLDER_HASHES, *hot["opened.txn_hash"]]
+    return [prefix + text for text in logged for prefix in ("", HEX_PREFIX)]

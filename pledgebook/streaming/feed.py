@@ -15,6 +15,7 @@ from pledgebook.schemas import LOG_IDENTITY, LONG, TEXT, UTC_TIME, columns
 from pledgebook.sources import layout
 from pledgebook.sources.keyed import KeyedTable
 from pledgebook.sources.store import Store
+from pledgebook.streaming.hot_keys import settled_hot_keys, thin_copies
 from pledgebook.streaming.runner import Schedule, start, start_appending, start_upserting
 from pledgebook.streaming.state import EVENT_TIME, first_occurrences, timed
 
@@ -29,8 +30,10 @@ def start_event_ingest(feed: DataFrame, *, store: Store, schedule: Schedule) ->
 
 def start_deduplication(feed: DataFrame, *, store: Store, schedule: Schedule) -> StreamingQuery:
     """Append one readable delivery of each event to ``unique_events``, when it is first seen."""
-    deliveries = timed(readable(feed), schedule.horizon)
-    first_seen = first_occurrences(deliveries, ["event_name", *LOG_IDENTITY]).drop(EVENT_TIME)
+    hot = settled_hot_keys(store, layout.UNIQUE_EVENTS, schedule)["event_feed.block_number"]
+    identity = [*LOG_IDENTITY, "event_name"]
+    deliveries = timed(thin_copies(readable(feed), identity, hot), schedule.horizon)
+    first_seen = first_occurrences(deliveries, identity).drop(EVENT_TIME)
     return start_appending(first_seen, store.table(layout.UNIQUE_EVENTS), schedule)
 
 

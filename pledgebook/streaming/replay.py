@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pledgebook.session import concurrently
 from pledgebook.sources.files import Location
 from pledgebook.sources.store import Store
+from pledgebook.streaming.hot_keys import find_hot_keys
 from pledgebook.streaming.runner import Schedule, read_landing
 
 ROWS_PER_STATE_PARTITION = 50_000
@@ -33,11 +34,11 @@ def replay(
         rows = concurrently(spark, lambda name: _deal(tables[name], waiting / name, waves), tables)
         most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = min(sum(rows) // ROWS_PER_STATE_PARTITION + 1, most_partitions)
+        schedule = Schedule(drain=True, state_partitions=partitions, hot_keys=find_hot_keys(tables))
         for wave in range(waves):
             for name in tables:
                 _release(waiting / name / f"wave={wave}", landing / f"{name}.parquet", wave)
             streams = (read_landing(spark, landing.path, name) for name in tables)
-            schedule = Schedule(drain=True, state_partitions=partitions)
             start_job(*streams, store=store, schedule=schedule).awaitTermination()
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +39,15 @@ class Schedule:
     ``state_partitions`` is fixed by the job's first start and defaults to the session's shuffle
     partitions. So is ``horizon``, without which no row is ever too late or forgotten. With one,
     joins and deduplication keep only that much chain time in their state, and give up on rows that
-    come later or lie further apart.
+    come later or lie further apart. ``hot_keys``, fixed likewise, are the values that very many
+    rows share, by ``<table>.<column>``; ``find_hot_keys`` reads them off the rows so far.
     """
 
     drain: bool = False
     poll_seconds: float = 30
     state_partitions: int | None = None
     horizon: timedelta | None = None
+    hot_keys: Mapping[str, list] = field(default_factory=dict)
 
 
 def read_landing(

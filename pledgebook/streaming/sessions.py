@@ -19,6 +19,7 @@ from pledgebook.session import cached
 from pledgebook.sources import layout
 from pledgebook.sources.keyed import KeyedTable
 from pledgebook.sources.store import Store
+from pledgebook.streaming.hot_keys import settled_hot_keys, thin_copies
 from pledgebook.streaming.runner import Schedule, start
 from pledgebook.streaming.state import first_occurrences, timed
 
@@ -43,7 +44,8 @@ def start_bidder_sessions(opened: DataFrame, *, store: Store, schedule: Schedule
             if earliest is not None:
                 _merge_pieces(pieces, earliest, sessions, label)
 
-    attributed = opened.where(F.col("bidder").isNotNull())
+    hot = settled_hot_keys(store, layout.BIDDER_SESSIONS, schedule)["opened.block_number"]
+    attributed = thin_copies(opened.where(F.col("bidder").isNotNull()), LOG_IDENTITY, hot)
     logs = attributed.select(address("bidder"), "bid", "block_time", *LOG_IDENTITY)
     new_logs = first_occurrences(timed(logs, schedule.horizon), LOG_IDENTITY)
     return start(new_logs, write, store, layout.BIDDER_SESSIONS, schedule)

@@ -13,9 +13,6 @@ from pledgebook.session import cached, materialize_measured
 
 EVENT_TIME = "_event_time"
 
-# The rows of a hot key are spread over this many state partitions.
-SALTS = 32
-
 STANDING_ROWS_PER_TASK = 100_000
 
 
@@ -65,24 +62,6 @@ def standing_side(rows: DataFrame, key: str) -> Iterator[DataFrame]:
         yield laid_out
 
 
-def salt(*columns: str) -> Column:
-    """One of ``SALTS`` numbers, the same again when a batch is replayed."""
-    return F.pmod(F.hash(*columns), F.lit(SALTS))
-
-
-def salt_hot_keys(many: DataFrame, few: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Prepare two streams for a join that includes ``salt``, a column that ``many`` already has.
-
-    Spark cannot split a hot key of a stateful join by itself. For such keys ``few`` is repeated
-    once per salt; doing so for all keys would multiply its state.
-    """
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-    return (
-        many.withColumn("salt", F.when(is_hot, F.col("salt")).otherwise(0)),
-        few.withColumn("salt", F.explode(every_salt)),
-    )
-
-
 def _event_time_as(stream: DataFrame, name: str) -> DataFrame:
     # The column may have been given a prefix along with all others.
     return stream.toDF(*(name if c.endswith(EVENT_TIME) else c for c in stream.columns))

@@ -10,6 +10,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pledgebook.definitions import with_shared_relations
 from pledgebook.functions.times import HOUR_MS, MINUTE_MS
@@ -18,6 +19,7 @@ from pledgebook.sources import layout
 from pledgebook.sources.inputs import CommitmentTables
 from pledgebook.sources.store import Table
 from pledgebook.streaming import alerts, commitments, feed, jobs, sessions, state
+from pledgebook.streaming.hot_keys import LANES, find_hot_keys
 from pledgebook.streaming.runner import Schedule, read_landing
 from tests.comparison import assert_same_rows, query
 from tests.rows import T0, complete_commitments, frame, input_folder, land
@@ -28,10 +30,12 @@ def drain(spark, store, tmp_path):
     """Land rows, then run a job from its saved progress until it has caught up."""
     landing = input_folder(tmp_path / "landing")
 
-    def run(start_job, horizon=None, **tables):
+    def run(start_job, horizon=None, hot_keys=None, partitions=1, **tables):
         land(tmp_path / "landing", **{name: rows for name, rows in tables.items() if rows})
         streams = (read_landing(spark, landing, name) for name in tables)
-        schedule = Schedule(drain=True, state_partitions=1, horizon=horizon)
+        schedule = Schedule(
+            drain=True, state_partitions=partitions, horizon=horizon, hot_keys=hot_keys or {}
+        )
         running = start_job(*streams, store=store, schedule=schedule)
         running.awaitTermination()
         return running
@@ -95,8 +99,8 @@ def test_every_event_is_passed_on_once_from_a_readable_delivery(spark, awkward_d
 
 def test_enrichment_progresses_from_either_side_alone(store, drain):
     def stored_after(opened, l1_transactions, hot_hashes=()):
-        job = partial(commitments.start_l1_enrichment, hot_hashes=hot_hashes)
-        drain(job, opened=opened, l1_transactions=l1_transactions)
+        job, hot_keys = commitments.start_l1_enrichment, {"opened.txn_hash": hot_hashes}
+        drain(job, hot_keys=hot_keys, opened=opened, l1_transactions=l1_transactions)
         table = store.table(layout.L1_TRANSACTIONS)
         return sorted(row.tx_hash for row in table.read().collect()) if table.exists() else []
 
@@ -178,3 +182,27 @@ def test_a_late_log_joins_two_sessions(store, drain, crash_then_drain):
     assert_same_rows(table.read(), [session(0, 60, 3), session(91, 91, 1)])
     drain(sessions.start_bidder_sessions, opened=logs(90))
     assert_same_rows(table.read(), [session(0, 91, 5)])
+
+
+@pytest.mark.parametrize("flooded", CommitmentTables._fields)
+def test_copies_in_any_input_of_the_view_are_spread_over_tasks(spark, store, drain, flooded):
+    rows = complete_commitments({})
+    rows[flooded] = [{**rows[flooded][0], "block_number": 7}] * 1_200
+    hot_keys = find_hot_keys({name: frame(spark, name, *rows[name]) for name in rows})
+    tables = {name: rows[name] for name in CommitmentTables._fields}
+    drain(commitments.start_commitments_view, hot_keys=hot_keys, partitions=4, **tables)
+    view = store.table(layout.COMMITMENTS_VIEW).read()
+    files = view.select(F.input_file_name().alias("file")).groupBy("file").count()
+    per_task = [count for _, count in files.collect()]
+    assert sum(per_task) == 1_200 and max(per_task) < 600
+
+
+@pytest.mark.parametrize("horizon", [None, timedelta(hours=1)])
+def test_a_flood_of_redeliveries_is_thinned_in_every_lane(store, drain, horizon):
+    deliveries = [{"block_number": 7}] * 1_200 + [{"block_number": 8}]
+    hot_keys = {"event_feed.block_number": [7]}
+    finished = drain(feed.start_deduplication, horizon, hot_keys, event_feed=deliveries)
+    steps = finished.recentProgress[0].stateOperators
+    assert [step.numRowsUpdated for step in steps] == [2, LANES]
+    drain(feed.start_deduplication, horizon, event_feed=deliveries)
+    assert_same_rows(store.table(layout.UNIQUE_EVENTS).read().select("block_number"), [(7,), (8,)])
