@@ -16,8 +16,8 @@ from pledgebook.session import materialize_measured
 # 16,384 entries: at most 128 KiB per set, exact up to that size, then within 0.8% (one sigma).
 SET_SKETCH_LOG_SIZE = 14
 
-# Ranks are off by at most 0.05% of the rows.
-QUANTILE_ACCURACY = 2_000
+# Exact up to this many values; beyond, ranks are within 0.1% of the rows (99% confidence).
+QUANTILE_SKETCH_SIZE = 4_096
 
 # Counts are off by less than 0.03% of the rows.
 TRACKED_ADDRESSES = 10_000
@@ -53,21 +53,36 @@ def active_bidders(sketches: DataFrame) -> DataFrame:
 
 
 def bid_quantiles(opened: DataFrame) -> DataFrame:
-    """The median and upper percentiles of bids in ETH, per day and provider and per day."""
+    """The median and upper percentiles of bids in ETH, per day and provider and per day.
+
+    A bid enters only its provider's sketch. The day's overall figures come from merging those.
+    """
     fractions = {"p50_eth": 0.5, "p90_eth": 0.9, "p99_eth": 0.99}
-    quantiles = F.percentile_approx("bid_eth", list(fractions.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_double("bid_eth", QUANTILE_SKETCH_SIZE)
+    merged = (
+        F.sum("bids").alias("bids"),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in fractions.items()
+    )
     return (
         opened.where(F.col("bid").isNotNull())
         .select(
             calendar_day("block_time").alias("day"),
+            address("committer"),
             wei_to_eth("bid").alias("bid_eth"),
-            F.explode(F.array(F.lower("committer"), F.lit(SUBTOTAL))).alias("committer"),
         )
+        .transform(_with_merge_group)
+        .groupBy("day", "committer", "merge_group")
+        .agg(F.count("*").alias("bids"), sketch.alias("sketch"))
         .groupBy("day", "committer")
-        .agg(
-            F.count("*").alias("bids"),
-            *(quantiles[index].alias(name) for index, name in enumerate(fractions)),
-        )
+        .agg(*merged)
+        .withColumn("committer", F.explode(F.array("committer", F.lit(SUBTOTAL))))
+        .groupBy("day", "committer")
+        .agg(*merged)
+        .select("day", "committer", "bids", *quantiles)
     )
 
 

@@ -1,4 +1,7 @@
-"""Catalog listings, run over a folder of input tables."""
+"""Catalog listings, run over a folder of input tables.
+
+Each imports into a new store, unless it is given a ``store_dir``, whose tables it leaves alone.
+"""
 
 from __future__ import annotations
 
@@ -12,19 +15,19 @@ from pledgebook.sources.inputs import read_chain_tables, read_input
 from pledgebook.sources.store import Store
 
 
-def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Import the chain tables into a new database and list what it then holds."""
-    return _import_chain_tables(spark, data_dir).table_names()
+    return _import_chain_tables(spark, data_dir, store_dir).table_names()
 
 
-def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_schemas(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Import the chain tables into a new database and describe their columns."""
-    return _import_chain_tables(spark, data_dir).describe()
+    return _import_chain_tables(spark, data_dir, store_dir).describe()
 
 
-def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_sizes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Import the chain tables into a new database and measure their rows and bytes."""
-    return _import_chain_tables(spark, data_dir).sizes()
+    return _import_chain_tables(spark, data_dir, store_dir).sizes()
 
 
 def table_preview(spark: SparkSession, data_dir: str, name: str = "new_l1_blocks") -> DataFrame:
@@ -32,8 +35,9 @@ def table_preview(spark: SparkSession, data_dir: str, name: str = "new_l1_blocks
     return preview(read_input(spark, data_dir, name))
 
 
-def _import_chain_tables(spark: SparkSession, data_dir: str) -> Database:
-    store = Store.for_job(spark, "database")
+def _import_chain_tables(spark: SparkSession, data_dir: str, store_dir: str | None) -> Database:
+    store = Store.for_job(spark, "database", store_dir)
     inputs = read_chain_tables(spark, data_dir)
-    concurrently(spark, lambda name: store.table(name).append(inputs[name]), inputs)
+    absent = [name for name in inputs if not store.table(name).exists()]
+    concurrently(spark, lambda name: store.table(name).append(inputs[name]), absent)
     return Database(store, f"pledgebook_{uuid.uuid4().hex}")

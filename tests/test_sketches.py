@@ -121,3 +121,13 @@ def test_heavy_addresses_stand_out_among_more_than_can_be_tracked(spark):
     )
     (row,) = sketches.heavy_addresses(transactions).collect()
     assert tuple(row) == ("sender", "heavy", pytest.approx(2_000, abs=400))
+
+
+def test_quantiles_of_more_bids_than_a_sketch_holds(spark):
+    opened = spark.range(0, 600_000, 1, 7).selectExpr(
+        "0L AS block_time", "string(id % 3) AS committer", "id * 1000000000000 AS bid"
+    )
+    rows = sketches.bid_quantiles(opened).orderBy("committer").collect()
+    assert [row.bids for row in rows] == [200_000] * 3 + [600_000]
+    for row in rows:
+        assert [value / 0.6 for value in row[3:]] == pytest.approx([0.5, 0.9, 0.99], abs=0.005)
