@@ -206,3 +206,14 @@ def test_a_flood_of_redeliveries_is_thinned_in_every_lane(store, drain, horizon)
     assert [step.numRowsUpdated for step in steps] == [2, LANES]
     drain(feed.start_deduplication, horizon, event_feed=deliveries)
     assert_same_rows(store.table(layout.UNIQUE_EVENTS).read().select("block_number"), [(7,), (8,)])
+
+
+def test_floods_of_copies_change_neither_alerts_nor_sessions_nor_enrichment(spark, tmp_path):
+    copied = {"block_number": 7, "is_slash": True}
+    rows = [copied] * 1_200 + [{**copied, "log_index": 1, "block_hash": "0xother"}]
+    flooded = dict.fromkeys(("opened", "processed", "l1_transactions"), rows)
+    folder = input_folder(tmp_path, unopened=[{}], **flooded)
+    assert_same_rows(jobs.stream_slash_alerts(spark, folder).select("verdicts"), [(2,)] * 4)
+    assert_same_rows(jobs.stream_bidder_sessions(spark, folder).select("logs"), [(2,)])
+    found = jobs.stream_l1_enrichment(spark, folder).select("block_hash")
+    assert_same_rows(found, [("0xblock",), ("0xother",)])
