@@ -68,13 +68,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pledgebook/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path inside the shared folder, whose content is removed when the application ends."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it survives lost executors.
 
     Unlike a checkpoint, a written table tells the planner its true size and can be read by column.
     It is removed when the application ends.
     """
-    path = f"{_scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
+    path = scratch_path(frame.sparkSession)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
