@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.operators.joins import skew_safe_join
 from pledgebook.operators.selection import first_per_key, union_all
-from pledgebook.session import cached, materialize, materialize_measured
+from pledgebook.session import cached, materialize, materialize_measured, release
 
 EDGES_PER_TASK = 250_000
 
@@ -42,10 +42,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         groups = materialize(_lowest_lot_within_two_steps(links, seed=len(contractions)))
         contractions.append(groups)
+        superseded = links
         for end in ("src", "dst"):
             links = skew_safe_join(links, groups.withColumnRenamed("node", end), end)
             links = links.withColumn(end, F.col("component")).drop("component")
         links, remaining = _saved_links(links)
+        release(superseded)
 
     components = contractions.pop() if contractions else links.toDF("node", "component")
     for groups in reversed(contractions):
@@ -85,12 +87,14 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     with _edge_follower(shares) as follow:
         for _ in range(iterations if node_count else 0):
             sent = F.col("share") * (F.zeroifnull("received") + even_part)
+            superseded = received
             received, passed_on = materialize_measured(
                 follow(received, "left")
                 .groupBy(F.col("dst").alias("src"))
                 .agg((F.sum(sent) * damping).alias("received")),
                 F.sum("received"),
             )
+            release(superseded)
             even_part = (1 - passed_on) / node_count
     return nodes.join(received.withColumnRenamed("src", "id"), "id", "left").select(
         "node", (F.zeroifnull("received") + even_part).alias("score")

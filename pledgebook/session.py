@@ -7,13 +7,15 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import lru_cache
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from pledgebook.sources.files import Location
+from pledgebook.sources.files import Location, OwnLocation
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,6 +36,9 @@ _SQL_DEFAULTS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+_materialized: WeakKeyDictionary[DataFrame, OwnLocation] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -70,18 +75,39 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A new path inside the shared folder, whose content is removed when the application ends."""
-    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    return _new_scratch(spark).path
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside a ``with`` block as soon as the block ends."""
+    folder = _new_scratch(spark)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard()
 
-def materialize(frame: DataFrame) -> DataFrame:
+
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it survives lost executors.
 
     Unlike a checkpoint, a written table tells the planner its true size and can be read by column.
-    It is removed when the application ends.
+    It is removed when the application ends. The result belongs to the session ``reader``, by
+    default the frame's own.
     """
-    path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    folder = _new_scratch(frame.sparkSession)
+    frame.write.parquet(folder.path)
+    saved = (reader or frame.sparkSession).read.schema(frame.schema).parquet(folder.path)
+    _materialized[saved] = folder
+    return saved
+
+
+def release(frame: DataFrame) -> None:
+    """Free the files of a result of ``materialize`` that is no longer needed; ignore any other."""
+    if frame in _materialized:
+        _materialized.pop(frame).discard()
 
 
 def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -121,10 +147,17 @@ def concurrently(
 ) -> list[Result]:
     """Submit one Spark action per item side by side, so small tables don't wait for big ones."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 
+def _new_scratch(spark: SparkSession) -> OwnLocation:
+    return (_scope.get() or _scratch_folder(spark)).new_child("table")
+
+
 @lru_cache(maxsize=16)
-def _scratch_folder(spark: SparkSession) -> str:
-    return Location(spark, f"{shared_folder(spark)}/pledgebook").scratch().path
+def _scratch_folder(spark: SparkSession) -> Location:
+    return Location(spark, f"{shared_folder(spark)}/pledgebook").scratch()

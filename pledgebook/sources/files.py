@@ -47,6 +47,10 @@ class Location:
         separator = f",{paths[0].getParent().toString().rstrip('/')}/"
         return sorted(f",{listing[1:-1]}".split(separator)[1:])
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, where missing."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -81,15 +85,19 @@ class Location:
 
         Spark ignores it while it is being written. Whatever is not moved is discarded.
         """
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft = self.new_child("_draft")
         try:
             yield draft
         finally:
-            draft._file_system.delete(draft._hadoop_path, True)
+            draft.discard()
+
+    def new_child(self, prefix: str) -> OwnLocation:
+        """A path inside this folder that nobody else uses."""
+        return OwnLocation(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
 
     def scratch(self) -> Location:
         """A new folder inside this one, which is discarded when the Spark application ends."""
-        scratch = self / f"scratch-{uuid.uuid4().hex}"
+        scratch = self.new_child("scratch")
         scratch.make_folder()
         scratch._file_system.deleteOnExit(scratch._hadoop_path)
         return scratch
@@ -124,3 +132,11 @@ class Location:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnLocation(Location):
+    """A path that this run made up for itself, and so the only kind that it may remove."""
+
+    def discard(self) -> None:
+        """Remove whatever was written here."""
+        self._file_system.delete(self._hadoop_path, True)
