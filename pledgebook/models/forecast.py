@@ -1,7 +1,8 @@
 """Each provider's daily commitments for the coming week.
 
-One provider's days are too noisy to show a pattern, so the pattern comes from the whole market: its
-recent daily volume, scaled by how busy each weekday is. That is then split by market share.
+A provider's level is its mean of the last two weeks. Its own days are too noisy to show a weekly
+pattern, so that comes from the whole market, and is applied only if it would have improved the
+providers' forecasts of the week before.
 """
 
 from __future__ import annotations
@@ -34,37 +35,51 @@ def forecast_week(opened: DataFrame, first_day: date) -> DataFrame:
         .agg(F.count("*").alias("actual"))
     )
     age = F.date_diff(F.lit(first_day), "day")
-    in_pattern = age.between(1, PATTERN_DAYS)
+    in_pattern = age.between(1, PATTERN_DAYS + HORIZON_DAYS)
     market = dict(counts.where(in_pattern).groupBy("day").agg(F.sum("actual")).collect())
+    if _pattern_helped(counts, market, first_day - timedelta(HORIZON_DAYS)):
+        return _forecasts(counts, market, first_day).drop("level")
+    return _forecasts(counts, {}, first_day).drop("level")
+
+
+def _pattern_helped(counts: DataFrame, market: Mapping[date, int], first_day: date) -> bool:
+    helped = F.expr("sum(abs(actual - forecast)) < sum(abs(actual - level))")
+    return bool(_forecasts(counts, market, first_day).agg(helped).first()[0])
+
+
+def _forecasts(counts: DataFrame, market: Mapping[date, int], first_day: date) -> DataFrame:
+    """The week from ``first_day`` on, from the ``counts`` and ``market`` totals before it."""
+    age = F.date_diff(F.lit(first_day), "day")
     week = F.array(
         *(
-            F.struct(F.lit(day).alias("day"), F.lit(volume).alias("market_volume"))
-            for day, volume in _market_forecast(market, first_day).items()
+            F.struct(F.lit(day).alias("day"), F.lit(factor).alias("factor"))
+            for day, factor in _weekday_factors(market, first_day).items()
         )
     )
-    recent = F.sum(F.when(in_pattern, F.col("actual")).otherwise(0))
+    recent = F.sum(F.when(age <= LEVEL_DAYS, F.col("actual")).otherwise(0))
     return (
         counts.where(age > 0)
         .groupBy("committer")
-        .agg((recent / max(sum(market.values()), 1)).alias("market_share"))
+        .agg((recent / LEVEL_DAYS).alias("level"))
         .select("*", F.inline(week))
         .join(counts, ["committer", "day"], "left")
         .select(
             "committer",
             "day",
             F.zeroifnull("actual").alias("actual"),
-            (F.col("market_share") * F.col("market_volume")).alias("forecast"),
+            (F.col("level") * F.col("factor")).alias("forecast"),
+            "level",
         )
     )
 
 
-def _market_forecast(volumes: Mapping[date, int], first_day: date) -> dict[date, float]:
-    """The market's volume on each coming day, from its totals of the last ``PATTERN_DAYS``."""
-    level = fmean(volumes.get(first_day - timedelta(age), 0) for age in range(1, LEVEL_DAYS + 1))
+def _weekday_factors(market: Mapping[date, int], first_day: date) -> dict[date, float]:
+    """How busy each coming day's weekday was in the ``PATTERN_DAYS`` before ``first_day``."""
     # Days without any commitment are outages, which say nothing about their weekday.
+    volumes = {day: n for day, n in market.items() if 0 < (first_day - day).days <= PATTERN_DAYS}
     ordinary = fmean(volumes.values()) if volumes else 1.0
-    forecast = {}
+    factors = {}
     for day in (first_day + timedelta(ahead) for ahead in range(HORIZON_DAYS)):
         alike = [n / ordinary for past, n in volumes.items() if past.weekday() == day.weekday()]
-        forecast[day] = level * fmean(alike + [1.0] * PRIOR_DAYS)
-    return forecast
+        factors[day] = fmean(alike + [1.0] * PRIOR_DAYS)
+    return factors
