@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.functions.hexadecimal import address, ensure_prefix, hash_list, is_bundle
-from pledgebook.operators.joins import mark_matches, skew_safe_join
+from pledgebook.operators.joins import mark_matches, semi_join, skew_safe_join
 from pledgebook.plans.logs import judged_commitments, landed_blocks, last_logs, named_hashes
+from pledgebook.session import materialize
 
 
 def delays_by_provider(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame:
@@ -60,8 +61,9 @@ def moved_by_reorgs(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame:
     A chain reorganisation ``broke`` the promise if it moved the transaction out of its target
     block, ``rescued`` it if it moved it in, and otherwise had ``no_effect``.
     """
-    moved = (
-        l1_transactions.groupBy("tx_hash")
+    sightings = l1_transactions.select("tx_hash", "block_hash", "block_number")
+    moved = materialize(
+        sightings.groupBy("tx_hash")
         .agg(
             F.count_distinct("block_hash").alias("blocks_seen"),
             F.min("block_number").alias("first_block"),
@@ -71,9 +73,15 @@ def moved_by_reorgs(opened: DataFrame, l1_transactions: DataFrame) -> DataFrame:
     )
     shown = ("committer", "target_block")
     commitments = named_hashes(last_logs(opened, "txn_hash", *shown), "commitment_index", *shown)
-    was_kept, is_kept = (F.col(n) == F.col("target_block") for n in ("first_block", "landed_block"))
-    effect = F.when(was_kept == is_kept, "no_effect").when(is_kept, "rescued").otherwise("broke")
-    return skew_safe_join(commitments, moved, "tx_hash").select(
+    visits = semi_join(sightings.toDF("tx_hash", "block_hash", "target_block"), moved, "tx_hash")
+    touched = skew_safe_join(commitments, moved, "tx_hash")
+    ends_on_target = F.col("landed_block") == F.col("target_block")
+    effect = (
+        F.when(F.col("was_on_target") & ~ends_on_target, "broke")
+        .when(ends_on_target & (F.col("first_block") != F.col("target_block")), "rescued")
+        .otherwise("no_effect")
+    )
+    return mark_matches(touched, visits, ["tx_hash", "target_block"], "was_on_target").select(
         "commitment_index",
         address("committer"),
         "target_block",
