@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pledgebook.functions.hexadecimal import address
 from pledgebook.functions.numbers import wei_to_eth
 from pledgebook.functions.times import calendar_day
-from pledgebook.operators.bloom import build_filter, screen
+from pledgebook.operators.bloom import build_filter, screen_groups
 from pledgebook.plans.logs import named_hashes
 from pledgebook.plans.reports import SUBTOTAL
 from pledgebook.session import materialize_measured
@@ -114,8 +114,8 @@ def named_hash_filter(opened: DataFrame) -> DataFrame:
 
 def possibly_named(l1_transactions: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     """The L1 hashes that pass ``named_hash_filter``, each with its highest block."""
-    passing = screen(l1_transactions.select("tx_hash", "block_number"), "tx_hash", bloom_filter)
-    return passing.groupBy("tx_hash").agg(F.max("block_number").alias("block_number"))
+    highest_block = F.max("block_number").alias("block_number")
+    return screen_groups(l1_transactions, "tx_hash", bloom_filter, highest_block)
 
 
 def provider_overlaps(opened: DataFrame) -> DataFrame:

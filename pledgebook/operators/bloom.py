@@ -11,8 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.operators.joins import skew_safe_join
-
 # A word and its number take 16 bytes, so this is 3.2 bytes per key; under 1% of strangers pass.
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 6
@@ -30,13 +28,25 @@ def build_filter(rows: DataFrame, key: str, capacity: int) -> DataFrame:
 
 def screen(rows: DataFrame, key: str, bloom_filter: DataFrame) -> DataFrame:
     """The rows whose ``key`` may be in the filter. None that is in it is left out."""
+    return _passing(rows, key, bloom_filter).select(rows.columns)
+
+
+def screen_groups(
+    rows: DataFrame, key: str, bloom_filter: DataFrame, *measures: Column
+) -> DataFrame:
+    """``measures`` per ``key`` that passes ``screen``, with at most one shuffle of the rows.
+
+    A key has one word, so rows that were brought together by word are already grouped by key.
+    """
+    return _passing(rows, key, bloom_filter).groupBy("_word", key).agg(*measures).drop("_word")
+
+
+def _passing(rows: DataFrame, key: str, bloom_filter: DataFrame) -> DataFrame:
     words = bloom_filter.schema["word"].metadata["words"]
-    probes = skew_safe_join(
-        rows.withColumn("_word", _word(key, words)),
-        bloom_filter.select(F.col("word").alias("_word"), F.col("bits").alias("_bits")),
-        "_word",
+    probes = rows.withColumn("_word", _word(key, words)).join(
+        bloom_filter.select(F.col("word").alias("_word"), F.col("bits").alias("_bits")), "_word"
     )
-    return probes.where(_mask(key).bitwiseAND(F.bitwise_not("_bits")) == 0).select(rows.columns)
+    return probes.where(_mask(key).bitwiseAND(F.bitwise_not("_bits")) == 0)
 
 
 def _word(key: str, words: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pledgebook.functions.numbers import floor_div
-from pledgebook.operators.joins import skew_safe_join
+from pledgebook.operators.joins import semi_join, skew_safe_join
 from pledgebook.operators.running import accumulate, total
 from pledgebook.plans.commitments import (
     focused_on,
@@ -96,13 +96,17 @@ def answer_page_requests(tables: CommitmentTables, requests: DataFrame) -> DataF
 
     An invalid request or an empty page gets a single row at position 0.
 
-    The view is numbered once per distinct filter, however many requests share it. Positions are
-    then cut into shelves of one full page, so that a request meets at most two shelves of rows.
+    Rows are counted per distinct filter and target block, however many requests share the filter.
+    That gives the totals, and only the blocks that some page reaches are sorted and numbered.
+    Positions are cut into shelves of one full page, so that a request meets at most two shelves.
     """
     asked = _parse_requests(requests)
     depths = asked.where("is_valid").groupBy("filter").agg(F.max("last").alias("deepest"))
-    runs = _numbered_runs(tables, depths)
-    totals = runs.groupBy("filter").agg(F.sum("rows").alias("total"))
+    matches = materialize(_matches(tables, depths))
+    blocks = matches.groupBy("filter", "deepest", "block").agg(F.sum("rows").alias("rows"))
+    reached = _reached_blocks(blocks, asked.where("is_valid"))
+    runs = _numbered_runs(skew_safe_join(matches, reached, ["filter", "block"]))
+    totals = matches.groupBy("filter").agg(F.sum("rows").alias("total"))
     asked = skew_safe_join(asked, totals, "filter", "left").withColumns(
         {
             "total": F.when(F.col("is_valid"), F.coalesce("total", F.lit(0))),
@@ -186,21 +190,39 @@ def _parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_runs(tables: CommitmentTables, depths: DataFrame) -> DataFrame:
-    """Under each requested filter, the run of positions that each commitment's view rows take."""
+def _matches(tables: CommitmentTables, depths: DataFrame) -> DataFrame:
+    """Each opened row under each requested filter that it passes, with its view ``rows`` there."""
     bid_hash, block, anything = F.col("bid_hash"), F.col("block_number_l1"), F.lit(None)
     filters = [_filter_key(h, b) for h in (bid_hash, anything) for b in (block, anything)]
-    matches = view_tallies(tables, by_l1_block=True).withColumn(
-        "filter", F.explode(F.array_distinct(F.array(*filters)))
+    matches = view_tallies(tables, by_l1_block=True).select(
+        F.explode(F.array_distinct(F.array(*filters))).alias("filter"),
+        F.coalesce("target_block", F.lit(_UNKNOWN_BLOCK)).alias("block"),
+        "target_block",
+        "commitment_index",
+        F.col("preconf_count").alias("rows"),
     )
-    runs = (
-        skew_safe_join(matches, depths, "filter")
-        .groupBy("filter", "deepest", "target_block", "commitment_index")
-        .agg(F.sum("preconf_count").alias("rows"))
+    return skew_safe_join(matches, depths, "filter")
+
+
+def _reached_blocks(blocks: DataFrame, pages: DataFrame) -> DataFrame:
+    """The blocks of each filter that share a shelf with one of its pages, and the rows before."""
+    first = F.col("block_last") - F.col("rows") + 1
+    shelved = (
+        accumulate(blocks, ["filter"], [F.desc("block")], block_last=total("rows"))
+        .where(first <= F.col("deepest"))
+        .withColumn("shelf", _shelves(first, F.least("block_last", "deepest")))
     )
-    order = [F.desc_nulls_first("target_block"), "commitment_index"]
-    numbered = accumulate(runs, ["filter"], order, run_last=total("rows"))
-    return numbered.withColumn("run_first", F.col("run_last") - F.col("rows") + 1)
+    wanted = pages.withColumn("shelf", _shelves(F.col("first"), F.col("last")))
+    reached = semi_join(shelved, wanted, ["filter", "shelf"])
+    return reached.select("filter", "block", (first - 1).alias("rows_before")).distinct()
+
+
+def _numbered_runs(matches: DataFrame) -> DataFrame:
+    """The run of positions that each commitment's view rows take under each filter."""
+    runs = matches.groupBy(matches.drop("rows").columns).agg(F.sum("rows").alias("rows"))
+    numbered = accumulate(runs, ["filter", "block"], ["commitment_index"], so_far=total("rows"))
+    last = F.col("rows_before") + F.col("so_far")
+    return numbered.withColumns({"run_first": last - F.col("rows") + 1, "run_last": last})
 
 
 def _filter_key(bid_hash: Column, block: Column) -> Column:

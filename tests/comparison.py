@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 
 from pledgebook.schemas import INPUT_TABLES
 
-_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_SPARK_TYPE_NAMES = {
+    "varchar": "string",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+    "bigint[]": "array<bigint>",
+}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -58,6 +63,17 @@ def executed_plan(result: DataFrame) -> str:
     return plan.getvalue()
 
 
+def shuffled_rows(plan) -> list[int]:
+    """How many rows each shuffle of a physical plan of the JVM wrote when that was run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = [rows for n in range(children.size()) for rows in shuffled_rows(children.apply(n))]
+    return [written.get().value(), *below] if written.isDefined() else below
+
+
 def _ordered(rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
 

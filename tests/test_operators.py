@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pledgebook.operators import graphs
-from pledgebook.operators.bloom import build_filter, screen
+from pledgebook.operators.bloom import build_filter, screen, screen_groups
 from pledgebook.operators.joins import as_of_join, mark_matches, skew_safe_join
 from pledgebook.operators.lookup import batched_lookup, lookup_summary
 from pledgebook.operators.running import accumulate, exact_percentiles, highest, total
 from pledgebook.operators.selection import first_per_key, hot_values, last_per_key, top_per_key
-from pledgebook.session import session_settings
+from pledgebook.session import materialize, session_settings
 from pledgebook.sources.frames import small_frame
-from tests.comparison import assert_same_rows, executed_plan
+from tests.comparison import assert_same_rows, executed_plan, shuffled_rows
 
 
 def table(spark, schema, rows):
@@ -135,6 +135,15 @@ def test_bloom_filter_passes_all_members_and_few_strangers(spark):
     assert strangers < 0.015 * 50_000
 
 
+def test_screening_and_grouping_shuffle_the_rows_once(spark):
+    bloom_filter = materialize(build_filter(spark.range(100), "id", 100))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        passed = screen_groups(spark.range(5_000), "id", bloom_filter, F.count("*"))
+        assert len(passed.collect()) >= 100
+    shuffles = shuffled_rows(passed._jdf.queryExecution().executedPlan())
+    assert sorted(shuffles) == [bloom_filter.count(), 5_000]
+
+
 def test_components_of_a_long_path_a_star_and_a_cycle(spark):
     path = [(n, n + 1) for n in range(300)]
     star = [(n, 1_000) for n in range(1_001, 1_200)]

@@ -167,3 +167,13 @@ def test_filters_and_column_choices_reach_the_scans(spark, data_dir):
     for pushed in (*equal, "GreaterThanOrEqual(block_time"):
         assert pushed in plan
     assert not re.search("signature|extra_data|EvalPython|Cartesian|NestedLoop", plan)
+
+
+def test_lookups_number_only_the_blocks_that_their_pages_reach(spark, monkeypatch):
+    tables = commitment_tables(spark, *({"target_block": n // 50} for n in range(1_000)))
+    requests = frame(spark, "page_requests", {"page_number": 4, "page_limit": 100})
+    numbered, number = [], pages._numbered_runs
+    monkeypatch.setattr(pages, "_numbered_runs", lambda rows: numbered.append(rows) or number(rows))
+    answers = pages.answer_page_requests(tables, requests).select("position", "target_block")
+    assert_same_rows(answers, [(301 + n, 13 - n // 50) for n in range(100)])
+    assert numbered[0].count() == 100
