@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,10 @@ def as_column(value: Column | str) -> Column:
 def identifier(name: str) -> str:
     """``name`` quoted so that Spark takes it literally, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def any_of(tests: Sequence[Column]) -> Column:
+    """Whether one of ``tests`` holds, as an expression that stays shallow however many they are."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return any_of(tests[::2]) | any_of(tests[1::2])

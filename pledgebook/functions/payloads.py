@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
-    DecimalType,
     IntegralType,
     NumericType,
     StringType,
@@ -58,20 +58,18 @@ def parse_fields(payload: Column | str, fields: Sequence[StructField]) -> Column
 
 
 def typed_value(fields: Column, index: int, data_type: DataType) -> Column:
-    """Field ``index`` of ``parse_fields`` as ``data_type``, or null if it holds something else."""
+    """Field ``index`` of ``parse_fields`` as ``data_type``, or null if it holds something else.
+
+    Likewise, an ill-typed element of a list or member of an object is null and spares the others.
+    """
     parsed = fields[f"_{index}"]
-    if isinstance(data_type, _CHECKED_BY_READER):
-        return parsed
-    kind = F.schema_of_variant(parsed)
-    if isinstance(data_type, StringType):
-        fits = kind == "STRING"
-    elif isinstance(data_type, DecimalType) and data_type.scale == 0:
-        fits = kind.rlike(r"^(BIGINT|DECIMAL\(\d+,0\))")
-    elif isinstance(data_type, NumericType):
-        fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    else:
-        fits = F.lit(True)
-    return F.when(fits, parsed.try_cast(data_type))
+    return parsed if isinstance(data_type, _CHECKED_BY_READER) else _strictly(parsed, data_type)
+
+
+def fields_except(payload: Column | str, names: Sequence[str]) -> Column:
+    """A JSON object of the top-level fields that have none of ``names``; null if there are none."""
+    others = F.map_filter(field_values(payload), lambda name, _: ~name.isin(names))
+    return F.when(F.exists(field_names(payload), lambda name: ~name.isin(names)), F.to_json(others))
 
 
 def field_values(payload: Column | str) -> Column:
@@ -82,3 +80,25 @@ def field_values(payload: Column | str) -> Column:
 def field_names(payload: Column | str) -> Column:
     """The distinct top-level field names of a payload, also those that hold null."""
     return F.array_distinct(F.json_object_keys(payload))
+
+
+def _strictly(value: Column, data_type: DataType) -> Column:
+    kind, typed = F.schema_of_variant(value), value.try_cast(data_type)
+    if isinstance(data_type, ArrayType):
+        elements = value.try_cast("array<variant>")
+        return F.transform(elements, lambda element: _strictly(element, data_type.elementType))
+    if isinstance(data_type, StructType):
+        members = value.try_cast("map<string, variant>")
+        fields = (
+            _strictly(F.try_element_at(members, F.lit(name)), data_type[name].dataType).alias(name)
+            for name in data_type.names
+        )
+        return F.when(members.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, (StringType, BooleanType)):
+        return F.when(kind == data_type.typeName().upper(), typed)
+    if isinstance(data_type, IntegralType) or getattr(data_type, "scale", None) == 0:
+        # A JSON integer is a decimal only if it exceeds 64 bits.
+        return F.when(kind.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"), typed)
+    if isinstance(data_type, NumericType):
+        return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), typed)
+    return typed

@@ -6,28 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgebook.functions.payloads import field_names
-from pledgebook.ingest.events import MAX_EVENT_TYPES, EventLoader, table_name_of
+from pledgebook.ingest.events import EventLoader
 from pledgebook.ingest.feed import payload_fields, readable
 from pledgebook.operators.joins import mark_matches
 from pledgebook.schemas import TEXT, columns
-from pledgebook.sources.frames import collect_at_most, small_frame
+from pledgebook.sources.frames import small_frame
 from pledgebook.sources.store import Store
 
 
 def load_and_report_drift(feed: DataFrame, store: Store) -> DataFrame:
     """Create each table from its type's first day of deliveries, append the rest, and compare.
 
-    There is one row per event type and payload field. A field that is not ``in_schema`` is being
-    dropped on load; one with many ``later_rows_without`` is no longer being sent.
+    There is one row per event type and payload field. A field that is not ``in_schema`` has no
+    column of its own; one with many ``later_rows_without`` is no longer being sent.
     """
     polled_on = F.col("polled_at").cast("date")
     first_days = readable(feed).groupBy("event_name").agg(F.min(polled_on).alias("first_day"))
-    event_types = collect_at_most(first_days, MAX_EVENT_TYPES, "event types")
+    # One row for each table that is about to be created.
+    event_types = first_days.collect()
     first_days = F.broadcast(small_frame(store.spark, event_types, first_days.schema))
     feed = feed.join(first_days, "event_name", "left")
     is_first = polled_on.eqNullSafe(F.col("first_day"))
 
-    loader = EventLoader(store, declared={})
+    loader = EventLoader(store, exact_tables=True, declared={}, max_columns=None)
     loader.load_all(feed.where(is_first))
     loader.load_all(feed.where(~is_first))
 
@@ -36,7 +37,7 @@ def load_and_report_drift(feed: DataFrame, store: Store) -> DataFrame:
         (
             (event_name, field.name)
             for event_name, _ in event_types
-            for field in payload_fields(store.table(table_name_of(event_name)).schema()).values()
+            for field in payload_fields(loader.table(event_name).schema()).values()
         ),
         columns(event_name=TEXT, field_name=TEXT),
     )

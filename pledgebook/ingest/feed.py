@@ -12,18 +12,27 @@ from pyspark.sql import types as T
 from pledgebook.functions.payloads import (
     field_names,
     field_values,
+    fields_except,
     is_json_object,
     parse_fields,
     typed_value,
 )
-from pledgebook.schemas import DOUBLE, KNOWN_EVENTS, TEXT, WEI_TOTAL
-from pledgebook.sources.frames import collect_at_most
+from pledgebook.operators.selection import first_per_key
+from pledgebook.schemas import DOUBLE, KNOWN_EVENTS, LOG_IDENTITY, TEXT, WEI_TOTAL
 from pledgebook.sources.store import COMMIT_ID
 
 # The columns of an event that come from its delivery rather than from its payload.
 ENVELOPE = ("block_number", "log_index", "block_time", "delivery_id", "event_name")
 
-MAX_INFERRED_FIELDS = 1_000
+EVENT_IDENTITY = ("event_name", *LOG_IDENTITY)
+
+# A column of JSON text with what the typed columns may not hold: the undeclared fields of a
+# declared type, or the whole payload of a type whose columns were guessed from its first batch.
+RAW_FIELDS = "raw_fields"
+UNDECLARED_FIELDS = T.StructField(RAW_FIELDS, TEXT, metadata={"keeps": "undeclared"})
+WHOLE_PAYLOAD = T.StructField(RAW_FIELDS, TEXT, metadata={"keeps": "all"})
+
+MAX_INFERRED_COLUMNS = 1_000
 
 
 def readable(deliveries: DataFrame) -> DataFrame:
@@ -39,10 +48,17 @@ def scan_events(feed: DataFrame, event_name: str, from_block: int = 0) -> DataFr
     return decode(deliveries, KNOWN_EVENTS.get(event_name) or infer_schema(deliveries))
 
 
+def unique_events(feed: DataFrame, event_name: str, schema: T.StructType) -> DataFrame:
+    """Each event of one type once, from its earliest readable delivery, as a row of ``schema``."""
+    events = decode(readable(feed.where(F.col("event_name") == event_name)), schema)
+    return first_per_key(events, LOG_IDENTITY, ["delivery_id"])
+
+
 def decode(deliveries: DataFrame, schema: T.StructType) -> DataFrame:
     """Readable deliveries as rows of ``schema``, followed by the ``ENVELOPE`` columns it lacks.
 
-    A field that is absent or of another type is null, and fields not in ``schema`` are dropped.
+    A field that is absent or of another type is null. Fields not in ``schema`` are dropped, unless
+    it has a ``RAW_FIELDS`` column.
     """
     fields = payload_fields(schema)
     parsed = deliveries.withColumn("_fields", parse_fields("payload", list(fields.values())))
@@ -52,6 +68,11 @@ def decode(deliveries: DataFrame, schema: T.StructType) -> DataFrame:
         )
         for index, (column, field) in enumerate(fields.items())
     }
+    if WHOLE_PAYLOAD in schema:
+        values[RAW_FIELDS] = F.col("payload").alias(RAW_FIELDS, metadata=WHOLE_PAYLOAD.metadata)
+    elif UNDECLARED_FIELDS in schema:
+        undeclared = fields_except("payload", [field.name for field in fields.values()])
+        values[RAW_FIELDS] = undeclared.alias(RAW_FIELDS, metadata=UNDECLARED_FIELDS.metadata)
     names = dict.fromkeys([*schema.names, *ENVELOPE])
     return parsed.select(*(values.get(name, name) for name in names))
 
@@ -61,15 +82,18 @@ def payload_fields(schema: T.StructType) -> dict[str, T.StructField]:
     return {
         column.name: T.StructField(column.metadata.get("field", column.name), column.dataType)
         for column in schema
-        if column.name not in ENVELOPE
+        if column.name not in ENVELOPE and column not in (UNDECLARED_FIELDS, WHOLE_PAYLOAD)
     }
 
 
-def infer_schema(deliveries: DataFrame) -> T.StructType:
-    """A column for every top-level field in any of the readable ``deliveries``.
+def infer_schema(
+    deliveries: DataFrame, max_columns: int | None = MAX_INFERRED_COLUMNS
+) -> T.StructType:
+    """A column for every top-level field in the readable ``deliveries``, and the whole payload.
 
     A field takes the type that most of its values have, so that a few undecoded amounts don't
-    turn a column of numbers into text.
+    turn a column of numbers into text. Beyond the ``max_columns`` most used fields, the others are
+    found only in the payload.
     """
     kind = F.regexp_extract(F.schema_of_variant("value"), "^(VOID|STRING|BOOLEAN|ARRAY|OBJECT|)", 1)
     is_typed = F.coalesce(F.col("kind") != "VOID", F.lit(False))
@@ -80,11 +104,16 @@ def infer_schema(deliveries: DataFrame) -> T.StructType:
         .groupBy("name", kind.alias("kind"))
         .agg(F.count("*").alias("uses"), F.schema_of_variant_agg("value").alias("type"))
         .groupBy("name")
-        .agg(F.max_by("type", F.struct(is_typed, "uses", "kind")))
+        .agg(
+            F.max_by("type", F.struct(is_typed, "uses", "kind")).alias("type"),
+            F.sum("uses").alias("uses"),
+        )
     )
+    if max_columns is not None:
+        types = types.orderBy(F.desc("uses"), "name").limit(max_columns)
     schema = T.StructType()
-    taken = {*ENVELOPE, COMMIT_ID, ""}
-    for name, variant_type in sorted(collect_at_most(types, MAX_INFERRED_FIELDS, "payload fields")):
+    taken = {*ENVELOPE, RAW_FIELDS, COMMIT_ID, ""}
+    for name, variant_type, _ in sorted(types.collect()):
         # Column names ignore case, and must not hide the envelope.
         column = name
         while column.lower() in taken:
@@ -93,7 +122,7 @@ def infer_schema(deliveries: DataFrame) -> T.StructType:
         metadata = {} if column == name else {"field": name}
         seen = T.DataType.fromDDL(variant_type.replace("OBJECT<", "STRUCT<"))
         schema.add(column, _widened(seen), metadata=metadata)
-    return schema
+    return schema.add(WHOLE_PAYLOAD)
 
 
 def _widened(seen: T.DataType) -> T.DataType:

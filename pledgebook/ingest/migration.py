@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pledgebook import schemas
 from pledgebook.ingest.events import table_name_of
+from pledgebook.ingest.feed import RAW_FIELDS, UNDECLARED_FIELDS
 from pledgebook.operators.joins import skew_safe_join
 from pledgebook.session import concurrently
 from pledgebook.sources import layout
@@ -37,15 +38,22 @@ def import_history(exports: Mapping[str, DataFrame], store: Store) -> dict[str,
     return dict(zip(exports, concurrently(store.spark, append, exports)))
 
 
+def as_imported(logs: DataFrame, event_name: str) -> DataFrame:
+    """Typed logs as rows of an event table, which came with no delivery."""
+    raw_fields = F.lit(None).cast("string").alias(RAW_FIELDS, metadata=UNDECLARED_FIELDS.metadata)
+    return logs.select("*", raw_fields).withColumns(
+        {"delivery_id": F.lit(None).cast("long"), "event_name": F.lit(event_name)}
+    )
+
+
 def _as_stored(table_name: str, rows: DataFrame) -> DataFrame:
     if table_name == layout.L1_TRANSACTIONS:
         return from_chain_names(rows, schemas.L1_TRANSACTIONS)
     event_name = _EVENT_OF_TABLE[table_name]
     # In this one event, blockNumber is a block that was built rather than a target.
     renamed = {"blockNumber": "l1_block_number"} if event_name == schemas.NEW_L1_BLOCK_EVENT else {}
-    return from_chain_names(rows, schemas.KNOWN_EVENTS[event_name], **renamed).withColumns(
-        {"delivery_id": F.lit(None).cast("long"), "event_name": F.lit(event_name)}
-    )
+    logs = from_chain_names(rows, schemas.KNOWN_EVENTS[event_name], **renamed)
+    return as_imported(logs, event_name)
 
 
 def _not_in(table: Table, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pledgebook.schemas import LOG_IDENTITY
 from pledgebook.sources.keyed import KeyedTable
 from pledgebook.sources.store import Table
 
+SMALL_COMMIT_BYTES = 16 * 1024**2
+
 
 def write_compact_copy(logs: DataFrame, destination: Table) -> None:
     """Replace ``destination`` with the distinct ``logs``, in chain order and a folder per ``day``.
@@ -39,10 +41,22 @@ def consolidate(table: Table) -> None:
     """Fold a table's commits into one, in files of a good size, without changing what it reads as.
 
     The newest commit's label is kept, so a stream that replays its last batch still skips it.
-    Run this while the table's writer is stopped.
+    Only the table's writer may run this, or anyone while that is stopped.
     """
     keyed = KeyedTable.recognize(table)
     if keyed:
         keyed.compact()
-    elif len(commits := table.commits()) > 1:
-        table.replace(table.read().hint("rebalance"), commits[-1].label, table.split_by())
+    else:
+        table.fold()
+
+
+def fold_small_commits(table: Table, max_commits: int | None) -> None:
+    """After every ``max_commits`` appends, fold the table if its commits are small on average.
+
+    The number of folders then follows the table's size instead of its age, and no more than
+    ``SMALL_COMMIT_BYTES`` are rewritten per append.
+    """
+    count = len(table.commits())
+    is_due = max_commits and count and count % max_commits == 0
+    if is_due and table.location().size() < count * SMALL_COMMIT_BYTES:
+        table.fold()

@@ -134,6 +134,8 @@ UNOPENED_EVENT = "UnopenedCommitmentStored"
 OPENED_EVENT = "OpenedCommitmentStored"
 PROCESSED_EVENT = "CommitmentProcessed"
 NEW_L1_BLOCK_EVENT = "NewL1Block"
+DEPOSIT_EVENT = "DepositMade"
+STAKE_EVENT = "StakeChanged"
 
 KNOWN_EVENTS = {
     UNOPENED_EVENT: UNOPENED,
@@ -142,6 +144,13 @@ KNOWN_EVENTS = {
     NEW_L1_BLOCK_EVENT: NEW_L1_BLOCKS,
 }
 
+EVENT_OF_TABLE = {
+    "unopened": UNOPENED_EVENT,
+    "opened": OPENED_EVENT,
+    "processed": PROCESSED_EVENT,
+    "new_l1_blocks": NEW_L1_BLOCK_EVENT,
+}
+
 # The record shape that consumers of the commitments view rely on.
 COMMITMENTS_VIEW = columns(
     commitmentIndex=TEXT,

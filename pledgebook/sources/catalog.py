@@ -31,6 +31,7 @@ class Database:
         self.store = store
         self.spark = store.spark
         self.name = name
+        self._keyed: set[str] = set()
         own_folder = (store.root / "_database").absolute()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(own_folder)}")
         self.refresh()
@@ -40,6 +41,7 @@ class Database:
         for table in self.store.tables():
             keyed = KeyedTable.recognize(table)
             if keyed:
+                self._keyed.add(table.name)
                 self._register_current_rows(keyed)
             elif table.split_by() and table.read().inputFiles():
                 self._register_split_files(table)
@@ -68,14 +70,22 @@ class Database:
         return small_frame(self.spark, rows, schema)
 
     def sizes(self) -> DataFrame:
-        """Rows and MiB of each table's current files. Executors read nothing but their footers."""
-        files = [(name, uri) for name in self._names() for uri in self.table(name).inputFiles()]
+        """Rows and MiB of each table's current files, from nothing but their footers.
+
+        Only tables with upserts are counted instead, since their files hold superseded rows too.
+        """
+        names = self._names()
+        files = [(name, uri) for name in names for uri in self.table(name).inputFiles()]
         listing = small_frame(self.spark, files, columns(table_name=TEXT, uri=TEXT))
+        counted = (
+            F.when(F.col("table_name") == name, self.table(name).count())
+            for name in self._keyed.intersection(names)
+        )
         return (
             _parquet_footers(listing.coalesce(len(files) // FOOTERS_PER_TASK + 1))
             .groupBy("table_name")
             .agg(
-                F.sum("rows").alias("row_count"),
+                F.coalesce(*counted, F.sum("rows")).alias("row_count"),
                 mebibytes(F.sum("uncompressed")).alias("uncompressed_size_mb"),
                 mebibytes(F.sum("compressed")).alias("compressed_size_mb"),
             )

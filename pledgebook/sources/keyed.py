@@ -67,7 +67,9 @@ class KeyedTable:
             self.compact()
         return written
 
-    def merge(self, incoming: DataFrame, combine: Callable[[Column, Column], Column]) -> int:
+    def merge(
+        self, incoming: DataFrame, combine: Callable[[Column, Column], Column], label: str = ""
+    ) -> int:
         """Upsert the rows of ``incoming`` that change something, and return their number.
 
         ``incoming`` has one row per key and is read twice, so materialize it if it is costly. For
@@ -82,7 +84,7 @@ class KeyedTable:
         old, new = F.col("_stored"), F.col("_incoming")
         merged = pairs.withColumn("_merged", F.when(old.isNull(), new).otherwise(combine(old, new)))
         changed = merged.where(~F.col("_merged").eqNullSafe(old))
-        return self.upsert(changed.select(*self.keys, "_merged.*"))
+        return self.upsert(changed.select(*self.keys, "_merged.*"), label)
 
     def compact(self) -> None:
         """Rewrite the table without superseded rows, keeping its newest commit's label."""

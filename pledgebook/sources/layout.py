@@ -1,10 +1,17 @@
 """The tables that jobs keep in a store, next to the one table per event type."""
 
 QUARANTINE = "quarantine"
+REDELIVERIES = "redeliveries"
 LOAD_LOG = "load_log"
 L1_TRANSACTIONS = "l1_transactions"
 PENDING_HASHES = "pending_hashes"
+PENDING_LOOKUPS = "pending_lookups"
+ANSWERED_LOOKUPS = "answered_lookups"
+FAILED_LOOKUPS = "failed_lookups"
 COMMITMENTS_VIEW = "commitments_view"
+TIMELY_VIEW = "timely_view"
+WITHIN_HORIZON = "within_horizon"
+GIVEN_UP = "given_up"
 DAILY_REPORT = "daily_report"
 DAILY_TOTALS = "daily_totals"
 REPORT_CUBE = "report_cube"
@@ -15,31 +22,11 @@ UNIQUE_EVENTS = "unique_events"
 INGEST_LAG = "ingest_lag"
 OVERDUE_ALERTS = "overdue_alerts"
 AWAITING_VERDICT = "awaiting_verdict"
+VERDICT_WINDOWS = "verdict_windows"
 SLASH_ALERTS = "slash_alerts"
 BIDDER_SESSIONS = "bidder_sessions"
 ACTIVITY_SKETCHES = "activity_sketches"
 NAMED_HASH_FILTER = "named_hash_filter"
 
-RESERVED_NAMES = frozenset(
-    {
-        QUARANTINE,
-        LOAD_LOG,
-        L1_TRANSACTIONS,
-        PENDING_HASHES,
-        COMMITMENTS_VIEW,
-        DAILY_REPORT,
-        DAILY_TOTALS,
-        REPORT_CUBE,
-        COMMITMENT_STATUS,
-        CANONICAL_TRANSACTIONS,
-        TRANSACTION_SIGHTINGS,
-        UNIQUE_EVENTS,
-        INGEST_LAG,
-        OVERDUE_ALERTS,
-        AWAITING_VERDICT,
-        SLASH_ALERTS,
-        BIDDER_SESSIONS,
-        ACTIVITY_SKETCHES,
-        NAMED_HASH_FILTER,
-    }
-)
+# All of the above, which no event type may take for its table.
+RESERVED_NAMES = frozenset(name for key, name in dict(vars()).items() if key.isupper())

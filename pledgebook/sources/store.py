@@ -109,17 +109,19 @@ class Table:
 
     def schema(self) -> StructType:
         """The stored columns."""
-        return StructType.fromJson(self._description()["schema"])
+        return _description_in(self.location())[0]
 
     def split_by(self) -> list[str]:
         """The columns that have a folder per value."""
-        return self._description()["split_by"]
+        return _description_in(self.location())[1]
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table, oldest first; none if it doesn't exist."""
-        names = self._folder.current_version().children()
-        ids = (name.partition("=")[2].partition(".") for name in names if "=" in name)
-        return [Commit(int(number), label) for number, _, label in ids]
+        return _commits_in(self._folder.current_version())
+
+    def newest_commit(self) -> Commit:
+        """The last of the ``commits``, or number 0 if there is none."""
+        return max(self.commits(), default=Commit(0, ""))
 
     def has_commit(self, label: str) -> bool:
         """Whether one of the table's commits carries ``label``."""
@@ -130,12 +132,13 @@ class Table:
 
         A missing table is an error, or an empty frame if its schema is given as ``if_missing``.
         """
-        commits = self.commits()
-        stored = self.schema() if commits or if_missing is None else if_missing
+        version = self._folder.current_version()
+        commits = _commits_in(version)
+        stored = _description_in(version)[0] if commits else if_missing or self.schema()
         schema = StructType([*stored, StructField(COMMIT_ID, TEXT)])
         if not commits:
             return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(self.location().path)
+        rows = self.spark.read.schema(schema).parquet(version.path)
         # Spark takes two reads of one folder for the same data unless their filters differ.
         return rows.where(F.col(COMMIT_ID) <= commits[-1].id)
 
@@ -149,14 +152,16 @@ class Table:
         An empty batch writes nothing and creates no table. A batch whose ``label`` one of the
         table's commits already carries is skipped, which makes retries harmless.
         """
-        if self.has_commit(label):
+        version = self._folder.current_version()
+        commits = _commits_in(version)
+        if label and any(commit.label == label for commit in commits):
             return 0
-        commits = self.commits()
         if not commits:
             return self._start_version(rows, Commit(1, label), (), keep_empty=False)
-        target = self.location() / _folder_name(Commit(commits[-1].number + 1, label))
+        schema, split_by = _description_in(version)
+        target = version / _folder_name(Commit(commits[-1].number + 1, label))
         with self.store.root.draft() as draft:
-            written = _write(by_name(rows, self.schema()), draft, self.split_by())
+            written = _write(by_name(rows, schema), draft, split_by)
             if written:
                 draft.move_to(target)
         return written
@@ -167,8 +172,11 @@ class Table:
         commit = Commit(commits[-1].number + 1 if commits else 1, label)
         return self._start_version(rows, commit, split_by, keep_empty=True)
 
-    def _description(self) -> dict:
-        return json.loads((self.location() / _DESCRIPTION_FILE).read_text())
+    def fold(self) -> None:
+        """Rewrite all commits as one, which takes the number and label of the newest."""
+        if len(commits := self.commits()) > 1:
+            rows = self.read().hint("rebalance")
+            self._start_version(rows, commits[-1], self.split_by(), keep_empty=True)
 
     def _start_version(
         self, rows: DataFrame, commit: Commit, split_by: Sequence[str], keep_empty: bool
@@ -182,6 +190,16 @@ class Table:
         return written
 
 
+def _commits_in(version: Location) -> list[Commit]:
+    ids = (name.partition("=")[2].partition(".") for name in version.children() if "=" in name)
+    return [Commit(int(number), label) for number, _, label in ids]
+
+
+def _description_in(version: Location) -> tuple[StructType, list[str]]:
+    described = json.loads((version / _DESCRIPTION_FILE).read_text())
+    return StructType.fromJson(described["schema"]), described["split_by"]
+
+
 def _folder_name(commit: Commit) -> str:
     if not _LABEL.fullmatch(commit.label):
         raise ValueError(f"{commit.label!r} is not a label: use letters, digits, '-' and '_'.")

@@ -47,6 +47,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables["event_feed"] = [_delivery(rng) for _ in range(400)]
     tables["page_requests"] = [_page_request(rng) for _ in range(120)]
     tables["report_requests"] = [_report_request(rng) for _ in range(40)]
+    tables["event_feed"] += [_rarer_delivery(rng) for _ in range(160)]
     return tables
 
 
@@ -120,6 +121,27 @@ def _delivery(rng) -> dict:
         * 3
         + [("Tipped", {"amount": rng.choice(_BIDS), "terms": {"days": [1, 2]}, "a.b": 0.5})]
     )
+    return _delivered(rng, name, fields)
+
+
+def _rarer_delivery(rng) -> dict:
+    deposit = {"account": rng.choice(_BIDDERS), "amount": rng.choice(_BIDS), "auto_renew": True}
+    stake = {
+        "provider": rng.choice(_PROVIDERS),
+        "share": rng.choice([0.25, 1, 1e-30]),
+        "epochs": rng.choices([1, 2**63 - 1, 2**63, "3", 4.0, None, [5]], k=rng.randrange(4)),
+        "terms": {"lock_days": rng.choice([7, 2**31, "7"]), "tier": rng.choice(["a", 1, None])},
+    }
+    other_spellings = [
+        (schemas.PROCESSED_EVENT.upper(), {**_processed(rng), "bid": 5}),
+        (schemas.DEPOSIT_EVENT.lower(), {**deposit, "memo": "other"}),
+        ("Fee-Paid", {**_processed(rng), "bid": rng.choice([0.5, 2**64 - 1, "7"])}),
+    ]
+    events = [(schemas.DEPOSIT_EVENT, deposit), (schemas.STAKE_EVENT, stake)] * 2 + other_spellings
+    return _delivered(rng, *rng.choice(events))
+
+
+def _delivered(rng, name: str, fields: dict) -> dict:
     if rng.random() < 0.2:
         fields[rng.choice([*fields, "extra"])] = rng.choice([None, "12", 1.5, True, 10**30, [], {}])
     if rng.random() < 0.1:

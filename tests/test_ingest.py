@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from pledgebook import schemas
-from pledgebook.ingest import application, enrichment, jobs
+from pledgebook.ingest import application, enrichment, events, jobs
 from pledgebook.ingest.application import run_application
 from pledgebook.ingest.events import EventLoader, LoadError, event_tables, table_name_of
 from pledgebook.ingest.feed import scan_events
@@ -46,8 +48,8 @@ def test_an_ill_typed_field_is_null_and_spares_the_others(spark):
     payloads = [{**good, name: value} for name, values in wrong.items() for value in values]
     deliveries = ({"event_name": schemas.OPENED_EVENT, "payload": p} for p in [good, *payloads])
     expected = [{**good, name: None} for name, values in wrong.items() for _ in values]
-    events = scan_events(feed(spark, *deliveries), schemas.OPENED_EVENT).orderBy("delivery_id")
-    assert [row.asDict() for row in events.select(*good).collect()] == [good, *expected]
+    typed = scan_events(feed(spark, *deliveries), schemas.OPENED_EVENT).orderBy("delivery_id")
+    assert [row.asDict() for row in typed.select(*good).collect()] == [good, *expected]
 
 
 def test_scanning_an_absent_event_type_gives_no_rows(spark):
@@ -100,8 +102,8 @@ def test_late_events_stay_out_until_they_are_backfilled(spark, store):
 def test_a_failing_type_leaves_nothing_stops_nobody_and_catches_up(spark, store):
     class FailingHalfway(EventLoader):
         def read_events(self, table, deliveries):
-            events = super().read_events(table, deliveries)
-            return events.where(F.assert_true(F.col("block_number") != 3, "disk gone").isNull())
+            typed = super().read_events(table, deliveries)
+            return typed.where(F.assert_true(F.col("block_number") != 3, "disk gone").isNull())
 
     deliveries = feed(
         spark, *({"block_number": n} for n in (1, 2, 3)), {"event_name": "Other", "block_number": 9}
@@ -175,7 +177,7 @@ def test_the_application_recovers_from_a_stop_and_takes_more_feed(spark, store,
         report = run_application(feed(spark, *deliveries), fetch, store)
         return [(day.preconf_count, day.total_bid) for day in report.collect()]
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -211,3 +213,60 @@ def test_overlapping_exports_are_imported_once_also_after_consolidation(spark, s
     consolidate(store.table(PROCESSED))
     assert [imported(1, 2), imported(1, 2, 3)] == [0, 1]
     assert blocks(store.table(PROCESSED)) == [1, 2, 3, 9]
+
+
+def test_a_very_wide_payload_and_many_junk_names_are_all_stored(spark, store):
+    wide = {f"field{n}": True for n in range(1_001)}
+    junk = [{"event_name": f"junk{n}", "payload": "{"} for n in range(1_001)]
+    deliveries = feed(spark, {}, {"event_name": "Wide", "payload": wide}, *junk)
+    EventLoader(store).load_from_offsets(deliveries)
+    counts = {table.name: table.read().count() for table in EventLoader(store).written_tables()}
+    assert counts == {PROCESSED: 1, "wide": 1, layout.QUARANTINE: 1_001}
+    assert json.loads(store.table("wide").read().select("raw_fields").first()[0]) == wide
+
+
+def test_names_that_differ_in_case_have_their_own_offsets_and_schemas(spark, store, tmp_path):
+    early = {"event_name": "Paid", "block_number": 9, "delivery_id": 1, "payload": {"a": 1}}
+    late = {"event_name": "paid", "block_number": 5, "delivery_id": 2, "payload": {"b": 1}}
+    late["polled_at"] = datetime(2025, 4, 1)
+    latest = {**late, "delivery_id": 3, "payload": {"a": 1}, "polled_at": datetime(2025, 4, 2)}
+    folder = input_folder(tmp_path / "data", event_feed=[early, late, latest])
+    stored = jobs.ingest_resume_after_stop(spark, folder).select("event_name", "run_number")
+    assert_same_rows(stored, [("Paid", 1), ("paid", 2), ("paid", 2)])
+    drift = [row[:3] for row in jobs.first_batch_schema_drift(spark, folder).collect()]
+    assert_same_rows(drift, [("Paid", "a", True), ("paid", "a", False), ("paid", "b", True)])
+
+    EventLoader(store).load_from_offsets(feed(spark, early))
+    outcomes = EventLoader(store).load_from_offsets(feed(spark, early, late))
+    assert outcomes == [events.Outcome("Paid", "ok", 0, 10), events.Outcome("paid", "ok", 1, 6)]
+    assert blocks(store.table("paid")) == [5, 9]
+
+
+def test_a_rerun_parses_only_new_deliveries_and_ignores_other_spellings(spark, store, monkeypatch):
+    first = commitment_deliveries("aa", ETH)
+    shouted = {**first[2], "event_name": "COMMITMENTPROCESSED"}
+    rows = [*first, *first, {"payload": "", "block_number": 1}, shouted]
+    rows = [{**row, "delivery_id": number} for number, row in enumerate(rows)]
+    fetch = enrichment.from_chain_table(frame(spark, "l1_transactions", {}))
+    parsed, stage = [], events.stage
+    monkeypatch.setattr(events, "stage", lambda rows: parsed.append(rows.count()) or stage(rows))
+    for offered in (rows[:-1], rows, rows):
+        assert run_application(feed(spark, *offered), fetch, store).first().preconf_count == 1
+    assert parsed == [7, 1, 0]
+    assert store.table(layout.REDELIVERIES).read().count() == 3
+
+
+def test_a_configuration_decides_the_tables_and_their_columns(spark, store):
+    fields = "sizes array<int>, terms struct<days: int, tier: string>, never_sent double"
+    listed = events.parse_event_config(json.dumps({"Staked": fields, "Unseen": "a int"}))
+    payload = {"sizes": [1, "2", 3.5, 4], "terms": {"days": "7", "tier": "a"}, "extra": 1}
+    names = ("Staked", "staked", "Other")
+    rows = [{"event_name": name, "payload": text} for name in names for text in (payload, "{")]
+    deliveries = feed(spark, *rows)
+    for _ in range(2):
+        EventLoader(store, listed).load_all(deliveries)
+    assert {t.name: t.read().count() for t in store.tables()} == {"staked": 1, "quarantine": 1}
+    row = store.table("staked").read().first()
+    assert row[:3] == ([1, None, None, 4], Row(days=None, tier="a"), None) and len(row) == 8
+    with pytest.raises(ValueError, match="Vague"):
+        events.parse_event_config('{"Vague": null}')

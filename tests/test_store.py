@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pledgebook import schemas
 from pledgebook.maintenance.compaction import consolidate
 from pledgebook.schemas import LONG, TEXT, columns
-from pledgebook.session import shared_folder
+from pledgebook.session import concurrently, materialize, release, scratch_scope, shared_folder
 from pledgebook.sources import jobs, keyed
 from pledgebook.sources.catalog import Database, mebibytes
 from pledgebook.sources.conform import from_chain_names, to_storable_types
 from pledgebook.sources.exports import read_json_lines, write_json_lines
-from pledgebook.sources.frames import collect_at_most, small_frame
+from pledgebook.sources.frames import small_frame
 from pledgebook.sources.keyed import KeyedTable
 from pledgebook.sources.store import Store, TableNotFoundError, commit_label, commit_number
 from tests.comparison import assert_same_rows, query
@@ -233,9 +233,24 @@ def test_json_export_is_standard_lossless_and_replaced_by_a_rerun(spark, tmp_pat
     assert_same_rows(read_json_lines(spark, tmp_path, schema), [(*row, 4) for row in rows])
 
 
-def test_unexpectedly_large_metadata_is_an_error_not_a_sample(spark):
-    with pytest.raises(ValueError, match="more than 3 things"):
-        collect_at_most(spark.range(4), 3, "things")
+def test_scratch_tables_go_when_released_or_when_their_scope_ends(spark):
+    def saved_file(frame):
+        return Path(frame.inputFiles()[0].removeprefix("file://"))
+
+    kept, released = materialize(spark.range(3)), materialize(spark.range(3))
+    with scratch_scope(spark):
+        scoped = concurrently(spark, materialize, [spark.range(3)])[0]
+        assert saved_file(scoped).exists()
+    release(released)
+    release(kept.select("id"))
+    assert [saved_file(f).exists() for f in (kept, released, scoped)] == [True, False, False]
+
+
+def test_sizes_count_only_the_current_rows_of_a_keyed_table(spark, store):
+    table = KeyedTable(store.table("pairs"), ["key"], PAIR)
+    for value in range(3):
+        table.upsert(pairs(spark, a=value))
+    assert database(store).sizes().first().row_count == 1
 
 
 def test_a_cluster_must_name_its_shared_folder():
