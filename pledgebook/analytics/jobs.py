@@ -9,6 +9,7 @@ from pledgebook.analytics import (
     bidders,
     bids,
     blocks,
+    collateral,
     inclusion,
     networks,
     providers,
@@ -92,6 +93,18 @@ def provider_peak_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.peak_exposure(*read_inputs(spark, data_dir, "opened", "processed"))
 
 
+def bidder_deposit_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, and by how much, each bidder's deposits fell short of its outstanding bids."""
+    inputs = read_inputs(spark, data_dir, "event_feed", "opened", "processed")
+    return collateral.deposit_cover(*inputs)
+
+
+def provider_stake_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's stake periods, with the commitments made and slashed under each."""
+    inputs = read_inputs(spark, data_dir, "event_feed", "opened", "processed")
+    return collateral.stake_periods(*inputs)
+
+
 def inclusion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider, the blocks that transactions landed in against those that were promised."""
     return inclusion.delays_by_provider(*read_inputs(spark, data_dir, "opened", "l1_transactions"))
