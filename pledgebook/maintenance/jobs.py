@@ -8,17 +8,30 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook import schemas
+from pledgebook.ingest.application import stored_inputs
+from pledgebook.ingest.enrichment import enrich, from_chain_table
+from pledgebook.ingest.events import EventLoader
+from pledgebook.ingest.migration import as_imported
+from pledgebook.ingest.offsets import next_block
 from pledgebook.maintenance.compaction import reconcile_copy, write_compact_copy
 from pledgebook.maintenance.merges import CanonicalTransactions, CommitmentStatus
-from pledgebook.maintenance.refresh import new_view_rows, restate_days
+from pledgebook.maintenance.refresh import new_view_rows, refresh_view, restate_days
+from pledgebook.maintenance.rewind import rewind
+from pledgebook.operators.selection import union_all
 from pledgebook.plans.commitments import view_rows
 from pledgebook.plans.reports import daily_totals, daily_totals_table
+from pledgebook.session import concurrently
 from pledgebook.sources import layout
-from pledgebook.sources.inputs import landed_before, read_commitment_tables, read_input
+from pledgebook.sources.inputs import (
+    landed_before,
+    logged_before,
+    read_commitment_tables,
+    read_input,
+)
 from pledgebook.sources.store import Store, commit_label
 
 
@@ -96,3 +109,35 @@ def restate_daily_report(
     )
     restated = report.read().drop("total_decayed_bid")
     return restated.join(previous, "day", "left").withColumn("action", action)
+
+
+def rewind_store_to_block(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 4, 10)
+) -> DataFrame:
+    """Fill a store, roll it back to the first block from ``cut`` on, and measure its tables."""
+    store = Store.for_job(spark, "rewind")
+    loader, inputs = EventLoader(store), stored_inputs(store)
+    logs = {name: read_input(spark, data_dir, name) for name in schemas.EVENT_OF_TABLE}
+    tables = {name: loader.table(event) for name, event in schemas.EVENT_OF_TABLE.items()}
+    tables |= {n: store.table(n) for n in (layout.L1_TRANSACTIONS, layout.COMMITMENTS_VIEW)}
+
+    def seed(name: str) -> None:
+        tables[name].replace(as_imported(logs[name], schemas.EVENT_OF_TABLE[name]))
+
+    def measured(*measures: Column) -> DataFrame:
+        blocks = schemas.columns(block_number=schemas.LONG)
+        return union_all(
+            table.read(if_missing=blocks).agg(F.lit(name).alias("table_name"), *measures)
+            for name, table in tables.items()
+        )
+
+    concurrently(spark, seed, logs)
+    chain = read_input(spark, data_dir, "l1_transactions")
+    enrich(logs["opened"], from_chain_table(chain), inputs.l1_transactions)
+    refresh_view(inputs, tables[layout.COMMITMENTS_VIEW])
+    before = measured(F.count("*").alias("rows_before"))
+    late = union_all(logs.values()).where(~logged_before(cut))
+    block = late.agg(F.min("block_number")).first()[0]
+    if block is not None:
+        rewind(store, block)
+    return before.join(measured(F.count("*").alias("rows_after"), next_block()), "table_name")
