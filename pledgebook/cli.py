@@ -17,23 +17,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pledgebook import schemas
 from pledgebook.ingest.application import run_application, stored_inputs
-from pledgebook.ingest.enrichment import Fetch, enrich, from_chain_table, from_service, unexpired
-from pledgebook.ingest.events import EventLoader, LoadError
+from pledgebook.ingest.enrichment import Fetch, enrich, from_service, unexpired
+from pledgebook.ingest.events import EventLoader, LoadError, parse_event_config
 from pledgebook.ingest.feed import scan_events
 from pledgebook.ingest.migration import IMPORTABLE_TABLES, import_history
 from pledgebook.maintenance.compaction import consolidate
+from pledgebook.maintenance.rewind import rewind
 from pledgebook.plans import pages, reports
 from pledgebook.plans.commitments import narrowed, view_rows
 from pledgebook.registry import all_jobs
 from pledgebook.session import build_session
+from pledgebook.sources import layout
 from pledgebook.sources.catalog import Database, preview
 from pledgebook.sources.exports import json_lines, write_json_lines
 from pledgebook.sources.files import Location
-from pledgebook.sources.inputs import CommitmentTables, read_commitment_tables, read_input
+from pledgebook.sources.inputs import CommitmentTables, read_commitment_tables
 from pledgebook.sources.store import Store, TableNotFoundError
-from pledgebook.streaming import alerts, commitments, feed, sessions
-from pledgebook.streaming.hot_keys import find_hot_keys
-from pledgebook.streaming.runner import Schedule, read_landing
+from pledgebook.streaming import alerts, application, commitments, feed, sessions, timely
+from pledgebook.streaming.hot_keys import run_watching_keys
+from pledgebook.streaming.runner import MAX_BATCH_BYTES, Schedule, read_landed, read_landing
 from pledgebook.streaming.state import standing_side
 
 logger = logging.getLogger(__name__)
@@ -46,19 +48,15 @@ _STREAMS: dict[str, tuple[Callable[..., StreamingQuery], Sequence[str]]] = {
     "unique-events": (feed.start_deduplication, ["event_feed"]),
     "lag": (feed.start_lag_monitor, ["event_feed"]),
     "l1": (commitments.start_l1_enrichment, ["opened", "l1_transactions"]),
+    "l1-service": (application.start_service_lookup, ["opened"]),
     "view": (commitments.start_commitments_view, CommitmentTables._fields),
+    "timely-view": (timely.start_timely_view, CommitmentTables._fields),
     "report": (commitments.start_daily_report, ["processed"]),
     "overdue": (alerts.start_overdue_alerts, ["opened", "processed"]),
     "slash-alerts": (alerts.start_slash_alerts, ["processed"]),
     "sessions": (sessions.start_bidder_sessions, ["opened"]),
 }
 
-_EVENT_OF_TABLE = {
-    "unopened": schemas.UNOPENED_EVENT,
-    "opened": schemas.OPENED_EVENT,
-    "processed": schemas.PROCESSED_EVENT,
-}
-
 _FOLDER_HELP = {
     "--data": "folder of input tables, each named <table>.parquet",
     "--store": "folder of the tables that pledgebook writes",
@@ -93,16 +91,16 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the feed into one table per event type."""
-    loader = EventLoader(Store(spark, args.store))
+    loader = EventLoader(Store(spark, args.store), _listed(spark, args))
     load = loader.load_unseen if args.backfill else loader.load_from_offsets
-    for outcome in load(read_input(spark, args.data, "event_feed")):
+    for outcome in load(read_landed(spark, args.data, "event_feed")):
         logger.info("%s: %d rows appended", outcome.event_name, outcome.appended_rows)
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch the L1 transactions that the stored commitments name."""
     inputs = stored_inputs(Store(spark, args.store))
-    opened = inputs.opened.read(if_missing=schemas.OPENED)
+    opened = inputs.history("opened")
     if args.expire_after is not None:
         opened = unexpired(opened, inputs.l1_transactions, args.expire_after)
     logger.info("%d rows appended", enrich(opened, _fetch(spark, args), inputs.l1_transactions))
@@ -110,40 +108,64 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load, enrich, and refresh the stored view and daily report."""
-    deliveries = read_input(spark, args.data, "event_feed")
-    return run_application(deliveries, _fetch(spark, args), Store(spark, args.store))
+    deliveries, store = read_landed(spark, args.data, "event_feed"), Store(spark, args.store)
+    return run_application(deliveries, _fetch(spark, args), store, _listed(spark, args))
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the store in batch, then keep its events, transactions, view and report current."""
+    _update(spark, args)
+    followed = ["event_feed"] if args.service else ["event_feed", "l1_transactions"]
+    application.start_application(
+        *(read_landing(spark, args.data, name) for name in followed),
+        fetch=_fetch(spark, args),
+        store=Store(spark, args.store),
+        schedule=Schedule(args.drain, args.poll_seconds, progress_dir=args.progress),
+        listed=_listed(spark, args),
+    ).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the files arriving in the data folder with a continuous job."""
 
-    def source(read: Callable[..., DataFrame], name: str) -> DataFrame:
-        if args.from_feed and name in _EVENT_OF_TABLE:
-            return scan_events(read(spark, args.data, "event_feed"), _EVENT_OF_TABLE[name])
-        return read(spark, args.data, name)
+    def source(name: str, read: Callable[..., DataFrame] = read_landed, **options) -> DataFrame:
+        if args.from_feed and name in schemas.EVENT_OF_TABLE:
+            deliveries = read(spark, args.data, "event_feed", **options)
+            return scan_events(deliveries, schemas.EVENT_OF_TABLE[name])
+        return read(spark, args.data, name, **options)
 
-    start_job, followed = _STREAMS[args.job]
-    hot = {}
-    if args.find_hot_keys:
-        hot = find_hot_keys({name: source(read_input, name) for name in followed})
-    hot.setdefault("opened.txn_hash", []).extend(args.hot_hash or ())
-    schedule = Schedule(args.drain, args.poll_seconds, args.state_partitions, args.horizon, hot)
+    def start(schedule: Schedule) -> StreamingQuery:
+        # Steps of equal bytes would let the timely view's inputs drift apart in time.
+        step = None if args.job == "timely-view" else MAX_BATCH_BYTES
+        streams = (source(name, read_landing, max_batch_bytes=step) for name in followed)
+        return start_job(*streams, store=Store(spark, args.store), schedule=schedule, **options)
 
+    start_job, followed = _STREAMS[args.job]
+    hot = {"opened.txn_hash": args.hot_hash or []}
+    timing = (args.drain, args.poll_seconds, args.state_partitions, args.horizon)
+    schedule = Schedule(*timing, hot_keys=hot, progress_dir=args.progress)
     options, standing = {}, {}
-    if args.job == "report":
-        tables = (source(read_input, name) for name in ("unopened", "opened", "l1_transactions"))
+    if args.job == "events":
+        options["listed"] = _listed(spark, args)
+    elif args.job == "l1-service":
+        options |= {"service": _service(args), "parallel_calls": args.parallel_calls}
+    elif args.job == "report":
+        tables = map(source, ("unopened", "opened", "l1_transactions"))
         standing["weights"] = commitments.verdict_weights(*tables)
     elif args.job == "slash-alerts":
-        standing["providers"] = alerts.commitment_providers(source(read_input, "unopened"))
+        standing["providers"] = alerts.commitment_providers(source("unopened"))
     with ExitStack() as stack:
         for name, rows in standing.items():
             options[name] = stack.enter_context(standing_side(rows, "commitment_index"))
-        start_job(
-            *(source(read_landing, name) for name in followed),
-            store=Store(spark, args.store),
-            schedule=schedule,
-            **options,
-        ).awaitTermination()
+        if args.job == "view":
+            run_watching_keys(start, lambda t: {n: source(n, since=t) for n in followed}, schedule)
+        else:
+            start(schedule).awaitTermination()
+
+
+def _rewind(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Roll the store back, removing the events from a block on and all that came of them."""
+    rewind(Store(spark, args.store), args.block)
 
 
 def _page(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -207,10 +229,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> Fetch:
     if args.service:
-        return from_service(pkgutil.resolve_name(args.service), parallel_calls=args.parallel_calls)
+        failures = Store(spark, args.store).table(layout.FAILED_LOOKUPS)
+        return from_service(_service(args), failures, parallel_calls=args.parallel_calls)
     if not args.data:
         raise ValueError("Name a --service, or a --data folder that holds l1_transactions.")
-    return from_chain_table(read_input(spark, args.data, "l1_transactions"))
+    return application.from_landed_chain(lambda: read_landed(spark, args.data, "l1_transactions"))
+
+
+def _service(args: argparse.Namespace) -> Callable:
+    if not args.service:
+        raise ValueError("Name the lookup function with --service.")
+    return pkgutil.resolve_name(args.service)
+
+
+def _listed(spark: SparkSession, args: argparse.Namespace) -> dict | None:
+    return parse_event_config(Location(spark, args.events).read_text()) if args.events else None
 
 
 def _view_inputs(spark: SparkSession, args: argparse.Namespace) -> CommitmentTables:
@@ -255,21 +288,22 @@ def _parser() -> argparse.ArgumentParser:
     enrichment.add_argument(
         "--expire-after", type=int, metavar="BLOCKS", help="stop asking for hashes this far overdue"
     )
-    for fetching in (enrichment, update):
+    live, stream = command(_live, "--data", "--store"), command(_stream, "--data", "--store")
+    for fetching in (enrichment, update, live, stream):
         fetching.add_argument(
             "--service", metavar="MODULE:FUNCTION", help="ask this for L1 rows, not the data folder"
         )
         fetching.add_argument("--parallel-calls", type=int, help="most calls to it at one time")
+    for loading in (load, update, live, stream):
+        loading.add_argument("--events", metavar="FILE", help="JSON of the event types to load")
+    for polling in (live, stream):
+        polling.add_argument("--drain", action="store_true", help="work off the backlog, then stop")
+        polling.add_argument("--poll-seconds", type=float, default=Schedule.poll_seconds)
+        polling.add_argument("--progress", help="folder of saved progress; by default in the store")
 
-    stream = command(_stream, "--data", "--store")
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--drain", action="store_true", help="work off the backlog, then stop")
     stream.add_argument("--from-feed", action="store_true", help="decode events from the raw feed")
-    stream.add_argument("--hot-hash", action="append", help="a txn_hash to salt in the joins")
-    stream.add_argument(
-        "--find-hot-keys", action="store_true", help="on a first start, salt the busiest keys"
-    )
-    stream.add_argument("--poll-seconds", type=float, default=Schedule.poll_seconds)
+    stream.add_argument("--hot-hash", action="append", help="a txn_hash that the view should salt")
     stream.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
     stream.add_argument(
         "--horizon",
@@ -303,6 +337,7 @@ def _parser() -> argparse.ArgumentParser:
         if run in (_schema, _preview):
             listing.add_argument("table")
     command(_consolidate, "--store").add_argument("table")
+    command(_rewind, "--store").add_argument("block", type=int, help="the first block to remove")
 
     job = command(_run, "--data")
     job.add_argument("job", choices=all_jobs(), metavar="JOB", help="one of: %(choices)s")

@@ -10,13 +10,13 @@ from pledgebook.functions.hexadecimal import address
 from pledgebook.functions.numbers import share
 from pledgebook.functions.times import HOUR_MS, utc_time
 from pledgebook.plans.logs import last_logs
+from pledgebook.plans.reports import sums
 from pledgebook.schemas import DOUBLE, LOG_IDENTITY, LONG, TEXT, UTC_TIME, columns
-from pledgebook.session import cached
+from pledgebook.session import cached, materialize
 from pledgebook.sources import layout
 from pledgebook.sources.keyed import DELETED, KeyedTable
 from pledgebook.sources.store import Store
-from pledgebook.streaming.hot_keys import settled_hot_keys, thin_copies
-from pledgebook.streaming.runner import Schedule, start, start_upserting
+from pledgebook.streaming.runner import Batch, Schedule, once, start
 from pledgebook.streaming.state import first_occurrences, timed
 
 VERDICT_DEADLINE_MS = HOUR_MS
@@ -55,12 +55,12 @@ def start_overdue_alerts(
         )
     )
 
-    def write(changes: DataFrame, label: str) -> None:
-        with cached(changes):
+    def write(batch: Batch) -> None:
+        with cached(batch.rows) as changes:
             clock = changes.agg(F.max("latest_time")).first()[0]
             if clock is not None:
                 changed = changes.dropna(subset=["commitment_index", "opened_time"])
-                _update_overdue(changed.drop("latest_time"), clock, store, label)
+                _update_overdue(changed.drop("latest_time"), clock, store, batch.label)
 
     return start(times, write, store, layout.OVERDUE_ALERTS, schedule, "update")
 
@@ -78,6 +78,18 @@ def commitment_providers(unopened: DataFrame) -> DataFrame:
     return last_logs(unopened, "committer").select("commitment_index", address("committer"))
 
 
+def verdicts_by_window(verdicts: DataFrame, providers: DataFrame) -> DataFrame:
+    """Verdicts and slashes per provider and hour. They are counted before they meet providers."""
+    hour = F.window(utc_time("block_time"), SPIKE_WINDOW, SPIKE_SLIDE)
+    return (
+        verdicts.groupBy("commitment_index", hour)
+        .agg(F.count("*").alias("verdicts"), F.count_if("is_slash").alias("slashes"))
+        .join(providers, "commitment_index")
+        .groupBy("committer", F.col("window.start").alias("window_start"))
+        .agg(*sums("verdicts", "slashes"))
+    )
+
+
 def start_slash_alerts(
     processed: DataFrame, *, providers: DataFrame, store: Store, schedule: Schedule
 ) -> StreamingQuery:
@@ -85,29 +97,39 @@ def start_slash_alerts(
 
     ``providers`` are the ``commitment_providers``, best passed as a ``standing_side``.
     """
-    hot = settled_hot_keys(store, layout.SLASH_ALERTS, schedule)["processed.block_number"]
-    processed = thin_copies(processed, LOG_IDENTITY, hot)
-    hour = F.window(utc_time("block_time"), SPIKE_WINDOW, SPIKE_SLIDE)
+    spikes = slash_spike_table(store)
+    windows = KeyedTable(store.table(layout.VERDICT_WINDOWS), spikes.keys, spikes.schema[:-1])
     is_spike = (F.col("slashes") >= SPIKE_MIN_SLASHES) & (F.col("slash_rate") >= SPIKE_MIN_RATE)
-    windows = (
-        first_occurrences(timed(processed, schedule.horizon), LOG_IDENTITY)
-        .join(providers, "commitment_index")
-        .groupBy("committer", hour)
-        .agg(F.count("*").alias("verdicts"), F.count_if("is_slash").alias("slashes"))
-        .select("committer", F.col("window.start").alias("window_start"), "verdicts", "slashes")
-        .withColumn("slash_rate", share("slashes", "verdicts"))
-        .withColumn(DELETED, ~is_spike)
+
+    def write(verdicts: DataFrame, label: str) -> None:
+        added = materialize(verdicts_by_window(materialize(verdicts, store.spark), providers))
+        both = added.unionByName(windows.lookup(added.select(windows.keys)))
+        counts = materialize(both.groupBy(windows.keys).agg(*sums("verdicts", "slashes")))
+        rated = counts.withColumn("slash_rate", share("slashes", "verdicts"))
+        spikes.upsert(rated.withColumn(DELETED, ~is_spike), label)
+        # The counts are written last, so their label says that the whole batch is done.
+        windows.upsert(counts, label)
+
+    logs = processed.select("commitment_index", "is_slash", "block_time", *LOG_IDENTITY)
+    return start(
+        first_occurrences(timed(logs, schedule.horizon), LOG_IDENTITY),
+        once(windows.table, write),
+        store,
+        layout.SLASH_ALERTS,
+        schedule,
+        "update",
+        rebuilds=[spikes.table, windows.table],
     )
-    return start_upserting(windows, slash_spike_table(store), schedule)
 
 
 def _update_overdue(changed: DataFrame, clock: int, store: Store, label: str) -> None:
-    alerts, awaiting = overdue_table(store), store.table(layout.AWAITING_VERDICT)
+    alerts = overdue_table(store)
+    awaiting = KeyedTable(store.table(layout.AWAITING_VERDICT), alerts.keys, changed.schema)
     # The waiting list is written last, so its label says that the whole batch is done.
-    if awaiting.has_commit(label):
+    if awaiting.table.has_commit(label):
         return
-    unchanged = awaiting.read(if_missing=changed.schema).join(changed, alerts.keys, "left_anti")
-    tracked = changed.unionByName(unchanged)
+    waited = materialize(awaiting.read())
+    tracked = changed.unionByName(waited.join(changed, alerts.keys, "left_anti"))
 
     deadline = F.col("opened_time") + VERDICT_DEADLINE_MS
     is_waiting = F.col("processed_time").isNull()
@@ -117,4 +139,6 @@ def _update_overdue(changed: DataFrame, clock: int, store: Store, label: str) ->
     )
     withdrawn = alerts.lookup(changed.where(~is_overdue).select(alerts.keys))
     alerts.upsert(raised, label, deletions=withdrawn)
-    awaiting.replace(tracked.where(is_waiting & ~is_overdue), label)
+    has_time = is_waiting & ~is_overdue
+    settled = waited.join(tracked.where(has_time), alerts.keys, "left_anti")
+    awaiting.upsert(changed.where(has_time), label, deletions=settled)

@@ -3,31 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pledgebook.functions.hexadecimal import HEX_PREFIX
 from pledgebook.functions.times import SECOND_MS
+from pledgebook.ingest.staging import append_unseen
+from pledgebook.operators.selection import union_all
 from pledgebook.plans.commitments import join_stages, view_columns, view_tallies
 from pledgebook.plans.logs import named_hashes
 from pledgebook.plans.reports import MEASURES, daily_totals_table, report_day, sums
 from pledgebook.schemas import L1_IDENTITY
+from pledgebook.session import materialize
 from pledgebook.sources import layout
 from pledgebook.sources.inputs import CommitmentTables
 from pledgebook.sources.store import Store
-from pledgebook.streaming.hot_keys import (
-    LANE,
-    LANES,
-    SALT,
-    salted,
-    settled_hot_keys,
-    thin_copies,
-    with_lane,
-)
-from pledgebook.streaming.runner import Schedule, start_appending, start_upserting
-from pledgebook.streaming.state import EVENT_TIME, first_occurrences, join_streams, timed
+from pledgebook.streaming.hot_keys import LANE, SALT, Generation
+from pledgebook.streaming.runner import Batch, Schedule, once, start
+from pledgebook.streaming.state import EVENT_TIME, join_streams, timed
 
 # Written in place of a transaction, so any number of commitments may come to share them.
 PLACEHOLDER_HASHES = ("", "0" * 64)
@@ -36,24 +32,35 @@ PLACEHOLDER_HASHES = ("", "0" * 64)
 def start_l1_enrichment(
     opened: DataFrame, chain: DataFrame, *, store: Store, schedule: Schedule
 ) -> StreamingQuery:
-    """Append each L1 row that a commitment names, once, whichever of the two arrives first.
+    """Append each named L1 row that the store lacks, whether it or its commitment comes first.
 
-    Both streams wait for each other in the join's state, so a batch costs what it brings rather
-    than a pass over the history, and new L1 blocks alone are enough to make progress.
+    The state has one entry per hash: whether it is named, and the block or few that hold it. So a
+    batch costs what it brings rather than a pass over the history, new L1 blocks alone are enough
+    to make progress, and a flood of one hash is reduced to a row per task before it is shuffled.
     """
     destination, horizon = store.table(layout.L1_TRANSACTIONS), schedule.horizon
-    hot = settled_hot_keys(store, destination.name, schedule)
-    chain = thin_copies(chain, L1_IDENTITY, hot["l1_transactions.tx_hash"])
-    named, chain = salted(
-        "tx_hash",
-        (named_hashes(with_lane(opened), "block_time", LANE), _often_named(hot)),
-        (chain.withColumn(LANE, F.lit(0)), []),
+    landed_at = (F.col("block_time") * SECOND_MS).alias("block_time")
+    sightings = chain.select("tx_hash", landed_at, F.struct("*").alias("sighting"))
+    mentions = union_all([named_hashes(opened, "block_time"), sightings]).dropna(subset="tx_hash")
+    keys = ["tx_hash"]
+    if horizon:
+        # Any two rows within the horizon share one of these overlapping windows.
+        seconds = horizon.total_seconds()
+        keys.append(F.window(EVENT_TIME, f"{2 * seconds} seconds", f"{seconds} seconds"))
+    found = (
+        timed(mentions, horizon)
+        .groupBy(*keys)
+        .agg(F.max(F.isnull("sighting")).alias("named"), F.collect_set("sighting").alias("rows"))
+        .where("named")
+        .select(F.inline("rows"))
     )
-    keys = ["tx_hash", SALT]
-    wanted = first_occurrences(timed(named, horizon).drop("block_time", LANE), keys)
-    matches = join_streams(timed(chain.drop(LANE), horizon, SECOND_MS), wanted, keys, horizon)
-    found = first_occurrences(matches.drop(SALT), L1_IDENTITY).drop(EVENT_TIME)
-    return start_appending(found, destination, schedule)
+
+    def write(batch: Batch) -> None:
+        rows = materialize(batch.rows, store.spark)
+        append_unseen(destination, rows, L1_IDENTITY, "block_number")
+
+    name = destination.name
+    return start(found, write, store, name, schedule, "update", appends_to=lambda: [destination])
 
 
 def start_commitments_view(
@@ -65,16 +72,20 @@ def start_commitments_view(
     store: Store,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Append each row of the view as soon as the last of its four parts has arrived."""
+    """Append each row of the view as soon as the last of its four parts has arrived.
+
+    When the schedule brings new hot keys, the state and the view are built anew around them.
+    """
     view, horizon = store.table(layout.COMMITMENTS_VIEW), schedule.horizon
-    hot = settled_hot_keys(store, view.name, schedule)
+    generation = Generation.covering(store, view.name, schedule)
+    hot, salted, with_lane = generation.hot, generation.salted, generation.with_lane
 
     def join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         if key == "tx_hash":
-            lane = (F.col(LANE) + F.col(f"unopened_{LANE}") + F.col(f"processed_{LANE}")) % LANES
+            lane = F.col(LANE) + F.col(f"unopened_{LANE}") + F.col(f"processed_{LANE}")
             left, right = salted(
                 key,
-                (left.withColumn(LANE, lane), _often_named(hot)),
+                (left.withColumn(LANE, lane % generation.lanes), _often_named(hot)),
                 (right.withColumnRenamed(f"l1_{LANE}", LANE), hot["l1_transactions.tx_hash"]),
             )
         else:
@@ -90,7 +101,15 @@ def start_commitments_view(
     )
     logs = (timed(stream, horizon) for stream in stages)
     streams = CommitmentTables(*logs, timed(with_lane(l1_transactions), horizon, SECOND_MS))
-    return start_appending(join_stages(streams, join=join).select(*view_columns()), view, schedule)
+    return start(
+        join_stages(streams, join=join).select(*view_columns()),
+        once(view, view.append),
+        store,
+        view.name,
+        replace(schedule, progress_dir=generation.folder.path),
+        rebuilds=[view],
+        appends_to=lambda: [view],
+    )
 
 
 def verdict_weights(
@@ -102,6 +121,19 @@ def verdict_weights(
     return tallies.groupBy("commitment_index", report_day()).agg(*sums(*MEASURES))
 
 
+def added_totals(verdicts: DataFrame, weights: DataFrame) -> DataFrame:
+    """What some verdicts add to each day. They are counted before they meet the ``weights``."""
+    counts = verdicts.groupBy("commitment_index").agg(
+        F.count("*").alias("verdicts"), F.count_if("is_slash").alias("slashes")
+    )
+    times = dict.fromkeys(MEASURES, "verdicts") | {"slash_count": "slashes"}
+    return (
+        counts.join(weights, "commitment_index")
+        .groupBy("day")
+        .agg(*(F.sum(F.col(name) * F.col(count)).alias(name) for name, count in times.items()))
+    )
+
+
 def start_daily_report(
     processed: DataFrame, *, weights: DataFrame, store: Store, schedule: Schedule
 ) -> StreamingQuery:
@@ -109,14 +141,16 @@ def start_daily_report(
 
     ``weights`` are the ``verdict_weights``, best passed as a ``standing_side``.
     """
-    slashes = F.when(F.col("is_slash"), F.col("slash_count")).otherwise(0)
-    totals = (
-        processed.join(weights, "commitment_index")
-        .withColumn("slash_count", slashes)
-        .groupBy("day")
-        .agg(*sums(*MEASURES))
-    )
-    return start_upserting(totals, daily_totals_table(store), schedule)
+    totals = daily_totals_table(store)
+
+    def add(stored: Column, added: Column) -> Column:
+        return F.struct(*((stored[name] + added[name]).alias(name) for name in MEASURES))
+
+    def write(batch: Batch) -> None:
+        totals.merge(materialize(added_totals(batch.rows, weights)), add, batch.label)
+
+    verdicts = processed.select("commitment_index", "is_slash")
+    return start(verdicts, write, store, layout.DAILY_TOTALS, schedule, rebuilds=[totals.table])
 
 
 def _often_named(hot: Mapping[str, list]) -> list[str]:

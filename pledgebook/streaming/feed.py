@@ -2,39 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pledgebook.functions.numbers import floor_div
 from pledgebook.functions.payloads import is_json_object
 from pledgebook.functions.times import HOUR_MS, MINUTE_MS, exact_millis, utc_time
 from pledgebook.ingest.events import EventLoader
-from pledgebook.ingest.feed import readable
-from pledgebook.schemas import LOG_IDENTITY, LONG, TEXT, UTC_TIME, columns
+from pledgebook.ingest.feed import EVENT_IDENTITY, readable
+from pledgebook.ingest.staging import append_unseen
+from pledgebook.schemas import LONG, TEXT, UTC_TIME, columns
+from pledgebook.session import materialize
 from pledgebook.sources import layout
 from pledgebook.sources.keyed import KeyedTable
 from pledgebook.sources.store import Store
-from pledgebook.streaming.hot_keys import settled_hot_keys, thin_copies
-from pledgebook.streaming.runner import Schedule, start, start_appending, start_upserting
-from pledgebook.streaming.state import EVENT_TIME, first_occurrences, timed
+from pledgebook.streaming.runner import Batch, Schedule, once, start
 
 # Two polls of the indexer.
 LATE_AFTER_MS = MINUTE_MS
 
 
-def start_event_ingest(feed: DataFrame, *, store: Store, schedule: Schedule) -> StreamingQuery:
-    """Append every delivery, exactly once, to its event type's table or to the quarantine."""
-    return start(feed, EventLoader(store).load_all, store, "event_ingest", schedule)
+def start_event_ingest(
+    feed: DataFrame,
+    *,
+    store: Store,
+    schedule: Schedule,
+    listed: Mapping[str, StructType] | None = None,
+) -> StreamingQuery:
+    """Append every delivery that the store lacks to its event type's table or to the quarantine.
+
+    ``listed`` restricts the load to some event types and fields.
+    """
+    loader = EventLoader(store, listed)
+
+    def write(batch: Batch) -> None:
+        loader.load_all(batch.rows)
+
+    return start(feed, write, store, "event_ingest", schedule, appends_to=loader.written_tables)
 
 
 def start_deduplication(feed: DataFrame, *, store: Store, schedule: Schedule) -> StreamingQuery:
-    """Append one readable delivery of each event to ``unique_events``, when it is first seen."""
-    hot = settled_hot_keys(store, layout.UNIQUE_EVENTS, schedule)["event_feed.block_number"]
-    identity = [*LOG_IDENTITY, "event_name"]
-    deliveries = timed(thin_copies(readable(feed), identity, hot), schedule.horizon)
-    first_seen = first_occurrences(deliveries, identity).drop(EVENT_TIME)
-    return start_appending(first_seen, store.table(layout.UNIQUE_EVENTS), schedule)
+    """Append one readable delivery of each event to ``unique_events``, when it is first seen.
+
+    That table is the only memory, and is read just within the blocks of each batch.
+    """
+    events = store.table(layout.UNIQUE_EVENTS)
+
+    def write(batch: Batch) -> None:
+        append_unseen(events, materialize(batch.rows, store.spark), EVENT_IDENTITY, "delivery_id")
+
+    return start(readable(feed), write, store, events.name, schedule, appends_to=lambda: [events])
 
 
 def lag_table(store: Store) -> KeyedTable:
@@ -63,4 +84,5 @@ def start_lag_monitor(feed: DataFrame, *, store: Store, schedule: Schedule) -> S
         F.max(lag).alias("max_lag_ms"),
         F.max("block_number").alias("highest_block"),
     )
-    return start_upserting(hours, lag_table(store), schedule)
+    lags = lag_table(store)
+    return start(hours, once(lags.table, lags.upsert), store, layout.INGEST_LAG, schedule, "update")

@@ -1,101 +1,137 @@
-"""Keys with very many rows, which Spark cannot split by itself in a stateful step.
+"""Keys with very many rows, which Spark cannot split by itself in a join of streams.
 
-Every row travels in one of a few *lanes*, chosen by its place in its file so that even exact
-copies are spread. Only hot keys are split by lane; doing so for all keys would multiply the state.
+Every other stateful step reduces a batch by key before it is shuffled, and needs none of this.
+
+Every row travels in a *lane*, chosen by its place in its file so that even exact copies are spread.
+Only hot keys are split by lane; doing so for all keys would multiply the state. They shape the
+state, so when another key turns hot the job begins a new *generation*, from the landed files.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pledgebook.operators.selection import hot_values
 from pledgebook.session import concurrently
+from pledgebook.sources.files import Location
 from pledgebook.sources.store import Store
 from pledgebook.streaming.runner import Schedule, progress_folder
 
 LANE, SALT = "_lane", "_salt"
-LANES = 32
+MIN_LANES = 32
+# A task joins this many rows of one key in less time than a new generation would take.
+MIN_HOT_ROWS = 50_000
+LOOK_EVERY_SECONDS = 600
 
-# The columns by which some streaming job partitions its state.
+# The columns by which the view's joins partition their state.
 STATE_KEYS = (
     "unopened.commitment_index",
     "opened.commitment_index",
     "opened.txn_hash",
-    "opened.block_number",
     "processed.commitment_index",
-    "processed.block_number",
     "l1_transactions.tx_hash",
-    "event_feed.block_number",
 )
 
 
-def find_hot_keys(tables: Mapping[str, DataFrame], min_rows: int = 1_000) -> dict[str, list]:
-    """For the ``STATE_KEYS`` of ``tables``, the values with a hundredth of the rows or more."""
+@dataclass(frozen=True)
+class Generation:
+    """One layout of a join's state: where it is saved, its number of lanes and its hot keys."""
+
+    folder: Location
+    lanes: int
+    hot: Mapping[str, list]
+
+    @classmethod
+    def covering(cls, store: Store, job: str, schedule: Schedule) -> Generation:
+        """The job's current generation, or a new one if the schedule has hot keys that it lacks."""
+        progress = progress_folder(store, job, schedule)
+        file = progress.current_version() / "layout.json"
+        saved = json.loads(file.read_text()) if file.exists() else {"hot": {}}
+        hot = {
+            key: sorted({*saved["hot"].get(key, ()), *schedule.hot_keys.get(key, ())})
+            for key in STATE_KEYS
+        }
+        if hot != saved["hot"]:
+            saved = {"hot": hot, "lanes": max(MIN_LANES, schedule.partitions(store.spark))}
+            with progress.next_version() as draft:
+                (draft / "layout.json").write_text(json.dumps(saved))
+        return cls(progress.current_version(), saved["lanes"], hot)
+
+    def with_lane(self, stream: DataFrame) -> DataFrame:
+        """``stream`` with each row's ``LANE``, which is the same again when a batch is replayed."""
+        try:
+            file = stream.metadataColumn("_metadata")
+            place = F.hash(file["file_name"], file["row_index"])
+            return stream.withColumn(LANE, F.pmod(place, F.lit(self.lanes)))
+        except AnalysisException:
+            # Only Parquet numbers its rows. From other sources, exact copies share a lane.
+            return stream.withColumn(LANE, F.pmod(F.hash(*stream.columns), F.lit(self.lanes)))
+
+    def salted(self, key: str, *sides: tuple[DataFrame, Sequence]) -> list[DataFrame]:
+        """Prepare streams for being joined on ``key`` and ``SALT``.
+
+        Each side is a stream ``with_lane`` and its hot keys. The first side in which a key is hot
+        is spread by lane, and the others send their rows of that key to every lane.
+        """
+        spread = F.coalesce(*(F.when(F.col(key).isin(hot), n) for n, (_, hot) in enumerate(sides)))
+        every = F.sequence(F.lit(0), F.when(spread.isNull(), 0).otherwise(self.lanes - 1))
+        return [
+            stream.withColumn(SALT, F.explode(F.when(spread == n, F.array(LANE)).otherwise(every)))
+            for n, (stream, _) in enumerate(sides)
+        ]
+
+
+def find_hot_keys(
+    tables: Mapping[str, DataFrame],
+    partitions: int,
+    arrived: Mapping[str, DataFrame] | None = None,
+) -> dict[str, list]:
+    """For the ``STATE_KEYS``, the values with 1% of the rows, or more than a partition should get.
+
+    ``tables`` are the view's inputs so far. Only their part that has newly ``arrived`` is counted.
+    """
+    if partitions == 1:
+        return {}
+    one_in = min(max(partitions, 100), 50_000)
 
     def hot_in(key: str) -> list:
         name, column = key.split(".")
-        return hot_values(tables[name], column, min_rows=min_rows)
+        return hot_values((arrived or tables)[name], column, one_in, MIN_HOT_ROWS)
 
-    keys = [key for key in STATE_KEYS if key.split(".")[0] in tables]
-    spark = next(iter(tables.values())).sparkSession
-    hot = dict(zip(keys, concurrently(spark, hot_in, keys)))
+    hot = dict(zip(STATE_KEYS, concurrently(tables["opened"].sparkSession, hot_in, STATE_KEYS)))
 
     # Once the stages are joined, all rows of a hot commitment name its transaction.
-    commitments = [value for key in keys if key.endswith("commitment_index") for value in hot[key]]
-    if commitments and "opened" in tables:
+    commitments = [value for key in hot if key.endswith("commitment_index") for value in hot[key]]
+    if commitments:
         their_logs = tables["opened"].where(F.col("commitment_index").isin(commitments))
         named = their_logs.select("commitment_index", "txn_hash").distinct()
-        hot["opened.txn_hash"] += hot_values(named, "txn_hash")
+        hot["opened.txn_hash"] += hot_values(named, "txn_hash", one_in)
     return hot
 
 
-def settled_hot_keys(store: Store, job: str, schedule: Schedule) -> Mapping[str, list]:
-    """The hot keys that ``job`` was first started with, since they shape its saved state."""
-    choice = progress_folder(store, job) / "hot_keys.json"
-    if not choice.exists():
-        with store.root.draft() as draft:
-            (draft / "choice").write_text(json.dumps(dict(schedule.hot_keys)))
-            (draft / "choice").move_to(choice)
-    return defaultdict(list, json.loads(choice.read_text()))
-
-
-def with_lane(stream: DataFrame) -> DataFrame:
-    """``stream`` with each row's ``LANE``, which is the same again when a batch is replayed."""
-    try:
-        place = stream.metadataColumn("_metadata")["row_index"]
-        return stream.withColumn(LANE, F.pmod(F.hash(place), F.lit(LANES)))
-    except AnalysisException:
-        # Only Parquet numbers its rows. From other sources, exact copies share a lane.
-        return stream.withColumn(LANE, F.pmod(F.hash(*stream.columns), F.lit(LANES)))
-
-
-def thin_copies(stream: DataFrame, identity: Sequence[str], hot: Sequence) -> DataFrame:
-    """Leave one copy per lane of the rows whose first ``identity`` column is ``hot``.
-
-    A later step that removes all copies then gets a handful in one task, instead of a flood.
-    """
-    if not hot:
-        return stream
-    is_hot = F.col(identity[0]).isin(hot).eqNullSafe(True)
-    few = with_lane(stream).where(is_hot).dropDuplicates([*identity, LANE])
-    return stream.where(~is_hot).unionByName(few.select(stream.columns))
-
-
-def salted(key: str, *sides: tuple[DataFrame, Sequence]) -> list[DataFrame]:
-    """Prepare streams for being joined on ``key`` and ``SALT``.
-
-    Each side is a stream ``with_lane`` and its hot keys. The first side in which a key is hot is
-    spread by lane, and the others send their rows of that key to every lane.
-    """
-    spread = F.coalesce(*(F.when(F.col(key).isin(hot), n) for n, (_, hot) in enumerate(sides)))
-    every_lane = F.sequence(F.lit(0), F.when(spread.isNull(), 0).otherwise(LANES - 1))
-    return [
-        stream.withColumn(SALT, F.explode(F.when(spread == n, F.array(LANE)).otherwise(every_lane)))
-        for n, (stream, _) in enumerate(sides)
-    ]
+def run_watching_keys(
+    start_job: Callable[[Schedule], StreamingQuery],
+    landed_since: Callable[[datetime | None], Mapping[str, DataFrame]],
+    schedule: Schedule,
+) -> None:
+    """Run a job until it ends, starting it again whenever newly landed files hold a new hot key."""
+    running, looked_at, known = None, None, set()
+    while running is None or not running.awaitTermination(LOOK_EVERY_SECONDS):
+        looked_at, arrived = datetime.now(UTC), landed_since(looked_at)
+        partitions = schedule.partitions(arrived["opened"].sparkSession)
+        hot = find_hot_keys(landed_since(None), partitions, arrived)
+        found = {(key, value) for key, values in hot.items() for value in values}
+        if running is None or not found <= known:
+            if running:
+                running.stop()
+            known |= found
+            hot = {key: [*schedule.hot_keys.get(key, ()), *hot.get(key, ())] for key in STATE_KEYS}
+            running = start_job(replace(schedule, hot_keys=hot))

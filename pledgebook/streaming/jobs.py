@@ -6,7 +6,9 @@ the table that results.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,32 +16,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pledgebook import schemas
+from pledgebook.functions.times import utc_time
+from pledgebook.ingest.application import run_application
 from pledgebook.ingest.events import stored_events
+from pledgebook.ingest.provenance import newest_commits, rows_by_run
+from pledgebook.operators.selection import union_all
 from pledgebook.plans.reports import daily_totals_table, present_days
 from pledgebook.schemas import FLAG, LONG, TEXT, WEI, columns
 from pledgebook.sources import layout
 from pledgebook.sources.frames import by_name
-from pledgebook.sources.inputs import read_input, read_inputs
+from pledgebook.sources.inputs import read_commitment_tables, read_input, read_inputs
 from pledgebook.sources.store import Store
-from pledgebook.streaming import alerts, commitments, feed, sessions
-from pledgebook.streaming.replay import replay
+from pledgebook.streaming import alerts, application, commitments, feed, sessions, timely
+from pledgebook.streaming.hot_keys import find_hot_keys
+from pledgebook.streaming.replay import WAVES, by_time, landing_in_waves, replay
 from pledgebook.streaming.state import standing_side
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into one table per event type, and show where each delivery went."""
     store = _replayed(spark, data_dir, feed.start_event_ingest, "event_feed")
-    shape = columns(
-        delivery_id=LONG, block_number=LONG, commitment_index=TEXT, bid=WEI, is_slash=FLAG
-    )
+    shown = {"block_number": LONG, "commitment_index": TEXT, "bid": WEI, "is_slash": FLAG}
+    shape = columns(delivery_id=LONG, event_name=TEXT, **shown)
     quarantined = by_name(store.table(layout.QUARANTINE).read(if_missing=shape), shape)
     return (
-        stored_events(store, shape)
-        .unionByName(quarantined.withColumn("table_name", F.lit(layout.QUARANTINE)))
-        .select("delivery_id", F.col("table_name").alias("destination"), *shape.names[1:])
+        stored_events(store, shape, search_raw=True)
+        .drop("table_name")
+        .unionByName(quarantined.withColumn("event_name", F.lit(layout.QUARANTINE)))
+        .select("delivery_id", F.lower("event_name").alias("destination"), *shown)
     )
 
 
+def backfill_then_stream(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = (datetime(2025, 3, 25), datetime(2025, 4, 5)),
+) -> DataFrame:
+    """Backfill a store, keep it live through a loss of progress, and show what each run added."""
+    tables = {name: read_input(spark, data_dir, name) for name in ("event_feed", "l1_transactions")}
+    store, runs = Store.for_job(spark, "application"), []
+    with landing_in_waves(tables, store, by_time(cuts)) as landing:
+        fetch = application.from_landed_chain(partial(landing.landed, "l1_transactions"))
+        start_job = partial(application.start_application, fetch=fetch, store=store)
+        for wave in range(len(cuts) + 1):
+            landing.release(wave)
+            if wave:
+                progress = (store.root / f"_progress-{wave}").path
+                schedule = replace(landing.schedule, progress_dir=progress, max_commits=None)
+                # In a single batch, so that the earliest delivery of an event is the one stored.
+                start_job(*landing.streams(None), schedule=schedule).awaitTermination()
+            else:
+                run_application(landing.landed("event_feed"), fetch, store)
+            runs.append(newest_commits(store))
+    return rows_by_run(store, runs)
+
+
 def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each event of the feed on once, however often and however late it is delivered."""
     store = _replayed(spark, data_dir, feed.start_deduplication, "event_feed")
@@ -63,19 +94,45 @@ def stream_l1_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_commitments_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each view row as soon as its three events and its L1 transaction have arrived."""
-    inputs = ("unopened", "opened", "processed", "l1_transactions")
-    store = _replayed(spark, data_dir, commitments.start_commitments_view, *inputs)
-    view = store.table(layout.COMMITMENTS_VIEW).read(if_missing=schemas.COMMITMENTS_VIEW)
-    return view.select(
-        F.col("commitmentIndex").alias("commitment_index"),
-        "committer",
-        "bidder",
-        F.col("isSlash").alias("is_slash"),
-        F.col("inc_block_number").alias("target_block"),
-        "block_number_l1",
-        F.col("date").alias("opened_at"),
-        "bid",
-    )
+    tables = read_commitment_tables(spark, data_dir)._asdict()
+    store = Store.for_job(spark, "stream")
+    with landing_in_waves(tables, store) as landing:
+        for wave in range(WAVES):
+            landing.release(wave)
+            landed = {name: landing.landed(name) for name in tables}
+            hot_keys = find_hot_keys(landed, landing.schedule.state_partitions)
+            schedule = replace(landing.schedule, hot_keys=hot_keys)
+            commitments.start_commitments_view(
+                *landing.streams(), store=store, schedule=schedule
+            ).awaitTermination()
+    return _view_digest(store, layout.COMMITMENTS_VIEW)
+
+
+def stream_commitments_view_bounded(
+    spark: SparkSession,
+    data_dir: str,
+    horizon: timedelta = timely.DEFAULT_HORIZON,
+    cuts: Sequence[datetime] = (datetime(2025, 3, 15), datetime(2025, 4, 1)),
+) -> DataFrame:
+    """Stream the view within a horizon, and account for each opened row that is not in it."""
+    tables = read_commitment_tables(spark, data_dir)._asdict()
+    store = Store.for_job(spark, "stream")
+    with landing_in_waves(tables, store, by_time(cuts)) as landing:
+        schedule = replace(landing.schedule, horizon=horizon)
+        for wave in range(len(cuts) + 1):
+            landing.release(wave)
+            # A wave is a single batch, so that the four inputs advance together.
+            streams = landing.streams(None)
+            timely.start_timely_view(*streams, store=store, schedule=schedule).awaitTermination()
+
+    shown = ["commitment_index", "bidder", "target_block", "bid"]
+    shown.append(utc_time("block_time").alias("opened_at"))
+    statuses = {
+        "emitted": _view_digest(store, layout.TIMELY_VIEW),
+        "given_up": store.table(layout.GIVEN_UP).read(if_missing=schemas.OPENED).select(*shown),
+        "pending": timely.still_pending(store, horizon).select(*shown),
+    }
+    return union_all(rows.withColumn("status", F.lit(key)) for key, rows in statuses.items())
 
 
 def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +165,20 @@ def stream_bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_table(store).read()
 
 
+def _view_digest(store: Store, name: str) -> DataFrame:
+    view = store.table(name).read(if_missing=schemas.COMMITMENTS_VIEW)
+    return view.select(
+        F.col("commitmentIndex").alias("commitment_index"),
+        "committer",
+        "bidder",
+        F.col("isSlash").alias("is_slash"),
+        F.col("inc_block_number").alias("target_block"),
+        "block_number_l1",
+        F.col("date").alias("opened_at"),
+        "bid",
+    )
+
+
 def _replayed(
     spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], *names: str
 ) -> Store:

@@ -2,55 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pledgebook.session import concurrently
 from pledgebook.sources.files import Location
+from pledgebook.sources.inputs import landed_before, logged_before, polled_before
 from pledgebook.sources.store import Store
-from pledgebook.streaming.hot_keys import find_hot_keys
-from pledgebook.streaming.runner import Schedule, read_landing
+from pledgebook.streaming.runner import MAX_BATCH_BYTES, Schedule, read_landed, read_landing
 
 ROWS_PER_STATE_PARTITION = 50_000
+WAVES = 3
 
+_CLOCKS = {"event_feed": polled_before, "l1_transactions": landed_before}
 
-def replay(
+
+@dataclass(frozen=True)
+class Landing:
+    """A landing folder, and the files that are held back from it until their wave is released."""
+
+    folder: Location
+    waiting: Location
+    names: tuple[str, ...]
+    schedule: Schedule
+
+    def release(self, wave: int) -> None:
+        """Let the files of one wave land."""
+        for name in self.names:
+            files, target = self.waiting / name / f"wave={wave}", self.folder / f"{name}.parquet"
+            target.make_folder()
+            if files.exists():
+                files.move_to(target / f"wave-{wave}")
+
+    def streams(self, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> list[DataFrame]:
+        """Each table as a stream of its landing files."""
+        spark, path = self.folder.spark, self.folder.path
+        return [read_landing(spark, path, name, max_batch_bytes) for name in self.names]
+
+    def landed(self, name: str) -> DataFrame:
+        """The rows of one table that have landed so far."""
+        return read_landed(self.folder.spark, self.folder.path, name)
+
+
+def by_hash(name: str, rows: DataFrame) -> Column:
+    """Deals rows to the ``WAVES`` so that each brings late and out-of-order rows."""
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(WAVES))
+
+
+def by_time(cuts: Sequence[datetime]) -> Callable[[str, DataFrame], Column]:
+    """Deals rows by the time of their block or poll, with a new wave from each of ``cuts`` on."""
+
+    def wave_of(name: str, rows: DataFrame) -> Column:
+        is_before = _CLOCKS.get(name, logged_before)
+        return sum((F.when(is_before(cut), 0).otherwise(1) for cut in cuts), F.lit(0))
+
+    return wave_of
+
+
+@contextmanager
+def landing_in_waves(
     tables: Mapping[str, DataFrame],
-    start_job: Callable[..., StreamingQuery],
     store: Store,
-    waves: int = 3,
+    wave_of: Callable[[str, DataFrame], Column] = by_hash,
+) -> Iterator[Landing]:
+    """Copies of ``tables``, split into waves, for the length of a ``with`` block."""
+    with store.root.draft() as copies:
+
+        def deal(name: str) -> int:
+            observation = Observation()
+            dealt = tables[name].withColumn("wave", wave_of(name, tables[name]))
+            counted = dealt.observe(observation, F.count("*").alias("rows"))
+            counted.write.partitionBy("wave").parquet((copies / "waiting" / name).path)
+            return observation.get["rows"]
+
+        rows = sum(concurrently(store.spark, deal, tables))
+        partitions = min(rows // ROWS_PER_STATE_PARTITION + 1, Schedule().partitions(store.spark))
+        schedule = Schedule(drain=True, state_partitions=partitions)
+        yield Landing(copies / "landing", copies / "waiting", tuple(tables), schedule)
+
+
+def replay(
+    tables: Mapping[str, DataFrame], start_job: Callable[..., StreamingQuery], store: Store
 ) -> None:
-    """Feed ``tables`` to ``start_job(*streams, store, schedule)`` in several waves of files.
+    """Feed ``tables`` to ``start_job(*streams, store, schedule)`` in waves dealt ``by_hash``.
 
-    After each wave the job stops, and it starts again from nothing but its saved progress. Rows
-    are dealt to the waves by their hash, so every wave brings late and out-of-order rows.
+    After each wave the job stops, and it starts again from nothing but its saved progress.
     """
-    spark = store.spark
-    with store.root.draft() as copies:
-        waiting, landing = copies / "waiting", copies / "landing"
-        rows = concurrently(spark, lambda name: _deal(tables[name], waiting / name, waves), tables)
-        most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(sum(rows) // ROWS_PER_STATE_PARTITION + 1, most_partitions)
-        schedule = Schedule(drain=True, state_partitions=partitions, hot_keys=find_hot_keys(tables))
-        for wave in range(waves):
-            for name in tables:
-                _release(waiting / name / f"wave={wave}", landing / f"{name}.parquet", wave)
-            streams = (read_landing(spark, landing.path, name) for name in tables)
-            start_job(*streams, store=store, schedule=schedule).awaitTermination()
-
-
-def _deal(rows: DataFrame, folder: Location, waves: int) -> int:
-    observation = Observation()
-    dealt = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
-    counted = dealt.observe(observation, F.count("*").alias("rows"))
-    counted.write.partitionBy("wave").parquet(folder.path)
-    return observation.get["rows"]
-
-
-def _release(files: Location, landing: Location, wave: int) -> None:
-    landing.make_folder()
-    if files.exists():
-        files.move_to(landing / f"wave-{wave}")
+    with landing_in_waves(tables, store) as landing:
+        for wave in range(WAVES):
+            landing.release(wave)
+            start_job(*landing.streams(), store=store, schedule=landing.schedule).awaitTermination()

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook.maintenance.compaction import fold_small_commits
+from pledgebook.operators.selection import union_all
 from pledgebook.schemas import INPUT_TABLES
-from pledgebook.session import session_settings
+from pledgebook.session import scratch_scope, session_settings
 from pledgebook.sources.files import Location
-from pledgebook.sources.keyed import KeyedTable
 from pledgebook.sources.store import Store, Table
 
-# Takes one micro-batch, and the commit label under which a replay of it is recognised.
-BatchWriter = Callable[[DataFrame, str], object]
-
-# A backlog is worked off in steps of this size, which also bounds what one key can send to a task.
+# A backlog is worked off in steps of this size.
 MAX_BATCH_BYTES = 8 * 1024**3
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -31,6 +32,14 @@ _ROCKSDB = {
 }
 
 
+class Batch(NamedTuple):
+    """A micro-batch, its number, and the commit label under which a replay of it is recognised."""
+
+    rows: DataFrame
+    number: int
+    label: str
+
+
 @dataclass(frozen=True)
 class Schedule:
     """When a streaming job runs, and how it keeps its state.
@@ -38,9 +47,10 @@ class Schedule:
     By default it polls forever; with ``drain`` it works off what has landed and stops.
     ``state_partitions`` is fixed by the job's first start and defaults to the session's shuffle
     partitions. So is ``horizon``, without which no row is ever too late or forgotten. With one,
-    joins and deduplication keep only that much chain time in their state, and give up on rows that
-    come later or lie further apart. ``hot_keys``, fixed likewise, are the values that very many
-    rows share, by ``<table>.<column>``; ``find_hot_keys`` reads them off the rows so far.
+    the state keeps only that much chain time, and rows that come later or lie further apart are
+    given up on. ``hot_keys`` are values that very many rows of a join share, by
+    ``<table>.<column>``. Progress is saved in ``progress_dir``, by default inside the store. Small
+    commits are folded whenever a table has gained ``max_commits`` of them; with None, never.
     """
 
     drain: bool = False
@@ -48,39 +58,92 @@ class Schedule:
     state_partitions: int | None = None
     horizon: timedelta | None = None
     hot_keys: Mapping[str, list] = field(default_factory=dict)
+    progress_dir: str | None = None
+    max_commits: int | None = 100
+
+    def partitions(self, spark: SparkSession) -> int:
+        """The number of state partitions that a first start takes."""
+        return self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def read_landing(
-    spark: SparkSession, landing_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession, landing_dir: str, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that keep arriving in the folder ``<landing_dir>/<name>.parquet``."""
+    limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
     return (
         spark.readStream.schema(INPUT_TABLES[name])
-        .option("maxBytesPerTrigger", max_batch_bytes)
-        .option("recursiveFileLookup", True)
+        .options(recursiveFileLookup=True, **limits)
         # By default, files a week older than the newest one would be ignored.
         .option("maxFileAge", "36500d")
         .parquet(f"{landing_dir}/{name}.parquet")
     )
 
 
-def progress_folder(store: Store, name: str) -> Location:
-    """Where job ``name`` saves its offsets and state, next to the tables that they belong with."""
-    return store.root / "_progress" / name
+def read_landed(
+    spark: SparkSession, landing_dir: str, name: str, since: datetime | None = None
+) -> DataFrame:
+    """What ``read_landing`` has to offer so far, or only the files written ``since`` a time."""
+    reader = spark.read.schema(INPUT_TABLES[name]).option("recursiveFileLookup", True)
+    rows = reader.parquet(f"{landing_dir}/{name}.parquet")
+    return rows.where(F.col("_metadata.file_modification_time") >= since) if since else rows
+
+
+def clock(spark: SparkSession) -> DataFrame:
+    """A stream of one row per poll, which makes a job run even when nothing else arrives."""
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+
+
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, in which each row fills the struct named after its own."""
+    return union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+
+
+def side_of(rows: DataFrame, name: str) -> DataFrame:
+    """The rows that one stream brought to a batch of ``side_by_side``."""
+    return rows.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
+def progress_folder(store: Store, name: str, schedule: Schedule) -> Location:
+    """Where job ``name`` saves its offsets and state."""
+    return Location(store.spark, schedule.progress_dir or (store.root / "_progress").path) / name
 
 
 def start(
     results: DataFrame,
-    write: BatchWriter,
+    write: Callable[[Batch], object],
     store: Store,
     name: str,
     schedule: Schedule,
     output_mode: str = "append",
+    *,
+    rebuilds: Sequence[Table] = (),
+    appends_to: Callable[[], Iterable[Table]] = tuple,
 ) -> StreamingQuery:
-    """Start job ``name``, or continue it from the progress that it saved in ``store``.
+    """Start job ``name``, or continue it from its saved progress.
 
-    State goes to RocksDB unless the session names a state store itself.
+    Without progress, it reads all landed files again. It then starts a new, empty version of the
+    tables that it ``rebuilds``, where it could not tell what they hold already, and it refuses to
+    start if another job wrote them. The tables that it ``appends_to`` are folded as it runs. State
+    goes to RocksDB unless the session names a state store itself.
     """
+    for table in rebuilds:
+        if table.exists() and not table.newest_commit().label.startswith(f"{name}-"):
+            raise ValueError(f"Another job keeps the table {table.name}; use another store.")
+    progress = progress_folder(store, name, schedule)
+
+    def process(rows: DataFrame, number: int) -> None:
+        # Batch numbers begin again with new progress, but Spark then makes up another id.
+        run = json.loads((progress / "metadata").read_text())["id"][-12:]
+        batch = Batch(rows, number, f"{name}-{run}-{number}")
+        for table in rebuilds if number == 0 else ():
+            if table.exists() and not table.has_commit(batch.label):
+                table.replace(table.read().limit(0), f"{name}-{run}")
+        with scratch_scope(store.spark):
+            write(batch)
+        for table in appends_to():
+            fold_small_commits(table, schedule.max_commits)
+
     settings = {} if store.spark.conf.get(_STATE_PROVIDER, None) else dict(_ROCKSDB)
     if schedule.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
@@ -91,31 +154,22 @@ def start(
     )
     with session_settings(store.spark, settings):
         return (
-            results.writeStream.foreachBatch(lambda batch, number: write(batch, f"{name}-{number}"))
+            results.writeStream.foreachBatch(process)
             .outputMode(output_mode)
-            .option("checkpointLocation", progress_folder(store, name).path)
+            .option("checkpointLocation", progress.path)
             .trigger(**trigger)
             .start()
         )
 
 
-def start_appending(rows: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Append each row of a stream to ``table`` exactly once."""
-    return start(rows, _once(table, table.append), table.store, table.name, schedule)
-
-
-def start_upserting(totals: DataFrame, keyed: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Keep ``keyed`` equal to a streaming aggregation, writing only the rows a batch changes."""
-    table = keyed.table
-    return start(totals, _once(table, keyed.upsert), table.store, table.name, schedule, "update")
-
+def once(table: Table, write: Callable[[DataFrame, str], object]) -> Callable[[Batch], None]:
+    """Pass the rows and label of each stateful batch to ``write``, unless ``table`` has it."""
 
-def _once(table: Table, write: BatchWriter) -> BatchWriter:
-    def write_unless_replayed(batch: DataFrame, label: str) -> None:
-        if table.has_commit(label):
+    def write_unless_replayed(batch: Batch) -> None:
+        if table.has_commit(batch.label):
             # The job stopped after writing this batch, which must still run to save its state.
-            batch.write.format("noop").mode("append").save()
+            batch.rows.write.format("noop").mode("append").save()
         else:
-            write(batch, label)
+            write(batch.rows, batch.label)
 
     return write_unless_replayed

@@ -19,8 +19,7 @@ from pledgebook.session import cached
 from pledgebook.sources import layout
 from pledgebook.sources.keyed import KeyedTable
 from pledgebook.sources.store import Store
-from pledgebook.streaming.hot_keys import settled_hot_keys, thin_copies
-from pledgebook.streaming.runner import Schedule, start
+from pledgebook.streaming.runner import Batch, Schedule, start
 from pledgebook.streaming.state import first_occurrences, timed
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
@@ -38,17 +37,17 @@ def start_bidder_sessions(opened: DataFrame, *, store: Store, schedule: Schedule
     """Keep ``session_table`` current."""
     sessions = session_table(store)
 
-    def write(logs: DataFrame, label: str) -> None:
-        with cached(_pieces(logs)) as pieces:
+    def write(batch: Batch) -> None:
+        with cached(_pieces(batch.rows)) as pieces:
             earliest = pieces.agg(F.min("first_time")).first()[0]
             if earliest is not None:
-                _merge_pieces(pieces, earliest, sessions, label)
+                _merge_pieces(pieces, earliest, sessions, batch.label)
 
-    hot = settled_hot_keys(store, layout.BIDDER_SESSIONS, schedule)["opened.block_number"]
-    attributed = thin_copies(opened.where(F.col("bidder").isNotNull()), LOG_IDENTITY, hot)
+    attributed = opened.where(F.col("bidder").isNotNull())
     logs = attributed.select(address("bidder"), "bid", "block_time", *LOG_IDENTITY)
     new_logs = first_occurrences(timed(logs, schedule.horizon), LOG_IDENTITY)
-    return start(new_logs, write, store, layout.BIDDER_SESSIONS, schedule)
+    name = sessions.table.name
+    return start(new_logs, write, store, name, schedule, "update", rebuilds=[sessions.table])
 
 
 def _pieces(logs: DataFrame) -> DataFrame:

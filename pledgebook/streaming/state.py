@@ -28,8 +28,20 @@ def timed(stream: DataFrame, horizon: timedelta | None, unit_ms: int = 1) -> Dat
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first copy of each row of a ``timed`` stream, where copies agree in ``keys`` and time."""
-    return stream.dropDuplicates([name for name in (*keys, EVENT_TIME) if name in stream.columns])
+    """The first copy of each row of a ``timed`` stream, where copies agree in ``keys`` and time.
+
+    Spark's own deduplication shuffles every copy to one task. This is an aggregation, to be run in
+    update mode, so each task sends one row per key: a key is new if only one batch has brought it.
+    """
+    keys = [name for name in (*keys, EVENT_TIME) if name in stream.columns]
+    values = (F.first(name).alias(name) for name in stream.columns if name not in keys)
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(keys)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"), *values)
+        .where("_is_new")
+        .select(stream.drop(EVENT_TIME).columns)
+    )
 
 
 def join_streams(

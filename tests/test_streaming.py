@@ -14,15 +14,38 @@ from pyspark.sql import functions as F
 
 from pledgebook.definitions import with_shared_relations
 from pledgebook.functions.times import HOUR_MS, MINUTE_MS
+from pledgebook.ingest.enrichment import from_chain_table
+from pledgebook.ingest.events import stored_events
+from pledgebook.ingest.lookups import lookup_report
+from pledgebook.plans.reports import daily_totals_table
+from pledgebook.schemas import LONG, WEI, columns
 from pledgebook.session import session_settings
 from pledgebook.sources import layout
 from pledgebook.sources.inputs import CommitmentTables
 from pledgebook.sources.store import Table
-from pledgebook.streaming import alerts, commitments, feed, jobs, sessions, state
-from pledgebook.streaming.hot_keys import LANES, find_hot_keys
-from pledgebook.streaming.runner import Schedule, read_landing
-from tests.comparison import assert_same_rows, query
-from tests.rows import T0, complete_commitments, frame, input_folder, land
+from pledgebook.streaming import (
+    alerts,
+    application,
+    commitments,
+    feed,
+    hot_keys,
+    jobs,
+    sessions,
+    state,
+    timely,
+)
+from pledgebook.streaming.runner import Schedule, read_landed, read_landing
+from tests.comparison import assert_same_rows, executed_plan, query, shuffled_rows
+from tests.rows import (
+    ETH,
+    T0,
+    arrow_table,
+    commitment_deliveries,
+    complete_commitments,
+    frame,
+    input_folder,
+    land,
+)
 
 
 @pytest.fixture
@@ -30,12 +53,11 @@ def drain(spark, store, tmp_path):
     """Land rows, then run a job from its saved progress until it has caught up."""
     landing = input_folder(tmp_path / "landing")
 
-    def run(start_job, horizon=None, hot_keys=None, partitions=1, **tables):
+    def run(start_job, horizon=None, progress="progress", max_commits=100, **tables):
         land(tmp_path / "landing", **{name: rows for name, rows in tables.items() if rows})
         streams = (read_landing(spark, landing, name) for name in tables)
-        schedule = Schedule(
-            drain=True, state_partitions=partitions, horizon=horizon, hot_keys=hot_keys or {}
-        )
+        saved = {"progress_dir": str(tmp_path / progress), "max_commits": max_commits}
+        schedule = Schedule(drain=True, state_partitions=1, horizon=horizon, **saved)
         running = start_job(*streams, store=store, schedule=schedule)
         running.awaitTermination()
         return running
@@ -98,15 +120,13 @@ def test_every_event_is_passed_on_once_from_a_readable_delivery(spark, awkward_d
 
 
 def test_enrichment_progresses_from_either_side_alone(store, drain):
-    def stored_after(opened, l1_transactions, hot_hashes=()):
-        job, hot_keys = commitments.start_l1_enrichment, {"opened.txn_hash": hot_hashes}
-        drain(job, hot_keys=hot_keys, opened=opened, l1_transactions=l1_transactions)
+    def stored_after(opened, l1_transactions):
+        drain(commitments.start_l1_enrichment, opened=opened, l1_transactions=l1_transactions)
         table = store.table(layout.L1_TRANSACTIONS)
         return sorted(row.tx_hash for row in table.read().collect()) if table.exists() else []
 
-    # Only the first start is told of the hot hash; the later ones must still find its state.
     many = [{"txn_hash": "aa", "block_number": n} for n in range(4)]
-    assert stored_after(many * 10, [{"tx_hash": "0xbb"}], hot_hashes=["aa"]) == []
+    assert stored_after(many * 10, [{"tx_hash": "0xbb"}]) == []
     assert stored_after([], [{"tx_hash": "0xaa"}]) == ["0xaa"]
     assert stored_after([{"txn_hash": "0xbb"}, {"txn_hash": "aa"}], []) == ["0xaa", "0xbb"]
 
@@ -156,16 +176,22 @@ def test_a_slash_alert_is_withdrawn_when_late_verdicts_dilute_it(spark, store, d
     assert alerts.slash_spike_table(store).read().collect() == []
 
 
-def test_only_the_batch_is_shuffled_to_meet_a_standing_side(spark, drain, monkeypatch, capsys):
+def test_only_the_reduced_batch_is_shuffled_to_meet_a_standing_side(spark, monkeypatch):
     monkeypatch.setattr(state, "STANDING_ROWS_PER_TASK", 1)
-    known = alerts.commitment_providers(frame(spark, "unopened", {}, {"commitment_index": "d"}))
-    with (
-        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
-        state.standing_side(known, "commitment_index") as providers,
+    unopened = frame(spark, "unopened", {}, {"commitment_index": "d"})
+    opened = frame(spark, "opened", {}, {"commitment_index": "d"})
+    weights = commitments.verdict_weights(unopened, opened, frame(spark, "l1_transactions", {}))
+    flood = frame(spark, "processed", *[{}] * 1_200)
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"}
+    for meet, rows in (
+        (alerts.verdicts_by_window, alerts.commitment_providers(unopened)),
+        (commitments.added_totals, weights),
     ):
-        drain(partial(alerts.start_slash_alerts, providers=providers), processed=[{}]).explain()
-    plan = capsys.readouterr().out
-    assert len(re.findall(r"hashpartitioning\(commitment_index.*ENSURE_REQUIREMENTS", plan)) == 1
+        with session_settings(spark, large), state.standing_side(rows, "commitment_index") as side:
+            result = meet(flood, side)
+            final_plan = executed_plan(result).partition("\n+- == Initial Plan")[0]
+        assert len(re.findall(r"\(commitment_index#\d+, \d+\), ENSURE_REQ", final_plan)) == 1
+        assert 0 < max(shuffled_rows(result._jdf.queryExecution().executedPlan())) < 300
 
 
 def test_a_late_log_joins_two_sessions(store, drain, crash_then_drain):
@@ -185,29 +211,141 @@ def test_a_late_log_joins_two_sessions(store, drain, crash_then_drain):
 
 
 @pytest.mark.parametrize("flooded", CommitmentTables._fields)
-def test_copies_in_any_input_of_the_view_are_spread_over_tasks(spark, store, drain, flooded):
+def test_copies_that_flood_the_view_after_a_restart_are_spread(
+    spark, store, tmp_path, monkeypatch, flooded
+):
+    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 1_000)
     rows = complete_commitments({})
-    rows[flooded] = [{**rows[flooded][0], "block_number": 7}] * 1_200
-    hot_keys = find_hot_keys({name: frame(spark, name, *rows[name]) for name in rows})
-    tables = {name: rows[name] for name in CommitmentTables._fields}
-    drain(commitments.start_commitments_view, hot_keys=hot_keys, partitions=4, **tables)
+    folder, names = input_folder(tmp_path / "landing", **rows), CommitmentTables._fields
+
+    def start(schedule):
+        streams = (read_landing(spark, folder, name) for name in names)
+        return commitments.start_commitments_view(*streams, store=store, schedule=schedule)
+
+    def landed_since(moment):
+        return {name: read_landed(spark, folder, name, moment) for name in names}
+
+    hot_keys.run_watching_keys(start, landed_since, Schedule(drain=True, state_partitions=4))
+    land(tmp_path / "landing", **{flooded: [{**rows[flooded][0], "block_number": 7}] * 1_200})
+    hot_keys.run_watching_keys(start, landed_since, Schedule(drain=True, state_partitions=4))
     view = store.table(layout.COMMITMENTS_VIEW).read()
     files = view.select(F.input_file_name().alias("file")).groupBy("file").count()
     per_task = [count for _, count in files.collect()]
-    assert sum(per_task) == 1_200 and max(per_task) < 600
+    assert sum(per_task) == 1_201 and max(per_task) < 600
 
 
-@pytest.mark.parametrize("horizon", [None, timedelta(hours=1)])
-def test_a_flood_of_redeliveries_is_thinned_in_every_lane(store, drain, horizon):
+@pytest.mark.parametrize("job", ["enrichment", "sessions", "slashes"])
+def test_a_flood_after_a_restart_is_reduced_before_it_meets_the_state(spark, drain, job):
+    providers = alerts.commitment_providers(frame(spark, "unopened", {}))
+    start_job, *names = {
+        "enrichment": (commitments.start_l1_enrichment, "opened", "l1_transactions"),
+        "sessions": (sessions.start_bidder_sessions, "opened"),
+        "slashes": (partial(alerts.start_slash_alerts, providers=providers), "processed"),
+    }[job]
+    drain(start_job, **dict.fromkeys(names, [{}]))
+    finished = drain(start_job, **dict.fromkeys(names, [{"block_number": 100}] * 1_200))
+    plan = finished._jsq.streamingQuery().lastExecution().executedPlan()
+    assert shuffled_rows(plan) == [len(names)]
+
+
+def test_a_flood_of_redeliveries_is_passed_on_once_even_without_progress(store, drain):
     deliveries = [{"block_number": 7}] * 1_200 + [{"block_number": 8}]
-    hot_keys = {"event_feed.block_number": [7]}
-    finished = drain(feed.start_deduplication, horizon, hot_keys, event_feed=deliveries)
-    steps = finished.recentProgress[0].stateOperators
-    assert [step.numRowsUpdated for step in steps] == [2, LANES]
-    drain(feed.start_deduplication, horizon, event_feed=deliveries)
+    for progress in ("first", "first", "fresh"):
+        drain(feed.start_deduplication, progress=progress, event_feed=deliveries)
     assert_same_rows(store.table(layout.UNIQUE_EVENTS).read().select("block_number"), [(7,), (8,)])
 
 
+def test_fresh_progress_neither_drops_nor_doubles_a_delivery(store, drain):
+    wide = {"payload": {f"field{n}": n for n in range(1_001)}}
+    junk = [{"event_name": f"junk{n}", "payload": None} for n in range(1_001)]
+    drain(feed.start_event_ingest, event_feed=[{}, *junk])
+    drain(feed.start_event_ingest, progress="fresh", event_feed=[wide, {"payload": None}])
+    counts = {table.name: table.read().count() for table in store.tables()}
+    assert counts == {"commitmentprocessed": 2, layout.QUARANTINE: 1_002}
+
+
+def test_fresh_progress_rebuilds_the_view_the_report_and_the_sessions(spark, store, drain):
+    standing = (frame(spark, name, {}) for name in ("unopened", "opened", "l1_transactions"))
+    report = partial(commitments.start_daily_report, weights=commitments.verdict_weights(*standing))
+    rows = dict.fromkeys(CommitmentTables._fields, [{}])
+    for progress in ("first", "fresh"):
+        drain(commitments.start_commitments_view, progress=progress, **rows)
+        drain(report, progress=progress, processed=[])
+        drain(sessions.start_bidder_sessions, progress=progress, opened=[])
+        rows = dict.fromkeys(rows, []) | {"processed": [{}]}
+    assert store.table(layout.COMMITMENTS_VIEW).read().count() == 2
+    assert daily_totals_table(store).read().first().preconf_count == 2
+    assert sessions.session_table(store).read().first().logs == 1
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_field_is_kept_whichever_batch_fixes_the_columns(store, drain, order):
+    payloads = [{"other": 1}, {"bid": 2**64 - 1}, {"bid": 0.5}]
+    for number, payload in list(enumerate(payloads))[::order]:
+        delivery = {"event_name": "Fee-Paid", "delivery_id": number, "payload": payload}
+        drain(feed.start_event_ingest, event_feed=[delivery])
+    found = stored_events(store, columns(delivery_id=LONG, bid=WEI), search_raw=True)
+    assert_same_rows(found.drop("table_name"), [(0, None), (1, Decimal(2**64 - 1)), (2, None)])
+
+
+def test_the_folders_of_a_running_stream_stay_few(store, drain):
+    table = store.table("commitmentprocessed")
+    for _ in range(4):
+        drain(feed.start_event_ingest, max_commits=2, event_feed=[{}])
+        assert len(table.commits()) == 1
+    assert table.read().count() == 4
+
+
+def test_the_live_application_finishes_a_batch_that_crashed(spark, store, drain, crash_then_drain):
+    chain = frame(spark, "l1_transactions", {}, {"tx_hash": "0xbb"})
+    job = partial(application.start_application, fetch=from_chain_table(chain))
+    crash_then_drain(job, event_feed=commitment_deliveries("aa", ETH))
+    drain(job, max_commits=2, event_feed=commitment_deliveries("bb", 2 * ETH) * 2)
+    drain(job, event_feed=[])
+    report = store.table(layout.DAILY_REPORT).read()
+    assert_same_rows(report.select("preconf_count", "total_bid"), [(2, 3.0)])
+
+
+def test_a_service_is_asked_again_only_for_failed_and_unfound_hashes(spark, store, drain):
+    chain = arrow_table("l1_transactions", [{"tx_hash": "0xaa"}] * 2)
+
+    def down(hashes):
+        raise ConnectionError("down")
+
+    def up(hashes):
+        return chain.filter([text in hashes for text in chain["tx_hash"].to_pylist()])
+
+    store.table(layout.L1_TRANSACTIONS).append(frame(spark, "l1_transactions", {"tx_hash": "0xcc"}))
+    named = [{"txn_hash": text} for text in ("aa", "0xaa", "bb", "cc")]
+    for service, opened in ((down, named), (up, []), (up, named)):
+        drain(partial(application.start_service_lookup, service=service), opened=opened)
+    error = "ConnectionError: down"
+    asked = [("0xaa", 2, 2, 1, 1, error), ("0xbb", 3, None, 0, 1, error)]
+    assert_same_rows(lookup_report(store), [*asked, ("0xcc", 0, None, 1, 0, None)])
+
+
+def test_the_timely_view_accounts_for_every_opened_row_and_forgets(store, drain, crash_then_drain):
+    def at(minutes, *indexes):
+        moment = T0 + minutes * MINUTE_MS
+        return [{"commitment_index": index, "block_time": moment} for index in indexes]
+
+    def batch(**rows):
+        return dict.fromkeys(CommitmentTables._fields, []) | rows
+
+    def indexes(rows):
+        return sorted(row[0] for row in rows.collect())
+
+    job, day = timely.start_timely_view, 24 * 60
+    drain(job, **batch(unopened=at(0, "a", "b"), opened=at(1, "a", "b"), l1_transactions=[{}]))
+    crash_then_drain(job, **batch(processed=at(day, "a") + at(day + 1, "b")))
+    assert indexes(store.table(layout.TIMELY_VIEW).read()) == ["a"]
+    assert indexes(timely.still_pending(store)) == ["b"]
+    drain(job, **batch(opened=at(3 * day, "c")))
+    assert indexes(store.table(layout.GIVEN_UP).read()) == ["b"]
+    assert indexes(timely.still_pending(store)) == ["c"]
+    assert store.table(layout.WITHIN_HORIZON).read().count() == 1
+
+
 def test_floods_of_copies_change_neither_alerts_nor_sessions_nor_enrichment(spark, tmp_path):
     copied = {"block_number": 7, "is_slash": True}
     rows = [copied] * 1_200 + [{**copied, "log_index": 1, "block_hash": "0xother"}]
