@@ -69,6 +69,7 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 
 # SPDX identifiers, and the names and versions that notices use for them.
 _GNU_LICENSES = (
+    ("GPL-1.0", "GNU General Public License", "1"),
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
     ("LGPL-2.0", "GNU Library General Public License", "2"),
@@ -118,6 +119,7 @@ def _texts() -> Iterator[tuple[str, str]]:
     yield "Apache-2.0", _APACHE_GRANT
     yield "MPL-2.0", _MOZILLA
     yield "MPL-2.0", "Mozilla Public License Version 2.0"
+    yield "MPL-1.1", "Mozilla Public License Version 1.1"
     yield "Unlicense", _UNLICENSE
     yield "CC0-1.0", "CC0 1.0 Universal"
     for license, name, version in _GNU_LICENSES:
