@@ -9,7 +9,6 @@ strengths of the whole corpus then separates the documents that are kept from th
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial
 
@@ -78,18 +77,18 @@ class StrengthDistribution:
         return float(self._thresholds()[np.searchsorted(self._shares(), share, "right") - 1])
 
     def share_of_bad(self) -> float:
-        """The share of the corpus that the labels make more likely bad than good.
+        """The quantile of the corpus at which a threshold contradicts the fewest labels.
 
-        That is below the strength at which a logistic curve must be centred to expect as many good
-        labels as there are. It is 0 unless there are labels of both kinds.
+        Of several, it is the one midway between the labels around them, which leaves the widest
+        margin. It is 0 unless there are labels of both kinds.
         """
         if not 0 < self.good.sum() < self.labelled.sum():
             return 0.0
-
-        def expects_too_few(centre: float) -> bool:
-            return self.labelled @ sigmoid(self.strengths - centre) <= self.good.sum()
-
-        return float(self._shares()[bisect_left(self.strengths, True, key=expects_too_few)])
+        added_errors = np.append(0, np.cumsum(2 * self.good - self.labelled))
+        best = np.flatnonzero(added_errors == added_errors.min())
+        middle = self.strengths.take([best[0] - 1, best[-1]], mode="clip").mean()
+        distances = np.abs(best - np.searchsorted(self.strengths, middle))
+        return float(self._shares()[best[distances.argmin()]])
 
     def _shares(self) -> np.ndarray:
         return np.append(0, np.cumsum(self.documents)) / max(self.documents.sum(), 1)

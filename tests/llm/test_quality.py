@@ -79,6 +79,13 @@ def test_a_quantile_rejects_its_share_and_keeps_ties_together(spark):
     assert rejected == [0, 2, 2, 5, 7, 10]
 
 
+def test_the_quantile_lies_between_the_labels_however_unequal_their_numbers(spark):
+    strengths = [0.0, 0.1, 0.2, 0.8, 0.9, *[1.0] * 95]
+    ranked = frame(spark, enumerate(strengths), "doc_id bigint, strength double")
+    labels = frame(spark, [(0, 0), *((n, 1) for n in range(5, 100))], LABELS)
+    assert StrengthDistribution.of(ranked, labels).share_of_bad() == 0.03
+
+
 def test_without_both_labels_everything_passes(spark):
     only_bad = frame(spark, [(0, 0)], LABELS)
     assert keep_high_quality(frame(spark, ROWS), only_bad).count() == len(ROWS)
