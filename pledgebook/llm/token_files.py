@@ -75,14 +75,15 @@ def read_token_files(
 def token_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read the files back: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of each row.
 
-    ``start`` counts the ids of all rows before it, through the files in the order of their names.
+    ``start`` counts the ids of all rows before it, through the files in the order of their numbers.
     """
 
     @F.arrow_udf("bigint")
     def checksum(ids: pa.Array) -> pa.Array:
         return checksums(ids.flatten().to_numpy(), ids.value_lengths().to_numpy())
 
-    place = ["file_name", "file_block_start", "row"]
+    # The number in a file's name outgrows its five digits after 99,999 files.
+    place = [F.length("file_name"), "file_name", "file_block_start", "row"]
     rows = read_token_files(spark, path).select(
         "doc_id",
         "_metadata.file_name",
