@@ -28,7 +28,7 @@ _CONTENT_NAMES = frozenset("article body content entry main post prose story tex
 _LAYOUT_TAGS = frozenset(("article", "div", "form", "section"))
 _PARAGRAPH_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
-_NAME = re.compile(r"[a-z]+")
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOTICE = re.compile(r"©|cookies|rights reserved|advertisement|sponsored|subscribe|privacy policy")
 _LONG_BLOCK = 400
 
@@ -141,17 +141,17 @@ def _inherited_marks(boxes: list[Element], wrappers: set[Element]) -> dict[Eleme
         if tag in ("html", "body") or (not attributes and tag in ("p", "li", "div")):
             marks[box] = outer
             continue
-        role = attributes.get("role")
+        role = attributes.get("role", "").lower()
         # The id of a heading usually repeats its words.
         anchor = "" if tag in _PARAGRAPH_TAGS - {"p"} else attributes.get("id", "")
-        names = set(_NAME.findall(f"{attributes.get('class', '')} {anchor}"))
+        names = set(map(str.lower, _NAME.findall(f"{attributes.get('class', '')} {anchor}")))
         may_be_chrome = box not in wrappers
         # Inside the article, a header holds its headline.
         heads_page = may_be_chrome and not (outer.in_article or outer.in_main)
         marks[box] = _Marks(
             outer.in_article
             or "article" in (tag, role)
-            or attributes.get("itemprop") == "articlebody",
+            or attributes.get("itemprop") == "articleBody",
             outer.in_main or "main" in (tag, role),
             outer.named_content or bool(names & _CONTENT_NAMES),
             outer.tagged_chrome

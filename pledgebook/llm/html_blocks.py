@@ -35,7 +35,9 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and none of this size is a character.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
@@ -66,6 +68,7 @@ def split_blocks(page: str) -> tuple[list[Block], list[Element]]:
     Character references are decoded and white space becomes one space. One line break is white
     space, and two in a row end a block. Stray end tags are ignored and missing ones implied.
     """
+    page = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", page)
     reader, position = _Reader(), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
@@ -127,8 +130,8 @@ class _Reader:
             self.end_tag(tag)
         if tag in _VOID or (tag in _UNSEEN and source.endswith("/")):
             return
-        found = _ATTRIBUTE.findall(source.lower()) if source else ()
-        attributes = {name: "".join(values) for name, *values in found}
+        found = _ATTRIBUTE.findall(source) if source else ()
+        attributes = {name.lower(): "".join(values) for name, *values in found}
         parent = self._stack[-1]
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
         is_hidden = parent.is_hidden or tag in _UNSEEN or "hidden" in attributes

@@ -42,6 +42,8 @@ LAYOUTS = {
     "interrupted": f"<article><header><h1>Title</h1><div class=byline>By someone</div></header>"
     f"<div class=ad>{OTHER}</div><div>{BODY}</div><form><label>{OTHER}</label></form>{LINKS}"
     f"<footer>Filed under things.</footer></article><p>{OTHER}</p>",
+    "camel case": f"<DIV CLASS=postBody>{STORY}<div id=readerComments>{REMARKS}</div>"
+    f"<p class=cookieBanner>{OTHER}</DIV>",
     "in a form": f"<form><div class=menu>{LINKS}</div><article>{STORY}</article></form>",
     "headline apart": f"<div>{LINKS}</div><div><h1>Title</h1></div><div><div>{BODY}</div></div>",
     "beside teasers": f"<div>{STORY}</div><div><article><p>Read on.</p></article></div>",
@@ -103,6 +105,7 @@ def test_neighbours_decide_a_doubtful_block():
 
 
 def test_very_long_and_very_deep_pages_are_read_whole():
+    assert extract(f"<p>a&#{'9' * 9_000};b") == "a\ufffdb"
     assert extract("<article>" + "<p>Line." * 20_000).count("Line.") == 20_000
     assert extract("<div>" * 20_000 + FIRST) == FIRST
 
