@@ -12,6 +12,7 @@ from pledgebook.llm.decontamination import with_contamination
 from pledgebook.llm.extraction import main_text, train_block_classifier
 from pledgebook.llm.language_id import train_language_identifier, with_language
 from pledgebook.llm.language_model import score_texts, train_language_model
+from pledgebook.llm.licenses import scan_licenses
 from pledgebook.llm.packing import Capacity, cut_pieces, pack_pieces
 from pledgebook.llm.quality import quality_scores
 from pledgebook.llm.simhash import near_duplicate_classes
@@ -31,6 +32,11 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_CAPACITY = Capacity(tokens=2_048)
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that applies to every path in the table of files."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, as learned from the labels of four fifths of them."""
     held_out = in_fold(*QUALITY_HOLDOUT)
@@ -54,13 +60,16 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized_corpus(
-    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    token_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write all documents as token files, to ``output`` or for this session, and list them."""
-    output = output or scratch_path(spark)
+    """Write all documents as token files, by default for this session only, and list them."""
+    token_dir = token_dir or scratch_path(spark)
     encoder = named_encoder(spark, FILE_TOKENIZER, tokenizer_dir)
-    write_token_files(read_table(spark, data_dir, "documents"), output, encoder)
-    return token_manifest(spark, output)
+    write_token_files(read_table(spark, data_dir, "documents"), token_dir, encoder)
+    return token_manifest(spark, token_dir)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
