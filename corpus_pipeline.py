@@ -18,7 +18,7 @@ from pledgebook.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from pledgebook.llm.quality import keep_high_quality
 from pledgebook.llm.simhash import drop_near_duplicates
 from pledgebook.llm.tables import in_fold, read_table
-from pledgebook.session import build_session, materialize
+from pledgebook.session import build_session, materialize, release
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, saving each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(superseded)
     return docs
 
 
