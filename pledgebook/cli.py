@@ -22,6 +22,7 @@ from pledgebook.ingest.events import EventLoader, LoadError, parse_event_config
 from pledgebook.ingest.feed import scan_events
 from pledgebook.ingest.migration import IMPORTABLE_TABLES, import_history
 from pledgebook.maintenance.compaction import consolidate
+from pledgebook.maintenance.refresh import covered_commits
 from pledgebook.maintenance.rewind import rewind
 from pledgebook.plans import pages, reports
 from pledgebook.plans.commitments import narrowed, view_rows
@@ -36,7 +37,7 @@ from pledgebook.sources.store import Store, TableNotFoundError
 from pledgebook.streaming import alerts, application, commitments, feed, sessions, timely
 from pledgebook.streaming.hot_keys import run_watching_keys
 from pledgebook.streaming.runner import MAX_BATCH_BYTES, Schedule, read_landed, read_landing
-from pledgebook.streaming.state import standing_side
+from pledgebook.streaming.state import LateRowLog, standing_side
 
 logger = logging.getLogger(__name__)
 
@@ -155,6 +156,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "slash-alerts":
         standing["providers"] = alerts.commitment_providers(source("unopened"))
     with ExitStack() as stack:
+        if args.horizon is not None:
+            spark.streams.addListener(late_rows := LateRowLog())
+            stack.callback(spark.streams.removeListener, late_rows)
         for name, rows in standing.items():
             options[name] = stack.enter_context(standing_side(rows, "commitment_index"))
         if args.job == "view":
@@ -171,6 +175,11 @@ def _rewind(spark: SparkSession, args: argparse.Namespace) -> None:
 def _page(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show one page of the commitments view."""
     filters = {"bid_hash": args.bid_hash, "block_number_l1": args.block_number_l1}
+    if args.store:
+        store = Store(spark, args.store)
+        view = store.table(layout.COMMITMENTS_VIEW)
+        if covered_commits(view) == [t.newest_commit().number for t in stored_inputs(store)]:
+            return pages.joined_view_page(view.read(), args.page, args.limit, **filters)
     return pages.view_page(_view_inputs(spark, args), args.page, args.limit, **filters)
 
 

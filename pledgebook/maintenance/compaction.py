@@ -50,13 +50,12 @@ def consolidate(table: Table) -> None:
         table.fold()
 
 
-def fold_small_commits(table: Table, max_commits: int | None) -> None:
-    """After every ``max_commits`` appends, fold the table if its commits are small on average.
+def fold_small_commits(table: Table) -> None:
+    """Fold the table if its commits are small on average.
 
-    The number of folders then follows the table's size instead of its age, and no more than
-    ``SMALL_COMMIT_BYTES`` are rewritten per append.
+    Done now and then, this makes the number of folders follow the table's size instead of its age,
+    and rewrites no more than ``SMALL_COMMIT_BYTES`` per commit.
     """
     count = len(table.commits())
-    is_due = max_commits and count and count % max_commits == 0
-    if is_due and table.location().size() < count * SMALL_COMMIT_BYTES:
+    if count > 1 and table.location().size() < count * SMALL_COMMIT_BYTES:
         table.fold()

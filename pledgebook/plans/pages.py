@@ -15,6 +15,7 @@ from pledgebook.plans.commitments import (
     view_rows,
     view_tallies,
 )
+from pledgebook.schemas import COMMITMENTS_VIEW
 from pledgebook.session import materialize
 from pledgebook.sources.inputs import CommitmentTables
 
@@ -66,17 +67,25 @@ def view_page(
     if span.highest_block == _UNKNOWN_BLOCK:
         on_page |= F.col("target_block").isNull()
     view = view_rows(focused_on(tables, tables.opened.where(on_page)))
-    entry = F.struct(-F.col("inc_block_number"), F.struct(*view.columns).alias("row"))
-    return (
-        _entries_on_page(view.select(entry.alias("entry")), span.rows_to_skip or 0, limit)
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .select(
-            F.lit(page).alias("page"),
-            F.lit(limit).alias("limit"),
-            F.lit(span.total or 0).cast("long").alias("total"),
-            F.col("entries.row").alias("data"),
-        )
-    )
+    return _as_page(view, span.rows_to_skip or 0, page, limit, span.total or 0)
+
+
+def joined_view_page(
+    view: DataFrame,
+    page: int = FIRST_PAGE,
+    limit: int = DEFAULT_LIMIT,
+    *,
+    bid_hash: str | None = None,
+    block_number_l1: int | None = None,
+) -> DataFrame:
+    """``view_page`` from rows of the view that are already joined, such as a stored copy."""
+    check_paging(page, limit)
+    if bid_hash:
+        view = view.where(F.col("bidHash") == bid_hash)
+    if block_number_l1 is not None:
+        view = view.where(F.col("block_number_l1") == block_number_l1)
+    view = view.select(COMMITMENTS_VIEW.names)
+    return _as_page(view, (page - 1) * limit, page, limit, view.count())
 
 
 def page_rows(page: DataFrame) -> DataFrame:
@@ -133,6 +142,20 @@ def answer_page_requests(tables: CommitmentTables, requests: DataFrame) -> DataF
     return filled.unionByName(empty, allowMissingColumns=True)
 
 
+def _as_page(view: DataFrame, rows_to_skip: int, page: int, limit: int, size: int) -> DataFrame:
+    entry = F.struct(-F.col("inc_block_number"), F.struct(*view.columns).alias("row"))
+    return (
+        _entries_on_page(view.select(entry.alias("entry")), rows_to_skip, limit)
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .select(
+            F.lit(page).alias("page"),
+            F.lit(limit).alias("limit"),
+            F.lit(size).cast("long").alias("total"),
+            F.col("entries.row").alias("data"),
+        )
+    )
+
+
 def _locate_page(tables: CommitmentTables, offset: int, limit: int) -> Row:
     """The view's size, the page's range of target blocks, and their rows before the page."""
     blocks = (

@@ -62,7 +62,7 @@ def backfill_then_stream(
             landing.release(wave)
             if wave:
                 progress = (store.root / f"_progress-{wave}").path
-                schedule = replace(landing.schedule, progress_dir=progress, max_commits=None)
+                schedule = replace(landing.schedule, progress_dir=progress, fold_every=None)
                 # In a single batch, so that the earliest delivery of an event is the one stored.
                 start_job(*landing.streams(None), schedule=schedule).awaitTermination()
             else:

@@ -50,7 +50,7 @@ class Schedule:
     the state keeps only that much chain time, and rows that come later or lie further apart are
     given up on. ``hot_keys`` are values that very many rows of a join share, by
     ``<table>.<column>``. Progress is saved in ``progress_dir``, by default inside the store. Small
-    commits are folded whenever a table has gained ``max_commits`` of them; with None, never.
+    commits are folded once in ``fold_every`` batches; with None, never.
     """
 
     drain: bool = False
@@ -59,7 +59,7 @@ class Schedule:
     horizon: timedelta | None = None
     hot_keys: Mapping[str, list] = field(default_factory=dict)
     progress_dir: str | None = None
-    max_commits: int | None = 100
+    fold_every: int | None = 100
 
     def partitions(self, spark: SparkSession) -> int:
         """The number of state partitions that a first start takes."""
@@ -141,8 +141,9 @@ def start(
                 table.replace(table.read().limit(0), f"{name}-{run}")
         with scratch_scope(store.spark):
             write(batch)
-        for table in appends_to():
-            fold_small_commits(table, schedule.max_commits)
+        if schedule.fold_every and (number + 1) % schedule.fold_every == 0:
+            for table in appends_to():
+                fold_small_commits(table)
 
     settings = {} if store.spark.conf.get(_STATE_PROVIDER, None) else dict(_ROCKSDB)
     if schedule.state_partitions:

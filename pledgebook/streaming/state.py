@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from pledgebook.session import cached, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 EVENT_TIME = "_event_time"
 
 STANDING_ROWS_PER_TASK = 100_000
 
 
+class LateRowLog(StreamingQueryListener):
+    """Warns of the rows that a job with a horizon gives up on because they came too late."""
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        late = sum(step.numRowsDroppedByWatermark for step in event.progress.stateOperators)
+        if late:
+            logger.warning("Batch %d gave up on %d late rows", event.progress.batchId, late)
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 def timed(stream: DataFrame, horizon: timedelta | None, unit_ms: int = 1) -> DataFrame:
     """Prepare a stream whose ``block_time`` counts in ``unit_ms`` for the steps below.
 

@@ -7,6 +7,7 @@ import time
 from datetime import timedelta
 from decimal import Decimal
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,10 +54,10 @@ def drain(spark, store, tmp_path):
     """Land rows, then run a job from its saved progress until it has caught up."""
     landing = input_folder(tmp_path / "landing")
 
-    def run(start_job, horizon=None, progress="progress", max_commits=100, **tables):
+    def run(start_job, horizon=None, progress="progress", fold_every=100, **tables):
         land(tmp_path / "landing", **{name: rows for name, rows in tables.items() if rows})
         streams = (read_landing(spark, landing, name) for name in tables)
-        saved = {"progress_dir": str(tmp_path / progress), "max_commits": max_commits}
+        saved = {"progress_dir": str(tmp_path / progress), "fold_every": fold_every}
         schedule = Schedule(drain=True, state_partitions=1, horizon=horizon, **saved)
         running = start_job(*streams, store=store, schedule=schedule)
         running.awaitTermination()
@@ -150,6 +151,14 @@ def test_with_a_horizon_every_step_forgets_old_rows(store, drain, start_job, inp
     assert all(step.numRowsRemoved > 0 for step in finished.lastProgress.stateOperators)
 
 
+def test_rows_that_miss_the_horizon_are_reported(drain, caplog):
+    job, horizon = sessions.start_bidder_sessions, timedelta(hours=1)
+    drain(job, horizon, opened=[{"block_time": T0 + 9 * HOUR_MS}])
+    for progress in drain(job, horizon, opened=[{}, {}]).recentProgress:
+        state.LateRowLog().onQueryProgress(SimpleNamespace(progress=progress))
+    assert "gave up on 2 late rows" in caplog.text
+
+
 def test_overdue_alerts_are_raised_revised_and_withdrawn(store, drain, crash_then_drain):
     def log(index, after):
         return {"commitment_index": index, "block_time": T0 + after}
@@ -290,9 +299,9 @@ def test_a_field_is_kept_whichever_batch_fixes_the_columns(store, drain, order):
 
 def test_the_folders_of_a_running_stream_stay_few(store, drain):
     table = store.table("commitmentprocessed")
-    for _ in range(4):
-        drain(feed.start_event_ingest, max_commits=2, event_feed=[{}])
-        assert len(table.commits()) == 1
+    for folders in (1, 1, 2, 1):
+        drain(feed.start_event_ingest, fold_every=2, event_feed=[{}])
+        assert len(table.commits()) == folders
     assert table.read().count() == 4
 
 
@@ -300,7 +309,7 @@ def test_the_live_application_finishes_a_batch_that_crashed(spark, store, drain,
     chain = frame(spark, "l1_transactions", {}, {"tx_hash": "0xbb"})
     job = partial(application.start_application, fetch=from_chain_table(chain))
     crash_then_drain(job, event_feed=commitment_deliveries("aa", ETH))
-    drain(job, max_commits=2, event_feed=commitment_deliveries("bb", 2 * ETH) * 2)
+    drain(job, fold_every=2, event_feed=commitment_deliveries("bb", 2 * ETH) * 2)
     drain(job, event_feed=[])
     report = store.table(layout.DAILY_REPORT).read()
     assert_same_rows(report.select("preconf_count", "total_bid"), [(2, 3.0)])
