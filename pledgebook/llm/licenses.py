@@ -108,7 +108,9 @@ def match_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
         norm = F.sqrt(F.sum(F.col(f"{key}_weight") ** 2)).alias(f"{key}_norm")
         return weights, weights.groupBy(key).agg(norm)
 
-    distinct = passages.select("text").distinct().select(_passage_id(), "text")
+    # Similar passages compress so well that Spark would leave very many of them to one task.
+    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = passages.select(_passage_id(), "text").distinct().repartition(tasks, "passage")
     passage_weights, passage_norms = vectors(_term_counts(distinct, "passage"), "passage")
     template_weights, template_norms = vectors(template_terms, "template")
     # Nine decimals keep ties from depending on the order of summation.
