@@ -187,7 +187,8 @@ def test_the_application_recovers_from_a_stop_and_takes_more_feed(spark, store,
     assert run(*first, *second) == [(2, 3.0)]
     before = commit_counts(store)
     assert run(*first, *second) == [(2, 3.0)]
-    assert commit_counts(store) == before
+    # The same events came under new delivery ids, which are noted and nothing else.
+    assert commit_counts(store) == before | {layout.REDELIVERIES: before[layout.REDELIVERIES] + 1}
 
 
 def test_a_lasting_store_gets_transactions_that_land_below_its_offset(spark, store, tmp_path):
