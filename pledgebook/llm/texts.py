@@ -39,8 +39,6 @@ def text_function(
             texts, *columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in _block_rows(texts):
                 yield compute(texts[rows].to_pylist(), *(column[rows] for column in columns))
-            # Workers are reused, and would otherwise each keep the most that any block took.
-            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_block, returns)(utf8(text), *others)
 
