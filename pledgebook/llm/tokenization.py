@@ -14,6 +14,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import AddedToken, Tokenizer
@@ -93,15 +94,22 @@ class TextEncoder:
         while self._chunks.nbytes + self._chunk_ids.nbytes > _MEMORY_BYTES:
             kept = len(self._chunks) * 7 // 8
             self._chunks, self._chunk_ids = self._chunks[:kept], self._chunk_ids[:kept]
-        known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        numbered = chunks.dictionary_encode()
+        # Looking the known chunks up among the block's few keeps the hash table small.
+        recalled = pc.index_in(self._chunks, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1)
+        places[recalled[recalled >= 0]] = np.flatnonzero(recalled >= 0)
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
         new_ids = [
-            self._encode_together(numbered.dictionary[first : first + _CHUNKS_PER_CALL].to_pylist())
-            for first in range(known, len(numbered.dictionary), _CHUNKS_PER_CALL)
+            self._encode_together(new[first : first + _CHUNKS_PER_CALL].to_pylist())
+            for first in range(0, len(new), _CHUNKS_PER_CALL)
         ]
-        self._chunk_ids = pa.concat_arrays([self._chunk_ids, *new_ids])
-        self._chunks = numbered.dictionary
-        return self._chunk_ids.take(numbered.indices[known:])
+        self._chunks, self._chunk_ids = (
+            pa.concat_arrays([self._chunks, new]),
+            pa.concat_arrays([self._chunk_ids, *new_ids]),
+        )
+        return self._chunk_ids.take(places).take(numbered.indices)
 
     def _encode_together(self, chunks: list[bytes]) -> pa.Array:
         """Encode in one call, kept apart by an added token, unless a chunk holds that token."""
