@@ -27,7 +27,7 @@ _LICENSE_FILE = (
 _LEADING_COMMENT = r'(?s)\A(?:\s*+(?:(?://|#|--|;|%)[^\n]*+|/\*.*?\*/|<!--.*?-->|""".*?"""))++'
 _SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s++|\n[ \t\r#*/;-]*+\n"
 _HOLDER_LINE = r"(?m:^)[ \t#*/;-]*+copyright +(?:\(c\)|©|\d)[^\n]*+\n"
-# A passage is worth comparing if it holds one of these.
+# A sentence is worth comparing if it holds one of these.
 _CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "cc0", "cc by")
 # Words with which notices are phrased, whichever licence they name.
 _FRAMING = (
@@ -44,7 +44,8 @@ def scan_licenses(
 
     These columns are added, replacing any of their names, and are null where no licence applies:
     ``license``; its ``similarity``; ``origin``, which is ``license_file``, ``notice`` or
-    ``inherited``; and ``license_path``, the file that states it.
+    ``inherited``; ``license_path``, the file that states it; and ``licenses``, the sorted names of
+    all that the same file or folder states. Reserving all rights counts only if nothing else does.
 
     ``templates`` has ``license`` and ``text``. Of several matches in one file or folder, that with
     the most matched weight wins, then the first by name. A licence file without a match is
@@ -65,9 +66,9 @@ def scan_licenses(
     stated = (
         skew_safe_join(mentions.select("number", _passage_id()), matches, "passage")
         .groupBy("number")
-        .agg(F.min(verdict).alias("own"))
+        .agg(F.min(verdict).withField("licenses", _all_licenses()).alias("own"))
     )
-    no_match = F.struct(F.lit(2), F.lit(0.0), F.lit(UNRECOGNISED), F.lit(None).cast("double"))
+    no_match = F.struct(*map(F.lit, (2, 0.0, UNRECOGNISED, None, [UNRECOGNISED])))
     no_match = F.when(F.col("is_license_file"), no_match.cast(stated.schema["own"].dataType))
     own = F.coalesce("own", no_match).withField("path", F.col("row.path"))
     judged = found.drop("passages").join(stated, "number", "left")
@@ -85,6 +86,7 @@ def scan_licenses(
         applying["similarity"].alias("similarity"),
         origin.alias("origin"),
         applying["path"].alias("license_path"),
+        applying["licenses"].alias("licenses"),
     )
 
 
@@ -137,6 +139,12 @@ def _passage_id() -> Column:
     return F.md5("text").alias("passage")
 
 
+def _all_licenses() -> Column:
+    """The distinct values of ``license`` in a group, which the templates bound."""
+    names = F.sort_array(F.collect_set("license"))
+    return F.when(F.size(names) > 1, F.array_remove(names, RIGHTS_RESERVED)).otherwise(names)
+
+
 def _with_passages(files: DataFrame) -> DataFrame:
     """Each file's other columns as ``row``, a ``number``, its ``folder`` and its ``passages``."""
 
@@ -145,7 +153,7 @@ def _with_passages(files: DataFrame) -> DataFrame:
 
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     name = F.try_element_at(steps, F.lit(-1))
-    files = files.drop("license", "similarity", "origin", "license_path").select(
+    files = files.drop("license", "similarity", "origin", "license_path", "licenses").select(
         F.struct("*").dropFields("text").alias("row"),
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
         F.coalesce(name.rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
@@ -153,13 +161,11 @@ def _with_passages(files: DataFrame) -> DataFrame:
     )
     text = F.col("text")
     header = F.regexp_extract(text, _LEADING_COMMENT, 0)
+    opening = F.array(F.when(F.col("is_license_file"), text).otherwise(header))
     # A notice may be wrapped over several lines, or stand on a line without a full stop.
-    candidates = F.concat(
-        F.array(F.when(F.col("is_license_file"), text).otherwise(header)),
-        F.split(text, _SENTENCE_END),
-        F.split(text, rf"{_SENTENCE_END}|\n"),
-    )
-    passages = F.when(has_cue(text), F.array_distinct(F.filter(candidates, has_cue)))
+    sentences = F.concat(F.split(text, _SENTENCE_END), F.split(text, rf"{_SENTENCE_END}|\n"))
+    notices = F.when(has_cue(text), F.filter(sentences, has_cue)).otherwise(F.array())
+    passages = F.array_union(F.filter(opening, lambda passage: passage != ""), notices)
     numbered = files.withColumns({"passages": passages, "number": F.monotonically_increasing_id()})
     return numbered.drop("text")
 
@@ -183,8 +189,9 @@ def _folder_licenses(judged: DataFrame) -> DataFrame:
     """What each ``folder`` has ``inherited`` from the deepest of its ancestors, itself included."""
     declared = (
         judged.where("is_license_file")
+        .withColumn("license", F.explode("own.licenses"))
         .groupBy(F.col("folder").alias("ancestor"))
-        .agg(F.min("own").alias("declared"))
+        .agg(F.min("own").withField("licenses", _all_licenses()).alias("declared"))
     )
     depths = F.sequence(F.lit(0), F.size("folder"))
     ancestor = F.explode(F.transform(depths, lambda depth: F.slice("folder", 1, depth)))

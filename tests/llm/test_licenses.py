@@ -60,10 +60,36 @@ def test_files_state_their_licence_or_inherit_the_nearest(spark, with_clashes):
     )
 
 
+def test_all_licences_of_a_file_or_folder_are_listed(spark):
+    tags = "// SPDX-License-Identifier: MIT\n\nf()\n\n// SPDX-License-Identifier: GPL-3.0\n"
+    files = [
+        ("LICENSE-MIT", HOLDER + FULL["MIT"], ["MIT"]),
+        ("LICENSE-APACHE", FULL["Apache-2.0"], ["Apache-2.0"]),
+        ("src/main.rs", "f()", ["Apache-2.0", "MIT"]),
+        ("src/bundle.js", tags, ["GPL-3.0", "MIT"]),
+        ("src/mine.txt", HOLDER, [RIGHTS_RESERVED]),
+        ("vendor/LICENSE", "Ask us first.", [UNRECOGNISED]),
+        ("vendor/COPYING", HOLDER + FULL["BSD-3-Clause"], ["BSD-3-Clause"]),
+        ("vendor/lib.c", None, ["BSD-3-Clause", UNRECOGNISED]),
+    ]
+    result = scan_licenses(frame(spark, files, f"{FILES}, licenses array<string>"))
+    assert_same_rows(result.select("path", "licenses"), [row[::2] for row in files])
+
+
+def test_headers_and_licence_files_need_no_legal_words(spark):
+    # A made-up licence.
+    wording = "Copy this as you like, and buy its maker a cup of tea if the two of you ever meet."
+    templates = frame(spark, [("Teaware", wording)], "license string, text string")
+    files = [("a/LICENSE", wording), ("a/x.py", "f()"), ("b/y.py", f"# {wording}\nf()")]
+    result = scan_licenses(frame(spark, files, FILES), templates)
+    assert [row.license for row in result.collect()] == ["Teaware"] * 3
+
+
 def test_every_standard_wording_is_told_from_the_others(spark):
     files = [(f"{name}/LICENSE", text) for name, text in standard_wordings()]
     result = scan_licenses(frame(spark, files, FILES))
     assert result.where("path != license || '/LICENSE' OR similarity != 1").collect() == []
+    assert result.where("licenses != array(license)").collect() == []
 
 
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark, tmp_path):
