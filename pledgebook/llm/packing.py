@@ -6,7 +6,8 @@ best among those with room under every capacity (after Panigrahy, Talwar, Uyeda
 "Heuristics for Vector Bin Packing", 2011).
 
 Pieces are dealt evenly into groups of bounded size, and each group is packed by one task from the
-lengths alone. All groups have the same mix of lengths, so each wastes about one sequence.
+lengths alone. All groups have the same mix of lengths, so each leaves about one sequence partly
+filled. The pieces of those sequences are packed again together, in ever fewer groups.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ FitRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 # A capacity weighs its total demand, relative to that of the scarcest one, to this power.
 _SCARCITY_POWER = 16
 
+_PLAN = "number bigint, lot bigint, length bigint, sequence_id bigint, offset bigint, spare boolean"
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -111,20 +114,7 @@ def pack_pieces(
         ),
         F.count("*"),
     )
-    groups = max(1, -(-count // group_size))
-
-    def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by("turn")
-        sequences, places = best_fit(group["length"].to_numpy(), capacity, rule)
-        ids = sequences * groups + group["group"].to_numpy()
-        return pa.table({"number": group["number"], "sequence_id": ids, "offset": places})
-
-    plan = (
-        accumulate(numbered.drop("row"), [], ["lot", "number"], turn=total(F.lit(1)))
-        .withColumn("group", F.col("turn") % groups)
-        .groupBy("group")
-        .applyInArrow(pack, "number bigint, sequence_id bigint, offset bigint")
-    )
+    plan = _plan(numbered, count, capacity, rule, group_size)
     return numbered.join(plan, "number").select("row.*", "sequence_id", "offset")
 
 
@@ -166,3 +156,37 @@ def best_fit(
         sequences[piece], places[piece] = chosen, capacity.tokens - room[0, chosen]
         room[:, chosen] -= demand[:, 0]
     return sequences, places
+
+
+def _plan(
+    pieces: DataFrame, count: int, capacity: Capacity, rule: FitRule, group_size: int
+) -> DataFrame:
+    """The place of each of ``count`` pieces. Those of a group's emptiest sequence are ``spare``."""
+    groups, carried = max(1, -(-count // group_size)), ["number", "lot", "length"]
+
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by("turn")
+        lengths = group["length"].to_numpy()
+        sequences, places = best_fit(lengths, capacity, rule)
+        placed = {
+            "sequence_id": sequences * groups + group["group"].to_numpy(),
+            "offset": places,
+            "spare": sequences == np.bincount(sequences, lengths).argmin(),
+        }
+        return pa.table({name: group[name] for name in carried} | placed)
+
+    plan = (
+        accumulate(pieces.select(carried), [], ["lot", "number"], turn=total(F.lit(1)))
+        .withColumn("group", F.col("turn") % groups)
+        .groupBy("group")
+        .applyInArrow(pack, _PLAN)
+    )
+    if groups == 1:
+        return plan
+    plan, spare = materialize_measured(plan, F.count_if("spare"))
+    # Groups that hardly fill more than one sequence would only be dealt again as they are.
+    if 2 * spare > count:
+        return plan
+    repacked = _plan(plan.where("spare"), spare, capacity, rule, group_size)
+    unused_id = F.col("sequence_id") + groups * group_size
+    return plan.where("NOT spare").unionByName(repacked.withColumn("sequence_id", unused_id))
