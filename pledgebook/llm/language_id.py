@@ -7,7 +7,7 @@ probabilities of all positions are then averaged. Labelling a corpus needs no sh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,15 +104,22 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 1 / 3
+    docs: DataFrame,
+    identifier: LanguageIdentifier,
+    min_score: float = 1 / 3,
+    languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, that have a letter and a language of probability ``min_score``.
 
     The default keeps a text that mixes two languages. An identifier that learned one language, or
-    none, is sure of every text.
+    none, is sure of every text. Given ``languages``, the likeliest one must be among them; naming
+    one that was not learned is an error.
     """
+    wanted = identifier.languages if languages is None else languages
+    if unknown := set(wanted) - set(identifier.languages):
+        raise ValueError(f"The identifier has not learned {sorted(unknown)}.")
     found = text_function(identifier.identify, "lang string, score double", "text")
-    return docs.where(_has_letter() & (found["score"] >= min_score))
+    return docs.where(_has_letter() & (found["score"] >= min_score) & found["lang"].isin(*wanted))
 
 
 def language_spans(text: Column | str, identifier: LanguageIdentifier) -> Column:

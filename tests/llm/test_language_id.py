@@ -87,6 +87,14 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(spark, identifier,
     assert keep_identified(docs, identifier, min_score=0.95).count() < len(lettered)
 
 
+def test_only_the_chosen_languages_are_kept(spark, identifier):
+    rows = [(n, prose(n, 30, name), name) for n, name in enumerate(SYLLABLES)]
+    docs, chosen = frame(spark, rows, LABELLED), {"east", "south"}
+    assert {row.lang for row in keep_identified(docs, identifier, 0.5, chosen).collect()} == chosen
+    with pytest.raises(ValueError, match="nowhere"):
+        keep_identified(docs, identifier, languages=["nowhere"])
+
+
 def test_without_labels_nothing_is_learned(spark):
     nothing = frame(spark, [], LABELLED)
     untrained = train_language_identifier(nothing)
