@@ -37,7 +37,7 @@ from pledgebook.sources.store import Store, TableNotFoundError
 from pledgebook.streaming import alerts, application, commitments, feed, sessions, timely
 from pledgebook.streaming.hot_keys import run_watching_keys
 from pledgebook.streaming.runner import MAX_BATCH_BYTES, Schedule, read_landed, read_landing
-from pledgebook.streaming.state import LateRowLog, standing_side
+from pledgebook.streaming.state import LateRowLog
 
 logger = logging.getLogger(__name__)
 
@@ -52,9 +52,9 @@ _STREAMS: dict[str, tuple[Callable[..., StreamingQuery], Sequence[str]]] = {
     "l1-service": (application.start_service_lookup, ["opened"]),
     "view": (commitments.start_commitments_view, CommitmentTables._fields),
     "timely-view": (timely.start_timely_view, CommitmentTables._fields),
-    "report": (commitments.start_daily_report, ["processed"]),
+    "report": (commitments.start_live_daily_report, CommitmentTables._fields),
     "overdue": (alerts.start_overdue_alerts, ["opened", "processed"]),
-    "slash-alerts": (alerts.start_slash_alerts, ["processed"]),
+    "slash-alerts": (alerts.start_live_slash_alerts, ["unopened", "processed"]),
     "sessions": (sessions.start_bidder_sessions, ["opened"]),
 }
 
@@ -145,23 +145,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     hot = {"opened.txn_hash": args.hot_hash or []}
     timing = (args.drain, args.poll_seconds, args.state_partitions, args.horizon)
     schedule = Schedule(*timing, hot_keys=hot, progress_dir=args.progress)
-    options, standing = {}, {}
+    options = {}
     if args.job == "events":
         options["listed"] = _listed(spark, args)
     elif args.job == "l1-service":
         options |= {"service": _service(args), "parallel_calls": args.parallel_calls}
-    elif args.job == "report":
-        tables = map(source, ("unopened", "opened", "l1_transactions"))
-        standing["weights"] = commitments.verdict_weights(*tables)
-    elif args.job == "slash-alerts":
-        standing["providers"] = alerts.commitment_providers(source("unopened"))
     with ExitStack() as stack:
         if args.horizon is not None:
             spark.streams.addListener(late_rows := LateRowLog())
             stack.callback(spark.streams.removeListener, late_rows)
-        for name, rows in standing.items():
-            options[name] = stack.enter_context(standing_side(rows, "commitment_index"))
-        if args.job == "view":
+        if args.job in ("view", "report"):
             run_watching_keys(start, lambda t: {n: source(n, since=t) for n in followed}, schedule)
         else:
             start(schedule).awaitTermination()
@@ -312,7 +305,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--from-feed", action="store_true", help="decode events from the raw feed")
-    stream.add_argument("--hot-hash", action="append", help="a txn_hash that the view should salt")
+    stream.add_argument("--hot-hash", action="append", help="a txn_hash for view or report to salt")
     stream.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
     stream.add_argument(
         "--horizon",

@@ -22,6 +22,7 @@ UNIQUE_EVENTS = "unique_events"
 INGEST_LAG = "ingest_lag"
 OVERDUE_ALERTS = "overdue_alerts"
 AWAITING_VERDICT = "awaiting_verdict"
+VERDICT_LEDGER = "verdict_ledger"
 VERDICT_WINDOWS = "verdict_windows"
 SLASH_ALERTS = "slash_alerts"
 BIDDER_SESSIONS = "bidder_sessions"

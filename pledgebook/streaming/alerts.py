@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pledgebook.functions.hexadecimal import address
 from pledgebook.functions.numbers import share
 from pledgebook.functions.times import HOUR_MS, utc_time
+from pledgebook.operators.joins import semi_join
 from pledgebook.plans.logs import last_logs
 from pledgebook.plans.reports import sums
 from pledgebook.schemas import DOUBLE, LOG_IDENTITY, LONG, TEXT, UTC_TIME, columns
@@ -16,7 +17,7 @@ from pledgebook.session import cached, materialize
 from pledgebook.sources import layout
 from pledgebook.sources.keyed import DELETED, KeyedTable
 from pledgebook.sources.store import Store
-from pledgebook.streaming.runner import Batch, Schedule, once, start
+from pledgebook.streaming.runner import Batch, Schedule, once, side_by_side, side_of, start
 from pledgebook.streaming.state import first_occurrences, timed
 
 VERDICT_DEADLINE_MS = HOUR_MS
@@ -95,24 +96,17 @@ def start_slash_alerts(
 ) -> StreamingQuery:
     """Keep ``slash_spike_table`` current.
 
-    ``providers`` are the ``commitment_providers``, best passed as a ``standing_side``.
+    ``providers`` are the ``commitment_providers``, best passed as a ``standing_side``. Where
+    commitments are still being stored, use ``start_live_slash_alerts``.
     """
-    spikes = slash_spike_table(store)
-    windows = KeyedTable(store.table(layout.VERDICT_WINDOWS), spikes.keys, spikes.schema[:-1])
-    is_spike = (F.col("slashes") >= SPIKE_MIN_SLASHES) & (F.col("slash_rate") >= SPIKE_MIN_RATE)
+    spikes, windows = slash_spike_table(store), _window_table(store)
 
     def write(verdicts: DataFrame, label: str) -> None:
-        added = materialize(verdicts_by_window(materialize(verdicts, store.spark), providers))
-        both = added.unionByName(windows.lookup(added.select(windows.keys)))
-        counts = materialize(both.groupBy(windows.keys).agg(*sums("verdicts", "slashes")))
-        rated = counts.withColumn("slash_rate", share("slashes", "verdicts"))
-        spikes.upsert(rated.withColumn(DELETED, ~is_spike), label)
-        # The counts are written last, so their label says that the whole batch is done.
-        windows.upsert(counts, label)
+        added = verdicts_by_window(materialize(verdicts, store.spark), providers)
+        _update_spikes(added, store, label)
 
-    logs = processed.select("commitment_index", "is_slash", "block_time", *LOG_IDENTITY)
     return start(
-        first_occurrences(timed(logs, schedule.horizon), LOG_IDENTITY),
+        _distinct_verdicts(processed, schedule),
         once(windows.table, write),
         store,
         layout.SLASH_ALERTS,
@@ -122,6 +116,67 @@ def start_slash_alerts(
     )
 
 
+def start_live_slash_alerts(
+    unopened: DataFrame, processed: DataFrame, *, store: Store, schedule: Schedule
+) -> StreamingQuery:
+    """Keep ``slash_spike_table`` current while both commitments and verdicts arrive.
+
+    A verdict that comes before its commitment counts once that has come. If a later log names
+    another provider, the commitment's verdicts move to that one. For this, a ledger keeps a few
+    columns of both logs. Each batch scans it, but counts only the commitments that it touches.
+    """
+    ledger = store.table(layout.VERDICT_LEDGER)
+
+    def write(rows: DataFrame, label: str) -> None:
+        rows = materialize(rows, store.spark)
+        logs = materialize(last_logs(side_of(rows, "log"), "committer", *LOG_IDENTITY))
+        verdicts, known = side_of(rows, "verdict"), ledger.read(if_missing=rows.schema)
+        touched = logs.select("commitment_index").union(verdicts.select("commitment_index"))
+        old_logs = materialize(semi_join(side_of(known, "log"), touched, "commitment_index"))
+        movable = materialize(semi_join(side_of(known, "verdict"), logs, "commitment_index"))
+        before = verdicts_by_window(movable, commitment_providers(old_logs))
+        after = verdicts_by_window(
+            movable.unionByName(verdicts), commitment_providers(old_logs.unionByName(logs))
+        )
+        taken_back = before.withColumns({name: -F.col(name) for name in ("verdicts", "slashes")})
+        _update_spikes(after.unionByName(taken_back), store, label)
+        ledger.append(side_by_side(log=logs, verdict=verdicts), label)
+
+    commitments = unopened.select("commitment_index", "committer", *LOG_IDENTITY)
+    return start(
+        side_by_side(log=commitments, verdict=_distinct_verdicts(processed, schedule)),
+        once(ledger, write),
+        store,
+        "live_slash_alerts",
+        schedule,
+        "update",
+        rebuilds=[slash_spike_table(store).table, _window_table(store).table, ledger],
+        appends_to=lambda: [ledger],
+    )
+
+
+def _distinct_verdicts(processed: DataFrame, schedule: Schedule) -> DataFrame:
+    logs = processed.select("commitment_index", "is_slash", "block_time", *LOG_IDENTITY)
+    return first_occurrences(timed(logs, schedule.horizon), LOG_IDENTITY)
+
+
+def _window_table(store: Store) -> KeyedTable:
+    spikes = slash_spike_table(store)
+    return KeyedTable(store.table(layout.VERDICT_WINDOWS), spikes.keys, spikes.schema[:-1])
+
+
+def _update_spikes(added: DataFrame, store: Store, label: str) -> None:
+    """Add verdicts and slashes to their windows, and raise or withdraw the alerts of those."""
+    windows, added = _window_table(store), materialize(added)
+    both = added.unionByName(windows.lookup(added.select(windows.keys)))
+    counts = materialize(both.groupBy(windows.keys).agg(*sums("verdicts", "slashes")))
+    rated = counts.withColumn("slash_rate", share("slashes", "verdicts"))
+    is_spike = (F.col("slashes") >= SPIKE_MIN_SLASHES) & (F.col("slash_rate") >= SPIKE_MIN_RATE)
+    slash_spike_table(store).upsert(rated.withColumn(DELETED, ~is_spike), label)
+    # The counts are written last, so their label says that the alerts are written too.
+    windows.upsert(counts, label)
+
+
 def _update_overdue(changed: DataFrame, clock: int, store: Store, label: str) -> None:
     alerts = overdue_table(store)
     awaiting = KeyedTable(store.table(layout.AWAITING_VERDICT), alerts.keys, changed.schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,13 @@ from pledgebook.ingest.staging import append_unseen
 from pledgebook.operators.selection import union_all
 from pledgebook.plans.commitments import join_stages, view_columns, view_tallies
 from pledgebook.plans.logs import named_hashes
-from pledgebook.plans.reports import MEASURES, daily_totals_table, report_day, sums
+from pledgebook.plans.reports import (
+    MEASURES,
+    daily_totals_of_view,
+    daily_totals_table,
+    report_day,
+    sums,
+)
 from pledgebook.schemas import L1_IDENTITY
 from pledgebook.session import materialize
 from pledgebook.sources import layout
@@ -76,33 +83,11 @@ def start_commitments_view(
 
     When the schedule brings new hot keys, the state and the view are built anew around them.
     """
-    view, horizon = store.table(layout.COMMITMENTS_VIEW), schedule.horizon
+    view = store.table(layout.COMMITMENTS_VIEW)
     generation = Generation.covering(store, view.name, schedule)
-    hot, salted, with_lane = generation.hot, generation.salted, generation.with_lane
-
-    def join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-        if key == "tx_hash":
-            lane = F.col(LANE) + F.col(f"unopened_{LANE}") + F.col(f"processed_{LANE}")
-            left, right = salted(
-                key,
-                (left.withColumn(LANE, lane % generation.lanes), _often_named(hot)),
-                (right.withColumnRenamed(f"l1_{LANE}", LANE), hot["l1_transactions.tx_hash"]),
-            )
-        else:
-            left = left.withColumnRenamed(f"unopened_{SALT}", SALT)
-            right = right.withColumnRenamed(f"processed_{SALT}", SALT)
-        return join_streams(left, right, [key, SALT], horizon)
-
-    stages = salted(
-        "commitment_index",
-        (with_lane(unopened), hot["unopened.commitment_index"]),
-        (with_lane(opened), hot["opened.commitment_index"]),
-        (with_lane(processed), hot["processed.commitment_index"]),
-    )
-    logs = (timed(stream, horizon) for stream in stages)
-    streams = CommitmentTables(*logs, timed(with_lane(l1_transactions), horizon, SECOND_MS))
+    streams = CommitmentTables(unopened, opened, processed, l1_transactions)
     return start(
-        join_stages(streams, join=join).select(*view_columns()),
+        _streamed_view(streams, generation, schedule.horizon),
         once(view, view.append),
         store,
         view.name,
@@ -139,20 +124,84 @@ def start_daily_report(
 ) -> StreamingQuery:
     """Keep the stored daily totals current as verdicts arrive, revising days of any age.
 
-    ``weights`` are the ``verdict_weights``, best passed as a ``standing_side``.
+    ``weights`` are the ``verdict_weights``, best passed as a ``standing_side``. Where the tables
+    behind them still grow, use ``start_live_daily_report``.
     """
     totals = daily_totals_table(store)
 
-    def add(stored: Column, added: Column) -> Column:
-        return F.struct(*((stored[name] + added[name]).alias(name) for name in MEASURES))
-
     def write(batch: Batch) -> None:
-        totals.merge(materialize(added_totals(batch.rows, weights)), add, batch.label)
+        totals.merge(materialize(added_totals(batch.rows, weights)), _add_measures, batch.label)
 
     verdicts = processed.select("commitment_index", "is_slash")
     return start(verdicts, write, store, layout.DAILY_TOTALS, schedule, rebuilds=[totals.table])
 
 
+def start_live_daily_report(
+    unopened: DataFrame,
+    opened: DataFrame,
+    processed: DataFrame,
+    l1_transactions: DataFrame,
+    *,
+    store: Store,
+    schedule: Schedule,
+) -> StreamingQuery:
+    """Keep the stored daily totals current while all four inputs grow, in any order.
+
+    It joins them as ``start_commitments_view`` does, hot keys included, but its state holds only
+    the columns that the totals need, and no view is stored.
+    """
+    totals, name = daily_totals_table(store), "live_daily_totals"
+    generation = Generation.covering(store, name, schedule)
+    streams = CommitmentTables(unopened, opened, processed, l1_transactions)
+    view = _streamed_view(streams, generation, schedule.horizon)
+
+    def write(rows: DataFrame, label: str) -> None:
+        totals.merge(materialize(daily_totals_of_view(rows), store.spark), _add_measures, label)
+
+    return start(
+        view.select("date", "isSlash", "bid_eth", "decayed_bid_eth"),
+        once(totals.table, write),
+        store,
+        name,
+        replace(schedule, progress_dir=generation.folder.path),
+        rebuilds=[totals.table],
+    )
+
+
+def _streamed_view(
+    inputs: CommitmentTables, generation: Generation, horizon: timedelta | None
+) -> DataFrame:
+    unopened, opened, processed, l1_transactions = inputs
+    hot, salted, with_lane = generation.hot, generation.salted, generation.with_lane
+
+    def join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        if key == "tx_hash":
+            lane = F.col(LANE) + F.col(f"unopened_{LANE}") + F.col(f"processed_{LANE}")
+            left, right = salted(
+                key,
+                (left.withColumn(LANE, lane % generation.lanes), _often_named(hot)),
+                (right.withColumnRenamed(f"l1_{LANE}", LANE), hot["l1_transactions.tx_hash"]),
+            )
+        else:
+            left = left.withColumnRenamed(f"unopened_{SALT}", SALT)
+            right = right.withColumnRenamed(f"processed_{SALT}", SALT)
+        return join_streams(left, right, [key, SALT], horizon)
+
+    stages = salted(
+        "commitment_index",
+        (with_lane(unopened), hot["unopened.commitment_index"]),
+        (with_lane(opened), hot["opened.commitment_index"]),
+        (with_lane(processed), hot["processed.commitment_index"]),
+    )
+    logs = (timed(stream, horizon) for stream in stages)
+    streams = CommitmentTables(*logs, timed(with_lane(l1_transactions), horizon, SECOND_MS))
+    return join_stages(streams, join=join).select(*view_columns())
+
+
+def _add_measures(stored: Column, added: Column) -> Column:
+    return F.struct(*((stored[name] + added[name]).alias(name) for name in MEASURES))
+
+
 def _often_named(hot: Mapping[str, list]) -> list[str]:
     """The values of ``tx_hash`` that very many commitments name."""
     logged = [*PLACEHOLDER_HASHES, *hot["opened.txn_hash"]]

@@ -94,17 +94,7 @@ def stream_l1_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_commitments_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each view row as soon as its three events and its L1 transaction have arrived."""
-    tables = read_commitment_tables(spark, data_dir)._asdict()
-    store = Store.for_job(spark, "stream")
-    with landing_in_waves(tables, store) as landing:
-        for wave in range(WAVES):
-            landing.release(wave)
-            landed = {name: landing.landed(name) for name in tables}
-            hot_keys = find_hot_keys(landed, landing.schedule.state_partitions)
-            schedule = replace(landing.schedule, hot_keys=hot_keys)
-            commitments.start_commitments_view(
-                *landing.streams(), store=store, schedule=schedule
-            ).awaitTermination()
+    store = _replayed_around_hot_keys(spark, data_dir, commitments.start_commitments_view)
     return _view_digest(store, layout.COMMITMENTS_VIEW)
 
 
@@ -144,6 +134,12 @@ def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return present_days(daily_totals_table(store).read())
 
 
+def stream_daily_report_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily report current while commitments, verdicts and L1 blocks all arrive."""
+    store = _replayed_around_hot_keys(spark, data_dir, commitments.start_live_daily_report)
+    return present_days(daily_totals_table(store).read())
+
+
 def stream_overdue_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each opened commitment that gets no verdict within an hour."""
     store = _replayed(spark, data_dir, alerts.start_overdue_alerts, "opened", "processed")
@@ -159,6 +155,12 @@ def stream_slash_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.slash_spike_table(store).read()
 
 
+def stream_slash_alerts_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise the slash alerts while commitments arrive too, before or after their verdicts."""
+    store = _replayed(spark, data_dir, alerts.start_live_slash_alerts, "unopened", "processed")
+    return alerts.slash_spike_table(store).read()
+
+
 def stream_bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each bidder's activity into sessions as commitments are opened."""
     store = _replayed(spark, data_dir, sessions.start_bidder_sessions, "opened")
@@ -185,3 +187,19 @@ def _replayed(
     store = Store.for_job(spark, "stream")
     replay({name: read_input(spark, data_dir, name) for name in names}, start_job, store)
     return store
+
+
+def _replayed_around_hot_keys(
+    spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery]
+) -> Store:
+    """Replay the view's inputs through a job that salts the keys found hot in what has landed."""
+    tables = read_commitment_tables(spark, data_dir)._asdict()
+    store = Store.for_job(spark, "stream")
+    with landing_in_waves(tables, store) as landing:
+        for wave in range(WAVES):
+            landing.release(wave)
+            landed = {name: landing.landed(name) for name in tables}
+            hot_keys = find_hot_keys(landed, landing.schedule.state_partitions)
+            schedule = replace(landing.schedule, hot_keys=hot_keys)
+            start_job(*landing.streams(), store=store, schedule=schedule).awaitTermination()
+    return store

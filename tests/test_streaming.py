@@ -159,6 +159,40 @@ def test_rows_that_miss_the_horizon_are_reported(drain, caplog):
     assert "gave up on 2 late rows" in caplog.text
 
 
+def test_live_slash_alerts_follow_late_commitments_to_their_last_provider(
+    store, drain, crash_then_drain
+):
+    def current():
+        raised = alerts.slash_spike_table(store).read().collect()
+        return sorted((alert.committer, alert.verdicts, alert.slashes) for alert in raised)
+
+    job, slashes = alerts.start_live_slash_alerts, [{"is_slash": True}] * 2
+    crash_then_drain(job, unopened=[], processed=slashes)
+    assert current() == []
+    crash_then_drain(job, unopened=[{"committer": "0xP", "block_number": 5}], processed=[{}])
+    assert current() == [("0xp", 3, 2)] * 4
+    logs = [{"committer": "0xq", "block_number": 6}, {"committer": "0xr", "block_number": 4}]
+    drain(job, unopened=logs * 2, processed=[], fold_every=1)
+    assert current() == [("0xq", 3, 2)] * 4
+    drain(job, progress="lost", unopened=[], processed=[{}])
+    assert current() == [("0xq", 4, 2)] * 4
+
+
+def test_the_live_report_counts_a_commitment_whichever_part_comes_last(
+    store, drain, crash_then_drain
+):
+    def current():
+        days = daily_totals_table(store).read().collect()
+        return [(day.preconf_count, day.total_bid) for day in days]
+
+    names, job = CommitmentTables._fields, commitments.start_live_daily_report
+    whole = {n: complete_commitments({"commitment_index": n, "txn_hash": n}) for n in names}
+    drain(job, **{n: [whole[other][n][0] for other in names if other != n] for n in names})
+    assert current() == []
+    crash_then_drain(job, **{name: whole[name][name] for name in names})
+    assert current() == [(4, 4.0)]
+
+
 def test_overdue_alerts_are_raised_revised_and_withdrawn(store, drain, crash_then_drain):
     def log(index, after):
         return {"commitment_index": index, "block_time": T0 + after}
