@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 from pledgebook.llm.html_blocks import Block, Element
@@ -29,6 +29,13 @@ _LAYOUT_TAGS = frozenset(("article", "div", "form", "section"))
 _PARAGRAPH_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes that tell what an element holds or is about ("has-sidebar", "tag-menu"), not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S+")
+_CHROME_HEADING = re.compile(
+    r"\d+ (?:comments?|replies|responses?)\b|comments \(\d+\)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 _NOTICE = re.compile(r"©|cookies|rights reserved|advertisement|sponsored|subscribe|privacy policy")
 _LONG_BLOCK = 400
 
@@ -68,9 +75,10 @@ class _Marks(NamedTuple):
 def block_evidence(blocks: list[Block], boxes: list[Element]) -> list[Evidence]:
     """The features of each block of one page."""
     around_main, headed = _with_ancestors(boxes, "main"), _with_ancestors(boxes, "h1")
-    marks = _inherited_marks(boxes, around_main)
+    announced = _announced_chrome(blocks, boxes) - headed
+    marks = _inherited_marks(boxes, around_main, announced)
     if wrappers := _wrappers(blocks, boxes, marks, headed):
-        marks = _inherited_marks(boxes, around_main | wrappers)
+        marks = _inherited_marks(boxes, around_main | wrappers, announced)
     plain = [block for block in blocks if not marks[block.owner].is_chrome()]
     in_articles = [block for block in plain if marks[block.owner].in_article]
     if not _are_substantial(in_articles, plain):
@@ -106,10 +114,21 @@ def _are_substantial(some: list[Block], blocks: list[Block]) -> bool:
     return 4 * sum(map(_prose, some)) >= sum(map(_prose, blocks))
 
 
-def _with_ancestors(boxes: list[Element], tag: str) -> set[Element]:
+def _announced_chrome(blocks: list[Block], boxes: list[Element]) -> set[Element]:
+    """The sections that open with a heading such as "3 comments"."""
+    headings = {
+        block.owner
+        for block in blocks
+        if block.owner.tag in ("h2", "h3", "h4") and _CHROME_HEADING.match(block.text)
+    }
+    opened = (box for box, first in pairwise(boxes) if first in headings and first.parent is box)
+    return {box for box in opened if box.tag in ("div", "section")}
+
+
+def _with_ancestors(boxes: list[Element], *tags: str) -> set[Element]:
     found = set()
     for box in reversed(boxes[1:]):
-        if box.tag == tag or box in found:
+        if box.tag in tags or box in found:
             found.update((box, box.parent))
     return found
 
@@ -117,11 +136,12 @@ def _with_ancestors(boxes: list[Element], tag: str) -> set[Element]:
 def _wrappers(
     blocks: list[Block], boxes: list[Element], marks: dict[Element, _Marks], headed: set[Element]
 ) -> set[Element]:
-    """Elements that are marked like chrome ("has-sidebar") although the main text lies in them.
+    """Elements that are marked like chrome ("sidebar-left") although the main text lies in them.
 
-    They hold a headline or, being a form, an article, and far more prose than the unmarked rest.
+    They hold a headline or, being a form, an article or the page's navigation, and far more prose
+    than the unmarked rest.
     """
-    forms = {box for box in _with_ancestors(boxes, "article") if box.tag == "form"}
+    forms = {box for box in _with_ancestors(boxes, "article", "nav") if box.tag == "form"}
     suspects = {box for box in headed | forms if box.tag in _LAYOUT_TAGS and marks[box].is_chrome()}
     if not suspects:
         return set()
@@ -134,17 +154,23 @@ def _wrappers(
     return {box for box in suspects if prose[box] > 2 * unmarked}
 
 
-def _inherited_marks(boxes: list[Element], wrappers: set[Element]) -> dict[Element, _Marks]:
+def _inherited_marks(
+    boxes: list[Element], wrappers: set[Element], announced: set[Element]
+) -> dict[Element, _Marks]:
     marks = {boxes[0]: _Marks()}
     for box in boxes[1:]:
         outer, tag, attributes = marks[box.parent], box.tag, box.attributes
+        if box in announced:
+            outer = outer._replace(named_chrome=True)
         if tag in ("html", "body") or (not attributes and tag in ("p", "li", "div")):
             marks[box] = outer
             continue
         role = attributes.get("role", "").lower()
         # The id of a heading usually repeats its words.
         anchor = "" if tag in _PARAGRAPH_TAGS - {"p"} else attributes.get("id", "")
-        names = set(map(str.lower, _NAME.findall(f"{attributes.get('class', '')} {anchor}")))
+        classes = _DESCRIPTIVE_CLASS.sub("", attributes.get("class", ""))
+        words = [*_NAME.findall(f"{classes} {anchor}"), attributes.get("aria-label", "")]
+        names = set(map(str.lower, words))
         may_be_chrome = box not in wrappers
         # Inside the article, a header holds its headline.
         heads_page = may_be_chrome and not (outer.in_article or outer.in_main)

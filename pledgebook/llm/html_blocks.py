@@ -14,7 +14,9 @@ _BLOCK = frozenset(
     "ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+_UNSEEN = frozenset("audio button canvas datalist label object select svg template video".split())
+# Classes of adverts that stand inside a line, where no label of a block could remove them.
+_INLINE_ADVERTS = frozenset("ad ads adsbygoogle advert advertisement".split())
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
     for tag in "iframe noembed noframes noscript script style textarea title".split()
@@ -137,6 +139,8 @@ class _Reader:
         is_hidden = parent.is_hidden or tag in _UNSEEN or "hidden" in attributes
         if "style" in attributes and _HIDING_STYLE.search(attributes["style"]):
             is_hidden = True
+        if tag not in _BLOCK and _INLINE_ADVERTS.intersection(attributes.get("class", "").split()):
+            is_hidden = True
         depth = len(self._stack)
         element = Element(tag, attributes, parent.box, depth, parent.box, is_link, is_hidden)
         if tag in _BLOCK:

@@ -131,3 +131,22 @@ def test_job_returns_the_article_element_of_every_page(spark, data_dir):
         text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(jobs.page_texts(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '{menu}<article class="post category-social tag-menu">{story}</article>',
+        '{menu}<div class="with-sidebar"><div>{story}</div><div class="sidebar">More</div></div>',
+        '<form id="page">{menu}<div class="content">{story}</div></form>',
+        '{menu}<article>{story}<ins class="adsbygoogle">Buy shoes.</ins></article>',
+        '{menu}<article>{story}<div aria-label="Advertisement">Buy shoes.</div></article>',
+        "{menu}<article>{story}<label>Your address</label><input></article>",
+        "{menu}<div>{story}<div><h3>2 Comments</h3><p>I liked it.</p><p>So did I.</p></div></div>",
+    ],
+)
+def test_a_story_without_a_main_headline_is_told_from_what_surrounds_it(layout):
+    lines = ["Harbour plan", *["The committee met on Tuesday to discuss the plan in detail."] * 3]
+    story = f"<h2>{lines[0]}</h2>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+    page = layout.format(menu="<nav><a href=/>Home</a></nav>", story=story)
+    assert extract(page) == "\n".join(lines)
