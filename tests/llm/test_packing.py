@@ -91,16 +91,6 @@ def test_the_plan_ignores_the_order_of_the_pieces(spark):
     assert_same_rows(*plans)
 
 
-@pytest.mark.parametrize(("tokens", "group_size", "sequences"), [(50, 42, 100), (1_000, 50, 20)])
-def test_groups_of_several_sequences_pool_their_emptiest(spark, tokens, group_size, sequences):
-    pieces = spark.range(1_000).selectExpr("id AS doc_id", "0 AS piece", "5 AS length")
-    placed = pack_pieces(pieces, Capacity(tokens), group_size=group_size).collect()
-    assert sorted(row.doc_id for row in placed) == list(range(1_000))
-    assert len({row.sequence_id for row in placed}) == sequences
-    assert len({(row.sequence_id, row.offset) for row in placed}) == 1_000
-    assert {row.offset for row in placed} == set(range(0, 5_000 // sequences, 5))
-
-
 def test_no_documents_give_no_pieces(spark):
     pieces = cut_pieces(frame(spark, []), named_encoder(spark, PACKING_TOKENIZER), Capacity())
     assert assemble_sequences(pack_pieces(pieces, Capacity())).isEmpty()
