@@ -14,7 +14,9 @@ _BLOCK = frozenset(
     "ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas datalist label object select svg template video".split())
+# Blocks inside these neither end nor close the paragraph around them.
+_SEALED = frozenset("button foreignobject object template".split())
+_UNSEEN = _SEALED | frozenset("audio canvas datalist label select svg video".split())
 # Classes of adverts that stand inside a line, where no label of a block could remove them.
 _INLINE_ADVERTS = frozenset("ad ads adsbygoogle advert advertisement".split())
 _RAW_TEXT_ENDS = {
@@ -53,6 +55,7 @@ class Element:
     box: Element | None = None
     is_link: bool = False
     is_hidden: bool = False
+    is_sealed: bool = False
 
 
 @dataclass(eq=False)
@@ -80,7 +83,7 @@ def split_blocks(page: str) -> tuple[list[Block], list[Element]]:
         if not tag:
             continue
         tag = tag.lower()
-        if is_end:
+        if is_end and tag != "br":
             reader.end_tag(tag)
         elif tag not in _RAW_TEXT_ENDS:
             reader.start_tag(tag, attributes)
@@ -91,6 +94,17 @@ def split_blocks(page: str) -> tuple[list[Block], list[Element]]:
     return reader.blocks, reader.boxes
 
 
+def _hides(tag: str, attributes: dict[str, str]) -> bool:
+    # A page that hides all of itself does so only until its scripts have loaded.
+    if not attributes or tag in ("html", "body"):
+        return False
+    if tag not in _BLOCK and _INLINE_ADVERTS.intersection(attributes.get("class", "").split()):
+        return True
+    if "hidden" in attributes and attributes["hidden"].lower() != "until-found":
+        return True
+    return bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
 class _Reader:
     def __init__(self) -> None:
         root = Element("", {}, None)
@@ -119,11 +133,12 @@ class _Reader:
         self._parts, self._length, self._linked = [], 0, 0
 
     def start_tag(self, tag: str, source: str) -> None:
-        if tag in _BLOCK:
+        is_block = tag in _BLOCK and not self._stack[-1].is_sealed
+        if is_block:
             self.end_block()
             while (box := self._stack[-1].box).tag in ("p", *_CLOSES.get(tag, ())):
                 self._close(box)
-        elif tag == "br":
+        elif tag == "br" and not self._stack[-1].is_hidden:
             if self._after_break:
                 self.end_block()
             self._parts.append(" ")
@@ -136,27 +151,24 @@ class _Reader:
         attributes = {name.lower(): "".join(values) for name, *values in found}
         parent = self._stack[-1]
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        is_hidden = parent.is_hidden or tag in _UNSEEN or "hidden" in attributes
-        if "style" in attributes and _HIDING_STYLE.search(attributes["style"]):
-            is_hidden = True
-        if tag not in _BLOCK and _INLINE_ADVERTS.intersection(attributes.get("class", "").split()):
-            is_hidden = True
-        depth = len(self._stack)
-        element = Element(tag, attributes, parent.box, depth, parent.box, is_link, is_hidden)
-        if tag in _BLOCK:
+        is_hidden = parent.is_hidden or tag in _UNSEEN or _hides(tag, attributes)
+        is_sealed = parent.is_sealed or tag in _SEALED
+        element = Element(
+            tag, attributes, parent.box, len(self._stack), parent.box, is_link, is_hidden, is_sealed
+        )
+        if is_block:
             element.box = element
             self.boxes.append(element)
         self._stack.append(element)
         self._open[tag].append(element)
 
     def end_tag(self, tag: str) -> None:
-        if tag in _BLOCK:
+        element = self._open[tag][-1] if self._open[tag] else None
+        if tag in _BLOCK and not (element and element.is_sealed):
             self.end_block()
-        if self._open[tag]:
-            element = self._open[tag][-1]
-            # The end of bold or a link doesn't end a paragraph that began inside it.
-            if tag in _BLOCK or tag in _UNSEEN or element.box is self._stack[-1].box:
-                self._close(element)
+        # The end of bold or a link doesn't end a paragraph that began inside it.
+        if element and (tag in _BLOCK or tag in _UNSEEN or element.box is self._stack[-1].box):
+            self._close(element)
 
     def _close(self, element: Element) -> None:
         while len(self._stack) > element.depth:

@@ -80,6 +80,12 @@ def test_the_cut_is_the_smallest_best_labelling(graph):
         ('<p title="1 > 0">1 < 2</i></div>next<p>open <a href="', ["1 < 2", "next", "open"]),
         ('<p hidden>no<p style="display: none">no<p>a<svg><text>no</text></svg><svg/>b', ["ab"]),
         ("<title>no</title><b><p>a</b>b</p><script>never closed", ["ab"]),
+        ("<p>a <button><div>no<br><br></div></button> b</p>c", ["a b", "c"]),
+        ("<ul><li>a <template><li>no<li>no</template> b<li>c</ul>", ["a b", "c"]),
+        ("<p>a <svg><foreignObject><p>no</p></foreignObject></svg> b", ["a b"]),
+        ("<div>a<button><p>never closed</div><p>b<label>no<p>c", ["a", "b", "c"]),
+        ('<html hidden><body style="visibility: hidden"><p>a<p hidden>no', ["a"]),
+        ('<section hidden="until-found"><p>a</br>b</section>', ["a b"]),
     ],
 )
 def test_markup_is_cut_into_clean_blocks(page, blocks):
