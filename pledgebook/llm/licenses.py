@@ -22,9 +22,14 @@ from pledgebook.session import materialize, materialize_measured
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = (
-    r"(?i)^(\w+-)?((un)?licen[cs]e|copying)([-_][\w-]+(\.\d)?)?(\.(txt|md|rst|lesser))?$"
+    r"(?i)^(\w+[-_])?((un)?licen[cs]e|copying)(v?\d)?([-_][\w-]+(\.\d)?)?"
+    r"(\.([al]?gpl|apache|bsd|cc0|isc|lesser|lib|mit|mpl)(-?v?\d(\.\d)?)?)?"
+    r"(\.(adoc|markdown|md|rst|txt))?$"
+)
+_LEADING_COMMENT = (
+    r"(?s)\A﻿?(?:<\?php|<\?xml[^>]*+>)?"
+    r'((?:\s*+(?:(?://|#|--|;|%)[^\n]*+|/\*.*?\*/|<!--.*?-->|""".*?"""))++)'
 )
-_LEADING_COMMENT = r'(?s)\A(?:\s*+(?:(?://|#|--|;|%)[^\n]*+|/\*.*?\*/|<!--.*?-->|""".*?"""))++'
 _SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s++|\n[ \t\r#*/;-]*+\n"
 _HOLDER_LINE = r"(?m:^)[ \t#*/;-]*+copyright +(?:\(c\)|©|\d)[^\n]*+\n"
 # A sentence is worth comparing if it holds one of these.
@@ -160,7 +165,7 @@ def _with_passages(files: DataFrame) -> DataFrame:
         F.lower("text").alias("text"),
     )
     text = F.col("text")
-    header = F.regexp_extract(text, _LEADING_COMMENT, 0)
+    header = F.regexp_extract(text, _LEADING_COMMENT, 1)
     opening = F.array(F.when(F.col("is_license_file"), text).otherwise(header))
     # A notice may be wrapped over several lines, or stand on a line without a full stop.
     sentences = F.concat(F.split(text, _SENTENCE_END), F.split(text, rf"{_SENTENCE_END}|\n"))

@@ -76,6 +76,24 @@ def test_all_licences_of_a_file_or_folder_are_listed(spark):
     assert_same_rows(result.select("path", "licenses"), [row[::2] for row in files])
 
 
+def test_customary_file_names_and_openings_override_the_licence_above(spark):
+    names = "COPYING3 COPYING.LIB LICENSE.BSD LICENSE.GPLv3.txt LICENSE.markdown ISC_LICENSE"
+    others = "license.py license_check.rs licenses.json license.mitigation"
+    header = commented(FULL["BSD-2-Clause"], "// ") + "\n\nf()\n"
+    files = [
+        ("LICENSE", FULL["MIT"], "MIT"),
+        ("marked.cs", "\N{BYTE ORDER MARK}" + header, "BSD-2-Clause"),
+        ("page.php", f"<?php\n{header}", "BSD-2-Clause"),
+        ("pom.xml", f'<?xml version="1.0"?>\n<!-- {FULL["BSD-2-Clause"]} -->', "BSD-2-Clause"),
+    ]
+    stated = commented(FULL["ISC"], "# ")
+    for group, inherited in ((names, "ISC"), (others, "MIT")):
+        for name in group.split():
+            files += [(f"{name}.d/{name}", stated, "ISC"), (f"{name}.d/x", "f()", inherited)]
+    result = scan_licenses(frame(spark, [row[:2] for row in files], FILES))
+    assert_same_rows(result.select("path", "license"), [row[::2] for row in files])
+
+
 def test_headers_and_licence_files_need_no_legal_words(spark):
     # A made-up licence.
     wording = "Copy this as you like, and buy its maker a cup of tea if the two of you ever meet."
