@@ -27,7 +27,7 @@ _LICENSE_FILE = (
     r"(\.(adoc|markdown|md|rst|txt))?$"
 )
 _LEADING_COMMENT = (
-    r"(?s)\A﻿?(?:<\?php|<\?xml[^>]*+>)?"
+    r"(?s)\A\x{FEFF}?(?:<\?php|<\?xml[^>]*+>)?"
     r'((?:\s*+(?:(?://|#|--|;|%)[^\n]*+|/\*.*?\*/|<!--.*?-->|""".*?"""))++)'
 )
 _SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s++|\n[ \t\r#*/;-]*+\n"
