@@ -2,7 +2,8 @@
 
 A file's *passages* are its leading comment, each sentence anywhere in it that speaks of licensing,
 and for a licence file its whole text. Every distinct passage is compared once with the templates,
-by the cosine of sparse TF-IDF vectors of words and word pairs, through a join on their terms. A
+by the cosine of sparse TF-IDF vectors of words and word pairs, through a join on their terms. So
+is every template-sized window of a passage, which finds a notice whatever stands beside it. A
 file without a match of its own inherits from the nearest folder above it with a licence file.
 """
 
@@ -15,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.llm.license_templates import RIGHTS_RESERVED, standard_templates
+from pledgebook.llm.license_terms import TemplateIndex, passage_id, spread, term_counts, term_weight
+from pledgebook.llm.license_windows import match_windows
 from pledgebook.operators.joins import skew_safe_join
-from pledgebook.session import materialize, materialize_measured
+from pledgebook.session import materialize
 
 # The licence of a licence file that matches no template.
 UNRECOGNISED = "NOASSERTION"
@@ -31,15 +34,8 @@ _LEADING_COMMENT = (
     r'((?:\s*+(?:(?://|#|--|;|%)[^\n]*+|/\*.*?\*/|<!--.*?-->|""".*?"""))++)'
 )
 _SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s++|\n[ \t\r#*/;-]*+\n"
-_HOLDER_LINE = r"(?m:^)[ \t#*/;-]*+copyright +(?:\(c\)|©|\d)[^\n]*+\n"
 # A sentence is worth comparing if it holds one of these.
 _CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "cc0", "cc by")
-# Words with which notices are phrased, whichever licence they name.
-_FRAMING = (
-    "a an and are available code distributed file identifier is it licence licenced "
-    "license licensed of program project provided released software source spdx terms the this "
-    "under v version work"
-).split()
 
 
 def scan_licenses(
@@ -61,7 +57,11 @@ def scan_licenses(
         templates = standard_templates(files.sparkSession)
     found = materialize(_with_passages(files))
     mentions = found.select("number", F.explode("passages").alias("text"))
-    matches = match_templates(mentions, templates, min_similarity)
+    matches = (
+        match_templates(mentions, templates, min_similarity)
+        .unionByName(match_windows(mentions, templates, min_similarity))
+        .distinct()
+    )
     verdict = F.struct(
         (F.col("license") == RIGHTS_RESERVED).cast("int").alias("tier"),
         (-F.col("overlap")).alias("weakness"),
@@ -69,7 +69,9 @@ def scan_licenses(
         "similarity",
     )
     stated = (
-        skew_safe_join(mentions.select("number", _passage_id()), matches, "passage")
+        skew_safe_join(mentions.select("number", passage_id()), matches, "passage")
+        .groupBy("number", "license")
+        .agg(F.max("overlap").alias("overlap"), F.max("similarity").alias("similarity"))
         .groupBy("number")
         .agg(F.min(verdict).withField("licenses", _all_licenses()).alias("own"))
     )
@@ -102,24 +104,17 @@ def match_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     ``overlap``, the inner product. A term weighs (1 + ln tf) * (1 + ln((1 + n) / (1 + df))), where
     df of the n templates hold it. So a verdict doesn't depend on which other files are scanned.
     """
-    template = F.struct("license", _passage_id()).alias("template")
-    templates = templates.dropna(subset=["license", "text"]).select(template, "text").distinct()
-    templates, count = materialize_measured(templates, F.count("*"))
-    template_terms = materialize(_term_counts(templates, "template"))
-    holders = materialize(template_terms.groupBy("term").agg(F.count("*").alias("df")))
+    index = TemplateIndex.of(templates)
 
     def vectors(terms: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        weight = (1 + F.ln("tf")) * (1 + F.ln((1 + count) / (1 + F.zeroifnull("df"))))
-        weights = skew_safe_join(terms, holders, "term", "left")
-        weights = materialize(weights.select(key, "term", weight.alias(f"{key}_weight")))
+        weight = term_weight(F.col("tf")).alias(f"{key}_weight")
+        weights = materialize(index.with_idf(terms).select(key, "term", weight))
         norm = F.sqrt(F.sum(F.col(f"{key}_weight") ** 2)).alias(f"{key}_norm")
         return weights, weights.groupBy(key).agg(norm)
 
-    # Similar passages compress so well that Spark would leave very many of them to one task.
-    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = passages.select(_passage_id(), "text").distinct().repartition(tasks, "passage")
-    passage_weights, passage_norms = vectors(_term_counts(distinct, "passage"), "passage")
-    template_weights, template_norms = vectors(template_terms, "template")
+    distinct = spread(passages.select(passage_id(), "text").distinct(), "passage")
+    passage_weights, passage_norms = vectors(term_counts(distinct, "passage"), "passage")
+    template_weights, template_norms = vectors(index.terms, "template")
     # Nine decimals keep ties from depending on the order of summation.
     overlap = F.round(F.sum(F.col("passage_weight") * F.col("template_weight")), 9)
     cosine = F.round(F.col("overlap") / F.col("passage_norm") / F.col("template_norm"), 9)
@@ -140,10 +135,6 @@ def match_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     )
 
 
-def _passage_id() -> Column:
-    return F.md5("text").alias("passage")
-
-
 def _all_licenses() -> Column:
     """The distinct values of ``license`` in a group, which the templates bound."""
     names = F.sort_array(F.collect_set("license"))
@@ -175,21 +166,6 @@ def _with_passages(files: DataFrame) -> DataFrame:
     return numbered.drop("text")
 
 
-def _term_counts(texts: DataFrame, key: str) -> DataFrame:
-    """How often each word and pair of words occurs. "GPLv3" and "GPL 3.0" have the same words."""
-    plain = F.regexp_replace(F.lower("text"), rf"{_HOLDER_LINE}|(?<=\d)\.0\b|v(?=\d)", " ")
-    words = F.regexp_extract_all(plain, F.lit(r"\p{L}++|\d++(?:\.\d++)?"), 0)
-    words = F.filter(words, lambda word: ~word.isin(_FRAMING))
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b))
-    return (
-        texts.select(key, words.alias("words"))
-        .select(key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-        .groupBy(key, "term")
-        .agg(F.count("*").alias("tf"))
-    )
-
-
 def _folder_licenses(judged: DataFrame) -> DataFrame:
     """What each ``folder`` has ``inherited`` from the deepest of its ancestors, itself included."""
     declared = (

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import textwrap
 from collections import Counter
 from itertools import pairwise
 
+import pytest
+
 from pledgebook.llm.license_templates import RIGHTS_RESERVED, read_templates, standard_wordings
+from pledgebook.llm.license_windows import match_windows
 from pledgebook.llm.licenses import UNRECOGNISED, match_templates, scan_licenses
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import frame, prose
@@ -139,5 +143,61 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark, tmp_path):
     assert_same_rows(matches.drop("overlap"), expected)
 
 
+def test_text_beside_a_notice_does_not_hide_it(spark):
+    tag = "// SPDX-License-Identifier:"
+    only_two = (
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License version 2 as published by the Free Software Foundation."
+    )
+    cases = [
+        (f"{tag} GPL-2.0-only", ["GPL-2.0"]),
+        (f"{tag} GPL-3.0-or-later", ["GPL-3.0"]),
+        (f"{tag} LGPL-2.1+\n// {prose(1)}", ["LGPL-2.1"]),
+        (f"{tag} MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+        (f"{tag} (GPL-2.0-only WITH Linux-syscall-note) OR Zlib OR ISC", ["GPL-2.0", "ISC"]),
+        (f"{tag} CC-BY-NC-SA-4.0 for the pictures", ["CC-BY-NC-SA-4.0"]),
+        (commented(only_two, "# "), ["GPL-2.0"]),
+        ("This project is licensed under the MIT License - see the LICENSE for details.", ["MIT"]),
+        ("Written at MIT, then licensed under the\nGPLv3 by its makers.", ["GPL-3.0"]),
+        ("Er kommt mit\nLicensed under CC BY 4.0. Mit uns.", ["CC-BY-4.0"]),
+        ("# The license server at MIT runs under Apache 2 and sets cc[0] = 1.", None),
+    ]
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "LGPL-3.0"):
+        cases.append((commented(f"{prose(2, 30)} {FULL[name]} {prose(3, 200)}", "# "), [name]))
+    files = [(str(n), text) for n, (text, _) in enumerate(cases)]
+    result = {row.path: row for row in scan_licenses(frame(spark, files, FILES)).collect()}
+    assert [result[path].licenses for path, _ in files] == [names for _, names in cases]
+    assert {row.similarity for row in result.values()} == {1, None}
+
+
+def test_windows_match_where_a_plain_computation_does(spark):
+    rng, words = random.Random(0), "you may copy copy or sell freely".split()
+    texts = [rng.choices([*words, "other"], k=rng.randint(1, 40)) for _ in range(200)]
+
+    def vector(window):
+        known = {*words, *pairwise(words)}
+        return {
+            term: (1 + math.log(count)) * (1 + math.log(2 / (1 + (term in known))))
+            for term, count in Counter([*window, *pairwise(window)]).items()
+        }
+
+    def cosine(window):
+        a, b = vector(window), vector(words)
+        overlap = sum(weight * b.get(term, 0) for term, weight in a.items())
+        return overlap / math.hypot(*a.values()) / math.hypot(*b.values())
+
+    cosines = {
+        hashlib.md5(" ".join(text).encode()).hexdigest(): [
+            cosine(text[n : n + len(words)]) for n in range(max(len(text) - len(words), 0) + 1)
+        ]
+        for text in texts
+    }
+    passages = frame(spark, [(" ".join(text),) for text in texts], "text string")
+    templates = frame(spark, [("red", " ".join(words))], "license string, text string")
+    found = match_windows(passages, templates, 0.6).collect()
+    assert {row.passage for row in found} == {key for key in cosines if max(cosines[key]) >= 0.6}
+    assert found and all(pytest.approx(row.similarity) in cosines[row.passage] for row in found)
+
+
 def test_no_files_give_no_rows(spark):
     assert scan_licenses(frame(spark, [], FILES)).isEmpty()
