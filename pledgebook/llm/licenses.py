@@ -3,7 +3,8 @@
 A file's *passages* are its leading comment, each sentence anywhere in it that speaks of licensing,
 and for a licence file its whole text. Every distinct passage is compared once with the templates,
 by the cosine of sparse TF-IDF vectors of words and word pairs, through a join on their terms. So
-is every template-sized window of a passage, which finds a notice whatever stands beside it. A
+is every template-sized window of a text that speaks of licensing anywhere, and of the leading
+comment or licence file otherwise. That finds a notice of any length whatever stands beside it. A
 file without a match of its own inherits from the nearest folder above it with a licence file.
 """
 
@@ -34,7 +35,7 @@ _LEADING_COMMENT = (
     r'((?:\s*+(?:(?://|#|--|;|%)[^\n]*+|/\*.*?\*/|<!--.*?-->|""".*?"""))++)'
 )
 _SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s++|\n[ \t\r#*/;-]*+\n"
-# A sentence is worth comparing if it holds one of these.
+# A text or sentence is worth comparing if it holds one of these.
 _CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "cc0", "cc by")
 
 
@@ -57,9 +58,10 @@ def scan_licenses(
         templates = standard_templates(files.sparkSession)
     found = materialize(_with_passages(files))
     mentions = found.select("number", F.explode("passages").alias("text"))
+    searched = found.select("number", F.col("searched").alias("text")).where(F.col("text") != "")
     matches = (
         match_templates(mentions, templates, min_similarity)
-        .unionByName(match_windows(mentions, templates, min_similarity))
+        .unionByName(match_windows(searched, templates, min_similarity))
         .distinct()
     )
     verdict = F.struct(
@@ -69,7 +71,7 @@ def scan_licenses(
         "similarity",
     )
     stated = (
-        skew_safe_join(mentions.select("number", passage_id()), matches, "passage")
+        skew_safe_join(mentions.union(searched).select("number", passage_id()), matches, "passage")
         .groupBy("number", "license")
         .agg(F.max("overlap").alias("overlap"), F.max("similarity").alias("similarity"))
         .groupBy("number")
@@ -142,7 +144,10 @@ def _all_licenses() -> Column:
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Each file's other columns as ``row``, a ``number``, its ``folder`` and its ``passages``."""
+    """Each file's other columns as ``row``, a ``number``, its ``folder`` and its ``passages``.
+
+    ``searched`` is the text whose windows are compared.
+    """
 
     def has_cue(text: Column) -> Column:
         return reduce(or_, map(text.contains, _CUES))
@@ -163,7 +168,8 @@ def _with_passages(files: DataFrame) -> DataFrame:
     notices = F.when(has_cue(text), F.filter(sentences, has_cue)).otherwise(F.array())
     passages = F.array_union(F.filter(opening, lambda passage: passage != ""), notices)
     numbered = files.withColumns({"passages": passages, "number": F.monotonically_increasing_id()})
-    return numbered.drop("text")
+    searched = F.when(has_cue(text), text).otherwise(opening[0])
+    return numbered.withColumn("searched", searched).drop("text")
 
 
 def _folder_licenses(judged: DataFrame) -> DataFrame:

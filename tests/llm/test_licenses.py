@@ -170,6 +170,26 @@ def test_text_beside_a_notice_does_not_hide_it(spark):
     assert {row.similarity for row in result.values()} == {1, None}
 
 
+def test_a_licence_of_several_sentences_is_found_anywhere(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"]
+    files = [
+        ("LICENSE", FULL["Apache-2.0"], ["Apache-2.0"]),
+        ("NOTICES", "\n".join(FULL[name] for name in names), names),
+    ]
+    for name in names:
+        text, line = HOLDER + FULL[name], " ".join(FULL[name].split())
+        files += [
+            (f"{name}/plain.txt", f"{text}\n\n{prose(1, 300)}", [name]),
+            (f"{name}/README.md", f"{prose(2, 2_000)}\n\n{text}\n{prose(3, 500)}", [name]),
+            (f"{name}/X.java", f"package x;\n{commented(FULL[name], '// ')}\nclass X", [name]),
+            (f"{name}/line.txt", f"Copyright 2020 Made-Up Company. {line} {prose(4)}\n", [name]),
+        ]
+    result = scan_licenses(frame(spark, [row[:2] for row in files], FILES))
+    assert_same_rows(
+        result.select("license_path", "licenses", "similarity"), [(*row[::2], 1.0) for row in files]
+    )
+
+
 def test_windows_match_where_a_plain_computation_does(spark):
     rng, words = random.Random(0), "you may copy copy or sell freely".split()
     texts = [rng.choices([*words, "other"], k=rng.randint(1, 40)) for _ in range(200)]
