@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.llm.byte_gru import PADDING, ByteGru
 from pledgebook.llm.cluster import lot
+from pledgebook.llm.spelling import Spelling
 from pledgebook.llm.texts import lists, offsets, structs, text_function, utf8
 from pledgebook.operators.selection import top_per_key
 from pledgebook.session import materialize_measured
@@ -25,16 +26,19 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
 _WINDOWS_PER_DOCUMENT = 8
+# A text that mixes two languages reaches this score.
+_MIXED_SCORE = 1 / 3
 # So many states fit the processor's cache.
 _WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained network, and the language that each of its labels stands for."""
+    """A trained network, the language that each of its labels stands for, and their spelling."""
 
     languages: tuple[str, ...]
     network: ByteGru
+    spelling: Spelling
 
     def identify(self, texts: list[bytes]) -> pa.Array:
         """Each text's language of the highest mean probability, and that mean."""
@@ -48,6 +52,11 @@ class LanguageIdentifier:
             score=sums.max(axis=1) / np.maximum(sums.sum(axis=1), 1e-9),
         )
 
+    def screen(self, texts: list[bytes]) -> pa.Array:
+        """Like ``identify``, but a text that is spelled like none of the languages scores 0."""
+        lang, score = self.identify(texts).flatten()
+        return structs(lang=lang, score=score.to_numpy() * self.spelling.recognises(texts))
+
     def spans(self, texts: list[bytes]) -> pa.Array:
         """Each text's runs of bytes with the same likeliest language."""
         windows, counts = _windows(texts)
@@ -83,9 +92,11 @@ def train_language_identifier(
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(0)
     network = ByteGru.random(max(len(languages), 1), units, random)
+    excerpts = sample["window"].to_pylist()
     if len(languages) > 1:
-        network.fit(_windows(sample["window"].to_pylist())[0], labels, steps, random)
-    return LanguageIdentifier(tuple(languages) or (UNDETERMINED,), network)
+        network.fit(_windows(excerpts)[0], labels, steps, random)
+    spelling = Spelling.learn(excerpts, labels, sample["lot"].to_numpy())
+    return LanguageIdentifier(tuple(languages) or (UNDETERMINED,), network, spelling)
 
 
 def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -106,19 +117,23 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
 def keep_identified(
     docs: DataFrame,
     identifier: LanguageIdentifier,
-    min_score: float = 1 / 3,
+    min_score: float | None = None,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that have a letter and a language of probability ``min_score``.
+    """The rows, unchanged, that have a letter and are in a learned language, or mix two.
 
-    The default keeps a text that mixes two languages. An identifier that learned one language, or
-    none, is sure of every text. Given ``languages``, the likeliest one must be among them; naming
-    one that was not learned is an error.
+    The network finds a likeliest language for any text, so a text must also be spelled nearly as
+    familiarly as held-out documents are. Given ``min_score``, that language's probability alone
+    decides instead. An identifier that learned nothing accepts every text with a letter. Given
+    ``languages``, the likeliest one must be among them; naming an unlearned one is an error.
     """
     wanted = identifier.languages if languages is None else languages
     if unknown := set(wanted) - set(identifier.languages):
         raise ValueError(f"The identifier has not learned {sorted(unknown)}.")
-    found = text_function(identifier.identify, "lang string, score double", "text")
+    judge = identifier.identify
+    if min_score is None:
+        judge, min_score = identifier.screen, _MIXED_SCORE
+    found = text_function(judge, "lang string, score double", "text")
     return docs.where(_has_letter() & (found["score"] >= min_score) & found["lang"].isin(*wanted))
 
 
@@ -140,7 +155,7 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
 
 
 def _sample_windows(labelled: DataFrame, max_windows: int) -> DataFrame:
-    """Windows from anywhere in a few documents of each language."""
+    """Windows from anywhere in a few documents of each language, and their document's ``lot``."""
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter())
     sizes, languages = materialize_measured(labelled.groupBy("lang").count(), F.count("*"))
@@ -154,7 +169,9 @@ def _sample_windows(labelled: DataFrame, max_windows: int) -> DataFrame:
         .withColumn("lot", lot("doc_id", "text"))
         .where(F.col("lot") < wanted / F.col("count"))
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(_WINDOWS_PER_DOCUMENT))))
-        .select("lang", F.substring(utf8("text"), start, WINDOW_BYTES).alias("window"))
+        .select("lang", "lot", F.substring(utf8("text"), start, WINDOW_BYTES).alias("window"))
+        .groupBy("lang", "window")
+        .agg(F.min("lot").alias("lot"))
     )
     order = [lot("window"), "window"]
-    return top_per_key(candidates.distinct(), ["lang"], order, quota, "place").drop("place")
+    return top_per_key(candidates, ["lang"], order, quota, "place").drop("place")

@@ -95,6 +95,19 @@ def test_only_the_chosen_languages_are_kept(spark, identifier):
         keep_identified(docs, identifier, languages=["nowhere"])
 
 
+@pytest.mark.parametrize("count", [1, 2, 3])
+def test_unlearned_languages_are_dropped_but_clean_and_mixed_texts_stay(spark, count):
+    learned, unlearned = list(SYLLABLES)[:count], list(SYLLABLES)[count:]
+    rows = [(n, prose(n, 60, name), name) for n, name in enumerate(learned * 40)]
+    identifier = train_language_identifier(frame(spark, rows, LABELLED), max_windows=900, steps=80)
+    staying = [prose(500 + words, words, name) for name in learned for words in (1, 3, 12, 2_000)]
+    staying += [f"{prose(600, 80, learned[0])} {prose(601, 80, name)}" for name in learned]
+    staying += [f"{prose(602, 3)} Zbigniew", "Ok"]
+    foreign = [prose(700 + words, words, name) for name in unlearned for words in (12, 2_000)]
+    kept = keep_identified(frame(spark, list(enumerate(staying + foreign))), identifier)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(staying)))
+
+
 def test_without_labels_nothing_is_learned(spark):
     nothing = frame(spark, [], LABELLED)
     untrained = train_language_identifier(nothing)
