@@ -64,8 +64,9 @@ def near_duplicate_classes(
     firsts = prints.groupBy("node").agg(F.min("doc_id").alias("first"))
     classes = _with_components(firsts, max_distance)
     names = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = skew_safe_join(classes, names, "component").select("node", "component_id")
-    return skew_safe_join(prints, named, "node").select(
+    # All sides have about a row per document, however small their files are, so none is broadcast.
+    named = skew_safe_join(classes, names.hint("merge"), "component").select("node", "component_id")
+    return skew_safe_join(prints, named.hint("merge"), "node").select(
         "doc_id", F.col("node").alias("fingerprint"), "component_id"
     )
 
@@ -116,8 +117,10 @@ def hamming_links(nodes: DataFrame, max_distance: int, block_size: int = 4_096)
         )
 
     is_large = F.size("left").cast("long") * F.size("right") > _SMALL_TILE
+    # Spark sizes the variants by the compressed blocks that they come from, dozens of times too
+    # small, and would gather them all in one process for a broadcast.
     tiles = (
-        left.join(right, "signature")
+        left.join(right.hint("merge"), "signature")
         .where(F.col("left_block") <= F.col("right_block"))
         .where(is_large | F.exists("left", has_partner))
         .select("left", "right")

@@ -22,7 +22,7 @@ from pledgebook.maintenance.merges import CanonicalTransactions, CommitmentStatu
 from pledgebook.maintenance.refresh import new_view_rows, refresh_view, restate_days
 from pledgebook.maintenance.rewind import rewind
 from pledgebook.operators.selection import union_all
-from pledgebook.plans.commitments import view_rows
+from pledgebook.plans.commitments import view_rows, with_thinned_chain
 from pledgebook.plans.reports import daily_totals, daily_totals_table
 from pledgebook.session import concurrently
 from pledgebook.sources import layout
@@ -81,7 +81,7 @@ def refresh_view_incrementally(
     """Store the view of the early rows, add what the late ones complete, and show both parts."""
     early, late = read_commitment_tables(spark, data_dir).split_at(cut)
     view = Store.for_job(spark, "view").table(layout.COMMITMENTS_VIEW)
-    view.append(view_rows(early), label="1")
+    view.append(view_rows(with_thinned_chain(early)), label="1")
     view.append(new_view_rows(early, late), label="2")
     return view.history(if_missing=schemas.COMMITMENTS_VIEW).select(
         F.col("commitmentIndex").alias("commitment_index"),
@@ -134,7 +134,7 @@ def rewind_store_to_block(
     concurrently(spark, seed, logs)
     chain = read_input(spark, data_dir, "l1_transactions")
     enrich(logs["opened"], from_chain_table(chain), inputs.l1_transactions)
-    refresh_view(inputs, tables[layout.COMMITMENTS_VIEW])
+    refresh_view(inputs, tables[layout.COMMITMENTS_VIEW], traced_by=["delivery_id"])
     before = measured(F.count("*").alias("rows_before"))
     late = union_all(logs.values()).where(~logged_before(cut))
     block = late.agg(F.min("block_number")).first()[0]

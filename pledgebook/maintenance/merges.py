@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pledgebook import schemas
-from pledgebook.operators.joins import semi_join
 from pledgebook.operators.selection import union_all
+from pledgebook.operators.sieve import Sieve
 from pledgebook.schemas import FLAG, L1_IDENTITY, L1_RECENCY, LONG, TEXT, WEI, columns
 from pledgebook.session import materialize
 from pledgebook.sources import layout
@@ -74,20 +74,22 @@ class CanonicalTransactions:
         from those notes, so a merge that stops halfway is completed by running it again.
         """
         seen = batch.select(*L1_IDENTITY).distinct()
-        noted = self._sightings.read(if_missing=seen.schema)
+        touched = Sieve.of(batch, "tx_hash").saved()
+        noted = touched.likely(self._sightings.read(if_missing=seen.schema))
         self._sightings.append(seen.join(noted, list(L1_IDENTITY), "left_anti"))
 
-        touched = batch.select("tx_hash").distinct()
         sightings = self._sightings.read(if_missing=seen.schema).toDF("tx_hash", "sighting")
         details = [name for name in schemas.L1_TRANSACTIONS.names if name != "tx_hash"]
+        stored = union_all([self._table.sifted(touched), touched.likely(sightings)])
         # One aggregation over all three, so that the wide rows are shuffled only once.
-        known = [batch, self._table.lookup(touched), semi_join(sightings, touched, "tx_hash")]
+        known = [batch.withColumn("in_batch", F.lit(True)), stored.dropna(subset="tx_hash")]
         per_hash = union_all(known).groupBy("tx_hash")
         merged = per_hash.agg(
             F.max_by(F.struct(*details), F.struct(*L1_RECENCY)).alias("newest"),
             F.max("blocks_seen").alias("seen_before"),
             F.count("sighting").alias("blocks_seen"),
-        )
+            F.max("in_batch").alias("in_batch"),
+        ).where("in_batch")
         changed = merged.where(~F.col("blocks_seen").eqNullSafe(F.col("seen_before")))
         return self._table.upsert(changed.select("tx_hash", "newest.*", "blocks_seen"))
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.ingest.application import refresh_outputs, stored_inputs
 from pledgebook.ingest.events import EventLoader
 from pledgebook.ingest.lookups import pending_lookups
-from pledgebook.maintenance.refresh import covered_commits
+from pledgebook.maintenance.refresh import covered_commits, retract_from_view
 from pledgebook.operators.joins import skew_safe_join
+from pledgebook.operators.sieve import Sieve
 from pledgebook.plans.logs import named_hashes
 from pledgebook.schemas import L1_TRANSACTIONS
-from pledgebook.session import concurrently, materialize, scratch_scope
+from pledgebook.session import CHAIN_CODEC, concurrently, materialize, scratch_scope
 from pledgebook.sources import layout
+from pledgebook.sources.inputs import CommitmentTables
 from pledgebook.sources.store import Store, Table
 
 
@@ -23,22 +26,39 @@ def rewind(store: Store, block: int) -> None:
     part of the view and the report. A table that loses nothing is not written, and the others start
     a new version. Every step works from what is stored, so a rewind that stopped can be repeated.
     """
+    inputs, pending = stored_inputs(store), pending_lookups(store)
+    view = store.table(layout.COMMITMENTS_VIEW)
+    is_removed = (F.col("block_number") >= block).eqNullSafe(True)
+    removed_logs = [logs.where(is_removed) for logs in inputs.read()[:3]]
+    # Any other view, such as that of a rewind which stopped, is rebuilt at the end.
+    view_was_current = (
+        covered_commits(view) == inputs.newest_commits() and "delivery_id" in view.schema().names
+    )
 
     def cut(table: Table) -> None:
-        is_removed = (F.col("block_number") >= block).eqNullSafe(True)
         if not table.read().where(is_removed).isEmpty():
             table.replace(table.read().where(~is_removed), split_by=table.split_by())
 
     concurrently(store.spark, cut, EventLoader(store).written_tables())
-    inputs, pending = stored_inputs(store), pending_lookups(store)
     with scratch_scope(store.spark):
-        named = materialize(named_hashes(inputs.history("opened")).distinct())
-        transactions = inputs.l1_transactions.read(if_missing=L1_TRANSACTIONS)
-        if not skew_safe_join(transactions, named, "tx_hash", "left_anti").isEmpty():
-            inputs.l1_transactions.replace(skew_safe_join(transactions, named, "tx_hash", "semi"))
+        named = materialize(named_hashes(inputs.history("opened")).distinct(), codec=CHAIN_CODEC)
+        removed_hashes = _keep_named(inputs.l1_transactions, named)
         if pending.table.exists():
             unnamed = pending.read().join(named, "tx_hash", "left_anti")
             pending.upsert(unnamed.limit(0), deletions=unnamed)
+        if view_was_current:
+            retract_from_view(inputs, view, CommitmentTables(*removed_logs, removed_hashes))
     # A view that a stream joins from landed files doesn't come from the stored events.
-    if covered_commits(store.table(layout.COMMITMENTS_VIEW)):
+    if covered_commits(view):
         refresh_outputs(store)
+
+
+def _keep_named(transactions: Table, named: DataFrame) -> DataFrame:
+    """Remove the ``transactions`` that are not ``named``, and return their hashes."""
+    rows = transactions.read(if_missing=L1_TRANSACTIONS)
+    unnamed = materialize(skew_safe_join(rows.select("tx_hash"), named, "tx_hash", "left_anti"))
+    if not unnamed.isEmpty():
+        suspects = Sieve.of(unnamed, "tx_hash")
+        cleared = skew_safe_join(suspects.likely(rows), suspects.likely(named), "tx_hash", "semi")
+        transactions.replace(suspects.others(rows).unionByName(cleared))
+    return unnamed

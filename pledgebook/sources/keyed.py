@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pledgebook.operators.sieve import Sieve
 from pledgebook.sources.frames import empty_frame
 from pledgebook.sources.store import COMMIT_ID, Table
 
@@ -54,6 +55,10 @@ class KeyedTable:
 
         return self._current(matching)
 
+    def sifted(self, sieve: Sieve) -> DataFrame:
+        """The current rows that pass a ``sieve`` on key columns. No other row is shuffled."""
+        return self._current(sieve.likely)
+
     def upsert(self, rows: DataFrame, label: str = "", deletions: DataFrame | None = None) -> int:
         """Insert or replace ``rows``, and remove the keys of ``deletions``, in one commit.
 

@@ -17,10 +17,11 @@ from pledgebook.ingest.enrichment import Fetch, from_chain_table, from_service
 from pledgebook.ingest.events import EventLoader
 from pledgebook.ingest.lookups import pending_lookups, poll_transactions
 from pledgebook.ingest.staging import append_unseen
-from pledgebook.operators.joins import semi_join
+from pledgebook.operators.joins import semi_join, skew_safe_join
 from pledgebook.operators.lookup import Service
+from pledgebook.operators.sieve import Sieve
 from pledgebook.schemas import L1_IDENTITY
-from pledgebook.session import materialize
+from pledgebook.session import CHAIN_CODEC, materialize
 from pledgebook.sources import layout
 from pledgebook.sources.store import Store, Table, commit_number
 from pledgebook.streaming.runner import Batch, Schedule, clock, side_by_side, side_of, start
@@ -49,12 +50,10 @@ def start_application(
     transactions = inputs.l1_transactions
 
     def write(batch: Batch) -> None:
-        rows = materialize(batch.rows, store.spark)
+        rows = materialize(batch.rows, store.spark, CHAIN_CODEC)
         loader.load_unseen(side_of(rows, "feed"))
         if chain is not None and transactions.exists():
-            landed = side_of(rows, "chain")
-            seen_again = semi_join(transactions.read(), landed, "tx_hash")
-            moved = materialize(semi_join(landed, seen_again, "tx_hash"))
+            moved = _in_further_blocks(side_of(rows, "chain"), transactions.read())
             append_unseen(transactions, moved, L1_IDENTITY, "block_number")
         # The pending hashes are labelled with the last commit of opened events that they cover.
         _, _, covered = pending_lookups(store).table.newest_commit().label.partition("-covers-")
@@ -96,6 +95,18 @@ def start_service_lookup(
     return start(streams, write, store, name, schedule, appends_to=lambda: _lookup_tables(store))
 
 
+def _in_further_blocks(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``landed`` rows whose transaction is ``stored``, but not with that block.
+
+    Either side may be far larger than the other, so each is thinned before they are shuffled.
+    """
+    known = Sieve.of(landed, "tx_hash").likely(stored).select(*L1_IDENTITY)
+    known = materialize(known, codec=CHAIN_CODEC)
+    candidates = Sieve.of(known, "tx_hash").likely(landed)
+    unknown = skew_safe_join(candidates, known, L1_IDENTITY, "left_anti")
+    return materialize(semi_join(unknown, known, "tx_hash"))
+
+
 def _lookup_tables(store: Store) -> list[Table]:
     names = (layout.L1_TRANSACTIONS, layout.ANSWERED_LOOKUPS, layout.FAILED_LOOKUPS)
     return [store.table(name) for name in names]

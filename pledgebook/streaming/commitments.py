@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pledgebook.functions.decay import DECAY_COLUMNS
 from pledgebook.functions.hexadecimal import HEX_PREFIX
 from pledgebook.functions.times import SECOND_MS
 from pledgebook.ingest.staging import append_unseen
@@ -23,18 +25,38 @@ from pledgebook.plans.reports import (
     report_day,
     sums,
 )
-from pledgebook.schemas import L1_IDENTITY
+from pledgebook.schemas import L1_IDENTITY, L1_TRANSACTIONS
 from pledgebook.session import materialize
 from pledgebook.sources import layout
 from pledgebook.sources.inputs import CommitmentTables
-from pledgebook.sources.store import Store
+from pledgebook.sources.store import Store, Table
+from pledgebook.streaming.arrivals import joining_arrivals
 from pledgebook.streaming.hot_keys import LANE, SALT, Generation
-from pledgebook.streaming.runner import Batch, Schedule, once, start
+from pledgebook.streaming.runner import Batch, Schedule, once, progress_folder, side_by_side, start
 from pledgebook.streaming.state import EVENT_TIME, join_streams, timed
 
 # Written in place of a transaction, so any number of commitments may come to share them.
 PLACEHOLDER_HASHES = ("", "0" * 64)
 
+# The columns of each input that the daily totals come from.
+_REPORT_INPUTS = {
+    "unopened": ("commitment_index",),
+    "opened": ("commitment_index", "txn_hash", "bid", "block_time", *DECAY_COLUMNS),
+    "processed": ("commitment_index", "is_slash"),
+    "l1_transactions": ("tx_hash",),
+}
+
+# And those that the view comes from.
+_VIEW_INPUTS = _REPORT_INPUTS | {
+    "unopened": ("commitment_index", "committer", "commitment_digest"),
+    "opened": (
+        *_REPORT_INPUTS["opened"],
+        *("bidder", "commitment_signature", "target_block", "bid_hash", "reverting_tx_hashes"),
+        *("bid_signature", "shared_secret_key", "block_number"),
+    ),
+    "l1_transactions": L1_TRANSACTIONS.names,
+}
+
 
 def start_l1_enrichment(
     opened: DataFrame, chain: DataFrame, *, store: Store, schedule: Schedule
@@ -84,17 +106,8 @@ def start_commitments_view(
     When the schedule brings new hot keys, the state and the view are built anew around them.
     """
     view = store.table(layout.COMMITMENTS_VIEW)
-    generation = Generation.covering(store, view.name, schedule)
     streams = CommitmentTables(unopened, opened, processed, l1_transactions)
-    return start(
-        _streamed_view(streams, generation, schedule.horizon),
-        once(view, view.append),
-        store,
-        view.name,
-        replace(schedule, progress_dir=generation.folder.path),
-        rebuilds=[view],
-        appends_to=lambda: [view],
-    )
+    return _start_on_view(streams, view, view.append, view.name, schedule, folded=[view])
 
 
 def verdict_weights(
@@ -151,28 +164,76 @@ def start_live_daily_report(
     the columns that the totals need, and no view is stored.
     """
     totals, name = daily_totals_table(store), "live_daily_totals"
-    generation = Generation.covering(store, name, schedule)
     streams = CommitmentTables(unopened, opened, processed, l1_transactions)
-    view = _streamed_view(streams, generation, schedule.horizon)
 
     def write(rows: DataFrame, label: str) -> None:
         totals.merge(materialize(daily_totals_of_view(rows), store.spark), _add_measures, label)
 
-    return start(
-        view.select("date", "isSlash", "bid_eth", "decayed_bid_eth"),
-        once(totals.table, write),
-        store,
-        name,
-        replace(schedule, progress_dir=generation.folder.path),
-        rebuilds=[totals.table],
+    shown = ("date", "isSlash", "bid_eth", "decayed_bid_eth")
+    return _start_on_view(streams, totals.table, write, name, schedule, shown, _REPORT_INPUTS)
+
+
+def _start_on_view(
+    inputs: CommitmentTables,
+    table: Table,
+    write: Callable[[DataFrame, str], object],
+    name: str,
+    schedule: Schedule,
+    shown: Sequence[str] = ("*",),
+    needed: Mapping[str, Sequence[str]] = _VIEW_INPUTS,
+    folded: Sequence[Table] = (),
+) -> StreamingQuery:
+    """Start job ``name``, which has ``write`` add the view rows of each batch to ``table``.
+
+    It gets the columns ``shown``, which come from those ``needed`` of each input.
+    """
+    store = table.store
+    generation = Generation.covering(store, name, schedule)
+    schedule = replace(schedule, progress_dir=generation.folder.path)
+    inputs = CommitmentTables(*map(generation.with_lane, inputs))
+    tables = {"rebuilds": [table], "appends_to": lambda: folded}
+
+    def as_view(combinations: DataFrame) -> DataFrame:
+        return combinations.select(*view_columns()).select(*shown)
+
+    if not generation.in_table:
+        meet = partial(join_streams, horizon=schedule.horizon)
+        view = as_view(_salted_stages(inputs, generation, meet, schedule.horizon))
+        return start(view, once(table, write), store, name, schedule, **tables)
+
+    def write_unless_replayed(combinations: DataFrame, label: str) -> None:
+        if not table.has_commit(label):
+            write(as_view(combinations), label)
+
+    meet = partial(_join_in_partitions, partitions=schedule.partitions(store.spark))
+    join_batch = joining_arrivals(
+        progress_folder(store, name, schedule),
+        partial(_salted_stages, generation=generation, meet=meet),
+        write_unless_replayed,
+        schedule.fold_every,
+    )
+    sides = {side: rows.select(*needed[side], LANE) for side, rows in inputs._asdict().items()}
+    return start(side_by_side(**sides), join_batch, store, name, schedule, **tables)
+
+
+def _join_in_partitions(
+    left: DataFrame, right: DataFrame, on: list[str], partitions: int
+) -> DataFrame:
+    # Copies compress so well that adaptive execution would put their lanes together again.
+    return left.repartition(partitions, *on).join(
+        right.repartition(partitions, *on).hint("merge"), on
     )
 
 
-def _streamed_view(
-    inputs: CommitmentTables, generation: Generation, horizon: timedelta | None
+def _salted_stages(
+    inputs: CommitmentTables,
+    generation: Generation,
+    meet: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
+    horizon: timedelta | None = None,
 ) -> DataFrame:
+    """The ``join_stages`` of inputs that have their lanes, with hot keys spread over those."""
     unopened, opened, processed, l1_transactions = inputs
-    hot, salted, with_lane = generation.hot, generation.salted, generation.with_lane
+    hot, salted = generation.hot, generation.salted
 
     def join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         if key == "tx_hash":
@@ -185,17 +246,17 @@ def _streamed_view(
         else:
             left = left.withColumnRenamed(f"unopened_{SALT}", SALT)
             right = right.withColumnRenamed(f"processed_{SALT}", SALT)
-        return join_streams(left, right, [key, SALT], horizon)
+        return meet(left, right, [key, SALT])
 
     stages = salted(
         "commitment_index",
-        (with_lane(unopened), hot["unopened.commitment_index"]),
-        (with_lane(opened), hot["opened.commitment_index"]),
-        (with_lane(processed), hot["processed.commitment_index"]),
+        (unopened, hot["unopened.commitment_index"]),
+        (opened, hot["opened.commitment_index"]),
+        (processed, hot["processed.commitment_index"]),
     )
     logs = (timed(stream, horizon) for stream in stages)
-    streams = CommitmentTables(*logs, timed(with_lane(l1_transactions), horizon, SECOND_MS))
-    return join_stages(streams, join=join).select(*view_columns())
+    streams = CommitmentTables(*logs, timed(l1_transactions, horizon, SECOND_MS))
+    return join_stages(streams, join=join)
 
 
 def _add_measures(stored: Column, added: Column) -> Column:

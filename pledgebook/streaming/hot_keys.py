@@ -43,11 +43,16 @@ STATE_KEYS = (
 
 @dataclass(frozen=True)
 class Generation:
-    """One layout of a join's state: where it is saved, its number of lanes and its hot keys."""
+    """One layout of a join's state: where it is saved, its number of lanes and its hot keys.
+
+    Spark's state store finds partners row by row, which suits the small batches of a polling job.
+    One begun to drain a backlog, with no horizon, keeps its rows ``in_table`` and joins in bulk.
+    """
 
     folder: Location
     lanes: int
     hot: Mapping[str, list]
+    in_table: bool = False
 
     @classmethod
     def covering(cls, store: Store, job: str, schedule: Schedule) -> Generation:
@@ -61,9 +66,10 @@ class Generation:
         }
         if hot != saved["hot"]:
             saved = {"hot": hot, "lanes": max(MIN_LANES, schedule.partitions(store.spark))}
+            saved["in_table"] = schedule.drain and schedule.horizon is None
             with progress.next_version() as draft:
                 (draft / "layout.json").write_text(json.dumps(saved))
-        return cls(progress.current_version(), saved["lanes"], hot)
+        return cls(progress.current_version(), saved["lanes"], hot, saved.get("in_table", False))
 
     def with_lane(self, stream: DataFrame) -> DataFrame:
         """``stream`` with each row's ``LANE``, which is the same again when a batch is replayed."""

@@ -20,9 +20,10 @@ from pledgebook.functions.times import SECOND_MS
 from pledgebook.maintenance.refresh import new_combinations
 from pledgebook.operators.joins import skew_safe_join
 from pledgebook.operators.selection import union_all
+from pledgebook.operators.sieve import Sieve
 from pledgebook.plans.commitments import view_columns
 from pledgebook.schemas import CHAIN_TABLES, LOG_IDENTITY, LONG, columns
-from pledgebook.session import materialize
+from pledgebook.session import CHAIN_CODEC, materialize
 from pledgebook.sources import layout
 from pledgebook.sources.frames import by_name
 from pledgebook.sources.inputs import CommitmentTables
@@ -63,7 +64,8 @@ def start_timely_view(
         # The recent rows are written last, so their label says that the whole batch is done.
         if recent.has_commit(batch.label):
             return
-        arrived, seen = materialize(batch.rows, store.spark), recent.read(if_missing=_RECENT)
+        arrived = materialize(batch.rows, store.spark, CHAIN_CODEC)
+        seen = recent.read(if_missing=_RECENT)
         oldest, clock = seen.agg(F.min("time"), F.max("time")).first()
         newest = arrived.agg(F.greatest(F.max("time"), F.lit(clock))).first()[0]
         if newest is None:
@@ -72,8 +74,10 @@ def start_timely_view(
         is_recent = F.col("time") >= newest - horizon_ms
 
         combinations = new_combinations(_inputs(seen), _inputs(arrived))
-        timely = materialize(combinations.where(_time_spanned() <= horizon_ms))
-        view.append(timely.select(*view_columns()), batch.label)
+        timely = combinations.where(_time_spanned() <= horizon_ms)
+        traced_by = ("block_time", "log_index")
+        timely = materialize(timely.select(*view_columns(), *traced_by), codec=CHAIN_CODEC)
+        view.append(timely.drop(*traced_by), batch.label)
         matched = timely.select(
             F.col("block_time").alias("time"), F.struct(*LOG_IDENTITY).alias("matched")
         )
@@ -118,4 +122,7 @@ def _time_spanned() -> Column:
 
 def _unmatched(rows: DataFrame) -> DataFrame:
     opened, matched = side_of(rows, "opened"), side_of(rows, "matched").distinct()
-    return skew_safe_join(opened, matched, LOG_IDENTITY, "left_anti").select(opened.columns)
+    # Most logs are matched, and their positions alone show that, so few whole rows are shuffled.
+    missed = opened.select(*LOG_IDENTITY).distinct().join(matched, list(LOG_IDENTITY), "left_anti")
+    candidates = Sieve.of(missed, *LOG_IDENTITY).likely(opened)
+    return skew_safe_join(candidates, matched, LOG_IDENTITY, "left_anti").select(opened.columns)

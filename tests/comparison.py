@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pledgebook.schemas import INPUT_TABLES
+from pledgebook.session import session_settings
 
 _SPARK_TYPE_NAMES = {
     "varchar": "string",
@@ -63,15 +66,35 @@ def executed_plan(result: DataFrame) -> str:
     return plan.getvalue()
 
 
-def shuffled_rows(plan) -> list[int]:
-    """How many rows each shuffle of a physical plan of the JVM wrote when that was run."""
+def shuffled_rows(plan, carrying: str = "") -> list[int]:
+    """How many rows each shuffle of a physical plan of the JVM wrote when that was run.
+
+    Given ``carrying``, only shuffles with that text in their schema are listed.
+    """
     if plan.nodeName() == "AdaptiveSparkPlan":
-        return shuffled_rows(plan.executedPlan())
+        return shuffled_rows(plan.executedPlan(), carrying)
     if plan.nodeName().endswith("QueryStage"):
-        return shuffled_rows(plan.plan())
+        return shuffled_rows(plan.plan(), carrying)
     written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
-    below = [rows for n in range(children.size()) for rows in shuffled_rows(children.apply(n))]
-    return [written.get().value(), *below] if written.isDefined() else below
+    children = (children.apply(n) for n in range(children.size()))
+    below = [rows for child in children for rows in shuffled_rows(child, carrying)]
+    is_listed = written.isDefined() and carrying in plan.schema().catalogString()
+    return [written.get().value(), *below] if is_listed else below
+
+
+@contextmanager
+def shuffled_by_writes(spark: SparkSession, carrying: str) -> Iterator[list[int]]:
+    """The ``shuffled_rows`` of all writes in a ``with`` block, planned as for large tables."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_then_write(writer, *arguments, **options):
+        writer._df.collect()
+        counts.extend(shuffled_rows(writer._df._jdf.queryExecution().executedPlan(), carrying))
+        write(writer, *arguments, **options)
+
+    large = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with large, patch.object(DataFrameWriter, "parquet", count_then_write):
+        yield counts
 
 
 def _ordered(rows) -> list[tuple]:

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from pledgebook.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_classes
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plan
 from tests.llm.corpus import frame, odd_rows, prose
 
 
@@ -94,3 +94,12 @@ def test_a_dense_cluster_gives_far_fewer_links_than_pairs(spark):
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(frame(spark, [])).isEmpty()
     assert drop_near_duplicates(frame(spark, [])).isEmpty()
+
+
+def test_variants_are_not_broadcast_however_small_their_files_are(spark):
+    plan = executed_plan(hamming_links(spark.range(50).toDF("node"), 4))
+    assert "SortMergeJoin [signature" in plan and "Broadcast" not in plan
+
+
+def test_documents_get_their_classes_without_a_broadcast(spark, rows):
+    assert "Broadcast" not in executed_plan(near_duplicate_classes(frame(spark, rows)))
