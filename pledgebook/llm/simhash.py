@@ -145,7 +145,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def _with_components(nodes: DataFrame, max_distance: int) -> DataFrame:
     nodes = materialize(nodes)
     components = connected_components(hamming_links(nodes, max_distance))
-    labelled = skew_safe_join(nodes, components, "node", "left")
+    labelled = skew_safe_join(nodes, components.hint("merge"), "node", "left")
     return materialize(labelled.withColumn("component", F.coalesce("component", "node")))
 
 

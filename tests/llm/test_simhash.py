@@ -9,7 +9,9 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from pledgebook.llm import simhash
 from pledgebook.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_classes
+from pledgebook.session import materialize
 from tests.comparison import assert_same_rows, executed_plan
 from tests.llm.corpus import frame, odd_rows, prose
 
@@ -103,3 +105,17 @@ def test_variants_are_not_broadcast_however_small_their_files_are(spark):
 
 def test_documents_get_their_classes_without_a_broadcast(spark, rows):
     assert "Broadcast" not in executed_plan(near_duplicate_classes(frame(spark, rows)))
+
+
+def test_fingerprints_get_their_components_without_a_broadcast(spark, rows, monkeypatch):
+    plans = []
+
+    def explain_then_save(result):
+        if "component" in result.columns:
+            plans.append(executed_plan(result))
+        return materialize(result)
+
+    monkeypatch.setattr(simhash, "materialize", explain_then_save)
+    near_duplicate_classes(frame(spark, rows))
+    (plan,) = plans
+    assert re.search(r"\w+Join", plan)[0] == "SortMergeJoin"
