@@ -94,7 +94,8 @@ def drop_near_duplicates(
         F.max("repeats"),
     )
     rows = docs.select(identity, F.struct("*").alias("row"))
-    kept = skew_safe_join(rows, chosen, "identity", "left_semi")
+    # Most documents are chosen, and their identities take many times their file's size in memory.
+    kept = skew_safe_join(rows, chosen.hint("merge"), "identity", "left_semi")
     if most_repeats != 1:
         kept = kept.groupBy("identity").agg(F.first("row").alias("row"))
     return kept.select("row.*")

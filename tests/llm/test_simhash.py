@@ -107,6 +107,10 @@ def test_documents_get_their_classes_without_a_broadcast(spark, rows):
     assert "Broadcast" not in executed_plan(near_duplicate_classes(frame(spark, rows)))
 
 
+def test_kept_documents_are_chosen_without_a_broadcast(spark, rows):
+    assert "Broadcast" not in executed_plan(drop_near_duplicates(frame(spark, rows)))
+
+
 def test_fingerprints_get_their_components_without_a_broadcast(spark, rows, monkeypatch):
     plans = []
 
