@@ -76,8 +76,8 @@ def shuffled_rows(plan, carrying: str = "") -> list[int]:
     if plan.nodeName().endswith("QueryStage"):
         return shuffled_rows(plan.plan(), carrying)
     written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
-    children = (children.apply(n) for n in range(children.size()))
-    below = [rows for child in children for rows in shuffled_rows(child, carrying)]
+    inputs = map(children.apply, range(children.size()))
+    below = [rows for child in inputs for rows in shuffled_rows(child, carrying)]
     is_listed = written.isDefined() and carrying in plan.schema().catalogString()
     return [written.get().value(), *below] if is_listed else below
 
