@@ -89,8 +89,10 @@ class Generation:
         """
         spread = F.coalesce(*(F.when(F.col(key).isin(hot), n) for n, (_, hot) in enumerate(sides)))
         every = F.sequence(F.lit(0), F.when(spread.isNull(), 0).otherwise(self.lanes - 1))
+        # A nullable salt changes the state's schema when a job restarts with an idle input.
+        own = F.array(F.coalesce(LANE, F.lit(0)))
         return [
-            stream.withColumn(SALT, F.explode(F.when(spread == n, F.array(LANE)).otherwise(every)))
+            stream.withColumn(SALT, F.explode(F.when(spread == n, own).otherwise(every)))
             for n, (stream, _) in enumerate(sides)
         ]
 
