@@ -78,18 +78,18 @@ class CanonicalTransactions:
         noted = touched.likely(self._sightings.read(if_missing=seen.schema))
         self._sightings.append(seen.join(noted, list(L1_IDENTITY), "left_anti"))
 
-        sightings = self._sightings.read(if_missing=seen.schema).toDF("tx_hash", "sighting")
+        sightings = touched.likely(self._sightings.read(if_missing=seen.schema))
+        counts = sightings.groupBy("tx_hash").agg(F.count("block_hash").alias("blocks_seen"))
         details = [name for name in schemas.L1_TRANSACTIONS.names if name != "tx_hash"]
-        stored = union_all([self._table.sifted(touched), touched.likely(sightings)])
-        # One aggregation over all three, so that the wide rows are shuffled only once.
-        known = [batch.withColumn("in_batch", F.lit(True)), stored.dropna(subset="tx_hash")]
-        per_hash = union_all(known).groupBy("tx_hash")
-        merged = per_hash.agg(
+        stored = self._table.sifted(touched).dropna(subset="tx_hash")
+        per_hash = union_all([batch.withColumn("in_batch", F.lit(True)), stored]).groupBy("tx_hash")
+        winners = per_hash.agg(
             F.max_by(F.struct(*details), F.struct(*L1_RECENCY)).alias("newest"),
             F.max("blocks_seen").alias("seen_before"),
-            F.count("sighting").alias("blocks_seen"),
             F.max("in_batch").alias("in_batch"),
         ).where("in_batch")
+        # Both sides are grouped by hash already, so the wide rows are shuffled only once.
+        merged = winners.join(counts.hint("merge"), "tx_hash", "left").fillna(0, ["blocks_seen"])
         changed = merged.where(~F.col("blocks_seen").eqNullSafe(F.col("seen_before")))
         return self._table.upsert(changed.select("tx_hash", "newest.*", "blocks_seen"))
 
