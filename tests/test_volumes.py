@@ -15,13 +15,14 @@ from pledgebook.ingest.migration import as_imported
 from pledgebook.maintenance import jobs as maintenance
 from pledgebook.maintenance.rewind import rewind
 from pledgebook.operators import sieve
-from pledgebook.plans.commitments import view_rows
+from pledgebook.plans.commitments import join_packed, view_columns, view_rows
 from pledgebook.plans.reports import daily_totals, daily_totals_table
 from pledgebook.schemas import EVENT_OF_TABLE
 from pledgebook.sources import layout
 from pledgebook.sources.inputs import CommitmentTables, read_commitment_tables
 from pledgebook.streaming import commitments
 from pledgebook.streaming import jobs as streaming
+from pledgebook.streaming.replay import WAVES, by_hash, landing_in_waves
 from pledgebook.streaming.runner import Schedule, read_landing
 from tests.comparison import assert_same_rows, shuffled_by_writes
 from tests.rows import (
@@ -30,6 +31,7 @@ from tests.rows import (
     commitment_deliveries,
     commitment_tables,
     complete_commitments,
+    frame,
     input_folder,
     land,
 )
@@ -76,6 +78,43 @@ def test_the_timely_view_shuffles_a_matched_log_only_for_its_two_joins(spark, tm
     assert 200 <= sum(shuffled) < 220
 
 
+@pytest.mark.parametrize("key", ["commitment_index", "_hash"])
+def test_the_timely_view_shuffles_no_key_of_a_matched_log_as_text(spark, tmp_path, key):
+    folder = input_folder(tmp_path, **complete_commitments({}, {}))
+    with shuffled_by_writes(spark, f"{key}:string") as shuffled:
+        result = streaming.stream_commitments_view_bounded(spark, folder, cuts=())
+    emitted = [("c0", "emitted"), ("c1", "emitted")]
+    assert_same_rows(result.select("commitment_index", "status"), emitted)
+    assert sum(shuffled) == 0
+
+
+def test_a_replay_deals_its_rows_to_open_files_instead_of_sorting_them(spark, store):
+    chain = frame(spark, "l1_transactions", *UNNAMED)
+
+    def open_files():
+        return int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+
+    def wave_of(name, rows):
+        assert open_files() > WAVES
+        return by_hash(name, rows)
+
+    with landing_in_waves({"l1_transactions": chain}, store, wave_of) as landing:
+        assert open_files() == 0
+        for wave in range(WAVES):
+            landing.release(wave)
+        assert_same_rows(landing.landed("l1_transactions"), chain)
+
+
+def test_packed_keys_match_only_where_their_texts_do(spark):
+    indexes = ["0xab", "0xAB", "0Xab", "ab", "0x0ab", "0x00ab", "0x", "", "\x01", None]
+    hashes = ["ab", "AB", "0xab", "0ab", "00ab", "", "ab,cd", "é", "ab ", "cd"]
+    opened = [{"commitment_index": index, "txn_hash": text} for index, text in zip(indexes, hashes)]
+    tables = commitment_tables(spark, *opened, opened[0], {"txn_hash": None})
+    found = join_packed(tables).select(*view_columns()).collect()
+    assert len(found) == 10
+    assert_same_rows(found, view_rows(tables))
+
+
 @pytest.mark.parametrize("words", [1, sieve.WORDS])
 def test_a_rewind_joins_only_touched_commitments_again(spark, store, monkeypatch, words):
     monkeypatch.setattr(sieve, "WORDS", words)
