@@ -1,7 +1,8 @@
 """Joining the view's four streams in bulk, with a Parquet table of their rows as the state.
 
 The table lies inside the job's saved progress, so the two are kept or lost together. Each batch
-scans it, but shuffles little besides the commitments that the batch touches.
+scans it, but shuffles little besides the commitments that the batch touches. It broadcasts at most
+three sieves, however many rows it has.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from pledgebook.maintenance.compaction import fold_small_commits
 from pledgebook.maintenance.refresh import new_combinations
-from pledgebook.plans.commitments import StageJoin
+from pledgebook.plans.commitments import StageJoin, join_packed, with_thinned_chain
 from pledgebook.schemas import CHAIN_TABLES, INT, columns
 from pledgebook.sources.files import Location
 from pledgebook.sources.frames import by_name
@@ -45,7 +46,11 @@ def joining_arrivals(
                 return
         rows, is_new = arrivals.history(), commit_label() == batch.label
         seen, arrived = _inputs(rows.where(~is_new)), _inputs(rows.where(is_new))
-        write(new_combinations(seen, arrived, join_all), batch.label)
+        if len(arrivals.commits()) > 1:
+            write(new_combinations(seen, arrived, join_all), batch.label)
+        else:
+            # Every combination is new, so sieves of what the batch touches would drop nothing.
+            write(join_packed(with_thinned_chain(arrived), join_all), batch.label)
 
     return join_batch
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,6 +170,19 @@ def test_a_drained_report_opens_no_state_store_per_partition(spark, store, tmp_p
     assert_same_rows(daily_totals_table(store).read(), expected)
 
 
+def test_a_drained_report_builds_one_sieve_for_its_backlog_and_three_for_a_later_batch(
+    spark, store, tmp_path
+):
+    folder, job = input_folder(tmp_path / "landing"), commitments.start_live_daily_report
+    for sieves in (1, 3):
+        land(tmp_path / "landing", **complete_commitments({}, {}))
+        with patch.object(sieve.Sieve, "of", wraps=sieve.Sieve.of) as built:
+            caught_up(job, store, folder, drain=True, state_partitions=1)
+        assert built.call_count == sieves
+    expected = daily_totals(read_commitment_tables(spark, folder))
+    assert_same_rows(daily_totals_table(store).read(), expected)
+
+
 def test_a_refresh_shuffles_no_l1_row_that_no_commitment_names(spark, tmp_path):
     rows = complete_commitments({}, {"block_time": T0 + DAY_MS})
     rows["l1_transactions"] += UNNAMED
