@@ -81,7 +81,7 @@ def refresh_view_incrementally(
     """Store the view of the early rows, add what the late ones complete, and show both parts."""
     early, late = read_commitment_tables(spark, data_dir).split_at(cut)
     view = Store.for_job(spark, "view").table(layout.COMMITMENTS_VIEW)
-    view.append(view_rows(with_thinned_chain(early)), label="1")
+    view.append(view_rows(with_thinned_chain(early), packed=True), label="1")
     view.append(new_view_rows(early, late), label="2")
     return view.history(if_missing=schemas.COMMITMENTS_VIEW).select(
         F.col("commitmentIndex").alias("commitment_index"),

@@ -193,6 +193,22 @@ def test_a_refresh_shuffles_no_l1_row_that_no_commitment_names(spark, tmp_path):
     assert sum(shuffled) == 2
 
 
+def test_neither_refresh_shuffles_a_signature_as_text(spark, tmp_path):
+    folder = input_folder(tmp_path, **complete_commitments({}, {"block_time": T0 + DAY_MS}))
+    with shuffled_by_writes(spark, "signature:string") as shuffled:
+        view = maintenance.refresh_view_incrementally(spark, folder, NEXT_DAY)
+    assert_same_rows(view.select("commitment_index", "refresh_number"), [("c0", 1), ("c1", 2)])
+    assert sum(shuffled) == 0
+
+
+def test_a_packed_view_takes_the_same_repairs(spark):
+    tables = commitment_tables(
+        spark, {"txn_hash": "0xaa", "dispatch_timestamp": 3_000}, l1_transactions=[{}]
+    )
+    view = view_rows(tables, floor_decay=True, normalize_hashes=True, packed=True)
+    assert_same_rows(view.select("txnHash", "decayed_bid_eth"), [("0xaa", 0.0)])
+
+
 def test_a_merge_shuffles_no_stored_transaction_that_its_batch_lacks(spark, tmp_path):
     moved = {**UNNAMED[0], "block_hash": "0xnew", "block_time": (T0 + DAY_MS) // 1_000}
     folder = input_folder(tmp_path, l1_transactions=[*UNNAMED, moved])
