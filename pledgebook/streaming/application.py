@@ -50,10 +50,9 @@ def start_application(
     transactions = inputs.l1_transactions
 
     def write(batch: Batch) -> None:
-        rows = materialize(batch.rows, store.spark, CHAIN_CODEC)
-        loader.load_unseen(side_of(rows, "feed"))
+        loader.load_unseen(materialize(side_of(batch.rows, "feed"), store.spark, CHAIN_CODEC))
         if chain is not None and transactions.exists():
-            moved = _in_further_blocks(side_of(rows, "chain"), transactions.read())
+            moved = _in_further_blocks(side_of(batch.rows, "chain"), transactions.read())
             append_unseen(transactions, moved, L1_IDENTITY, "block_number")
         # The pending hashes are labelled with the last commit of opened events that they cover.
         _, _, covered = pending_lookups(store).table.newest_commit().label.partition("-covers-")
@@ -98,11 +97,13 @@ def start_service_lookup(
 def _in_further_blocks(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``landed`` rows whose transaction is ``stored``, but not with that block.
 
-    Either side may be far larger than the other, so each is thinned before they are shuffled.
+    Either side may be far larger than the other, so each is thinned before it is saved or shuffled.
+    Without saved progress, ``landed`` is the whole chain: it is read twice rather than copied.
     """
     known = Sieve.of(landed, "tx_hash").likely(stored).select(*L1_IDENTITY)
     known = materialize(known, codec=CHAIN_CODEC)
     candidates = Sieve.of(known, "tx_hash").likely(landed)
+    candidates = materialize(candidates, stored.sparkSession, CHAIN_CODEC)
     unknown = skew_safe_join(candidates, known, L1_IDENTITY, "left_anti")
     return materialize(semi_join(unknown, known, "tx_hash"))
 

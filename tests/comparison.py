@@ -97,6 +97,21 @@ def shuffled_by_writes(spark: SparkSession, carrying: str) -> Iterator[list[int]
         yield counts
 
 
+@contextmanager
+def written_rows(carrying: str) -> Iterator[list[int]]:
+    """How many rows each write of a ``with`` block saved, if its schema has the given text."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def write_then_count(writer, path, **options):
+        write(writer, path, **options)
+        schema = writer._df.schema
+        if carrying in schema.simpleString():
+            counts.append(writer._df.sparkSession.read.schema(schema).parquet(path).count())
+
+    with patch.object(DataFrameWriter, "parquet", write_then_count):
+        yield counts
+
+
 def _ordered(rows) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
 

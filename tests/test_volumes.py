@@ -25,7 +25,7 @@ from pledgebook.streaming import commitments
 from pledgebook.streaming import jobs as streaming
 from pledgebook.streaming.replay import WAVES, by_hash, landing_in_waves
 from pledgebook.streaming.runner import Schedule, read_landing
-from tests.comparison import assert_same_rows, shuffled_by_writes
+from tests.comparison import assert_same_rows, shuffled_by_writes, written_rows
 from tests.rows import (
     START,
     T0,
@@ -230,3 +230,15 @@ def test_the_live_application_finds_a_moved_transaction_without_shuffling_the_ch
     in_view = added.where("kind = 'view'").select("block_hash", "run_number")
     assert_same_rows(in_view, [("0xblock", 1), ("0xnew", 2)])
     assert 0 < max(shuffled) < 10
+
+
+def test_the_live_application_makes_no_copy_of_the_landed_chain(spark, tmp_path):
+    chain = [{}, {"block_hash": "0xnew", "block_time": (T0 + DAY_MS) // 1_000}, *UNNAMED]
+    feed = commitment_deliveries("aa", 1)
+    folder = input_folder(tmp_path, event_feed=feed, l1_transactions=chain)
+    with written_rows("parent_beacon_block_root") as written:
+        added = streaming.backfill_then_stream(spark, folder, [NEXT_DAY])
+    stored = added.where("kind = 'transaction'").select("block_hash", "run_number")
+    assert_same_rows(stored, [("0xblock", 1), ("0xnew", 2)])
+    landed, *later = written
+    assert landed == len(chain) and max(later) == 2
